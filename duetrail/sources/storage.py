@@ -43,6 +43,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def as_uri(spark: SparkSession, location: str) -> str:
+    """A location in full, with the scheme and authority of its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they are there."""
     file_system, path = _resolve(spark, location)
@@ -70,18 +76,18 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
+def write_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read from there."""
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table, which outlives any executor.
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
 @contextmanager
@@ -136,13 +142,17 @@ def new_version(
     file_system.create(marker).close()
 
 
+def write_tables(tables: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:
+    """Write new tables side by side, at the same time, and return them as saved."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(write_table, rows, f"{location}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, run_together(spark, writes)))
+
+
 def publish_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace the result in `folder` with `tables`, all or none, and return them as saved."""
-    spark = next(iter(tables.values())).sparkSession
-    with new_version(spark, folder) as location:
-        writes = [partial(write_table, rows, f"{location}/{name}") for name, rows in tables.items()]
-        saved = run_together(spark, writes)
-    return dict(zip(tables, saved))
+    with new_version(next(iter(tables.values())).sparkSession, folder) as location:
+        return write_tables(tables, location)
 
 
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -73,14 +73,17 @@ class SnapshotTable(_BatchedTable):
 
 
 class KeyedTable(_BatchedTable):
-    """A table with one row per key, in which a batch costs only as much as it changes."""
+    """A table in which a batch replaces the rows of the keys that it names.
+
+    A batch stores only its changes, and reading takes each key from the last batch that has it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]):
         super().__init__(spark, folder, f"{schema}, _batch bigint, _deleted boolean")
         self.key = list(key)
 
     def merge(self, rows: DataFrame, batch: int, deleted: DataFrame | None = None) -> None:
-        """Insert or update `rows`, and remove the keys of `deleted`."""
+        """Insert or update the keys of `rows`, and remove the other keys of `deleted`."""
         if batch in self.batches():
             return
         changes = rows.withColumn("_deleted", F.lit(False))
@@ -108,5 +111,5 @@ class KeyedTable(_BatchedTable):
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))
-        numbered = changes.withColumn("_age", F.row_number().over(newest_first))
+        numbered = changes.withColumn("_age", F.rank().over(newest_first))
         return numbered.where((F.col("_age") == 1) & ~F.col("_deleted")).drop("_age")
