@@ -123,10 +123,17 @@ def with_running(
     )
 
 
-def quantile(value: str, share: float, rank: str = "rank", count: str = "count") -> Column:
-    """Aggregate: the exact quantile, interpolated linearly, of rows ranked from 1 to `count`."""
-    distance = F.abs(F.col(rank) - 1 - share * (F.col(count) - 1))
-    return F.sum(F.when(distance < 1, (1 - distance) * F.col(value)))
+def with_ranks(rows: DataFrame, keys: Sequence[str], value: str, tie_break: str) -> DataFrame:
+    """Rank each group's non-null values from 1, in preparation for `quantile`."""
+    counted = F.col(value).isNotNull().cast("int")
+    order = [value, tie_break]
+    return with_running(rows, keys, order, sums={"_rank": counted}, totals={"_count": counted})
+
+
+def quantile(value: Column, share: float) -> Column:
+    """Aggregate over `with_ranks`: the exact quantile, interpolated linearly between ranks."""
+    distance = F.abs(F.col("_rank") - 1 - share * (F.col("_count") - 1))
+    return F.sum(F.when(distance < 1, (1 - distance) * value))
 
 
 def pair_with_latest(

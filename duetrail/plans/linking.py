@@ -115,7 +115,7 @@ def with_days(credits: DataFrame) -> DataFrame:
 def named_invoices(sources: Sources) -> DataFrame:
     """The applications that name an invoice."""
     named = sources.applications.where(F.col("invoice_no").isNotNull())
-    return named.select(sources.key("receipt_no", "invoice_no", "invoiced_at"))
+    return named.select(sources.key("receipt_no", "invoice_no", "invoiced_at", "src_row"))
 
 
 def distinct_references(sources: Sources) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import amount_days
 from duetrail.functions.ranked import ranked, ranked_under
 from duetrail.functions.times import day_number, period_start, time_of_day
-from duetrail.operators.joins import join_summary, keep_keys
+from duetrail.operators.joins import join_salted, join_summary, keep_keys
 from duetrail.plans.linking import credit_lines, named_invoices
 from duetrail.sources.schemas import Sources
 
@@ -45,7 +45,8 @@ def _scaled(rows: DataFrame, times: str) -> DataFrame:
     return rows.withColumns({name: F.col(name) * F.col(times) for name in _ADDITIVE})
 
 
-def _amount_days() -> Column:
+def summed_amount_days() -> Column:
+    """The amount-days from `invoiced_at` of credits that were summed by `paid_time`."""
     invoiced_at = F.col("invoiced_at")
     start = day_number(invoiced_at) + (F.col("paid_time") < time_of_day(invoiced_at)).cast("int")
     return F.col("credit_day") - amount_days(start, F.col("credit"))
@@ -128,7 +129,7 @@ def credits_by_application(by_entry: DataFrame, sources: Sources, keep: Sequence
         }
     )
     paid = _scaled(paid, "n_copies")
-    return paid.withColumn("amount_days", _amount_days()) if "paid_time" in keep else paid
+    return paid.withColumn("amount_days", summed_amount_days()) if "paid_time" in keep else paid
 
 
 def traced_totals(
@@ -181,7 +182,7 @@ def recovered_totals(sources: Sources) -> DataFrame:
             (F.sum("n_rows") * repeats).alias("n_rows"),
             (F.sum("credit") * repeats).alias("credit"),
             (F.sum("reversed") * repeats).alias("reversed"),
-            (F.sum(_amount_days()) * repeats).alias("amount_days"),
+            (F.sum(summed_amount_days()) * repeats).alias("amount_days"),
             F.min("invoiced_at").alias("invoiced_at"),
             F.max("last_paid_at").alias("last_paid_at"),
             F.min("first_customer").alias("first_customer"),
@@ -190,3 +191,30 @@ def recovered_totals(sources: Sources) -> DataFrame:
             F.min(ranked_under(F.col("first_row"), F.col("first_entry"))).alias("first_entry"),
         )
     )
+
+
+def receipt_references(sources: Sources) -> DataFrame:
+    """Each receipt number with each payment reference that its entries name, once.
+
+    `n_paths` counts the ways from one to the other, and `account_name` is the least on them.
+    """
+    entries = sources.receivables.groupBy(sources.key("receipt_no", "entry_id")).count()
+    lines = sources.ledger.where(F.col("payment_ref").isNotNull()).select(
+        sources.key("entry_id", "account_name", "payment_ref", "src_row")
+    )
+    return (
+        join_salted(entries, lines, sources.key("entry_id"))
+        .groupBy(sources.key("receipt_no", "payment_ref"))
+        .agg(F.sum("count").alias("n_paths"), F.min("account_name").alias("account_name"))
+    )
+
+
+def reference_claims(sources: Sources) -> DataFrame:
+    """Each application with each reference it leads to. The detail has `n_links` such links."""
+    copies = receipt_totals(sources).select(sources.key("receipt_no", "n_copies"))
+    references = join_summary(receipt_references(sources), copies, sources.key("receipt_no"))
+    claims = join_salted(references, named_invoices(sources), sources.key("receipt_no"))
+    return claims.select(
+        *sources.key("payment_ref", "receipt_no", "invoice_no", "invoiced_at"),
+        (F.col("n_paths") * F.col("n_copies")).alias("n_links"),
+    )
