@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.times import elapsed_days
+from duetrail.operators.running import histogram_percentiles
 from duetrail.plans.rollup import traced_totals
 from duetrail.sources.schemas import Sources
 
@@ -27,31 +28,16 @@ def days_percentiles(sources: Sources) -> DataFrame:
 
     Days are whole numbers, so a histogram is as small as a quantile sketch and has no error.
     """
-    days = elapsed_days(F.col("invoiced_at"), F.col("paid_at"))
-    account = F.when(~F.col("overall"), F.col("account_name")).alias("account_name")
-    histogram = (
+    credits = (
         traced_totals(sources, ["account_name", "paid_at"], _dated_collections(sources))
         .where(F.col("invoiced_at").isNotNull())
-        .withColumn("days", days)
+        .withColumn("days", elapsed_days(F.col("invoiced_at"), F.col("paid_at")))
         .withColumn("overall", F.explode(F.lit([False, True])))
-        .groupBy("overall", account, "days")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    group = Window.partitionBy("overall", "account_name")
-    counts = {
-        "so_far": F.sum("n_rows").over(group.orderBy("days")),
-        "in_group": F.sum("n_rows").over(group),
-    }
-
-    def percentile(percent: int) -> Column:
-        reached = F.col("so_far") * 100 >= F.col("in_group") * percent
-        return F.min(F.when(reached, F.col("days"))).alias(f"p{percent}_days")
-
-    return (
-        histogram.withColumns(counts)
-        .groupBy("overall", "account_name")
-        .agg(F.sum("n_rows").alias("n_rows"), *map(percentile, PERCENTILES))
+        .withColumn("account_name", F.when(~F.col("overall"), F.col("account_name")))
     )
+    group = ["overall", "account_name"]
+    found = histogram_percentiles(credits, group, "days", F.col("n_rows"), PERCENTILES)
+    return found.withColumnsRenamed({f"p{percent}": f"p{percent}_days" for percent in PERCENTILES})
 
 
 def monthly_activity(sources: Sources) -> DataFrame:

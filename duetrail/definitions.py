@@ -36,5 +36,6 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """One statement that computes `name` from views named after the source tables."""
     texts = _definitions()
-    steps = [f"{step} AS (\n{texts[step]})" for step in [*_prerequisites(name), name]]
+    # Left free to reorder, DuckDB may join the ledger to itself on a catch-all reference first.
+    steps = [f"{step} AS MATERIALIZED (\n{texts[step]})" for step in [*_prerequisites(name), name]]
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"

@@ -136,6 +136,31 @@ def quantile(value: Column, share: float) -> Column:
     return F.sum(F.when(distance < 1, (1 - distance) * value))
 
 
+def histogram_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: Column, percents: Sequence[int]
+) -> DataFrame:
+    """Per group, its weight as `n_rows` and, as `p50` and so on, the least value reaching each.
+
+    For values from a small set, such as whole days: only each group's histogram is sorted.
+    """
+    histogram = rows.groupBy(*keys, value).agg(F.sum(weight).alias("n_rows"))
+    group = Window.partitionBy(*keys)
+    counts = {
+        "_so_far": F.sum("n_rows").over(group.orderBy(value)),
+        "_in_group": F.sum("n_rows").over(group),
+    }
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("_so_far") * 100 >= F.col("_in_group") * percent
+        return F.min(F.when(reached, F.col(value))).alias(f"p{percent}")
+
+    return (
+        histogram.withColumns(counts)
+        .groupBy(*keys)
+        .agg(F.sum("n_rows").alias("n_rows"), *map(percentile, percents))
+    )
+
+
 def pair_with_latest(
     events: DataFrame, keys: Sequence[str], order: Order, opens: Column, payload: Column
 ) -> DataFrame:

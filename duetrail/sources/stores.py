@@ -6,6 +6,7 @@ nothing, which lets a stream or a delivery job repeat its last step after a stop
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,11 +19,17 @@ from duetrail.sources.storage import Version, new_version, versions
 MAX_DELTAS = 10
 
 
-class _BatchedTable:
-    def __init__(self, spark: SparkSession, folder: str, stored_schema: str):
+class BatchedTable(ABC):
+    """A table in `folder` with a declared schema. It is empty until its first batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
-        self._stored_schema = StructType.fromDDL(stored_schema)
+        self._stored_schema = StructType.fromDDL(schema)
+
+    @abstractmethod
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before the batch `before`."""
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
@@ -45,7 +52,7 @@ class _BatchedTable:
             rows.select(*columns).write.parquet(location)
 
 
-class AppendTable(_BatchedTable):
+class AppendTable(BatchedTable):
     """A table to which every batch adds rows."""
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
@@ -55,11 +62,10 @@ class AppendTable(_BatchedTable):
         return self._scan([version for version in self._versions() if version.number == batch])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the batches numbered below `before`."""
         return self._scan(self._versions(before))
 
 
-class SnapshotTable(_BatchedTable):
+class SnapshotTable(BatchedTable):
     """A table that every batch replaces."""
 
     def replace(self, rows: DataFrame, batch: int) -> None:
@@ -68,11 +74,10 @@ class SnapshotTable(_BatchedTable):
             self._commit(rows, batch, "full")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The latest content, or the latest before the batch `before`."""
         return self._scan(self._versions(before)[-1:])
 
 
-class KeyedTable(_BatchedTable):
+class KeyedTable(BatchedTable):
     """A table in which a batch replaces the rows of the keys that it names.
 
     A batch stores only its changes, and reading takes each key from the last batch that has it.
@@ -98,7 +103,6 @@ class KeyedTable(_BatchedTable):
             self._commit(changes, batch, "delta")
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the batch `before`."""
         live = self._live_versions(before)
         stored = self._scan(live)
         current = self._latest(stored) if len(live) > 1 else stored.where(~F.col("_deleted"))
