@@ -18,7 +18,7 @@ from duetrail.sources.storage import materialize
 
 # Random cuts make uneven blocks, so every task gets several.
 BLOCKS_PER_TASK = 16
-# Bounds the cut points, and with them the broadcast table of at most two rows per block.
+# Bounds the cut points, and with them the broadcast table of at most three rows per block.
 MAX_BLOCKS = 100_000
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -27,28 +27,44 @@ Order = Sequence[Column | str]
 
 
 def _tuple(parts: Order) -> Column:
-    columns = [F.col(part) if isinstance(part, str) else part for part in parts] or [F.lit(0)]
+    columns = [F.col(part) if isinstance(part, str) else part for part in parts]
     return F.struct(*(column.alias(f"part{place}") for place, column in enumerate(columns)))
 
 
-def _cut_points(rows: DataFrame, place: Column) -> tuple[Column, int]:
-    """A sorted constant array of sampled places, and its length."""
-    wanted = min(BLOCKS_PER_TASK * task_count(rows.sparkSession), MAX_BLOCKS)
-    sample = rows.sample(wanted / max(rows.count(), wanted), seed=0).select(place.alias("place"))
-    points = [row[0] for row in sample.select(F.to_json("place", _EXACT_TIMES)).collect()]
-    array_type = ArrayType(sample.schema["place"].dataType)
-    cuts = F.from_json(F.lit(f"[{','.join(points)}]"), array_type, _EXACT_TIMES)
-    return F.sort_array(cuts), len(points)
+def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
+    """A bounded, sorted sample of places, as JSON."""
+    wanted = min(BLOCKS_PER_TASK * task_count(rows.sparkSession), MAX_BLOCKS // 2)
+    places = rows.select(place.alias("place"))
+    sample = places.sample(wanted / max(rows.count(), wanted), seed=0)
+    cuts = sample.orderBy("place").limit(2 * wanted)
+    return [row[0] for row in cuts.select(F.to_json("place", _EXACT_TIMES)).collect()]
 
 
 def _cuts_below(place: Column, cuts: Column, n_cuts: int) -> Column:
-    """Binary search: how many cut points come before `place`."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(n_cuts.bit_length(), 1)))))
+    """Binary search for the number of cuts that come before `place`."""
+    steps = F.lit([2**bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) < sought, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # Passing the place through `transform` computes it once instead of at every step.
+    return F.coalesce(F.transform(F.array(place), search)[0], F.lit(0))
+
+
+def _in_blocks(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
+    """Add `_block`, which ascends with keys and order, and `_is_cut` if the group may go on."""
+    group, place = _tuple(keys), _tuple([*keys, *order])
+    points = _sample_cuts(rows, place)
+    cut_groups, cuts = (
+        F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(field.dataType), _EXACT_TIMES)
+        for field in rows.select(group, place).schema
+    )
+    blocked = rows.withColumn("_block", _cuts_below(place, cuts, len(points)))
+    cuts_beside = F.slice(cut_groups, F.greatest("_block", F.lit(1)), 2)
+    return blocked.withColumn("_is_cut", F.array_contains(cuts_beside, group))
 
 
 def with_running(
@@ -70,25 +86,12 @@ def with_running(
     pass a stored table or a plain filter of one.
     """
     sums, earlier_max, totals = sums or {}, earlier_max or {}, totals or {}
-    group = _tuple(keys)
-    place = F.struct(group.alias("group"), _tuple(order).alias("rank"))
-    cuts, n_cuts = _cut_points(rows, place)
-    blocked = (
-        rows.withColumn("_place", place)
-        .withColumn("_block", _cuts_below(F.col("_place"), cuts, n_cuts))
-        .drop("_place")
-    )
-
-    # A group continues in another block only if a cut beside this block falls inside it.
-    block = F.col("_block")
-    is_cut = (F.get(cuts, block)["group"] == group) | (F.get(cuts, block - 1)["group"] == group)
-    per_block = (
-        blocked.groupBy("_block", F.when(is_cut, group).alias("_group"))
-        .agg(
-            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-            *(F.max(value).alias(name) for name, value in earlier_max.items()),
-        )
-        .where(F.col("_group").isNotNull())
+    group_parts = list(keys) or [F.lit(0)]
+    group, block = _tuple(group_parts), F.col("_block")
+    blocked = _in_blocks(rows, group_parts, order)
+    per_block = blocked.groupBy(block, F.when(F.col("_is_cut"), group).alias("_group")).agg(
+        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+        *(F.max(value).alias(name) for name, value in earlier_max.items()),
     )
     all_blocks = Window.partitionBy("_group")
     earlier_blocks = all_blocks.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
@@ -115,11 +118,11 @@ def with_running(
     for name, value in totals.items():
         results[name] = F.coalesce(carry[name], F.sum(value).over(whole))
 
-    same_part = (block == F.col("_into")) & (group == F.col("_group"))
+    same_part = (block == F.col("_into")) & group.eqNullSafe(F.col("_group"))
     return (
         blocked.join(F.broadcast(carried), same_part, "left")
         .withColumns(results)
-        .drop("_block", "_group", "_into", "_carried")
+        .drop("_block", "_is_cut", "_group", "_into", "_carried")
     )
 
 

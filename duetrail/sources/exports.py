@@ -53,11 +53,15 @@ def require_columns(table: DataFrame, columns: Iterable[str], name: str) -> None
         raise SourceError(f"{name} lacks the column: {', '.join(missing)}")
 
 
+def load_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """A Parquet table as it is stored, or `SourceError` if there is none at `location`."""
+    require_locations(spark, {name: location}, [name])
+    return spark.read.parquet(location)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder, as it is stored."""
-    locations = locations_in(data_dir, [name])
-    require_locations(spark, locations, [name])
-    return spark.read.parquet(locations[name])
+    """The table `name` of a data folder, as it is stored."""
+    return load_table(spark, name, locations_in(data_dir, [name])[name])
 
 
 def _or_fail(text: Column, parsed: Column, label: str) -> Column:
