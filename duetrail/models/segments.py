@@ -31,23 +31,24 @@ def payment_profiles(indicator: DataFrame) -> DataFrame:
     )
 
 
-def _standardised_traits(profiles: DataFrame) -> Column:
+def _standardised_traits(profiles: DataFrame) -> list[Column]:
+    """The traits in which the customers differ, each scaled to mean 0 and spread 1."""
     traits = [F.col("mean_days"), F.col("spread_days"), F.log("n_invoices")]
-    moments = profiles.agg(*(F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits)).first()
-    return F.array(
-        *(
-            (trait - mean) / spread if spread > NEGLIGIBLE_SPREAD else F.lit(0.0)
-            for trait, (mean, spread) in zip(traits, moments)
-        )
-    )
+    moments = [F.array(F.avg(trait), F.stddev_pop(trait)) for trait in traits]
+    return [
+        (trait - mean) / spread
+        for trait, (mean, spread) in zip(traits, profiles.agg(*moments).first())
+        if spread is not None and spread > NEGLIGIBLE_SPREAD
+    ]
 
 
 def segment_customers(indicator: DataFrame, n_segments: int = 4) -> DataFrame:
     """Cluster the payment profiles by k-means. Segment 1 pays fastest."""
     profiles = materialize(payment_profiles(indicator))
-    if profiles.isEmpty():
+    traits = _standardised_traits(profiles)
+    if not traits:
         return profiles.withColumn("segment", F.lit(1))
-    points = profiles.withColumn("features", array_to_vector(_standardised_traits(profiles)))
+    points = profiles.withColumn("features", array_to_vector(F.array(*traits)))
     clustered = KMeans(k=n_segments, seed=1, maxIter=50, tol=1e-3).fit(points).transform(points)
     paces = clustered.groupBy("prediction").agg(F.avg("mean_days").alias("days")).collect()
     fastest_first = [pace.prediction for pace in sorted(paces, key=lambda pace: pace.days)]

@@ -7,6 +7,7 @@ import pytest
 
 from duetrail.session import build_session
 from tests.support.books import GOLDEN, awkward_books, write_books
+from tests.support.uploads import awkward_uploads
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +44,15 @@ def golden_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
-    return write_books(tmp_path_factory.mktemp("awkward"), **awkward_books(seed=1))
+    folder = tmp_path_factory.mktemp("awkward")
+    return write_books(folder, **awkward_books(seed=1), uploads=awkward_uploads())
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_books(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -196,6 +196,12 @@ def awkward_books(seed: int) -> dict:
             {**row, "src_row": place, "exported_on": day}
             for row, place, day in zip(rows, places, exports)
         ]
+    # An invoice that is recovered at first, and vanishes when its uncredited entry arrives late.
+    vanishing = {"receipt_label": "REC 900", "invoice_label": "F gone", "entry_id": "900"}
+    vanishing |= {"payment": 5, "payment_ref": "idle", "credit": 0}
+    for name, rows in books.items():
+        day = date(2025, 2, 3) if name == "ledger" else date(2023, 11, 6)
+        rows.append({**vanishing, "exported_on": day})
     nan, inf = float("nan"), float("inf")
     books["selections"] = [
         (1, None, None, None),
