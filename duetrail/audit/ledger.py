@@ -21,7 +21,7 @@ def running_credit(ledger: DataFrame) -> DataFrame:
     credit = F.coalesce("credit", F.lit(0).cast(MONEY))
     lines = ledger.select(*LINE_COLUMNS)
     lines = with_running(lines, ["account_name"], order, sums={"by_account": credit})
-    lines = with_running(lines, ["payment_ref"], order, sums={"by_reference": credit})
+    lines = with_running(lines, ["payment_ref"], order, sums={"by_reference": credit}, basis=ledger)
     by_reference = F.when(F.col("payment_ref").isNotNull(), F.col("by_reference"))
     return lines.select(
         *LINE_COLUMNS,

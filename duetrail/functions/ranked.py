@@ -10,15 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ranked(value: Column, rank: Column) -> Column:
-    """Tag `value` with its rank. A null value stays null, so that `min` skips it."""
-    return F.when(value.isNotNull(), F.struct(rank.alias("rank"), value.alias("value")))
-
-
-def ranked_under(outer_rank: Column, tagged: Column) -> Column:
-    """Order a tagged value by `outer_rank` first, and by its own rank among ties."""
-    rank = F.struct(outer_rank.alias("outer"), tagged["rank"].alias("inner"))
-    return F.when(tagged.isNotNull(), F.struct(rank.alias("rank"), tagged["value"].alias("value")))
+def ranked(value: str, *rank: str) -> Column:
+    """A struct of the rank columns and the value. Null for a null value, so `min` skips it."""
+    return F.when(F.col(value).isNotNull(), F.struct(*rank, value))
 
 
 def first_by(name: str, rank: str = "src_row") -> Column:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from duetrail.session import task_count
 from duetrail.sources.storage import materialize
@@ -40,31 +40,25 @@ def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
     return [row[0] for row in cuts.select(F.to_json("place", _EXACT_TIMES)).collect()]
 
 
-def _cuts_below(place: Column, cuts: Column, n_cuts: int) -> Column:
-    """Binary search for the number of cuts that come before `place`."""
-    steps = F.lit([2**bit for bit in reversed(range(max(n_cuts.bit_length(), 1)))])
+def _in_blocks(rows: DataFrame, group: Column, place: Column, cuts: Sequence[str]) -> DataFrame:
+    """Add `_block`, the number of cuts below the row, and `_is_cut` if its group may go on.
 
-    def search(sought: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) < sought, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # Passing the place through `transform` computes it once instead of at every step.
-    return F.coalesce(F.transform(F.array(place), search)[0], F.lit(0))
+    The binary search takes one projection per bit, which keeps it in generated code. Do not
+    filter on these columns: Spark would push the filter down and inline the whole search.
+    """
+    group_type, place_type = (field.dataType for field in rows.select(group, place).schema)
+    block = F.col("_block")
 
+    def constant(points: Sequence[str], element_type: DataType) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(element_type), _EXACT_TIMES)
 
-def _in_blocks(rows: DataFrame, keys: Order, order: Order) -> DataFrame:
-    """Add `_block`, which ascends with keys and order, and `_is_cut` if the group may go on."""
-    group, place = _tuple(keys), _tuple([*keys, *order])
-    points = _sample_cuts(rows, place)
-    cut_groups, cuts = (
-        F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(field.dataType), _EXACT_TIMES)
-        for field in rows.select(group, place).schema
-    )
-    blocked = rows.withColumn("_block", _cuts_below(place, cuts, len(points)))
-    cuts_beside = F.slice(cut_groups, F.greatest("_block", F.lit(1)), 2)
-    return blocked.withColumn("_is_cut", F.array_contains(cuts_beside, group))
+    blocked = rows.withColumns({"_place": place, "_block": F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], place_type)
+        is_beyond = F.when(F.get(pivots, block) < F.col("_place"), 1).otherwise(0)
+        blocked = blocked.withColumn("_block", 2 * block + is_beyond)
+    cuts_beside = F.slice(constant(cuts, group_type), F.greatest(block, F.lit(1)), 2)
+    return blocked.withColumn("_is_cut", F.array_contains(cuts_beside, group)).drop("_place")
 
 
 def with_running(
@@ -75,6 +69,7 @@ def with_running(
     sums: Mapping[str, Column] | None = None,
     earlier_max: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    basis: DataFrame | None = None,
 ) -> DataFrame:
     """Add columns computed along `order` within each group of `keys`.
 
@@ -83,15 +78,22 @@ def with_running(
     table is one group; a null key is a group too.
 
     `order` ascends with nulls first and should have no ties. `rows` is read several times, so
-    pass a stored table or a plain filter of one.
+    pass a stored table or a plain filter of one. If `rows` only adds columns to such a table,
+    pass that one as `basis`, and `rows` is read once.
     """
     sums, earlier_max, totals = sums or {}, earlier_max or {}, totals or {}
     group_parts = list(keys) or [F.lit(0)]
-    group, block = _tuple(group_parts), F.col("_block")
-    blocked = _in_blocks(rows, group_parts, order)
-    per_block = blocked.groupBy(block, F.when(F.col("_is_cut"), group).alias("_group")).agg(
-        *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
-        *(F.max(value).alias(name) for name, value in earlier_max.items()),
+    group, place, block = _tuple(group_parts), _tuple([*group_parts, *order]), F.col("_block")
+    basis = rows if basis is None else basis
+    cuts = _sample_cuts(basis, place)
+
+    per_block = (
+        _in_blocks(basis, group, place, cuts)
+        .groupBy(block, F.when(F.col("_is_cut"), group).alias("_group"))
+        .agg(
+            *(F.sum(value).alias(name) for name, value in {**sums, **totals}.items()),
+            *(F.max(value).alias(name) for name, value in earlier_max.items()),
+        )
     )
     all_blocks = Window.partitionBy("_group")
     earlier_blocks = all_blocks.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
@@ -120,7 +122,8 @@ def with_running(
 
     same_part = (block == F.col("_into")) & group.eqNullSafe(F.col("_group"))
     return (
-        blocked.join(F.broadcast(carried), same_part, "left")
+        _in_blocks(rows, group, place, cuts)
+        .join(F.broadcast(carried), same_part, "left")
         .withColumns(results)
         .drop("_block", "_is_cut", "_group", "_into", "_carried")
     )

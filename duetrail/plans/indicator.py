@@ -7,16 +7,13 @@ order, so one row may mix values of several receipts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, payment_gap, ratio, total
-from duetrail.functions.ranked import first_by, ranked_under
+from duetrail.functions.ranked import first_by
 from duetrail.operators.joins import union_all
-from duetrail.plans.linking import credits_or_blank
-from duetrail.plans.rollup import recovered_totals, traced_totals
+from duetrail.plans.rollup import recovered_totals, traced_totals, traced_totals_with_blanks
 from duetrail.sources.schemas import Sources
 
 INDICATOR_TYPES = {
@@ -39,27 +36,17 @@ def receipt_payments(sources: Sources) -> DataFrame:
     )
 
 
-def invoice_rollup(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per invoice of a condensed detail, with all that the indicators are made of.
-
-    `invoice_total` is the sum collected, not the face value. `payment` is that of the invoice's
-    first receipt, and `first_payment` the first that any of its receipts has.
-    """
-    invoices = totals.groupBy(*scope, "invoice_no").agg(
-        F.min("first_customer")["value"].alias("customer"),
-        F.min("first_receipt")["value"]["receipt_no"].alias("receipt_no"),
-        F.min("first_receipt")["value"]["payment"].alias("payment"),
-        F.min("first_payment")["value"].alias("first_payment"),
-        F.min("first_entry")["value"].alias("entry_id"),
-        F.min("first_reference")["value"].alias("payment_ref"),
-        F.min("invoiced_at").alias("invoiced_at"),
-        F.sum("n_rows").alias("n_rows"),
+def _per_invoice(totals: DataFrame, sources: Sources, **figures: Column) -> DataFrame:
+    """Group a condensed detail by invoice, adding its sums and ratios to `figures`."""
+    # First values need a sort, which compares eight bytes at a time. Invoice numbers all begin
+    # alike and their hashes do not.
+    invoices = totals.groupBy(F.xxhash64("invoice_no").alias("hash"), *sources.key("invoice_no"))
+    summed = invoices.agg(
+        *(figure.alias(name) for name, figure in figures.items()),
         total("credit").alias("invoice_total"),
-        total("reversed").alias("reversed"),
         total("amount_days").alias("amount_days"),
-        total("payment_sum").alias("traced_payments"),
     )
-    return invoices.withColumns(
+    return summed.drop("hash").withColumns(
         {
             "days_outstanding": ratio(F.col("amount_days"), F.col("invoice_total")),
             "payment_gap": payment_gap(F.col("payment"), F.col("invoice_total")),
@@ -68,20 +55,26 @@ def invoice_rollup(totals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def direct_rollup(sources: Sources) -> DataFrame:
-    """Invoices by their ledger credits alone. One whose credits are all blank stays, at 0."""
-    credits = credits_or_blank(sources.ledger, sources.scope)
-    return invoice_rollup(traced_totals(sources, ["paid_time"], credits), sources.scope)
+    """All that the direct indicators are made of. An invoice with only blank credits stays, at 0.
 
-
-def full_rollup(sources: Sources) -> DataFrame:
-    """Invoices by their recovered and traced credits. Recovered ones come first in the order."""
-    firsts = ("first_customer", "first_receipt", "first_payment", "first_entry")
-    parts = [recovered_totals(sources), traced_totals(sources, ["paid_time"])]
-    in_order = [
-        part.withColumns({name: ranked_under(F.lit(place), F.col(name)) for name in firsts})
-        for place, part in enumerate(parts)
-    ]
-    return invoice_rollup(union_all(in_order), sources.scope)
+    `invoice_total` is the sum collected, not the face value. `payment` is that of the invoice's
+    first receipt, and `first_payment` the first that any of its receipts has.
+    """
+    link = F.min("first_link")
+    return _per_invoice(
+        traced_totals_with_blanks(sources),
+        sources,
+        customer=F.min("first_customer")["customer"],
+        receipt_no=link["receipt_no"],
+        payment=link["payment"],
+        first_payment=F.min("first_payment")["payment"],
+        entry_id=link["entry_id"],
+        payment_ref=link["payment_ref"],
+        invoiced_at=F.min("invoiced_at"),
+        n_rows=F.sum("n_rows"),
+        reversed=total("reversed"),
+        traced_payments=total("payment_sum"),
+    )
 
 
 def direct_indicator(sources: Sources) -> DataFrame:
@@ -90,8 +83,21 @@ def direct_indicator(sources: Sources) -> DataFrame:
 
 
 def full_indicator(sources: Sources) -> DataFrame:
-    """Days outstanding from ledger credits and from the amounts recovered in the details."""
-    return full_rollup(sources).select(sources.key(*INDICATOR_TYPES))
+    """Days outstanding from ledger credits and from recovered ones, whose values come first."""
+
+    def first(name: str, recovered: str, traced: str) -> Column:
+        return F.coalesce(F.min(recovered)[name], F.min(traced)[name])
+
+    link, receipt = F.min("first_link"), F.min("recovered_receipt")
+    return _per_invoice(
+        union_all([recovered_totals(sources), traced_totals(sources, ["paid_time"])]),
+        sources,
+        customer=first("customer", "recovered_customer", "first_customer"),
+        receipt_no=first("receipt_no", "recovered_receipt", "first_link"),
+        payment=F.when(receipt.isNull(), link["payment"]).otherwise(receipt["payment"]),
+        entry_id=first("entry_id", "recovered_entry", "first_link"),
+        payment_ref=link["payment_ref"],
+    ).select(sources.key(*INDICATOR_TYPES))
 
 
 def summed_payment_indicator(sources: Sources) -> DataFrame:

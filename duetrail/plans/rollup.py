@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import amount_days
-from duetrail.functions.ranked import ranked, ranked_under
+from duetrail.functions.ranked import ranked
 from duetrail.functions.times import day_number, period_start, time_of_day
 from duetrail.operators.joins import join_salted, join_summary, keep_keys
 from duetrail.plans.linking import credit_lines, named_invoices
@@ -52,11 +52,16 @@ def summed_amount_days() -> Column:
     return F.col("credit_day") - amount_days(start, F.col("credit"))
 
 
-def sum_credits(lines: DataFrame, key: Sequence[str], grain: Sequence[str]) -> DataFrame:
-    """Add up lines that have a `paid_at` and a `credit`, per key and grain."""
+def sum_credits(
+    lines: DataFrame, key: Sequence[str], grain: Sequence[str], counts: Column | None = None
+) -> DataFrame:
+    """Add up lines with a `paid_at` and a `credit` column, per key and grain.
+
+    `n_rows` counts the lines that meet `counts`; by default all.
+    """
     credit, paid_at = F.col("credit"), F.col("paid_at")
     return lines.groupBy(*key, *(GRAINS[name](paid_at).alias(name) for name in grain)).agg(
-        F.count("*").alias("n_rows"),
+        (F.count("*") if counts is None else F.count_if(counts)).alias("n_rows"),
         F.sum(credit).alias("credit"),
         F.sum(F.when(credit < 0, credit)).alias("reversed"),
         F.sum(amount_days(day_number(paid_at), credit)).alias("credit_day"),
@@ -67,32 +72,19 @@ def sum_credits(lines: DataFrame, key: Sequence[str], grain: Sequence[str]) -> D
 def reference_lines(ledger: DataFrame, sources: Sources) -> DataFrame:
     """The lines of `ledger` that tie an entry of the receivables to a payment reference."""
     lines = ledger.where(F.col("payment_ref").isNotNull()).select(
-        sources.key("entry_id", "account_name", "payment_ref", "src_row")
+        *sources.key("entry_id", "account_name", "payment_ref"), F.col("src_row").alias("line_row")
     )
     return keep_keys(lines, sources.receivables, sources.key("entry_id"))
 
 
-def credits_by_entry(
-    lines: DataFrame, sums: DataFrame, sources: Sources, keep: Sequence[str]
-) -> DataFrame:
-    """Carry per-reference sums over reference lines to their entries."""
-    first_reference = ranked(F.col("payment_ref"), F.col("src_row"))
-    return (
-        join_summary(lines, sums, sources.key("payment_ref"))
-        .groupBy(sources.key("entry_id", *keep))
-        .agg(*_added_up(), F.min(first_reference).alias("first_reference"))
-    )
-
-
 def receipt_totals(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of each receipt number in one: their count, payments and first values."""
-    row = F.col("src_row")
     return sources.receipts.groupBy(sources.key("receipt_no", *keep)).agg(
         F.count("*").alias("n_copies"),
         F.sum("payment").alias("payment_sum"),
-        F.min(row).alias("first_row"),
-        F.min(ranked(F.col("customer"), row)).alias("first_customer"),
-        F.min(ranked(F.col("payment"), row)).alias("first_payment"),
+        F.min("src_row").alias("receipt_row"),
+        F.min(ranked("customer", "src_row")).alias("first_customer"),
+        F.min(ranked("payment", "src_row")).alias("first_payment"),
     )
 
 
@@ -101,31 +93,24 @@ def _applied_receipts(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     return join_summary(named_invoices(sources), receipts, sources.key("receipt_no"))
 
 
-def _first_receipt() -> Column:
-    receipt = F.struct("receipt_no", F.col("first_payment.value").alias("payment"))
-    return ranked(receipt, F.col("first_row"))
-
-
-def credits_by_application(by_entry: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
-    """Carry per-entry sums to the entries' receipts, and on to each invoice that those pay."""
-    row = F.col("src_row")
+def carry_to_invoices(credited: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
+    """Carry reference lines, joined to their credit sums, over entries and receipts to invoices."""
+    own = [name for name in keep if name != "customer"]
+    by_entry = credited.groupBy(sources.key("entry_id", *own)).agg(
+        *_added_up(), F.min(F.struct("line_row", "payment_ref")).alias("line")
+    )
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
+    link = F.struct("src_row", "line.line_row", "entry_id", "line.payment_ref")
     by_receipt = (
         join_summary(entries, by_entry, sources.key("entry_id"))
-        .groupBy(sources.key("receipt_no", *(name for name in keep if name != "customer")))
-        .agg(
-            *_added_up(),
-            F.min(ranked(F.col("entry_id"), row)).alias("first_entry"),
-            F.min(ranked_under(row, F.col("first_reference"))).alias("first_reference"),
-        )
+        .groupBy(sources.key("receipt_no", *own))
+        .agg(*_added_up(), F.min(link).alias("link"))
     )
-    applied = _applied_receipts(sources, [name for name in keep if name == "customer"])
+    applied = _applied_receipts(sources, [name for name in keep if name not in own])
     paid = join_summary(applied, by_receipt, sources.key("receipt_no")).withColumns(
         {
             "payment_sum": F.col("payment_sum") * F.col("n_rows"),
-            "first_receipt": _first_receipt(),
-            "first_entry": ranked_under(F.col("first_row"), F.col("first_entry")),
-            "first_reference": ranked_under(F.col("first_row"), F.col("first_reference")),
+            "first_link": F.struct("receipt_row", "link.*", "receipt_no", "first_payment.payment"),
         }
     )
     paid = _scaled(paid, "n_copies")
@@ -143,11 +128,20 @@ def traced_totals(
     ledger lines to follow; by default all credits and reversals.
     """
     credits = credit_lines(sources.ledger) if credits is None else credits
-    grain = [name for name in keep if name in GRAINS]
-    sums = sum_credits(credits, sources.key("payment_ref"), grain)
-    lines = reference_lines(sources.ledger, sources)
-    by_entry = credits_by_entry(lines, sums, sources, [name for name in keep if name != "customer"])
-    return credits_by_application(by_entry, sources, keep)
+    key = sources.key("payment_ref")
+    sums = sum_credits(credits, key, [name for name in keep if name in GRAINS])
+    credited = join_summary(reference_lines(sources.ledger, sources), sums, key)
+    return carry_to_invoices(credited, sources, keep)
+
+
+def traced_totals_with_blanks(sources: Sources) -> DataFrame:
+    """`traced_totals` by time of day, in which a reference with only blank credits is one row."""
+    key, grain, moves = sources.key("payment_ref"), ["paid_time"], F.col("credit") != 0
+    amounts = sources.ledger.where(F.col("credit").isNotNull())
+    sums = sum_credits(amounts, key, grain, counts=moves)
+    credited = join_summary(reference_lines(sources.ledger, sources), sums, key, "left")
+    counted = credited.fillna({"n_rows": 1}).where(F.col("n_rows") > 0)
+    return carry_to_invoices(counted, sources, grain)
 
 
 def _unreferenced_links(sources: Sources) -> DataFrame:
@@ -157,11 +151,11 @@ def _unreferenced_links(sources: Sources) -> DataFrame:
     )
     # A missing entry, or one that the ledger lacks, is one link.
     n_links = F.coalesce("n_links", F.lit(1))
-    first_entry = F.when(n_links > 0, ranked(F.col("entry_id"), F.col("src_row")))
+    entry = F.when(n_links > 0, ranked("entry_id", "src_row"))
     by_receipt = (
         join_summary(sources.receivables, by_entry, sources.key("entry_id"), "left")
         .groupBy(sources.key("receipt_no"))
-        .agg(F.sum(n_links).alias("n_links"), F.min(first_entry).alias("first_entry"))
+        .agg(F.sum(n_links).alias("n_links"), F.min(entry).alias("entry"))
     )
     links = join_summary(_applied_receipts(sources), by_receipt, sources.key("receipt_no"), "left")
     return links.where(n_links > 0).withColumn("n_links", n_links * F.col("n_copies"))
@@ -173,22 +167,18 @@ def recovered_totals(sources: Sources) -> DataFrame:
     details = details.withColumnsRenamed({"payment": "credit", "value_date": "paid_at"})
     sums = sum_credits(details, sources.key("invoice_no"), ["paid_time"])
     paid = join_summary(_unreferenced_links(sources), sums, sources.key("invoice_no"))
+    receipt = F.struct("receipt_row", "receipt_no", "first_payment.payment")
     # Every link of an invoice meets each of its sums, so a group sees all the invoice's links.
     repeats = F.sum("n_links")
     return (
         _scaled(paid, "n_links")
         .groupBy(sources.key("invoice_no", "paid_time"))
         .agg(
-            (F.sum("n_rows") * repeats).alias("n_rows"),
             (F.sum("credit") * repeats).alias("credit"),
-            (F.sum("reversed") * repeats).alias("reversed"),
             (F.sum(summed_amount_days()) * repeats).alias("amount_days"),
-            F.min("invoiced_at").alias("invoiced_at"),
-            F.max("last_paid_at").alias("last_paid_at"),
-            F.min("first_customer").alias("first_customer"),
-            F.min("first_payment").alias("first_payment"),
-            F.min(_first_receipt()).alias("first_receipt"),
-            F.min(ranked_under(F.col("first_row"), F.col("first_entry"))).alias("first_entry"),
+            F.min("first_customer").alias("recovered_customer"),
+            F.min(receipt).alias("recovered_receipt"),
+            F.min(ranked("entry.entry_id", "receipt_row", "entry.src_row")).alias("recovered_entry"),
         )
     )
 

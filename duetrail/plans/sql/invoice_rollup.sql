@@ -13,10 +13,10 @@ FROM (
         arg_min(payment_ref, place) AS payment_ref,
         min(invoiced_at) AS invoiced_at,
         count(*) AS n_rows,
-        coalesce(sum(credit), 0) AS invoice_total,
         coalesce(sum(credit) FILTER (credit < 0), 0) AS reversed,
-        coalesce(sum(amount_days), 0) AS amount_days,
-        coalesce(sum(payment), 0) AS traced_payments
+        coalesce(sum(payment), 0) AS traced_payments,
+        coalesce(sum(credit), 0) AS invoice_total,
+        coalesce(sum(amount_days), 0) AS amount_days
     FROM traced_credits
     GROUP BY invoice_no
 ) i

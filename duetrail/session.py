@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -43,11 +44,25 @@ def task_count(spark: SparkSession) -> int:
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run a few independent Spark actions at once, so that one's idle cores serve the others."""
-    actions = list(actions)
+    """Run a few independent Spark actions at once, so that one's idle cores serve the others.
+
+    If one fails, the others are cancelled and its error is raised.
+    """
+    actions, context, tag = list(actions), spark.sparkContext, uuid.uuid4().hex
+
+    def tagged(action: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), run) for run in actions]
+        finished, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=1).not_done
+    for future in finished:
+        future.result()
+    return [future.result() for future in futures]
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.session import run_together
@@ -92,11 +93,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that persists tables until the block ends."""
+    """Yield a function that caches tables on the executors' disks until the block ends."""
     cached: list[DataFrame] = []
 
     def cache(rows: DataFrame) -> DataFrame:
-        cached.append(rows.persist())
+        cached.append(rows.persist(StorageLevel.DISK_ONLY))
         return rows
 
     try:

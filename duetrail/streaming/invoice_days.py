@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import TOTAL, total, weighted_days
 from duetrail.functions.times import TIME
-from duetrail.operators.joins import union_all
+from duetrail.operators.joins import join_summary, union_all
 from duetrail.plans.linking import credit_lines
 from duetrail.plans.preparation import derive_keys
-from duetrail.plans.rollup import (
-    credits_by_application,
-    credits_by_entry,
-    reference_lines,
-    sum_credits,
-)
+from duetrail.plans.rollup import carry_to_invoices, reference_lines, sum_credits
 from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
 from duetrail.sources.stores import AppendTable, KeyedTable
 from duetrail.streaming.runner import StreamJob
 
 _GRAIN = ["paid_time"]
-_LINES = "entry_id string, payment_ref string, src_row bigint"
+_LINES = "entry_id string, payment_ref string, line_row bigint"
 _SUMS = (
     f"payment_ref string, paid_time interval day to second, n_rows bigint, credit {TOTAL}, "
     f"reversed {TOTAL}, credit_day {TOTAL}, last_paid_at {TIME}"
@@ -92,7 +87,5 @@ class InvoiceDays(StreamJob):
             ],
         )
         combinations = [(new_lines, self._sums.read()), (self._lines.read(before=batch), new_sums)]
-        by_entry = union_all(
-            credits_by_entry(lines, sums, self._static, _GRAIN) for lines, sums in combinations
-        )
-        return credits_by_application(by_entry, self._static, _GRAIN)
+        credited = union_all(join_summary(*sides, ["payment_ref"]) for sides in combinations)
+        return carry_to_invoices(credited, self._static, _GRAIN)
