@@ -41,24 +41,24 @@ def _sample_cuts(rows: DataFrame, place: Column) -> list[str]:
 
 
 def _in_blocks(rows: DataFrame, group: Column, place: Column, cuts: Sequence[str]) -> DataFrame:
-    """Add `_block`, the number of cuts below the row, and `_is_cut` if its group may go on.
-
-    The binary search takes one projection per bit, which keeps it in generated code. Do not
-    filter on these columns: Spark would push the filter down and inline the whole search.
-    """
-    group_type, place_type = (field.dataType for field in rows.select(group, place).schema)
+    """Add `_block`, the number of cuts below the row, and `_is_cut` if its group may go on."""
+    group_type, place_type = (f.dataType for f in rows.select(group, place).schema.toNullable())
     block = F.col("_block")
 
     def constant(points: Sequence[str], element_type: DataType) -> Column:
         return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(element_type), _EXACT_TIMES)
 
-    blocked = rows.withColumns({"_place": place, "_block": F.lit(0)})
+    # A binary search with one projection per bit, which keeps it in generated code.
+    blocked = rows.withColumns({"_place": place.cast(place_type), "_block": F.lit(0)})
     for bit in reversed(range(len(cuts).bit_length())):
         pivots = constant(cuts[2**bit - 1 :: 2 ** (bit + 1)], place_type)
         is_beyond = F.when(F.get(pivots, block) < F.col("_place"), 1).otherwise(0)
         blocked = blocked.withColumn("_block", 2 * block + is_beyond)
+    # A filter pushed down through those projections would triple in size at each. Filters on the
+    # output of a generator stay above it.
+    blocked = blocked.withColumn("_block", F.explode(F.array(block))).drop("_place")
     cuts_beside = F.slice(constant(cuts, group_type), F.greatest(block, F.lit(1)), 2)
-    return blocked.withColumn("_is_cut", F.array_contains(cuts_beside, group)).drop("_place")
+    return blocked.withColumn("_is_cut", F.array_contains(cuts_beside, group))
 
 
 def with_running(

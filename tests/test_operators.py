@@ -117,6 +117,12 @@ def test_running_sum_spreads_a_large_group(skewed, keys):
     assert largest_task_share(counted, "n") < 0.2
 
 
+def test_running_sum_copes_with_the_cut_points_of_a_large_cluster(spark, monkeypatch):
+    monkeypatch.setattr(running, "BLOCKS_PER_TASK", running.MAX_BLOCKS)
+    counted = running.with_running(spark.range(200_000), [], ["id"], sums={"n": F.lit(1)})
+    assert counted.where(F.col("n") == F.col("id") + 1).count() == 200_000
+
+
 def test_exact_quantiles(spark):
     values = {"one": [5.0], "two": [1.0, None, 3.0], "none": [None], "many": range(1_001)}
     rows = [(group, value) for group, own in values.items() for value in own]
