@@ -21,7 +21,7 @@ from duetrail.functions.times import elapsed_days
 from duetrail.operators.joins import join_salted, keep_keys, union_all
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
 
-# Called on a table that several results read, to cache or store it.
+# Called on a table that several results read, to store it once.
 Share = Callable[[DataFrame], DataFrame]
 
 RECEIPT_COLUMNS = ("customer", "internal_id", "receipt_no", "payment")
@@ -65,9 +65,9 @@ def attach_invoices(links: DataFrame, sources: Sources) -> DataFrame:
     return linked.select(sources.key(*LINK_COLUMNS))
 
 
-def match_receipts(sources: Sources) -> Split:
+def match_receipts(sources: Sources, share: Share = unshared) -> Split:
     """Receipts with their entries and invoices, split on whether an invoice was found."""
-    return split_unmatched(attach_invoices(attach_entries(sources), sources), "invoice_no")
+    return split_unmatched(share(attach_invoices(attach_entries(sources), sources)), "invoice_no")
 
 
 def attach_references(links: DataFrame, sources: Sources) -> DataFrame:

@@ -23,7 +23,14 @@ from duetrail.plans.recovery import recover_entries, recover_invoices, union_pay
 from duetrail.session import run_together
 from duetrail.sources.exports import load_sources
 from duetrail.sources.schemas import ALL_SOURCES, TRACING_SOURCES, Sources
-from duetrail.sources.storage import caching, publish_tables, read_published
+from duetrail.sources.storage import (
+    caching,
+    current_version,
+    new_version,
+    read_published,
+    write_table,
+    write_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +61,14 @@ class ReportRun(NamedTuple):
 
 def direct_listings(sources: Sources, share: Share = unshared) -> Listings:
     """What the ledgers alone can link. `share` is applied to tables that are read repeatedly."""
-    receipts = match_receipts(sources)
+    receipts = match_receipts(sources, share)
     payments = trace_payments(receipts.matched, sources, share)
     return Listings(with_days(payments.matched), payments.unmatched, receipts.unmatched)
 
 
 def full_listings(sources: Sources, share: Share = unshared) -> Listings:
     """What can be linked once the receipt details have filled the gaps."""
-    receipts = match_receipts(sources)
+    receipts = match_receipts(sources, share)
     payments = trace_payments(receipts.matched, sources, share)
     entries = recover_entries(payments.unmatched, sources)
     invoices = recover_invoices(receipts.unmatched, sources)
@@ -92,31 +99,48 @@ REPORT_KINDS = {
 }
 
 
-def build_report(sources: Sources, kind: str = "full", share: Share = unshared) -> Report:
-    """The four tables of a report over prepared sources. Nothing runs until they are used."""
+def _listings(sources: Sources, kind: str, share: Share) -> Listings:
     chosen = REPORT_KINDS[kind]
-    listings = [table.drop(*chosen.omitted) for table in chosen.listings(sources, share)]
-    return Report(chosen.indicator(sources), *listings)
+    return Listings(*(table.drop(*chosen.omitted) for table in chosen.listings(sources, share)))
+
+
+def build_report(sources: Sources, kind: str = "full") -> Report:
+    """The four tables of a report over prepared sources. Nothing runs until they are used."""
+    return Report(REPORT_KINDS[kind].indicator(sources), *_listings(sources, kind, unshared))
+
+
+def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
+    """Write the four tables into a new folder, and return them as saved.
+
+    The listings share their joins through a cache. The indicator needs none of those rows, so
+    it is computed alongside them.
+    """
+
+    def write_indicator() -> DataFrame:
+        return write_table(REPORT_KINDS[kind].indicator(sources), f"{location}/indicator")
 
+    def write_listings() -> dict[str, DataFrame]:
+        with caching() as cache:
+            return write_tables(_listings(sources, kind, cache)._asdict(), location)
 
-def write_report(report: Report, output: str) -> Report:
-    """Replace the report in `output`, all four tables or none, and return it as saved."""
-    return Report(**publish_tables(report._asdict(), output))
+    saved, listings = run_together(sources.ledger.sparkSession, [write_indicator, write_listings])
+    return Report(saved, **listings)
 
 
 def read_report(spark: SparkSession, folder: str) -> Report:
     """The newest report saved in `folder`."""
-    return Report(*(read_published(spark, folder, name) for name in Report._fields))
+    version = current_version(spark, folder)
+    return Report(*(read_published(spark, version, name) for name in Report._fields))
 
 
 def publish_report(exports: Sources, output: str, kind: str = "full") -> ReportRun:
-    """Prepare loaded exports, write their report to `output`, and log the stage counts."""
-    sources = prepare(exports)
-    with caching() as cache:
+    """Replace the report in `output`, all four tables or none, and log the stage counts."""
+    spark, sources = exports.ledger.sparkSession, prepare(exports)
+    with new_version(spark, output) as location:
         report, counts = run_together(
-            sources.receipts.sparkSession,
+            spark,
             [
-                lambda: write_report(build_report(sources, kind, cache), output),
+                lambda: write_report(sources, location, kind),
                 lambda: dict(stage_row_counts(sources).collect()),
             ],
         )

@@ -6,7 +6,9 @@ set and source is its current file, even when it is broken and an earlier one is
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,12 +17,12 @@ from pyspark.sql import functions as F
 from duetrail.operators.joins import join_summary, keep_keys, union_all
 from duetrail.operators.running import with_running
 from duetrail.plans.preparation import prepare
-from duetrail.plans.reports import Report, build_report
+from duetrail.plans.reports import Report, write_report
+from duetrail.session import run_together
 from duetrail.sources.exports import require_columns
 from duetrail.sources.files import save_files
 from duetrail.sources.schemas import ALL_SOURCES, Sources
 from duetrail.sources.storage import (
-    caching,
     make_folder,
     materialize,
     new_version,
@@ -78,7 +80,7 @@ def without_replaced(uploads: DataFrame) -> DataFrame:
 def _source_checks(current: DataFrame) -> DataFrame:
     """Per set, the exports that are missing or failed. Rows without a source only name a set."""
 
-    def listed(is_wanting) -> Column:
+    def listed(is_wanting: Callable[[Column], Column]) -> Column:
         names = [F.when(is_wanting(F.col("source") == name), name) for name in ALL_SOURCES]
         return F.concat_ws("|", *names)
 
@@ -136,7 +138,8 @@ def run_set_reports(uploads: DataFrame, output: str) -> SetReports:
     """
     scan = scan_uploads(uploads).stored()
     current = materialize(current_files(scan.status()))
-    rows = materialize(keep_keys(scan.unchecked_rows(), ready_files(current), ["file_id"]), "source")
+    ready = keep_keys(scan.unchecked_rows(), ready_files(current), ["file_id"])
+    rows = materialize(ready, partition_by="source")
     exports = split_by_source(rows, "set_id", F.col("sheet_row").alias("src_row"))
     sources = prepare(replace(exports, scope=("set_id",)))
     problems = {
@@ -144,12 +147,15 @@ def run_set_reports(uploads: DataFrame, output: str) -> SetReports:
         "refused_sets": set_readiness(uploads, current).where(~F.col("ready")),
     }
     with new_version(uploads.sparkSession, output) as location:
-        with caching() as cache:
-            tables = build_report(sources, "direct", cache)._asdict()
-            saved = write_tables({**tables, **problems}, location)
-        report = Report(*(saved[name] for name in Report._fields))
+        report, problems = run_together(
+            uploads.sparkSession,
+            [
+                partial(write_report, sources, location, "direct"),
+                partial(write_tables, problems, location),
+            ],
+        )
         listing = save_workbooks(export_workbooks(report, "set_id", show_key=False), location)
-    return SetReports(report, listing, saved["failed_files"], saved["refused_sets"])
+    return SetReports(report, listing, **problems)
 
 
 def revision_changes(uploads: DataFrame) -> DataFrame:
