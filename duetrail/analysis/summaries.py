@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.times import elapsed_days
 from duetrail.operators.running import histogram_percentiles
+from duetrail.operators.sketches import by_task_group
 from duetrail.plans.rollup import traced_totals
 from duetrail.sources.schemas import Sources
 
@@ -51,19 +52,22 @@ def monthly_activity(sources: Sources) -> DataFrame:
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.theta_sketch_agg(hashed, SKETCH_BITS)
 
+    n_rows = F.sum("n_rows").alias("n_rows")
+    credits = traced_totals(sources, ["customer", "paid_month"], _dated_collections(sources))
     return (
-        traced_totals(sources, ["customer", "paid_month"], _dated_collections(sources))
+        by_task_group(credits, "paid_month")
+        .agg(n_rows, *(sketch(column).alias(name) for name, column in _COUNTED.items()))
         .groupBy("paid_month")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(sketch(column).alias(name) for name, column in _COUNTED.items()),
-        )
+        .agg(n_rows, *(F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in _COUNTED))
     )
 
 
-def _estimates(counts: Column, suffix: str = "") -> list[Column]:
-    merged = {name: F.theta_union_agg(F.when(counts, F.col(name)), SKETCH_BITS) for name in _COUNTED}
-    return [F.theta_sketch_estimate(merged[name]).alias(f"est_{name}{suffix}") for name in merged]
+def _estimates(in_span: Column, suffix: str = "") -> list[Column]:
+    def estimate(name: str) -> Column:
+        merged = F.theta_union_agg(F.when(in_span, F.col(name)), SKETCH_BITS)
+        return F.theta_sketch_estimate(merged).alias(f"est_{name}{suffix}")
+
+    return [estimate(name) for name in _COUNTED]
 
 
 def activity_between(summaries: DataFrame, first_month: date, last_month: date) -> DataFrame:

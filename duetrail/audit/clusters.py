@@ -12,7 +12,7 @@ from duetrail.plans.indicator import receipt_payments
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize
 
-_TIE = ["kind", "tie"]
+_TIE = ["tie", "kind"]
 
 
 def _memberships(sources: Sources) -> DataFrame:
@@ -43,8 +43,9 @@ def settlement_clusters(sources: Sources) -> DataFrame:
     ledger line once.
     """
     memberships = materialize(_memberships(sources))
-    hubs = memberships.groupBy(_TIE).agg(F.min("receipt_no").alias("hub"))
-    ties = join_summary(memberships, hubs, _TIE).select("receipt_no", "hub")
+    hub, is_shared = F.min("receipt_no"), F.min("receipt_no") != F.max("receipt_no")
+    hubs = materialize(memberships.groupBy(_TIE).agg(hub.alias("hub"), is_shared.alias("shared")))
+    ties = join_summary(memberships, hubs.where("shared"), _TIE).select("receipt_no", "hub")
     components = connected_components(ties).withColumnRenamed("node", "receipt_no")
 
     def in_clusters(rows: DataFrame) -> DataFrame:
@@ -57,9 +58,9 @@ def settlement_clusters(sources: Sources) -> DataFrame:
 
     receipts = receipt_payments(sources).select("receipt_no", "payment", "n_rows")
     credits = sources.ledger.groupBy("payment_ref").agg(F.sum("credit").alias("credit"))
-    parts = union_all([receipts, held("invoice_no"), held("payment_ref").join(credits, "payment_ref")])
+    credited = held("payment_ref").join(credits, "payment_ref")
     totals = (
-        in_clusters(parts)
+        in_clusters(union_all([receipts, held("invoice_no"), credited]))
         .groupBy("cluster_id")
         .agg(
             F.count("n_rows").alias("n_receipts"),

@@ -77,7 +77,10 @@ def reconcile_details(details: DataFrame, direct: DataFrame) -> DataFrame:
         details.where(F.col("invoice_no").isNotNull() & F.col("payment").isNotNull())
         .withColumn("amount_days", amount_days(days, F.col("payment")))
         .groupBy("invoice_no")
-        .agg(total("payment").alias("details_total"), weighted_days("payment").alias("details_days"))
+        .agg(
+            total("payment").alias("details_total"),
+            weighted_days("payment").alias("details_days"),
+        )
     )
     status = (
         F.when(_lacks("ledger"), "only_details")

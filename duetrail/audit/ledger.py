@@ -59,7 +59,7 @@ def _replacements(ledger: DataFrame) -> DataFrame:
     one is taken in again itself. Two candidates per entry thus stand for all its pairs of lines.
     """
     lines = ledger.where(F.col("entry_id").isNotNull() & F.col("payment_ref").isNotNull())
-    bounces = lines.where(F.col("credit") < 0).select("entry_id", F.col("payment_ref").alias("node"))
+    bounces = lines.where(F.col("credit") < 0).withColumnRenamed("payment_ref", "node")
     intakes = keep_keys(lines.where(F.zeroifnull("credit") == 0), bounces, ["entry_id"]).select(
         "entry_id", F.struct("src_row", "payment_ref").alias("intake")
     )

@@ -8,7 +8,7 @@ WITH pairs AS (
 ), shares AS (
     SELECT invoice_no, paid_at, (
         cents // count(*) OVER line
-        + CASE WHEN invoice_no = min(invoice_no) OVER line THEN cents % count(*) OVER line ELSE 0 END
+        + if(invoice_no = min(invoice_no) OVER line, cents % count(*) OVER line, 0)
     )::DECIMAL(38, 0) * 0.01 AS portion
     FROM pairs
     WINDOW line AS (PARTITION BY credit_row)

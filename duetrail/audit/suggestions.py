@@ -25,7 +25,8 @@ def amount_matches(sources: Sources, window_days: int = 180) -> DataFrame:
     amount are numbered in time order, and a receipt reads off the numbers at its window's ends,
     so a common amount costs a sort and not a pair for every receipt and credit.
     """
-    dates = sources.applications.groupBy("receipt_no").agg(F.max("invoiced_at").alias("invoiced_at"))
+    latest_invoice = F.max("invoiced_at").alias("invoiced_at")
+    dates = sources.applications.groupBy("receipt_no").agg(latest_invoice)
     receipts = uncredited_receipts(sources).join(dates.dropna(), "receipt_no")
     opens_at = F.col("invoiced_at")
     closes_at = opens_at + F.make_dt_interval(F.lit(window_days))
@@ -82,7 +83,7 @@ def near_miss_links(exports: Sources) -> DataFrame:
         unlinked = drop_keys(receipts, rows, ["receipt_no"])
         loose = drop_keys(rows.where(label.rlike("(?i)rec")), receipts, ["receipt_no"])
         return join_summary(
-            loose.select("src_row", label, without_leading_zeros(last_digits(label)).alias("digits")),
+            loose.drop(number).withColumn("digits", without_leading_zeros(last_digits(label))),
             unlinked.withColumn("digits", without_leading_zeros(number)),
             ["digits"],
         ).select(F.lit(source).alias("source"), "src_row", number, label)

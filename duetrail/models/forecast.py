@@ -64,6 +64,7 @@ def forecast_collections(ledger: DataFrame, start: date, horizon: int = 8) -> Da
         weeks_known.alias("weeks_known"),
         F.array(*(total("credit", week == ahead) for ahead in range(horizon))).alias("actuals"),
     )
+    level = F.col("recent") / F.col("weeks_known")
     return (
         accounts.where(F.col("weeks_known") > 0)
         .select("*", F.posexplode("actuals").alias("week", "actual_credit"))
@@ -71,6 +72,6 @@ def forecast_collections(ledger: DataFrame, start: date, horizon: int = 8) -> Da
             "account_name",
             F.date_add(monday, week * 7).alias("week_start"),
             "actual_credit",
-            (F.col("recent") / F.col("weeks_known") * F.lit(factors)[week]).alias("forecast_credit"),
+            (level * F.lit(factors)[week]).alias("forecast_credit"),
         )
     )

@@ -168,6 +168,7 @@ def recovered_totals(sources: Sources) -> DataFrame:
     sums = sum_credits(details, sources.key("invoice_no"), ["paid_time"])
     paid = join_summary(_unreferenced_links(sources), sums, sources.key("invoice_no"))
     receipt = F.struct("receipt_row", "receipt_no", "first_payment.payment")
+    entry = ranked("entry.entry_id", "receipt_row", "entry.src_row")
     # Every link of an invoice meets each of its sums, so a group sees all the invoice's links.
     repeats = F.sum("n_links")
     return (
@@ -178,7 +179,7 @@ def recovered_totals(sources: Sources) -> DataFrame:
             (F.sum(summed_amount_days()) * repeats).alias("amount_days"),
             F.min("first_customer").alias("recovered_customer"),
             F.min(receipt).alias("recovered_receipt"),
-            F.min(ranked("entry.entry_id", "receipt_row", "entry.src_row")).alias("recovered_entry"),
+            F.min(entry).alias("recovered_entry"),
         )
     )
 

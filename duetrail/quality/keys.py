@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.names import name_key
 from duetrail.operators.joins import join_salted, join_summary, union_all
 from duetrail.operators.running import with_running
+from duetrail.operators.sketches import by_task_group
 from duetrail.plans.linking import credits_or_blank, named_invoices
 from duetrail.plans.rollup import receipt_references
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
@@ -40,8 +41,6 @@ WATCHED_KEYS = {
 }
 # The receipt numbers that belong to the printed series.
 PRINTED_NUMBER = r"\A[0-9]{8}\z"
-# Sketches are merged in this many groups first, so that no task merges one from every partition.
-SKETCH_GROUPS = 64
 
 
 def _link_ends(source: str, table: DataFrame) -> DataFrame:
@@ -189,9 +188,7 @@ def heavy_keys(sources: Sources, min_share: float = 0.002) -> DataFrame:
             )
             for column in columns
         ]
-        group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS))
-        grouped = getattr(sources, source).withColumn("group", group).groupBy("group")
-        return grouped.agg(F.inline(F.array(*partial)))
+        return by_task_group(getattr(sources, source)).agg(F.inline(F.array(*partial)))
 
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     most = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from duetrail.session import run_together
+from duetrail.session import is_local, run_together
 from duetrail.sources.schemas import SourceError
 
 COMMIT_MARKER = "_COMMITTED"
@@ -62,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="duetrail-"))
     return context.getCheckpointDir()

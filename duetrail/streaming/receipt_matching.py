@@ -72,7 +72,8 @@ class ReceiptMatching(StreamJob):
                 _applications(known).where(~application_expired),
             ]
             self._waiting.replace(union_all(waiting), batch)
-            self.table.append(union_all([pairs, _unmatched(receipts.where(receipt_expired))]), batch)
+            given_up = _unmatched(receipts.where(receipt_expired))
+            self.table.append(union_all([pairs, given_up]), batch)
 
     def close(self) -> None:
         """Declare both streams ended, which ends the wait of the receipts still unmatched."""

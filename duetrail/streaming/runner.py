@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetrail.session import default_settings
+from duetrail.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from duetrail.sources.exports import require_locations
 from duetrail.sources.schemas import as_ddl, source_schema
 from duetrail.sources.stores import BatchedTable
@@ -57,7 +57,8 @@ class StreamJob(ABC):
             .trigger(availableNow=True)
             .foreachBatch(self._store_once)
         )
-        with default_settings(self.spark, STATE_SETTINGS):
+        state_partitions = {SHUFFLE_PARTITIONS: str(task_count(self.spark))}
+        with default_settings(self.spark, STATE_SETTINGS | state_partitions):
             query = writer.start()
         query.awaitTermination()
 

@@ -62,7 +62,8 @@ class WorkbookIngest(StreamJob):
     def result(self) -> DataFrame:
         """Each set and source with its current file, and the rows and amount stored for it."""
         rows = union_all(
-            table.read().withColumn("source", F.lit(source)) for source, table in self.exports.items()
+            table.read().withColumn("source", F.lit(source))
+            for source, table in self.exports.items()
         )
         stored = rows.groupBy(SLOT).agg(
             F.count("*").alias("n_rows"), F.sum(F.coalesce("payment", "credit")).alias("amount")

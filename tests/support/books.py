@@ -125,13 +125,13 @@ GOLDEN = {
 # Deliberately malformed names: markup, control characters, escapes and Unicode variants.
 AWKWARD_NAMES = [
     "Peña S.A.",
-    "PEÑA SA",
+    "PEN\u0303A SA",
     " peña  s.a ",
     "A & <B> \"C\"",
     "two\r\nlines\t\x01",
     "_x0041_ _x0042\x02",
-    "\U0001f600 ﬁn",
-    "ＦIN",
+    "\U0001f600 \ufb01n",
+    "\uff26IN",
     "",
     "...",
     None,
@@ -147,15 +147,15 @@ def awkward_books(seed: int) -> dict:
 
     def receipt():
         n = rng.randrange(70)
-        odd = (f"rec {n}", f"REC{n}", f"X REC 0003-{n:08}", f"REC {n:08}", "REC ٧", None)
+        odd = (f"rec {n}", f"REC{n}", f"X REC 0003-{n:08}", f"REC {n:08}", "REC \u0667", None)
         return usually(f"REC-{n:08}", *odd, "Subtotal", "REC 000")
 
     def detail():
         n = rng.randrange(60)
-        return usually(f"REC{n}", f"REC 00{n}", "REC" + "9" * 25, "REC ٧", None)
+        return usually(f"REC{n}", f"REC 00{n}", "REC" + "9" * 25, "REC \u0667", None)
 
     def invoice():
-        return usually(f"F A-{rng.randrange(80)}", "FA", None, "F \U0001f600", "F ￮" + "x" * 30)
+        return usually(f"F A-{rng.randrange(80)}", "FA", None, "F \U0001f600", "F \uffee" + "x" * 30)
 
     def entry():
         n = rng.randrange(130)
@@ -175,12 +175,14 @@ def awkward_books(seed: int) -> dict:
     def account():
         return rng.choice(["Banco", "BANCO", "Cheques", "", None])
 
+    def customer():
+        return rng.choice(AWKWARD_NAMES)
+
+    def internal_id():
+        return usually(rng.randrange(80), None)
+
     makers = {
-        "receipts": (
-            90,
-            [receipt, lambda: rng.choice(AWKWARD_NAMES), lambda: usually(rng.randrange(80), None)]
-            + [amount],
-        ),
+        "receipts": (90, [receipt, customer, internal_id, amount]),
         "applications": (130, [receipt, invoice, time]),
         "receivables": (90, [receipt, entry]),
         "ledger": (240, [entry, account, instrument, time, amount]),

@@ -67,7 +67,10 @@ def workbook(sheets, shared=(), date1904=False) -> bytes:
     links = [(f"s{n}", "worksheet", f"/xl/worksheets/sheet{n}.xml") for n in stored.values()]
 
     def relationships(*targets):
-        items = (f'<Relationship Id="{i}" Type="{RELATIONS}/{k}" Target="{t}"/>' for i, k, t in targets)
+        items = (
+            f'<Relationship Id="{name}" Type="{RELATIONS}/{kind}" Target="{target}"/>'
+            for name, kind, target in targets
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     return archive(

@@ -11,9 +11,9 @@ from duetrail.analysis import selections, summaries
 from duetrail.analysis.queries import approx_active_customers
 from duetrail.plans.indicator import full_indicator
 from duetrail.plans.preparation import read_prepared
+from duetrail.quality.deliveries import publish_without_repeats
 from duetrail.quality.keys import heavy_keys
 from duetrail.quality.queries import approx_heavy_keys, customer_name_variants
-from duetrail.quality.deliveries import publish_without_repeats
 from duetrail.sources.exports import read_exports
 from duetrail.sources.schemas import ALL_SOURCES, SourceError, Sources
 from duetrail.sources.storage import publish_tables, read_published
@@ -60,7 +60,7 @@ def test_activity_of_small_months_is_exact(spark, data_dir):
             by_month[row["paid_at"].year * 12 + row["paid_at"].month - 1].append(row)
     expected = []
     for month, rows in by_month.items():
-        year = [row for earlier in range(month - 11, month + 1) for row in by_month.get(earlier, [])]
+        year = [row for lag in range(12) for row in by_month.get(month - lag, [])]
         counts = [
             len({row[column] for row in span} - {None})
             for span in (rows, year)

@@ -27,10 +27,11 @@ def test_reversals_cancel_as_in_a_walk_through_the_ledger(spark, data_dir):
             stack.append(line)
         elif stack:
             credit = stack.pop()
-            cancelled[line["src_row"]] = credit["src_row"], (line["paid_at"] - credit["paid_at"]).days
+            days = (line["paid_at"] - credit["paid_at"]).days
+            cancelled[line["src_row"]] = dict(cancelled_row=credit["src_row"], days_to_reverse=days)
     expected = [
         {name: line[name] for name in ("src_row", "payment_ref", "paid_at", "credit")}
-        | dict(zip(("cancelled_row", "days_to_reverse"), cancelled.get(line["src_row"], [None] * 2)))
+        | cancelled.get(line["src_row"], dict(cancelled_row=None, days_to_reverse=None))
         for line in ledger
         if line["credit"] < 0
     ]

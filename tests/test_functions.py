@@ -77,7 +77,8 @@ def test_parse_money(check):
 
 
 def test_display_text(check):
-    check(lambda text: money.money_text(text.cast(money.TOTAL)), {"-1204.5": "-1,204.50", "0": "0.00"})
+    amounts = {"-1204.5": "-1,204.50", "0": "0.00"}
+    check(lambda text: money.money_text(text.cast(money.TOTAL)), amounts)
     check(lambda text: money.days_text(text.cast("double")), {"1204.5": "1204.50", None: None})
 
 
@@ -99,5 +100,5 @@ def test_day_serials(check):
 
 
 def test_name_key(check):
-    expected = {"Peña S.A.": "penasa", "PEN\u0303A  sa": "penasa", "\ufb01n \u00b2": "fin2", "…": ""}
-    check(name_key, expected | {None: None})
+    expected = {"Peña S.A.": "penasa", "PEN\u0303A  sa": "penasa", "\ufb01n \u00b2": "fin2"}
+    check(name_key, expected | {"…": "", None: None})

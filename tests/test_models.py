@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, datetime, timedelta
+from operator import itemgetter
 from statistics import median
 
 import numpy as np
@@ -25,7 +26,8 @@ CUTOFF = datetime(2024, 7, 1)
 
 def test_predicted_days_beat_the_overall_median(spark, larger_sample_dir):
     invoices = defined_rows(larger_sample_dir, "invoice_rollup")
-    examples = [row for row in invoices if None not in (row["invoiced_at"], row["days_outstanding"])]
+    dated = [row for row in invoices if row["invoiced_at"]]
+    examples = [row for row in dated if row["days_outstanding"] is not None]
     naive = median(row["days_outstanding"] for row in examples if row["invoiced_at"] < CUTOFF)
     found = rows_of(queries.predict_days_outstanding(spark, larger_sample_dir))
     later = [row for row in examples if row["invoiced_at"] >= CUTOFF]
@@ -154,4 +156,4 @@ def test_planted_oddities_are_found_by_each_customers_own_standard(spark, tmp_pa
     assert values_of(found, "invoice_no", "reason") == [
         (trait, trait) for trait in ("amount", "days", "gap", "reversal")
     ]
-    assert [rank for _, rank in sorted((-r["score"], r["review_rank"]) for r in found)] == [1, 2, 3, 4]
+    assert [row["review_rank"] for row in sorted(found, key=itemgetter("score"))] == [4, 3, 2, 1]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duetrail.operators import graph, joins, running
 from duetrail.sources.storage import materialize
-from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.compare import assert_same_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +55,7 @@ def test_salted_join_spreads_a_frequent_key(cluster, skewed, how):
 
 
 def test_salted_left_join_invents_no_miss_for_an_empty_slot(cluster):
-    right = cluster.range(300_000).select(F.lit(0).alias("key"), (F.col("id") % 40).alias("src_row"))
+    right = cluster.range(300_000).selectExpr("0 AS key", "id % 40 AS src_row")
     left = table_of(cluster, [{"key": 0}, {"key": 1}])
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "ESTIMATE_STRIDE", 1)
@@ -65,7 +65,9 @@ def test_salted_left_join_invents_no_miss_for_an_empty_slot(cluster):
 def test_summary_join_lets_a_frequent_key_be_split(skewed):
     summary = skewed.groupBy("key").count()
     joined = joins.join_summary(skewed, summary, ["key"], "left")
-    assert fingerprint(joined) == fingerprint(skewed.join(summary, "key", "left"))
+    plain = skewed.join(summary, "key", "left")
+    assert fingerprint(joined) == fingerprint(plain)
+    assert largest_task_share(plain, "count", "src_row") > 0.5
     assert largest_task_share(joined, "count", "src_row") < 0.2
 
 
@@ -88,9 +90,10 @@ def test_one_large_repetition_is_shared(cluster):
 @pytest.mark.parametrize("keys", [[], ["group"], ["group", "flag"]])
 def test_running_columns_equal_plain_windows(spark, keys):
     rng = random.Random(3)
+    rare = [f'"\\{n}\U0001f600' for n in range(99)]
     rows = [
         {
-            "group": rng.choice([None, None, "hot", "hot", "", f'"\\{rng.randrange(99)}\U0001f600']),
+            "group": rng.choice([None, None, "hot", "hot", "", rng.choice(rare)]),
             "flag": rng.choice([True, False, None]),
             "at": rng.choice([None, 1.0, float("inf"), rng.random()]),
             "id": n,
@@ -107,7 +110,7 @@ def test_running_columns_equal_plain_windows(spark, keys):
             "total": F.sum(value).over(Window.partitionBy(*keys)),
         }
     )
-    columns = {"sums": {"sum": value}, "earlier_max": {"max": F.col("id")}, "totals": {"total": value}}
+    columns = dict(sums={"sum": value}, earlier_max={"max": F.col("id")}, totals={"total": value})
     assert_same_rows(running.with_running(table, keys, ["at", "id"], **columns), expected)
 
 
@@ -163,6 +166,6 @@ def test_components_of_a_long_scattered_path_and_a_hub(cluster, monkeypatch):
 def test_chains_of_any_length_end_or_loop(spark):
     steps = {n: n + 1 for n in range(70)} | {100: 101, 101: 102, 102: 103, 103: 101, 200: 35}
     table = table_of(spark, [{"node": node, "next": to} for node, to in steps.items()])
-    found = {row["node"]: (row["last"], row["n_steps"]) for row in rows_of(graph.follow_chains(table))}
+    found = {row.node: (row.last, row.n_steps) for row in graph.follow_chains(table).collect()}
     looping = dict.fromkeys(range(100, 104), (None, None))
     assert found == {n: (70, 70 - n) for n in range(70)} | looping | {200: (70, 36)}

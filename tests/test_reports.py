@@ -136,7 +136,10 @@ def test_deliveries_touch_only_affected_invoices_and_survive_a_stop(spark, tmp_p
     late = {"exported_on": date(2024, 3, 4), "paid_at": "2024-02-10"}
     books = {
         **GOLDEN,
-        "receivables": [*GOLDEN["receivables"], {**late, "receipt_label": "REC03", "entry_id": "502"}],
+        "receivables": [
+            *GOLDEN["receivables"],
+            {**late, "receipt_label": "REC03", "entry_id": "502"},
+        ],
         "ledger": [
             *GOLDEN["ledger"],
             {**late, "entry_id": "502", "payment_ref": "Z", "credit": 0},
@@ -167,11 +170,12 @@ def test_deliveries_touch_only_affected_invoices_and_survive_a_stop(spark, tmp_p
 
 def test_restatement_is_the_difference_of_two_reports(spark, awkward_dir, tmp_path):
     closed_on = date(2024, 10, 31)
-    closed, current = (_full_report_as_of(awkward_dir, on, tmp_path) for on in (closed_on, date.max))
+    closed = _full_report_as_of(awkward_dir, closed_on, tmp_path)
+    current = _full_report_as_of(awkward_dir, date.max, tmp_path)
     expected = []
     for invoice, old in closed.items():
         new = current.get(invoice, {})
-        figures = [side.get(f) for f in ("invoice_total", "days_outstanding") for side in (old, new)]
+        figures = [row.get(f) for f in ("invoice_total", "days_outstanding") for row in (old, new)]
         if figures[::2] != figures[1::2]:
             expected.append((invoice, old["customer"], "restated" if new else "removed", *figures))
     found = report_restatement(spark, awkward_dir, closed_on)

@@ -88,7 +88,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_keyed_table_follows_a_dict_through_rewrites(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stores, "MAX_DELTAS", 2)
     table = stores.KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])
-    steps = [(["a", None, "b"], []), (["a"], ["b", "a"]), ([], [None]), (["b"], ["a"]), ([None], [])]
+    steps = [
+        (["a", None, "b"], []),
+        (["a"], ["b", "a"]),
+        ([], [None]),
+        (["b"], ["a"]),
+        ([None], []),
+    ]
     expected = {}
     assert rows_of(table.read()) == []
     for batch, (written, deleted) in enumerate(steps):

@@ -107,7 +107,8 @@ def test_matching_when_one_stream_runs_ahead(spark, sample_dir, tmp_path, ahead)
 
 def test_uploads_in_any_order_with_stops(spark, awkward_dir, tmp_path):
     rehearsal = Rehearsal(spark, awkward_dir, tmp_path, WorkbookIngest)
-    days = [F.col("uploaded_at").cast("date") == date(2024, *day) for day in [(3, 1), (3, 2), (2, 1)]]
+    oldest_last = [date(2024, 3, 1), date(2024, 3, 2), date(2024, 2, 1)]
+    days = [F.col("uploaded_at").cast("date") == day for day in oldest_last]
     job = rehearsal.in_three_batches("uploads", days)
     uploads = read_rows(awkward_dir, "uploads")
     for source, table in job.exports.items():
