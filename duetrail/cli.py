@@ -23,8 +23,8 @@ from duetrail.streaming.ledger import DailyCollections, InstrumentStatus, NewLed
 from duetrail.streaming.receipt_matching import ReceiptMatching
 from duetrail.streaming.runner import open_stream
 from duetrail.streaming.workbook_ingest import WorkbookIngest
-from duetrail.workbooks.export import publish_workbooks
-from duetrail.workbooks.folders import SPANISH_HEADERS, load_workbook_sources, reload_indicator
+from duetrail.workbooks.export import SPANISH_HEADERS, publish_workbooks
+from duetrail.workbooks.folders import load_workbook_sources, reload_indicator
 from duetrail.workbooks.uploads import run_set_reports
 
 STREAM_JOBS = {
@@ -56,23 +56,29 @@ def report(spark: SparkSession, options: Namespace) -> None:
 def update(spark: SparkSession, options: Namespace) -> None:
     """Apply one numbered delivery of exports to a stored full indicator."""
     delivery = _exports(spark, options, ALL_SOURCES)
-    IncrementalReport(spark, options.state).apply(options.delivery, delivery)
+    stored = IncrementalReport(spark, options.state)
+    stored.apply(options.delivery, delivery)
+    if options.output:
+        publish_tables({"indicator": stored.indicator.read()}, options.output)
 
 
 def uploads(spark: SparkSession, options: Namespace) -> None:
     """Validate uploaded workbooks and publish a report for every complete submission."""
-    run_set_reports(load_table(spark, "uploads", options.uploads), options.output)
+    saved = run_set_reports(load_table(spark, "uploads", options.uploads), options.output)
+    print(f"failed files: {saved.failed_files.count()}")
+    print(f"refused sets: {saved.refused_sets.count()}")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish a saved report as one workbook per customer."""
-    publish_workbooks(read_report(spark, options.report), options.output)
+    publish_workbooks(read_report(spark, options.report), options.output, headers=options.headers)
 
 
 def reload(spark: SparkSession, options: Namespace) -> None:
     """Gather the indicator sheets of report workbooks into a table that `analyse` can read."""
-    headers = SPANISH_HEADERS if options.spanish_headers else None
-    publish_tables(reload_indicator(spark, options.workbooks, headers)._asdict(), options.output)
+    reloaded = reload_indicator(spark, options.workbooks, options.headers)
+    saved = publish_tables(reloaded._asdict(), options.output)
+    print(f"failed files: {saved['failures'].count()}")
 
 
 def analyse(spark: SparkSession, options: Namespace) -> None:
@@ -93,6 +99,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     else:
         job = job_type(spark, options.state)
     job.run(*(open_stream(spark, name, locations[name]) for name in job.inputs))
+    if options.close:
+        job.close()
+    if options.output:
+        publish_tables({options.job.replace("-", "_"): job.result()}, options.output)
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -152,11 +162,14 @@ def build_parser() -> ArgumentParser:
 
     updating = command(update, "state")
     updating.add_argument("--delivery", type=int, required=True, metavar="N")
+    _add_paths(updating, ["output"], required=False)
     _add_export_options(updating)
 
     command(uploads, "uploads", "output")
-    command(export, "report", "output")
-    command(reload, "workbooks", "output").add_argument("--spanish-headers", action="store_true")
+    for added in (command(export, "report", "output"), command(reload, "workbooks", "output")):
+        added.add_argument(
+            "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
+        )
 
     analysing = command(analyse, "report", "output")
     analysing.add_argument("--selections", metavar="PATH", help="a table of many filters")
@@ -166,7 +179,8 @@ def build_parser() -> ArgumentParser:
 
     streaming = command(stream, "state")
     streaming.add_argument("job", choices=STREAM_JOBS)
-    _add_paths(streaming, [*RECEIPT_SOURCES, "ledger", "uploads"], required=False)
+    streaming.add_argument("--close", action="store_true", help="the streams have ended for good")
+    _add_paths(streaming, [*RECEIPT_SOURCES, "ledger", "uploads", "output"], required=False)
 
     querying = command(query, "data")
     querying.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))

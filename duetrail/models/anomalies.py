@@ -36,7 +36,7 @@ class Scale(NamedTuple):
 SCALES = {
     "days": Scale(step=1.0, least_spread=5.0),
     "amount": Scale(step=0.02, least_spread=0.25),
-    "gap": Scale(step=0.01, least_spread=0.2),
+    "gap": Scale(step=0.02, least_spread=0.35),
     "reversal": Scale(step=0.01, least_spread=0.2),
 }
 
@@ -44,14 +44,13 @@ _SHOWN = ("invoice_no", "customer", "invoice_total", "days_outstanding", "paymen
 
 
 def _traits() -> dict[str, Column]:
-    """Days; the logarithm of all that was credited; the gap and the reversals, as shares."""
+    """Days; logarithms of all that was credited and of the payment over it; the share reversed."""
     credited = F.col("invoice_total") - F.col("reversed")
-    unexplained_gap = F.col("payment_gap") + F.col("reversed")
     payment = F.col("payment_gap") + F.col("invoice_total")
     return {
         "days": F.col("days_outstanding"),
         "amount": F.log(credited.cast("double")),
-        "gap": F.asinh(ratio(unexplained_gap, F.abs(payment))),
+        "gap": F.log(ratio(payment, credited)),
         "reversal": ratio(-F.col("reversed"), F.greatest(credited, -F.col("reversed"))),
     }
 

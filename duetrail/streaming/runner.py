@@ -62,6 +62,9 @@ class StreamJob(ABC):
             query = writer.start()
         query.awaitTermination()
 
+    def close(self) -> None:
+        """Declare the streams ended. Only a job that holds rows back has anything to do."""
+
     def result(self) -> DataFrame:
         """The stored table as it stands."""
         return self.table.read()

@@ -155,7 +155,8 @@ def awkward_books(seed: int) -> dict:
         return usually(f"REC{n}", f"REC 00{n}", "REC" + "9" * 25, "REC \u0667", None)
 
     def invoice():
-        return usually(f"F A-{rng.randrange(80)}", "FA", None, "F \U0001f600", "F \uffee" + "x" * 30)
+        odd = ("FA", None, "F \U0001f600", "F \uffee" + "x" * 30)
+        return usually(f"F A-{rng.randrange(80)}", *odd)
 
     def entry():
         n = rng.randrange(130)

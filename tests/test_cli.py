@@ -3,16 +3,14 @@
 import pytest
 
 from duetrail.cli import main
-from duetrail.plans.incremental import IncrementalReport
 from duetrail.sources.exports import locations_in
 from duetrail.sources.storage import read_published
-from duetrail.streaming.invoice_days import InvoiceDays
 from tests.support.uploads import golden_workbook
 from tests.support.xlsx import HEADERS
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(spark):
     def run(*words, **options):
         flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
         return main([*words, *flags], spark)
@@ -27,8 +25,8 @@ def test_report_export_reload_and_analyse(run, spark, tmp_path, capsys):
     report, books, reloaded, analysis = (f"{tmp_path}/{name}" for name in "abcd")
     assert run("report", format="xlsx", skip_rows="ledger=4", output=report, **files) == 0
     assert "with_invoices: 11 rows" in capsys.readouterr().out
-    assert run("export", report=report, output=books) == 0
-    assert run("reload", workbooks=books, output=reloaded) == 0
+    assert run("export", "--spanish-headers", report=report, output=books) == 0
+    assert run("reload", "--spanish-headers", workbooks=books, output=reloaded) == 0
     assert run("analyse", report=reloaded, output=analysis, customer="Alba", max_days=20) == 0
     assert read_published(spark, analysis, "chosen_summary").first().mean_days == 15.0
 
@@ -39,16 +37,17 @@ def test_a_missing_source_is_reported_with_status_2(run, golden_dir, tmp_path, c
 
 
 def test_update(run, spark, golden_dir, tmp_path):
-    assert run("update", state=tmp_path, delivery=1, **locations_in(golden_dir)) == 0
-    assert IncrementalReport(spark, str(tmp_path)).indicator.read().count() == 5
+    folders = {"state": f"{tmp_path}/state", "output": f"{tmp_path}/out"}
+    assert run("update", delivery=1, **folders, **locations_in(golden_dir)) == 0
+    assert read_published(spark, folders["output"], "indicator").count() == 5
 
 
 def test_stream(run, spark, golden_dir, tmp_path):
     static = locations_in(golden_dir, ["receipts", "applications", "receivables"])
     spark.read.parquet(f"{golden_dir}/ledger.parquet").write.parquet(f"{tmp_path}/landing")
-    state = f"{tmp_path}/state"
-    assert run("stream", "invoice-days", state=state, ledger=f"{tmp_path}/landing", **static) == 0
-    assert InvoiceDays(spark, state, static=None).result().count() == 4
+    folders = {"state": f"{tmp_path}/state", "output": f"{tmp_path}/out"}
+    assert run("stream", "invoice-days", ledger=f"{tmp_path}/landing", **folders, **static) == 0
+    assert read_published(spark, folders["output"], "invoice_days").count() == 4
 
 
 def test_query(run, spark, golden_dir, tmp_path):
