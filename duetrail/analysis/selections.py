@@ -147,18 +147,20 @@ def chosen_summary(indicator: DataFrame, selections: DataFrame) -> DataFrame:
 def analyse(indicator: DataFrame, selections: DataFrame) -> Analysis:
     """All the figures for a stored indicator; raises `SourceError` if it lacks a column."""
     require_columns(indicator, ANALYSED_COLUMNS, "the saved indicator")
-    by_customer = days_by_customer(passing_invoices(indicator, selections), ["selection_id"])
     return Analysis(
         portfolio_kpis(indicator),
-        customer_list(indicator).orderBy("list_position"),
-        by_customer.orderBy(*_CHOICE),
+        customer_list(indicator),
+        days_by_customer(passing_invoices(indicator, selections), ["selection_id"]),
         chosen_summary(indicator, selections),
         chosen_invoices(indicator, selections),
     )
 
 
 def run_analysis(report_folder: str, selections: DataFrame, output: str) -> Analysis:
-    """The analysis job: analyse the indicator saved in `report_folder` and publish the figures."""
+    """The analysis job: analyse the indicator saved in `report_folder` and publish the figures.
+
+    Returns the saved tables, with the two lists of customers in display order.
+    """
     indicator = read_published(selections.sparkSession, report_folder, "indicator")
     saved = Analysis(**publish_tables(analyse(indicator, selections)._asdict(), output))
     return saved._replace(

@@ -12,8 +12,9 @@ from duetrail.plans.rollup import reference_claims, sum_credits, summed_amount_d
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize
 
-# Why a credit reaches no invoice, by how many links of the trail back from it hold.
-BREAKS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
+# How far the trail back from a credit gets, and the reason given when it stops there.
+_NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
+REASONS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
 
 _REFERENCE = ["payment_ref"]
 
@@ -44,36 +45,38 @@ def overcounted(sources: Sources) -> DataFrame:
 
 def unclaimed(sources: Sources) -> DataFrame:
     """The ledger credits that reach no invoice, with the link at which their best trail breaks."""
-    links, held = F.col("links"), F.max("links").alias("links")
+    best = F.max("reach").alias("reach")
     evidence = union_all(
         [
             sources.receipts.select("receipt_no", F.lit(True).alias("listed")),
             named_invoices(sources).select("receipt_no", F.lit(True).alias("applied")),
         ]
     )
-    beyond_receivable = F.when(F.bool_or("applied"), 4).otherwise(3)
+    beyond_receivable = F.when(F.bool_or("applied"), _TO_INVOICE).otherwise(_TO_RECEIPT)
     receipts = evidence.groupBy("receipt_no").agg(
-        F.when(F.bool_or("listed"), beyond_receivable).alias("links")
+        F.when(F.bool_or("listed"), beyond_receivable).alias("reach")
     )
     posted = join_summary(sources.receivables, receipts, ["receipt_no"], "left")
-    entries = posted.fillna({"links": 2}).groupBy("entry_id").agg(held)
-    references = join_summary(sources.ledger, entries, ["entry_id"]).groupBy(_REFERENCE).agg(held)
+    entries = posted.fillna({"reach": _TO_RECEIVABLE}).groupBy("entry_id").agg(best)
+    references = join_summary(sources.ledger, entries, ["entry_id"]).groupBy(_REFERENCE).agg(best)
+    unposted = F.when(F.col("payment_ref").isNull(), _NOWHERE).otherwise(_TO_REFERENCE)
     return (
         join_summary(credit_lines(sources.ledger), references, _REFERENCE, "left")
-        .withColumn("links", F.coalesce(links, F.col("payment_ref").isNotNull().cast("int")))
-        .where(links < len(BREAKS))
-        .select(*LEDGER_COLUMNS, F.get(F.lit(BREAKS), links).alias("reason"))
+        .withColumn("reach", F.coalesce("reach", unposted))
+        .where(F.col("reach") < _TO_INVOICE)
+        .select(*LEDGER_COLUMNS, F.get(F.lit(REASONS), F.col("reach")).alias("reason"))
     )
 
 
 def _share_sums(ledger: DataFrame, claimants: DataFrame) -> DataFrame:
-    """Per reference, the sums of its lines' equal shares, with and without the odd cents."""
+    """Per reference, the summed shares of its least invoice, and of each other one if any."""
     credit, n_invoices = F.col("credit"), F.col("n_invoices")
     share = (F.call_function("div", credit * 100, n_invoices) * F.expr("0.01")).cast(MONEY)
     with_odd_cents = (credit - share * (n_invoices - 1)).cast(MONEY)
+    kinds = F.when(n_invoices > 1, F.lit([True, False])).otherwise(F.lit([True]))
     shares = (
         join_summary(credit_lines(ledger), claimants, _REFERENCE)
-        .withColumn("is_least", F.explode(F.array_distinct(F.array(F.lit(True), n_invoices == 1))))
+        .withColumn("is_least", F.explode(kinds))
         .withColumn("credit", F.when(F.col("is_least"), with_odd_cents).otherwise(share))
     )
     return sum_credits(shares, ["payment_ref", "is_least"], ["paid_time"])

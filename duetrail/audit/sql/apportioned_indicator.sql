@@ -15,7 +15,7 @@ WITH pairs AS (
 )
 SELECT invoice_no, invoiced_at, count(*) AS n_credits, sum(portion) AS collected,
     coalesce(
-        sum(portion * floor((epoch_us(paid_at) - epoch_us(invoiced_at)) / 86400e6)::BIGINT), 0
+        sum(portion * ((paid_at - (invoiced_at - invoiced_at::DATE))::DATE - invoiced_at::DATE)), 0
     )::DOUBLE / nullif(sum(portion), 0) AS days_outstanding
 FROM shares JOIN invoice_rollup USING (invoice_no)
 GROUP BY ALL

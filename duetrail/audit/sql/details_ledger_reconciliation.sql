@@ -12,7 +12,7 @@ FROM (
     SELECT invoice_no, sum(payment) AS details_total,
         coalesce(sum(
             payment::DECIMAL(38, 2)
-            * floor((epoch_us(value_date) - epoch_us(document_date)) / 86400e6)::BIGINT
+            * ((value_date - (document_date - document_date::DATE))::DATE - document_date::DATE)
         ), 0)::DOUBLE / nullif(sum(payment), 0) AS details_days
     FROM kept_details
     WHERE invoice_no IS NOT NULL AND payment IS NOT NULL

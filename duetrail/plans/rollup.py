@@ -2,8 +2,8 @@
 
 The detail is a product: receipts x entries x applications x reference lines x credits. A sum over
 a product is a product of sums, so credits are added up per reference, then per entry, then per
-receipt, and only then handed to the invoices. Every join meets a table that is already summed by
-its key, and no two tables that grow with the data are ever multiplied together.
+receipt, and only then handed to the invoices. Every join on that way meets a table that is
+already summed by its key and grain, so a row finds at most one partner per value of the grain.
 
 A `grain` says what to keep of the payment time while summing. `paid_time`, the time of day, is
 all that days outstanding need: elapsed days are the difference of two day numbers, less one if
