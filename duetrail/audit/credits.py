@@ -6,30 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, total, weighted_days
-from duetrail.operators.joins import join_summary, keep_keys, union_all
+from duetrail.operators.joins import join_salted, join_summary, keep_keys, union_all
+from duetrail.operators.reach import distinct_reach
 from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blank, named_invoices
-from duetrail.plans.rollup import reference_claims, sum_credits, summed_amount_days
+from duetrail.plans.rollup import sum_credits, summed_amount_days
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, materialize_all
 
 # How far the trail back from a credit gets, and the reason given when it stops there.
 _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
 REASONS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
 
-_REFERENCE = ["payment_ref"]
+_RECEIPT, _REFERENCE = ["receipt_no"], ["payment_ref"]
+
+
+def _receipt_references(sources: Sources) -> DataFrame:
+    """Each receipt with each reference it leads to, once. `n_paths` counts the ways there."""
+    copies = sources.receipts.groupBy(_RECEIPT).agg(F.count("*").alias("n_paths"))
+    n_paths = F.sum("n_paths").alias("n_paths")
+    posted = join_summary(sources.receivables, copies, _RECEIPT)
+    entries = posted.groupBy("receipt_no", "entry_id").agg(n_paths)
+    lines = sources.ledger.select("entry_id", "payment_ref", "src_row").dropna()
+    named = join_salted(entries, lines, ["entry_id"])
+    return named.groupBy("receipt_no", "payment_ref").agg(n_paths)
 
 
 def overcounted(sources: Sources) -> DataFrame:
     """The ledger credits that the direct report counts more than once, and the excess."""
+    references, invoices = materialize_all(
+        _receipt_references(sources),
+        named_invoices(sources).groupBy("receipt_no", "invoice_no").count(),
+    )
+    applied = invoices.groupBy(_RECEIPT).agg(F.sum("count").alias("n_applications"))
+    reached = distinct_reach(references, invoices, ("payment_ref", "receipt_no", "invoice_no"))
     uses = (
-        reference_claims(sources)
+        join_summary(references, applied, _RECEIPT)
         .groupBy(_REFERENCE)
         .agg(
-            F.sum("n_links").alias("times_counted"),
-            F.count_distinct("invoice_no").alias("n_invoices"),
-            F.count_distinct("receipt_no").alias("n_receipts"),
+            F.sum(F.col("n_paths") * F.col("n_applications")).alias("times_counted"),
+            F.count("*").alias("n_receipts"),
         )
         .where(F.col("times_counted") > 1)
+        .join(reached.withColumnRenamed("n_reached", "n_invoices"), _REFERENCE)
     )
     excess = (F.col("credit") * (F.col("times_counted") - 1)).cast(TOTAL)
     return join_summary(credit_lines(sources.ledger), uses, _REFERENCE).select(
@@ -88,7 +106,8 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     A credit is shared equally, in whole cents, among the invoices that it pays. The odd cents go
     to the least invoice number. Days run from the invoice's earliest date.
     """
-    claims = keep_keys(reference_claims(sources), credits_or_blank(sources.ledger), _REFERENCE)
+    listed = keep_keys(_receipt_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
+    claims = join_salted(listed, named_invoices(sources), _RECEIPT)
     earliest = F.min("invoiced_at").alias("invoiced_at")
     pairs = materialize(claims.groupBy("payment_ref", "invoice_no").agg(earliest))
     claimants = pairs.groupBy(_REFERENCE).agg(

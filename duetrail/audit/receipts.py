@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import or_zero, payment_gap
 from duetrail.operators.joins import join_summary, keep_keys, union_all
+from duetrail.operators.reach import distinct_reach
 from duetrail.plans.indicator import receipt_payments
 from duetrail.plans.linking import credit_lines, named_invoices
 from duetrail.plans.recovery import details_by_internal_id
-from duetrail.plans.rollup import receipt_references, sum_credits
+from duetrail.plans.rollup import sum_credits
 from duetrail.sources.schemas import Sources
+from duetrail.sources.storage import materialize_all
 
 
 def _flagged(rows: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -80,15 +82,16 @@ def payment_control(sources: Sources) -> DataFrame:
     A reference that several receipts share counts in full for each of them.
     """
     per_reference = sum_credits(credit_lines(sources.ledger), ["payment_ref"], [])
-    credited = (
-        join_summary(receipt_references(sources), per_reference, ["payment_ref"], "left")
-        .groupBy("receipt_no")
-        .agg(
-            F.count("*").alias("n_references"),
-            F.sum("n_rows").alias("n_credits"),
-            F.sum("credit").alias("credited"),
-        )
+    named = sources.ledger.select("entry_id", "payment_ref").dropna().distinct()
+    entries, references = materialize_all(
+        sources.receivables.select("receipt_no", "entry_id").distinct(),
+        join_summary(named, per_reference, ["payment_ref"], "left").select(
+            "entry_id", "payment_ref", "n_rows", "credit"
+        ),
     )
+    credited = distinct_reach(
+        entries, references, ("receipt_no", "entry_id", "payment_ref"), sums=["n_rows", "credit"]
+    ).toDF("receipt_no", "n_references", "n_credits", "credited")
     gap = payment_gap(F.col("payment"), F.col("credited"))
     status = (
         F.when(F.col("payment").isNull(), "no_payment")

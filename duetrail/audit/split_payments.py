@@ -18,9 +18,8 @@ from duetrail.audit.receipts import uncredited_receipts
 from duetrail.functions.money import MONEY
 from duetrail.operators.joins import join_summary, keep_keys, union_all
 from duetrail.operators.running import pair_with_latest
-from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, materialize_all
 
 # A receipt is exported within a week of being taken in, or up to 26 weeks late.
 MAX_EXPORT_DELAY_DAYS = 189
@@ -101,10 +100,7 @@ def match_split_payments(sources: Sources, max_delay: int = MAX_EXPORT_DELAY_DAY
     group in the receipt's own journal entry; `same_intake`, all that some other entry took in;
     `same_instrument`, one instrument or cash line on its own.
     """
-    spark = sources.ledger.sparkSession
-    receipts, credits = run_together(
-        spark, [partial(materialize, table(sources)) for table in (_open_receipts, _open_credits)]
-    )
+    receipts, credits = materialize_all(_open_receipts(sources), _open_credits(sources))
     by_date = partial(_match_by_date, max_delay=max_delay)
     passes = (
         ("own_entry", "intake", partial(_match_own_entry, receivables=sources.receivables)),

@@ -2,8 +2,8 @@
 
 The detail is a product: receipts x entries x applications x reference lines x credits. A sum over
 a product is a product of sums, so credits are added up per reference, then per entry, then per
-receipt, and only then handed to the invoices. Every join on that way meets a table that is
-already summed by its key and grain, so a row finds at most one partner per value of the grain.
+receipt, and only then handed to the invoices. Every join meets a table that is already summed by
+its key and grain, so a row finds at most one partner per value of the grain.
 
 A `grain` says what to keep of the payment time while summing. `paid_time`, the time of day, is
 all that days outstanding need: elapsed days are the difference of two day numbers, less one if
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import amount_days
 from duetrail.functions.ranked import ranked
 from duetrail.functions.times import day_number, period_start, time_of_day
-from duetrail.operators.joins import join_salted, join_summary, keep_keys
+from duetrail.operators.joins import join_summary, keep_keys
 from duetrail.plans.linking import credit_lines, named_invoices
 from duetrail.sources.schemas import Sources
 
@@ -182,30 +182,3 @@ def recovered_totals(sources: Sources) -> DataFrame:
             F.min(entry).alias("recovered_entry"),
         )
     )
-
-
-def receipt_references(sources: Sources) -> DataFrame:
-    """Each receipt number with each payment reference that its entries name, once.
-
-    `n_paths` counts the ways from one to the other, and `account_name` is the least on them.
-    """
-    entries = sources.receivables.groupBy(sources.key("receipt_no", "entry_id")).count()
-    lines = sources.ledger.where(F.col("payment_ref").isNotNull()).select(
-        sources.key("entry_id", "account_name", "payment_ref", "src_row")
-    )
-    return (
-        join_salted(entries, lines, sources.key("entry_id"))
-        .groupBy(sources.key("receipt_no", "payment_ref"))
-        .agg(F.sum("count").alias("n_paths"), F.min("account_name").alias("account_name"))
-    )
-
-
-def reference_claims(sources: Sources) -> DataFrame:
-    """Each application with each reference it leads to. The detail has `n_links` such links."""
-    copies = receipt_totals(sources).select(sources.key("receipt_no", "n_copies"))
-    references = join_summary(receipt_references(sources), copies, sources.key("receipt_no"))
-    claims = join_salted(references, named_invoices(sources), sources.key("receipt_no"))
-    return claims.select(
-        *sources.key("payment_ref", "receipt_no", "invoice_no", "invoiced_at"),
-        (F.col("n_paths") * F.col("n_copies")).alias("n_links"),
-    )

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.names import name_key
 from duetrail.operators.joins import join_salted, join_summary, union_all
+from duetrail.operators.reach import distinct_reach
 from duetrail.operators.running import with_running
 from duetrail.operators.sketches import by_task_group
 from duetrail.plans.linking import credits_or_blank, named_invoices
-from duetrail.plans.rollup import receipt_references
+from duetrail.session import run_together
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, materialize_all
 
 
 class Link(NamedTuple):
@@ -86,43 +88,66 @@ def _counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _conflicts(kind: str, rows: DataFrame, key: str, value: str, weight: Column) -> DataFrame:
-    return (
-        rows.where(F.col(key).isNotNull())
-        .groupBy(F.lit(kind).alias("kind"), F.col(key).alias("key_value"))
-        .agg(F.count_distinct(value).alias("n_values"), F.sum(weight).alias("n_rows"))
-        .where(F.col("n_values") > 1)
-    )
+def _values_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.count_distinct(value), F.count("*"))
 
 
-def conflicting_keys(sources: Sources) -> DataFrame:
-    """Keys whose rows disagree on a value of which the report shows only the first.
+def _customers_per_key(links: DataFrame, payers: DataFrame, key: str, link: str) -> DataFrame:
+    """Distinct customers and rows of the join of two tables, whose rows stand for `n` each."""
+    links, payers = materialize_all(links, payers)
+    customers = distinct_reach(links, payers.dropna(), (key, link, "customer"))
+    per_link = payers.groupBy(link).agg(F.sum("n").alias("n_payers"))
+    n_rows = F.sum(F.col("n") * F.col("n_payers"))
+    return customers.join(join_summary(links, per_link, [link]).groupBy(key).agg(n_rows), key)
 
-    `n_rows` counts the key's rows in the export, the matched receipts or the traced detail.
-    """
-    receipt, one = ["receipt_no"], F.lit(1)
-    payers = _counted(sources.receipts, "n_copies", "receipt_no", "customer")
 
+def _invoice_customers(sources: Sources, payers: DataFrame) -> DataFrame:
     entries = _counted(sources.receivables, "n_entries", "receipt_no")
-    posted = join_summary(payers, entries, receipt, "left")
-    invoiced = join_salted(posted, named_invoices(sources), receipt)
-    matched_rows = F.col("n_copies") * F.coalesce("n_entries", one)
+    posted = join_summary(payers, entries, ["receipt_no"], "left").select(
+        "receipt_no", "customer", (F.col("n") * F.coalesce("n_entries", F.lit(1))).alias("n")
+    )
+    applied = _counted(named_invoices(sources), "n", "invoice_no", "receipt_no")
+    return _customers_per_key(applied, posted, "invoice_no", "receipt_no")
+
 
+def _reference_customers(sources: Sources, payers: DataFrame) -> DataFrame:
     invoices = _counted(named_invoices(sources), "n_invoices", "receipt_no")
-    credits = _counted(credits_or_blank(sources.ledger), "n_credits", "payment_ref")
-    credited = join_summary(receipt_references(sources), credits, ["payment_ref"])
-    traced = join_summary(credited, join_summary(payers, invoices, receipt), receipt)
-    detail_rows = F.col("n_copies") * F.col("n_invoices") * F.col("n_paths") * F.col("n_credits")
+    applied = join_summary(payers, invoices, ["receipt_no"])
+    posted = (
+        join_salted(applied, sources.receivables, ["receipt_no"])
+        .groupBy("entry_id", "customer")
+        .agg(F.sum(F.col("n") * F.col("n_invoices")).alias("n"))
+    )
+    credits = _counted(credits_or_blank(sources.ledger), "n", "payment_ref")
+    credited = (
+        join_summary(sources.ledger, credits, ["payment_ref"])
+        .groupBy("payment_ref", "entry_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    return _customers_per_key(credited, posted, "payment_ref", "entry_id")
 
-    return union_all(
-        [
-            _conflicts("receipt_payment", sources.receipts, "receipt_no", "payment", one),
-            _conflicts("receipt_customer", payers, "receipt_no", "customer", F.col("n_copies")),
-            _conflicts("invoice_date", sources.applications, "invoice_no", "invoiced_at", one),
-            _conflicts("invoice_customer", invoiced, "invoice_no", "customer", matched_rows),
-            _conflicts("reference_customer", traced, "payment_ref", "customer", detail_rows),
-        ]
+
+def conflicting_keys(sources: Sources) -> DataFrame:
+    """Keys whose rows disagree on a value of which the report shows only the first.
+
+    `n_rows` counts the key's rows in the export, the matched receipts or the traced detail.
+    """
+    payers = _counted(sources.receipts, "n", "receipt_no", "customer")
+    by_invoice, by_reference = run_together(
+        payers.sparkSession,
+        [partial(count, sources, payers) for count in (_invoice_customers, _reference_customers)],
     )
+    kinds = {
+        "receipt_payment": _values_per_key(sources.receipts, "receipt_no", "payment"),
+        "receipt_customer": _values_per_key(sources.receipts, "receipt_no", "customer"),
+        "invoice_date": _values_per_key(named_invoices(sources), "invoice_no", "invoiced_at"),
+        "invoice_customer": by_invoice,
+        "reference_customer": by_reference,
+    }
+    return union_all(
+        counts.toDF("key_value", "n_values", "n_rows").select(F.lit(kind).alias("kind"), "*")
+        for kind, counts in kinds.items()
+    ).where(F.col("n_values") > 1)
 
 
 def receipt_number_gaps(sources: Sources) -> DataFrame:
@@ -180,7 +205,7 @@ def heavy_keys(sources: Sources, min_share: float = 0.002) -> DataFrame:
     counters = F.lit(math.ceil(20 / min_share))
 
     def sketches(source: str, columns: tuple[str, ...]) -> DataFrame:
-        partial = [
+        per_column = [
             F.struct(
                 F.lit(f"{source}.{column}").alias("key_name"),
                 F.call_function("approx_top_k_accumulate", F.col(column), counters).alias("sketch"),
@@ -188,7 +213,7 @@ def heavy_keys(sources: Sources, min_share: float = 0.002) -> DataFrame:
             )
             for column in columns
         ]
-        return by_task_group(getattr(sources, source)).agg(F.inline(F.array(*partial)))
+        return by_task_group(getattr(sources, source)).agg(F.inline(F.array(*per_column)))
 
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     most = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))

@@ -91,6 +91,11 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several tables at the same time."""
+    return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that caches a table on the executors' disks until the block ends.

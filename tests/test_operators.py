@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from duetrail.operators import graph, joins, running
+from duetrail.operators import graph, joins, reach, running
 from duetrail.sources.storage import materialize
 from tests.support.compare import assert_same_rows, values_of
 
@@ -150,6 +150,28 @@ def test_pairing_equals_a_stack(spark):
     assert_same_rows(paired, expected)
 
 
+def test_distinct_reach_equals_counting_the_pairs(spark):
+    rng = random.Random(7)
+    links = [*range(12), None]
+    owners = [{"owner": rng.randrange(40), "link": rng.choice(links)} for _ in range(100)]
+    items = [{"link": rng.choice(links[2:]), "item": rng.randrange(15)} for _ in range(60)]
+    owners, items = (table_of(spark, rows).distinct() for rows in (owners, items))
+    items = items.withColumn("worth", F.when(F.col("item") > 3, F.col("item")))
+    pairs = owners.join(items, "link").drop("link").distinct()
+    expected = pairs.groupBy("owner").agg(F.count("*"), F.sum("worth"))
+    found = reach.distinct_reach(owners, items, ("owner", "link", "item"), ["worth"])
+    assert_same_rows(found, expected.toDF("owner", "n_reached", "worth"))
+
+
+def test_distinct_reach_does_not_multiply_out_a_large_link(cluster):
+    """Everyone shares link -1 and has one link of their own: 10**10 pairs."""
+    n = 100_000
+    links = cluster.range(n).withColumn("link", F.explode(F.array(F.lit(-1), "id")))
+    items = links.select("link", (F.col("id") + F.col("link") + 1).alias("item"))
+    found = reach.distinct_reach(links, items, ("id", "link", "item"))
+    assert dict(found.groupBy("n_reached").count().collect()) == {n: n // 2, n + 1: n // 2}
+
+
 def test_components_of_a_long_scattered_path_and_a_hub(cluster, monkeypatch):
     names = [f"{n:04}" for n in range(1_500)]
     random.Random(5).shuffle(names)
