@@ -9,7 +9,7 @@ from duetrail.functions.money import MONEY, TOTAL, total, weighted_days
 from duetrail.operators.joins import join_salted, join_summary, keep_keys, union_all
 from duetrail.operators.reach import distinct_reach
 from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blank, named_invoices
-from duetrail.plans.rollup import sum_credits, summed_amount_days
+from duetrail.plans.rollup import recovery_factors, sum_credits, summed_amount_days
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize, materialize_all
 
@@ -61,6 +61,19 @@ def overcounted(sources: Sources) -> DataFrame:
     )
 
 
+def overcounted_recoveries(sources: Sources) -> DataFrame:
+    """The invoices whose details the full report counts more than once, and the excess."""
+    times, amount = F.col("n_links") * F.col("n_links"), F.col("details_total")
+    repeated = recovery_factors(sources).where((times > 1) & (F.col("n_payments") > 0))
+    return repeated.select(
+        "invoice_no",
+        amount.cast(TOTAL),
+        "n_links",
+        times.alias("times_counted"),
+        (amount * (times - 1)).cast(TOTAL).alias("excess"),
+    )
+
+
 def unclaimed(sources: Sources) -> DataFrame:
     """The ledger credits that reach no invoice, with the link at which their best trail breaks."""
     best = F.max("reach").alias("reach")

@@ -36,6 +36,11 @@ def overcounted_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.overcounted(read_prepared(spark, data_dir))
 
 
+def overcounted_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recovered amounts that the full report repeats, and by how much they inflate it."""
+    return credits.overcounted_recoveries(read_prepared(spark, data_dir, ALL_SOURCES))
+
+
 def unclaimed_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credits that reach no invoice, with the link at which the trail breaks."""
     return credits.unclaimed(read_prepared(spark, data_dir))

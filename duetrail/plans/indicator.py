@@ -62,7 +62,7 @@ def direct_rollup(sources: Sources) -> DataFrame:
     """
     link = F.min("first_link")
     return _per_invoice(
-        traced_totals_with_blanks(sources),
+        traced_totals_with_blanks(sources, ["paid_time"]),
         sources,
         customer=F.min("first_customer")["customer"],
         receipt_no=link["receipt_no"],

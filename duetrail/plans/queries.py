@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetrail.plans import indicator, linking, recovery
+from duetrail.plans import indicator, linking, recovery, sizing
 from duetrail.plans.incremental import IncrementalReport, split_deliveries
 from duetrail.plans.preparation import key_listing, read_prepared
 from duetrail.plans.reports import direct_listings, full_listings, run_report
@@ -170,3 +170,8 @@ def invoice_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each linking stage, to show how far the links multiply the receipts."""
     return linking.stage_row_counts(read_prepared(spark, data_dir, RECEIPT_SOURCES))
+
+
+def report_listing_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact size of every listing of both reports, to check before either is run."""
+    return sizing.listing_sizes(read_prepared(spark, data_dir, ALL_SOURCES))

@@ -134,11 +134,11 @@ def traced_totals(
     return carry_to_invoices(credited, sources, keep)
 
 
-def traced_totals_with_blanks(sources: Sources) -> DataFrame:
-    """`traced_totals` by time of day, in which a reference with only blank credits is one row."""
-    key, grain, moves = sources.key("payment_ref"), ["paid_time"], F.col("credit") != 0
+def traced_totals_with_blanks(sources: Sources, grain: Sequence[str]) -> DataFrame:
+    """`traced_totals` in which a reference with only blank credits counts as one empty row."""
+    key = sources.key("payment_ref")
     amounts = sources.ledger.where(F.col("credit").isNotNull())
-    sums = sum_credits(amounts, key, grain, counts=moves)
+    sums = sum_credits(amounts, key, grain, counts=F.col("credit") != 0)
     credited = join_summary(reference_lines(sources.ledger, sources), sums, key, "left")
     counted = credited.fillna({"n_rows": 1}).where(F.col("n_rows") > 0)
     return carry_to_invoices(counted, sources, grain)
@@ -161,6 +161,22 @@ def _unreferenced_links(sources: Sources) -> DataFrame:
     return links.where(n_links > 0).withColumn("n_links", n_links * F.col("n_copies"))
 
 
+def recovery_factors(sources: Sources) -> DataFrame:
+    """Each invoice that goes to recovery, with its `n_links` that have no payment reference.
+
+    Its details have `n_payments` amounts that add up to `details_total`, and `n_blanks` rows
+    without one. All three are null if it has no details.
+    """
+    key = sources.key("invoice_no")
+    links = _unreferenced_links(sources).groupBy(key).agg(F.sum("n_links").alias("n_links"))
+    details = sources.receipt_details.groupBy(key).agg(
+        F.count("payment").alias("n_payments"),
+        F.count_if(F.col("payment").isNull()).alias("n_blanks"),
+        F.sum("payment").alias("details_total"),
+    )
+    return links.join(details, key, "left")
+
+
 def recovered_totals(sources: Sources) -> DataFrame:
     """The credits that `recovery.recover_entries` finds, repeats included, in condensed form."""
     details = sources.receipt_details.where(F.col("payment").isNotNull())

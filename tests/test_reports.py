@@ -117,6 +117,24 @@ def test_totals_do_not_multiply_out_the_links(spark):
     assert dict(stage_row_counts(sources).collect())["with_invoices"] == n**3
 
 
+def test_listings_too_large_to_write_can_be_counted(spark, tmp_path):
+    n = 500
+    books = write_books(
+        tmp_path,
+        receipts=[("REC 1", "Alba", 1, 1)] * n,
+        applications=[("REC 1", "F 1", None), ("REC 1", None, None)] * n,
+        receipt_details=[("REC 1", "F 1", None, None, 1)] * n,
+    )
+    assert values_of(queries.report_listing_sizes(spark, books), "report", "listing", "n_rows") == [
+        ("direct", "detail", 0),
+        ("direct", "unmatched_entries", n**2),
+        ("direct", "unmatched_invoices", n**2),
+        ("full", "detail", n**5),
+        ("full", "unmatched_entries", 0),
+        ("full", "unmatched_invoices", 0),
+    ]
+
+
 def _full_report_as_of(data_dir, cutoff, scratch) -> dict:
     books = write_books(scratch / str(cutoff), **books_until(data_dir, cutoff))
     return {row["invoice_no"]: row for row in defined_rows(books, "full_report")}
