@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duetrail.plans import indicator, linking, recovery, sizing
 from duetrail.plans.incremental import IncrementalReport, split_deliveries
 from duetrail.plans.preparation import key_listing, read_prepared
-from duetrail.plans.reports import direct_listings, full_listings, run_report
+from duetrail.plans.reports import direct_listings, run_report
 from duetrail.sources.exports import locations_in, read_exports
 from duetrail.sources.schemas import ALL_SOURCES, RECEIPT_SOURCES, Sources
 from duetrail.sources.storage import materialize, scratch_folder
@@ -48,7 +48,10 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traced or recovered credit against an invoice, with its days to collect."""
-    return full_listings(read_prepared(spark, data_dir, ALL_SOURCES), materialize).detail
+    sources = read_prepared(spark, data_dir, ALL_SOURCES)
+    traced = linking.trace_payments(linking.match_receipts(sources).matched, sources, materialize)
+    recovered = recovery.recover_entries(traced.unmatched, sources)
+    return linking.with_days(recovery.union_payments(recovered.matched, traced.matched))
 
 
 def full_report_unmatched_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,13 +66,11 @@ def direct_listings(sources: Sources, share: Share = unshared) -> Listings:
     return Listings(with_days(payments.matched), payments.unmatched, receipts.unmatched)
 
 
-def full_listings(sources: Sources, share: Share = unshared) -> Listings:
-    """What can be linked once the receipt details have filled the gaps."""
-    receipts = match_receipts(sources, share)
-    payments = trace_payments(receipts.matched, sources, share)
-    entries = recover_entries(payments.unmatched, sources)
-    invoices = recover_invoices(receipts.unmatched, sources)
-    detail = with_days(union_payments(entries.matched, payments.matched))
+def with_recovery(direct: Listings, sources: Sources) -> Listings:
+    """The listings once the receipt details have filled what gaps they can."""
+    entries = recover_entries(direct.unmatched_entries, sources)
+    invoices = recover_invoices(direct.unmatched_invoices, sources)
+    detail = with_days(union_payments(entries.matched, direct.detail))
     return Listings(detail, entries.unmatched, invoices.unmatched)
 
 
@@ -81,12 +79,12 @@ class ReportKind(NamedTuple):
 
     required: tuple[str, ...]
     indicator: Callable[[Sources], DataFrame]
-    listings: Callable[[Sources, Share], Listings] = direct_listings
+    recovers: bool = False
     omitted: tuple[str, ...] = ()
 
 
 REPORT_KINDS = {
-    "full": ReportKind(ALL_SOURCES, indicator.full_indicator, full_listings),
+    "full": ReportKind(ALL_SOURCES, indicator.full_indicator, recovers=True),
     "direct": ReportKind(ALL_SOURCES, indicator.direct_indicator),
     "summed-payment": ReportKind(
         TRACING_SOURCES, indicator.summed_payment_indicator, omitted=("internal_id",)
@@ -99,14 +97,16 @@ REPORT_KINDS = {
 }
 
 
-def _listings(sources: Sources, kind: str, share: Share) -> Listings:
+def _listings_of_kind(direct: Listings, sources: Sources, kind: str) -> Listings:
     chosen = REPORT_KINDS[kind]
-    return Listings(*(table.drop(*chosen.omitted) for table in chosen.listings(sources, share)))
+    listings = with_recovery(direct, sources) if chosen.recovers else direct
+    return Listings(*(table.drop(*chosen.omitted) for table in listings))
 
 
 def build_report(sources: Sources, kind: str = "full") -> Report:
     """The four tables of a report over prepared sources. Nothing runs until they are used."""
-    return Report(REPORT_KINDS[kind].indicator(sources), *_listings(sources, kind, unshared))
+    listings = _listings_of_kind(direct_listings(sources), sources, kind)
+    return Report(REPORT_KINDS[kind].indicator(sources), *listings)
 
 
 def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
@@ -121,7 +121,10 @@ def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
 
     def write_listings() -> dict[str, DataFrame]:
         with caching() as cache:
-            return write_tables(_listings(sources, kind, cache)._asdict(), location)
+            direct = direct_listings(sources, cache)
+            # Fills both caches in one pass. The three writes would otherwise each compute them.
+            direct.unmatched_entries.count()
+            return write_tables(_listings_of_kind(direct, sources, kind)._asdict(), location)
 
     saved, listings = run_together(sources.ledger.sparkSession, [write_indicator, write_listings])
     return Report(saved, **listings)

@@ -100,14 +100,12 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that caches a table on the executors' disks until the block ends.
 
-    The cache is filled at once, or concurrent readers would each compute the table. It keeps its
-    lineage, so what a lost executor held is computed again.
+    A cached table keeps its lineage, so what a lost executor held is computed again.
     """
     cached: list[DataFrame] = []
 
     def cache(rows: DataFrame) -> DataFrame:
         cached.append(rows.persist(StorageLevel.DISK_ONLY))
-        rows.count()
         return rows
 
     try:

@@ -1,4 +1,4 @@
-"""Jobs give the same results when all shuffle output and cached data vanish between their steps."""
+"""Jobs give the same results when all shuffle output and cached data vanish between steps."""
 
 import pytest
 from pyspark.sql import DataFrameWriter
