@@ -85,7 +85,8 @@ class Sources:
     """The exports that a job works on. Those that it does not need may be absent.
 
     `scope` names columns, present in every table, that divide the rows into separate books: one
-    per branch office, for instance. Nothing is linked across books.
+    per branch office, for instance. The reports link nothing across books. The analyses and
+    controls expect a single book.
     """
 
     receipts: DataFrame | None = None

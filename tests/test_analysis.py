@@ -1,24 +1,17 @@
-"""The analysis job, the sketches and the name check."""
+"""The analysis job and the monthly sketches."""
 
-import unicodedata
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from duetrail.analysis import selections, summaries
 from duetrail.analysis.queries import approx_active_customers
 from duetrail.plans.indicator import full_indicator
 from duetrail.plans.preparation import read_prepared
-from duetrail.quality.deliveries import publish_without_repeats
-from duetrail.quality.keys import heavy_keys
-from duetrail.quality.queries import approx_heavy_keys, customer_name_variants
-from duetrail.sources.exports import read_exports
 from duetrail.sources.schemas import ALL_SOURCES, SourceError, Sources
 from duetrail.sources.storage import publish_tables, read_published
-from tests.support.books import FIELDS, read_rows
-from tests.support.compare import assert_same_rows, defined_rows, rows_of, values_of
+from tests.support.compare import defined_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -71,20 +64,6 @@ def test_activity_of_small_months_is_exact(spark, data_dir):
     assert values_of(found, *found.columns) == sorted(expected)
 
 
-@pytest.fixture(scope="module")
-def many_receipts(spark):
-    """200,000 prepared rows that serve as every export, each its own receipt and invoice."""
-    own_keys = ("receipt_no", "invoice_no", "entry_id", "payment_ref", "customer", "account_name")
-    return spark.range(200_000, numPartitions=8).selectExpr(
-        "id AS src_row",
-        *(f"CAST(id AS STRING) AS {key}" for key in own_keys),
-        "CAST(1 AS DECIMAL(18, 2)) AS payment",
-        "payment AS credit",
-        "make_timestamp_ntz(2024, CAST(1 + id % 2 AS INT), 1, 0, 0, 0) AS paid_at",
-        "paid_at AS invoiced_at",
-    )
-
-
 def test_activity_estimates_are_close_and_ignore_repeats(many_receipts):
     def estimates(receipts):
         monthly = summaries.monthly_activity(Sources(receipts, *[many_receipts] * 3))
@@ -93,60 +72,3 @@ def test_activity_estimates_are_close_and_ignore_repeats(many_receipts):
     once = estimates(many_receipts)
     assert list(once) == pytest.approx([200_000] * 2, rel=0.05)
     assert estimates(many_receipts.union(many_receipts).repartition(3)) == once
-
-
-def _assert_heavy(found, key_name, values):
-    counts = Counter(value for value in values if value is not None)
-    n = counts.total()
-    listed = {row["key_value"]: row for row in found if row["key_name"] == key_name}
-    assert {value for value, count in counts.items() if count >= 0.002 * n} <= listed.keys()
-    for value, row in listed.items():
-        assert row["n_total"] == n and counts[value] >= 0.001 * n
-        assert abs(row["est_rows"] - counts[value]) <= 0.001 * n
-
-
-def test_heavy_keys(spark, data_dir):
-    found = rows_of(approx_heavy_keys(spark, data_dir))
-    watched = {
-        "ledger": ["payment_ref", "entry_id"],
-        "applications": ["receipt_no", "invoice_no"],
-        "receipts": ["customer"],
-    }
-    for table, columns in watched.items():
-        for column in columns:
-            values = [row[column] for row in defined_rows(data_dir, f"kept_{table}")]
-            _assert_heavy(found, f"{table}.{column}", values)
-
-
-def test_heavy_keys_among_more_values_than_a_sketch_holds(many_receipts):
-    place = F.col("src_row") % 2_000
-    customer = F.when(place < 4, "just enough").when(place == 4, "too rare").when(place < 700, "")
-    rows = many_receipts.withColumn("customer", customer.otherwise(F.col("customer")))
-    found = rows_of(heavy_keys(Sources(*[rows] * 4)))
-    _assert_heavy(found, "receipts.customer", rows.select("customer").toArrow()[0].to_pylist())
-    assert len(found) == 2
-
-
-def test_name_variants(spark, data_dir):
-    counts = Counter(row["customer"] for row in read_rows(data_dir, "receipts"))
-    del counts[None]
-
-    def key(name):
-        plain = unicodedata.normalize("NFKD", name).lower()
-        return "".join(letter for letter in plain if letter.isalpha() or letter.isdecimal())
-
-    expected = []
-    for name, n_rows in counts.items():
-        group = [other for other in counts if key(other) == key(name)] if key(name) else [name]
-        canonical = min(group, key=lambda other: (-counts[other], other))
-        expected.append((name, key(name), canonical, n_rows, len(group)))
-    found = customer_name_variants(spark, data_dir)
-    assert values_of(found, *found.columns) == sorted(expected)
-
-
-def test_exports_are_written_with_the_first_of_each_copy(spark, awkward_dir, tmp_path):
-    publish_without_repeats(read_exports(spark, awkward_dir), str(tmp_path))
-    for name, fields in FIELDS.items():
-        last_first = sorted(read_rows(awkward_dir, name), key=lambda row: -row["src_row"])
-        firsts = {tuple(row[field] for field in fields): row for row in last_first}
-        assert_same_rows(read_published(spark, str(tmp_path), name), firsts.values())
