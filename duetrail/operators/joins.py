@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, eq
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.session import task_count
 
-# A frequent key is dealt into slots of about this many rows.
-ROWS_PER_SLOT = 10_000
+# A frequent key is dealt into slots of about this many rows, but only a few for each task.
+ROWS_PER_SLOT, SLOTS_PER_TASK = 10_000, 4
 # Bounds the broadcast list of frequent keys. A key that misses the list holds less than one
-# ten-thousandth of the rows, and is joined whole in one slot.
-MAX_SALTED_KEYS = 10_000
+# ten-thousandth of the rows, and is treated like any rare key.
+MAX_FREQUENT_KEYS = 10_000
 # Frequencies are estimated from one row in this many. The estimate only affects the balance.
 ESTIMATE_STRIDE = 64
 # The most copies of one row that a task makes at a time.
@@ -39,21 +39,24 @@ def join_summary(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join rows, however skewed, to a table that has one row or a few per key.
 
     A summary that was just grouped by `on` would keep its partitioning, and that stops adaptive
     execution from splitting the other side. Joining on the key's hash as well gives both sides
-    a shuffle of their own. With `null_safe`, null keys match each other.
+    a shuffle of their own. With `null_safe`, null keys match each other. `where` is a further
+    condition that a pair must meet to match.
     """
     key_hash = F.xxhash64(*on)
     rows, summary = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
     keys = ["_key_hash", *on]
-    if not null_safe:
+    if not null_safe and where is None:
         return rows.join(summary, keys, how).drop("_key_hash")
     theirs = {key: f"_summary_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
-    joined = rows.join(summary.withColumnsRenamed(theirs), same_key, how)
+    same_key = [(F.equal_null if null_safe else eq)(F.col(key), F.col(theirs[key])) for key in keys]
+    conditions = same_key if where is None else [*same_key, where]
+    joined = rows.join(summary.withColumnsRenamed(theirs), conditions, how)
     return joined.drop("_key_hash", *theirs.values())
 
 
@@ -73,17 +76,22 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= settings.autoBroadcastJoinThreshold()
 
 
-def _slots_of_frequent_keys(table: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    slots = F.ceil(F.col("count") * ESTIMATE_STRIDE / ROWS_PER_SLOT)
-    most_slots = F.lit(4 * task_count(table.sparkSession))
-    return (
+def frequent_keys(
+    table: DataFrame, on: Sequence[str], more_than: int, spread_by: str = "src_row"
+) -> DataFrame | None:
+    """The keys estimated to have `more_than` rows, with that estimate as `_rows`, for broadcast.
+
+    None if the whole table is small enough to broadcast, and so not worth the extra pass.
+    """
+    if _will_be_broadcast(table):
+        return None
+    return F.broadcast(
         table.where(F.xxhash64(spread_by).bitwiseAND(ESTIMATE_STRIDE - 1) == 0)
         .groupBy(*on)
-        .count()
-        .where(slots > 1)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_SALTED_KEYS)
-        .select(*on, F.least(slots, most_slots).cast("int").alias("_slots"))
+        .agg((F.count("*") * ESTIMATE_STRIDE).alias("_rows"))
+        .where(F.col("_rows") > more_than)
+        .orderBy(F.desc("_rows"), *on)
+        .limit(MAX_FREQUENT_KEYS)
     )
 
 
@@ -102,21 +110,22 @@ def join_salted(
     """
     on = list(on)
     right = right.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
-    if _will_be_broadcast(right):
+    frequent = frequent_keys(right, on, ROWS_PER_SLOT, spread_by)
+    if frequent is None:
         return left.join(right, on, how)
 
-    frequent = F.broadcast(_slots_of_frequent_keys(right, on, spread_by))
-    slots = F.coalesce("_slots", F.lit(1))
+    needed = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SLOT), F.lit(1))
+    slots = F.least(needed, F.lit(SLOTS_PER_TASK * task_count(left.sparkSession))).cast("int")
 
     def in_slot(side: DataFrame, slot: Column) -> DataFrame:
         return side.join(frequent, on, "left").withColumn("_slot", slot)
 
     visitors = in_slot(left, F.explode(F.sequence(F.lit(0), slots - 1)))
-    dealt = in_slot(right, F.pmod(F.hash(spread_by), slots)).drop("_slots")
+    dealt = in_slot(right, F.pmod(F.hash(spread_by), slots)).drop("_rows")
     joined = visitors.join(dealt.withColumn("_found", F.lit(True)), [*on, "_slot"], how)
     # A frequent key has right rows in some slot, so a miss in another slot is not a miss.
-    joined = joined.where(F.col("_found") | F.col("_slots").isNull())
-    return joined.drop("_slot", "_slots", "_found")
+    joined = joined.where(F.col("_found") | F.col("_rows").isNull())
+    return joined.drop("_slot", "_rows", "_found")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

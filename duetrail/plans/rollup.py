@@ -7,7 +7,8 @@ its key and grain, so a row finds at most one partner per value of the grain.
 
 A `grain` says what to keep of the payment time while summing. `paid_time`, the time of day, is
 all that days outstanding need: elapsed days are the difference of two day numbers, less one if
-the payment came earlier in its day than the invoice.
+the payment came earlier in its day than the invoice. `pooling` spares the busiest references even
+that.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import amount_days
 from duetrail.functions.ranked import ranked
 from duetrail.functions.times import day_number, period_start, time_of_day
-from duetrail.operators.joins import join_summary, keep_keys
+from duetrail.operators.joins import frequent_keys, join_summary, keep_keys
 from duetrail.plans.linking import credit_lines, named_invoices
+from duetrail.plans.pooling import Pools
 from duetrail.sources.schemas import Sources
 
 GRAINS: dict[str, Callable[[Column], Column]] = {
@@ -32,6 +34,9 @@ GRAINS: dict[str, Callable[[Column], Column]] = {
     "paid_time": time_of_day,
 }
 
+# A reference with more lines than this is pooled.
+BUSY_REFERENCE_LINES = 200
+
 # `credit_day` is each credit times the day number of its payment.
 _ADDITIVE = ("n_rows", "credit", "reversed", "credit_day")
 
@@ -93,10 +98,9 @@ def _applied_receipts(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     return join_summary(named_invoices(sources), receipts, sources.key("receipt_no"))
 
 
-def carry_to_invoices(credited: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
-    """Carry reference lines, joined to their credit sums, over entries and receipts to invoices."""
+def _from_lines_to_invoices(lines: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
     own = [name for name in keep if name != "customer"]
-    by_entry = credited.groupBy(sources.key("entry_id", *own)).agg(
+    by_entry = lines.groupBy(sources.key("entry_id", *own)).agg(
         *_added_up(), F.min(F.struct("line_row", "payment_ref")).alias("line")
     )
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
@@ -117,6 +121,42 @@ def carry_to_invoices(credited: DataFrame, sources: Sources, keep: Sequence[str]
     return paid.withColumn("amount_days", summed_amount_days()) if "paid_time" in keep else paid
 
 
+def carry_to_invoices(
+    lines: DataFrame,
+    sums: DataFrame,
+    busy: DataFrame | None,
+    sources: Sources,
+    keep: Sequence[str],
+    blanks: bool = False,
+) -> DataFrame:
+    """Carry per-reference `sums` over reference `lines`, entries and receipts to the invoices.
+
+    The `busy` references are pooled on the way. With `blanks`, a line whose reference has no sum
+    counts as one empty row.
+    """
+
+    def carry(sums: DataFrame, keep: Sequence[str]) -> DataFrame:
+        how = "left" if blanks else "inner"
+        credited = join_summary(lines, sums, sources.key("payment_ref"), how).fillna({"n_rows": 1})
+        return _from_lines_to_invoices(credited.where(F.col("n_rows") > 0), sources, keep)
+
+    if busy is None or "paid_time" not in keep:
+        return carry(sums, keep)
+    periods = [name for name in keep if name in GRAINS and name != "paid_time"]
+    pools = Pools(sums, busy, sources.scope, periods)
+    return pools.corrected(carry(pools.pooled_sums(_added_up()), [*keep, "pool"]))
+
+
+def _traced(sources: Sources, credits: DataFrame, keep: Sequence[str], blanks: bool) -> DataFrame:
+    key = sources.key("payment_ref")
+    credits = credits.select(*key, "paid_at", "credit", "src_row")
+    grain = [name for name in keep if name in GRAINS]
+    sums = sum_credits(credits, key, grain, counts=F.col("credit") != 0)
+    busy = frequent_keys(credits, key, BUSY_REFERENCE_LINES)
+    lines = reference_lines(sources.ledger, sources)
+    return carry_to_invoices(lines, sums, busy, sources, keep, blanks)
+
+
 def traced_totals(
     sources: Sources, keep: Sequence[str], credits: DataFrame | None = None
 ) -> DataFrame:
@@ -124,24 +164,16 @@ def traced_totals(
 
     A row stands for `n_rows` detail rows that agree in `invoice_no`, `invoiced_at` and `keep`,
     which may name `customer`, `account_name` and any of `GRAINS`. It has their summed `credit`
-    and `reversed`, and their summed `amount_days` if `paid_time` is kept. `credits` are the
-    ledger lines to follow; by default all credits and reversals.
+    and `reversed`. Keeping `paid_time` only serves to add their summed `amount_days`. `credits`
+    are the ledger lines to follow; by default all credits and reversals.
     """
     credits = credit_lines(sources.ledger) if credits is None else credits
-    key = sources.key("payment_ref")
-    sums = sum_credits(credits, key, [name for name in keep if name in GRAINS])
-    credited = join_summary(reference_lines(sources.ledger, sources), sums, key)
-    return carry_to_invoices(credited, sources, keep)
+    return _traced(sources, credits, keep, blanks=False)
 
 
-def traced_totals_with_blanks(sources: Sources, grain: Sequence[str]) -> DataFrame:
+def traced_totals_with_blanks(sources: Sources, keep: Sequence[str]) -> DataFrame:
     """`traced_totals` in which a reference with only blank credits counts as one empty row."""
-    key = sources.key("payment_ref")
-    amounts = sources.ledger.where(F.col("credit").isNotNull())
-    sums = sum_credits(amounts, key, grain, counts=F.col("credit") != 0)
-    credited = join_summary(reference_lines(sources.ledger, sources), sums, key, "left")
-    counted = credited.fillna({"n_rows": 1}).where(F.col("n_rows") > 0)
-    return carry_to_invoices(counted, sources, grain)
+    return _traced(sources, sources.ledger.where(F.col("credit").isNotNull()), keep, blanks=True)
 
 
 def _unreferenced_links(sources: Sources) -> DataFrame:

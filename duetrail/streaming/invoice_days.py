@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import TOTAL, total, weighted_days
 from duetrail.functions.times import TIME
-from duetrail.operators.joins import join_summary, union_all
+from duetrail.operators.joins import frequent_keys, union_all
 from duetrail.plans.linking import credit_lines
 from duetrail.plans.preparation import derive_keys
-from duetrail.plans.rollup import carry_to_invoices, reference_lines, sum_credits
+from duetrail.plans.rollup import (
+    BUSY_REFERENCE_LINES,
+    carry_to_invoices,
+    reference_lines,
+    sum_credits,
+)
 from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
 from duetrail.sources.stores import AppendTable, KeyedTable
@@ -86,6 +91,15 @@ class InvoiceDays(StreamJob):
                 partial(self._sums.append, sums, batch),
             ],
         )
-        combinations = [(new_lines, self._sums.read()), (self._lines.read(before=batch), new_sums)]
-        credited = union_all(join_summary(*sides, ["payment_ref"]) for sides in combinations)
-        return carry_to_invoices(credited, self._static, _GRAIN)
+        lines = _side_by_side(new_lines, self._lines.read(before=batch))
+        sums = _side_by_side(self._sums.read(), new_sums)
+        busy = frequent_keys(sums, ["payment_ref"], BUSY_REFERENCE_LINES, spread_by="paid_time")
+        return carry_to_invoices(lines, sums, busy, self._static, _GRAIN)
+
+
+def _side_by_side(*tables: DataFrame) -> DataFrame:
+    """Stack tables, marking references by table so that a join keeps the combinations apart."""
+    return union_all(
+        table.withColumn("payment_ref", F.concat(F.lit(f"{place} "), "payment_ref"))
+        for place, table in enumerate(tables)
+    )
