@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import MONEY, TOTAL, payment_gap, ratio, total
 from duetrail.functions.ranked import first_by
 from duetrail.operators.joins import union_all
-from duetrail.plans.rollup import recovered_totals, traced_totals, traced_totals_with_blanks
+from duetrail.plans.rollup import recovered_totals, traced_parts
 from duetrail.sources.schemas import Sources
 
 INDICATOR_TYPES = {
@@ -62,7 +62,7 @@ def direct_rollup(sources: Sources) -> DataFrame:
     """
     link = F.min("first_link")
     return _per_invoice(
-        traced_totals_with_blanks(sources, ["paid_time"]),
+        traced_parts(sources, blanks=True),
         sources,
         customer=F.min("first_customer")["customer"],
         receipt_no=link["receipt_no"],
@@ -90,7 +90,7 @@ def full_indicator(sources: Sources) -> DataFrame:
 
     link, receipt = F.min("first_link"), F.min("recovered_receipt")
     return _per_invoice(
-        union_all([recovered_totals(sources), traced_totals(sources, ["paid_time"])]),
+        union_all([recovered_totals(sources), traced_parts(sources, blanks=False)]),
         sources,
         customer=first("customer", "recovered_customer", "first_customer"),
         receipt_no=first("receipt_no", "recovered_receipt", "first_link"),

@@ -1,10 +1,13 @@
 """Carrying a catch-all reference through the rollup as one sum, not one per time of day.
 
 Such a reference is credited at every minute of the day, and each receipt that leads to it would
-otherwise receive all those sums. So its credits are pooled as if paid at midnight. For an invoice
-issued later in its day, that costs every pooled credit one day, though only those paid earlier in
-their day should lose it. The others get it back from a table of what the pool holds from each
-time of day on, in which an invoice finds exactly one row. The result is exact.
+otherwise receive all those sums. So its credits are pooled as if paid at the very end of the day.
+That gives one day too many to those paid earlier in their day than the invoice was issued in its
+own, and their amount is taken off afterwards. The result is exact.
+
+The time from midnight to the invoice is made of a few stretches whose lengths are powers of two,
+one for each set bit of its microseconds. The pool is summed per stretch beforehand, so finding
+the amount takes an equi-join, and no task sorts or gathers the reference's credits.
 """
 
 from __future__ import annotations
@@ -12,15 +15,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.times import time_of_day
+from duetrail.functions.times import SECONDS_PER_DAY, time_of_day
 from duetrail.operators.joins import join_summary, union_all
 
+_MICROSECONDS = 1_000_000
+_BITS_PER_DAY = (SECONDS_PER_DAY * _MICROSECONDS).bit_length()
+
 
-def _minute(time: Column) -> Column:
-    return F.floor(time.cast("bigint") / 60)
+def _stretches(time: Column, bit_value: int) -> Column:
+    """Ids of the stretches that lie before `time` (bit value 1), or that hold it (0).
+
+    An id is a bit's position and all the bits above it. One time is earlier than another exactly
+    if, at the first bit where they differ, it has the 0. Then, and only then, they share one id.
+    """
+    micros = (time.cast("decimal(11,6)") * _MICROSECONDS).cast("bigint")
+    bits = F.sequence(F.lit(0), F.lit(_BITS_PER_DAY - 1))
+    return F.transform(
+        F.filter(bits, lambda bit: F.bit_get(micros, bit) == bit_value),
+        lambda bit: F.call_function("shiftright", micros, bit + 1) * _BITS_PER_DAY + bit,
+    )
 
 
 @dataclass(frozen=True)
@@ -41,33 +57,32 @@ class Pools:
 
     def pooled_sums(self, added_up: Sequence[Column]) -> DataFrame:
         """The sums with each busy reference's dated ones merged, and named in the column `pool`."""
-        midnight = F.when(F.col("pool").isNotNull(), F.make_dt_interval())
+        end_of_day = F.when(F.col("pool").isNotNull(), F.make_dt_interval(F.lit(1)))
         pools = self._busy_sums().groupBy(*self.scope, "payment_ref", "pool", *self.periods)
-        merged = pools.agg(*added_up).withColumn("paid_time", midnight)
+        merged = pools.agg(*added_up).withColumns({"paid_time": end_of_day, "n_sums": F.lit(1)})
         return union_all([self._part("left_anti"), merged])
 
-    def corrected(self, paid: DataFrame) -> DataFrame:
-        """Give back the lost day in the `amount_days` of rows that came from a pool."""
-        pool = [*self.scope, "pool", *self.periods]
-        backwards = Window.partitionBy(*pool).orderBy(F.desc("paid_time"))
-        dated = self._busy_sums().where(F.col("pool").isNotNull())
-        stretches = dated.select(
-            *pool,
-            F.coalesce(F.lead("paid_time").over(backwards), F.make_dt_interval()).alias("after"),
-            F.col("paid_time").alias("until"),
-            F.sum("credit").over(backwards).alias("not_earlier"),
-            F.sum("n_rows").over(Window.partitionBy(*pool)).alias("n_pooled"),
+    def corrected(self, paid: DataFrame, additive: Sequence[str]) -> DataFrame:
+        """Take the surplus day off the `amount_days` of rows that came from a pool.
+
+        Such a row becomes one per stretch, and only the first keeps the `additive` columns.
+        """
+        key, is_pooled = [*self.scope, "pool", *self.periods, "stretch"], F.col("pool").isNotNull()
+        held = F.when(is_pooled, _stretches(F.col("paid_time"), 0))
+        passed = F.when(is_pooled, _stretches(time_of_day(F.col("invoiced_at")), 1))
+        per_stretch = (
+            self._busy_sums()
+            .withColumn("stretch", F.explode(held))
+            .groupBy(key)
+            .agg(F.sum("credit").alias("earlier"))
         )
-        minutes = F.explode(F.sequence(_minute(F.col("after")), _minute(F.col("until"))))
-        issued = time_of_day(F.col("invoiced_at"))
-        placed = join_summary(
-            paid.withColumn("minute", _minute(issued)),
-            stretches.withColumn("minute", minutes),
-            [*pool, "minute"],
-            "left",
-            where=(issued > F.col("after")) & (issued <= F.col("until")),
+        pieces = paid.select("*", F.posexplode_outer(passed).alias("piece", "stretch"))
+        is_first = F.zeroifnull("piece") == 0
+        once = {name: F.when(is_first, F.col(name)) for name in (*additive, "amount_days")}
+        surplus = F.col("earlier") * F.col("n_sums")
+        reduced = F.coalesce(once["amount_days"] - surplus, once["amount_days"], -surplus)
+        return (
+            join_summary(pieces, per_stretch, key, "left")
+            .withColumns({**once, "amount_days": reduced})
+            .select(paid.columns)
         )
-        times_received = F.call_function("div", F.col("n_rows"), F.col("n_pooled"))
-        given_back = F.zeroifnull(F.col("not_earlier") * times_received)
-        restored = placed.withColumn("amount_days", F.col("amount_days") + given_back)
-        return restored.select(paid.columns)

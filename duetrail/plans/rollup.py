@@ -37,8 +37,9 @@ GRAINS: dict[str, Callable[[Column], Column]] = {
 # A reference with more lines than this is pooled.
 BUSY_REFERENCE_LINES = 200
 
-# `credit_day` is each credit times the day number of its payment.
-_ADDITIVE = ("n_rows", "credit", "reversed", "credit_day")
+# `credit_day` is each credit times the day number of its payment. `n_sums` counts how often a
+# per-reference sum has been added in.
+_ADDITIVE = ("n_rows", "credit", "reversed", "credit_day", "n_sums")
 
 
 def _added_up() -> list[Column]:
@@ -71,6 +72,7 @@ def sum_credits(
         F.sum(F.when(credit < 0, credit)).alias("reversed"),
         F.sum(amount_days(day_number(paid_at), credit)).alias("credit_day"),
         F.max(paid_at).alias("last_paid_at"),
+        F.lit(1).alias("n_sums"),
     )
 
 
@@ -144,7 +146,8 @@ def carry_to_invoices(
         return carry(sums, keep)
     periods = [name for name in keep if name in GRAINS and name != "paid_time"]
     pools = Pools(sums, busy, sources.scope, periods)
-    return pools.corrected(carry(pools.pooled_sums(_added_up()), [*keep, "pool"]))
+    paid = carry(pools.pooled_sums(_added_up()), [*keep, "pool"])
+    return pools.corrected(paid, [*_ADDITIVE, "payment_sum"])
 
 
 def _traced(sources: Sources, credits: DataFrame, keep: Sequence[str], blanks: bool) -> DataFrame:
@@ -164,16 +167,28 @@ def traced_totals(
 
     A row stands for `n_rows` detail rows that agree in `invoice_no`, `invoiced_at` and `keep`,
     which may name `customer`, `account_name` and any of `GRAINS`. It has their summed `credit`
-    and `reversed`. Keeping `paid_time` only serves to add their summed `amount_days`. `credits`
-    are the ledger lines to follow; by default all credits and reversals.
+    and `reversed`. `paid_time` is not returned, but turned into their summed `amount_days`.
+    `credits` are the ledger lines to follow; by default all credits and reversals.
     """
     credits = credit_lines(sources.ledger) if credits is None else credits
-    return _traced(sources, credits, keep, blanks=False)
+    parts = _traced(sources, credits, keep, blanks=False)
+    by = sources.key("invoice_no", "invoiced_at", *(name for name in keep if name != "paid_time"))
+    sums = ["n_rows", "credit", "reversed"]
+    if "paid_time" not in keep:
+        return parts.select(*by, *sums)
+    return parts.groupBy(by).agg(*(F.sum(name).alias(name) for name in [*sums, "amount_days"]))
 
 
-def traced_totals_with_blanks(sources: Sources, keep: Sequence[str]) -> DataFrame:
-    """`traced_totals` in which a reference with only blank credits counts as one empty row."""
-    return _traced(sources, sources.ledger.where(F.col("credit").isNotNull()), keep, blanks=True)
+def traced_parts(
+    sources: Sources, blanks: bool, grain: Sequence[str] = ("paid_time",)
+) -> DataFrame:
+    """Partial sums and candidate first values of the traced detail, to be grouped by invoice.
+
+    With `blanks`, a reference with only blank credits counts as one empty row.
+    """
+    credit = F.col("credit")
+    credits = sources.ledger.where(credit.isNotNull() if blanks else credit != 0)
+    return _traced(sources, credits, grain, blanks)
 
 
 def _unreferenced_links(sources: Sources) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_summary, union_all
 from duetrail.plans.recovery import details_by_internal_id
-from duetrail.plans.rollup import recovery_factors, traced_totals, traced_totals_with_blanks
+from duetrail.plans.rollup import recovery_factors, traced_parts
 from duetrail.sources.schemas import Sources
 
 
@@ -55,9 +55,10 @@ def _invoice_sizes(sources: Sources) -> DataFrame:
 
 def listing_sizes(sources: Sources) -> DataFrame:
     """Six rows of (report, listing, n_rows), for the direct and the full report."""
+    direct, full = (traced_parts(sources, blanks, grain=[]) for blanks in (True, False))
     parts = [
-        _sizes(traced_totals_with_blanks(sources, []), {("direct", "detail"): F.col("n_rows")}),
-        _sizes(traced_totals(sources, []), {("full", "detail"): F.col("n_rows")}),
+        _sizes(direct, {("direct", "detail"): F.col("n_rows")}),
+        _sizes(full, {("full", "detail"): F.col("n_rows")}),
         _entry_sizes(sources),
         _invoice_sizes(sources),
     ]

@@ -27,7 +27,7 @@ _GRAIN = ["paid_time"]
 _LINES = "entry_id string, payment_ref string, line_row bigint"
 _SUMS = (
     f"payment_ref string, paid_time interval day to second, n_rows bigint, credit {TOTAL}, "
-    f"reversed {TOTAL}, credit_day {TOTAL}, last_paid_at {TIME}"
+    f"reversed {TOTAL}, credit_day {TOTAL}, last_paid_at {TIME}, n_sums int"
 )
 _INVOICES = (
     f"invoice_no string, n_credits bigint, invoice_total {TOTAL}, days_outstanding double, "

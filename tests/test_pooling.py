@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from duetrail.catalog import QUERIES
 from duetrail.operators import joins
 from duetrail.plans import rollup
-from duetrail.sources.schemas import Sources
+from duetrail.plans.indicator import full_indicator
+from duetrail.plans.preparation import read_prepared
+from duetrail.sources.schemas import ALL_SOURCES, Sources
 from duetrail.streaming import invoice_days
 from tests.support.compare import assert_same_rows, defined_rows
 
@@ -28,6 +30,23 @@ def test_results_with_every_repeated_reference_pooled(shuffling_spark, data_dir,
     assert_same_rows(QUERIES[name](shuffling_spark, data_dir), defined_rows(data_dir, name))
 
 
+def test_separate_books_have_separate_pools(shuffling_spark, sample_dir, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "ESTIMATE_STRIDE", 1)
+    monkeypatch.setattr(rollup, "BUSY_REFERENCE_LINES", 1)
+    folders = [sample_dir, awkward_dir, awkward_dir]
+    books = [read_prepared(shuffling_spark, folder, ALL_SOURCES).tables() for folder in folders]
+    tables = [
+        joins.union_all(book[name].withColumn("book", F.lit(n)) for n, book in enumerate(books))
+        for name in ALL_SOURCES
+    ]
+    expected = [
+        {"book": n, **row}
+        for n, folder in enumerate(folders)
+        for row in defined_rows(folder, "full_report")
+    ]
+    assert_same_rows(full_indicator(Sources(*tables, scope=("book",))), expected)
+
+
 def test_a_catch_all_reaches_each_invoice_as_one_row(shuffling_spark):
     """Invoice k and credit k share a time of day, so k credits come earlier in their day."""
     n = 50_000
