@@ -1,6 +1,7 @@
 """Connected components and chain following, in a number of passes logarithmic in the length.
 
-Every pass is written to shared storage, so a lost executor costs part of one pass.
+Every pass is written to shared storage, so a lost executor costs part of one pass, and is
+removed once the next is written.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_summary
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, release
 
 # The most edges that a task holds in memory while it shortens paths.
 EDGES_PER_CHUNK = 1_000_000
@@ -25,17 +26,22 @@ EDGES_PER_CHUNK = 1_000_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _point_at_least(edges: pa.Table) -> pa.RecordBatch:
-    """Replace a chunk of edges by one edge from each node to the least node connected to it."""
-    ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
-    names = pc.unique(ends).sort()
-    tails, heads = np.split(pc.index_in(ends, names).to_numpy(), 2)
-    root = np.arange(len(names))
+def least_connected(n_nodes: int, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes 0, 1, 2, ..., the least node that edges lead it to."""
+    root = np.arange(n_nodes)
     while (root[tails] != root[heads]).any():
         first, second = root[tails], root[heads]
         np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
         while (root[root] != root).any():
             root = root[root]
+    return root
+
+
+def _point_at_least(edges: pa.Table) -> pa.RecordBatch:
+    """Replace a chunk of edges by one edge from each node to the least node connected to it."""
+    ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
+    names = pc.unique(ends).sort()
+    root = least_connected(len(names), *np.split(pc.index_in(ends, names).to_numpy(), 2))
     moved = np.flatnonzero(root != np.arange(len(names)))
     return pa.record_batch({"node": names.take(moved), "parent": names.take(root[moved])})
 
@@ -89,12 +95,14 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = pairs.select(
         F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent")
     ).where(F.col("node") != F.col("parent"))
+    passes = []
     while True:
         ranges = edges.repartitionByRange("node", "parent").sortWithinPartitions("node")
-        edges = materialize(ranges.mapInArrow(_shorten_paths, edges.schema))
-        if _are_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = _skip_parents(_merge_parents(edges))
+        passes.append(materialize(ranges.mapInArrow(_shorten_paths, edges.schema)))
+        release(*passes[:-1])
+        if _are_stars(passes[-1]):
+            return passes[-1].withColumnRenamed("parent", "component")
+        edges = _skip_parents(_merge_parents(passes[-1]))
 
 
 def follow_chains(steps: DataFrame) -> DataFrame:
@@ -122,7 +130,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
                 "ended": F.coalesce("ahead.ended", F.lit(True)),
             }
         )
+        earlier = walks
         walks = materialize(walks.where(ended).unionByName(advanced.drop("ahead")))
+        release(earlier)
         unfinished_before, unfinished = unfinished, walks.where(~ended).count()
     results = {name: F.when(ended, F.col(name)) for name in ("last", "n_steps")}
     return walks.withColumns(results).drop("ended")

@@ -31,7 +31,8 @@ STARTUP_SETTINGS = {
 }
 
 
-def _set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def set_unless_given(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of `settings` that the session leaves unset, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -46,7 +47,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_unless_given(spark, RUNTIME_DEFAULTS)
+    set_unless_given(spark, RUNTIME_DEFAULTS)
     return spark
 
 
@@ -91,7 +92,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session leaves unset, until the block ends."""
-    applied = _set_unless_given(spark, settings)
+    applied = set_unless_given(spark, settings)
     try:
         yield
     finally:

@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from duetrail.sources.schemas import SourceError
 COMMIT_MARKER = "_COMMITTED"
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>[a-z]+)-[0-9a-f]+")
+# The folder that this run made for each scratch table. `release` removes these and no others.
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 class Version(NamedTuple):
@@ -88,7 +91,36 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and can be read by column.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows", partition_by)
+    folder = scratch_folder(rows.sparkSession)
+    table = write_table(rows, f"{folder}/rows", partition_by)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def materialize_sorted(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """`materialize` in buckets sorted by `key`. Two such tables join on it without a shuffle.
+
+    `rows` should be partitioned by `key` already, or every task writes a file to every bucket.
+    """
+    spark, name = rows.sparkSession, f"duetrail_{uuid.uuid4().hex}"
+    folder = scratch_folder(spark)
+    rows.write.bucketBy(buckets, key).sortBy(key).saveAsTable(
+        name, format="parquet", path=as_uri(spark, f"{folder}/rows")
+    )
+    table = spark.table(name)
+    # The plan now knows the layout. Dropping the name of an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Any other table is left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            file_system, path = _resolve(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
