@@ -49,7 +49,7 @@ class JoinSettings:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
+    recall: float = 0.999
     small_bucket: int = 128
     tokens_per_split: int = 4
     seed: int = 0
