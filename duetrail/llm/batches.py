@@ -45,7 +45,7 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by the integer `key` anew, so that none splits a group."""
     held: list[pa.RecordBatch] = []
-    for batch in batches:
+    for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         last_group = int(np.searchsorted(keys, keys[-1]))
         if last_group or (held and held[0][key][0].as_py() != keys[0]):

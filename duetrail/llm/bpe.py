@@ -216,7 +216,7 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add `decoded`, the bytes that `ids` stand for; null if `ids` is null or has an unknown id."""
+    """Add `decoded`, the bytes that `ids` stand for; null if they are null, cut or unknown."""
     use_small_batches(rows.sparkSession)
     by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
     tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
@@ -229,7 +229,8 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         parts = pa.ListArray.from_arrays(bounds, tokens.take(ids), mask=packed.is_null())
         return pc.binary_join(parts, b"")
 
-    return rows.withColumn("decoded", decode_ids("ids"))
+    whole_ids = F.when(F.length("ids") % ID_BYTES == 0, F.col("ids"))
+    return rows.withColumn("decoded", decode_ids(whole_ids))
 
 
 def token_count(ids: Column) -> Column:

@@ -74,7 +74,8 @@ def unpack(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Data
     unused = "_" * (1 + max(map(len, rows.schema["row"].dataType.names)))
     together = F.struct(*(value.alias(name) for name, value in results.items()))
     return (
-        rows.select("row.*", together.alias(unused))
+        rows.select("row", together.alias(unused))
+        .select("row.*", unused)
         .withColumns({name: F.col(unused)[name] for name in results})
         .drop(unused)
     )
