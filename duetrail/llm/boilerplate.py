@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from duetrail.llm.frames import evaluated_once, pack, row_key, store, unpack, whole_text
 from duetrail.operators.joins import join_summary
+from duetrail.sources.storage import release
 
 # The HTML elements that begin or end a line.
 BLOCK_TAGS = (
@@ -78,11 +79,12 @@ def drop_boilerplate(
     )
     lines = pages.select("key", "site", F.posexplode("lines").alias("place", "line"))
     boilerplate = store(_boilerplate(pages, max_ratio, min_pages))
-    dropped = (
+    dropped = store(
         join_summary(lines, boilerplate, ["site", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )
+    release(pages, boilerplate)
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "places")
@@ -95,4 +97,4 @@ def drop_boilerplate(
         "n_lines": F.when(own != "", F.size(own_lines)).otherwise(0).cast("bigint"),
         "n_dropped": F.when(is_clean, 0).otherwise(F.size("places")).cast("bigint"),
     }
-    return unpack(join_summary(pack(docs, key=key), store(dropped), ["key"], "left"), results)
+    return unpack(join_summary(pack(docs, key=key), dropped, ["key"], "left"), results)

@@ -7,7 +7,7 @@ weights, and the mix ends where the budget does. A source that runs out leaves i
 others.
 
 All running sums are taken in sorted ranges, so neither a dominant source nor the global order
-falls to one task, and there may be any number of sources. Only ids and sizes are sorted.
+falls to one task, and there may be any number of sources. The plan needs only ids and sizes.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.llm.frames import one_per_key, pack, row_key, store, unpack, whole_text
-from duetrail.operators.joins import join_summary, repeat_rows
+from duetrail.operators.joins import join_summary
 from duetrail.operators.running import with_running
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -119,7 +119,6 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of `docs`, unchanged, each as often as their `plan_mix` takes it."""
-    times = plan.groupBy("key").agg(F.sum(F.size("offsets")).alias("times"))
-    taken = one_per_key(pack(docs, key=_key())).join(store(times.where("times > 0")), "key")
-    return unpack(repeat_rows(taken, "times"))
+    """The mix itself: the rows of `docs`, unchanged, as often and in the order of `plan_mix`."""
+    appearances = store(plan.select("key", F.explode("offsets").alias("offset")))
+    return unpack(one_per_key(pack(docs, key=_key())).join(appearances, "key").orderBy("offset"))

@@ -55,6 +55,12 @@ def test_no_document_returns_before_all_of_its_source_have_had_their_turn(plan):
         assert max(times) <= 3 and max(times) - min(times) <= 1
 
 
+def test_the_rows_come_in_the_order_of_the_plan(spark, docs, plan):
+    mixed = apply_mix(docs, plan_mix(docs, weights_of(spark, WEIGHTS)))
+    planned = sorted((at, row["doc_id"]) for row in plan for at in row["offsets"])
+    assert [row["doc_id"] for row in rows_of(mixed)] == [doc_id for _, doc_id in planned]
+
+
 def test_the_seed_matters_and_the_partitioning_does_not(spark, docs, plan):
     weights, columns = weights_of(spark, WEIGHTS), ("doc_id", "taken")
     assert values_of(plan_mix(docs.repartition(3), weights), *columns) == values_of(plan, *columns)
