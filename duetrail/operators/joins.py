@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.session import task_count
+from duetrail.sources.storage import materialize
 
-# A frequent key is dealt into slots of about this many rows, but only a few for each task.
-ROWS_PER_SLOT, SLOTS_PER_TASK = 10_000, 4
-# Bounds the broadcast list of frequent keys. A key that misses the list holds less than one
-# ten-thousandth of the rows, and is treated like any rare key.
-MAX_FREQUENT_KEYS = 10_000
+# A key with more right rows than this is frequent. They are dealt into slots of a few rows, so
+# that what a task reads is a measure of what it makes, but only into so many slots for each task.
+FREQUENT_ROWS, ROWS_PER_SLOT, SLOTS_PER_TASK = 512, 16, 16
+# A list of frequent keys up to this long is broadcast. A longer one is joined as a stored table.
+BROADCAST_KEYS = 10_000
 # Frequencies are estimated from one row in this many. The estimate only affects the balance.
-ESTIMATE_STRIDE = 64
+ESTIMATE_STRIDE = 8
 # The most copies of one row that a task makes at a time.
 COPIES_PER_CHUNK = 10_000
 
@@ -67,29 +68,20 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFr
     return join_summary(rows, unwanted.select(*on).distinct(), on, "left_anti")
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    plan = table._jdf.queryExecution().optimizedPlan()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(plan.stats().sizeInBytes())) <= settings.autoBroadcastJoinThreshold()
+def frequent_keys(table: DataFrame, on: Sequence[str], more_than: int) -> DataFrame | None:
+    """All the keys estimated to have `more_than` rows, with that estimate as `_rows`.
 
-
-def frequent_keys(
-    table: DataFrame, on: Sequence[str], more_than: int, spread_by: str = "src_row"
-) -> DataFrame | None:
-    """The keys estimated to have `more_than` rows, with that estimate as `_rows`, for broadcast.
-
-    None if the whole table is small enough to broadcast, and so not worth the extra pass.
+    This runs a job over the key columns, and returns None if it finds no such key.
     """
-    if _will_be_broadcast(table):
+    sample = table.select(*on).sample(1 / ESTIMATE_STRIDE, seed=0).dropna()
+    counted = sample.groupBy(*on).agg((F.count("*") * ESTIMATE_STRIDE).alias("_rows"))
+    frequent = counted.where(F.col("_rows") > more_than)
+    first = frequent.limit(BROADCAST_KEYS + 1).toArrow()
+    if not first:
         return None
-    return F.broadcast(
-        table.where(F.xxhash64(spread_by).bitwiseAND(ESTIMATE_STRIDE - 1) == 0)
-        .groupBy(*on)
-        .agg((F.count("*") * ESTIMATE_STRIDE).alias("_rows"))
-        .where(F.col("_rows") > more_than)
-        .orderBy(F.desc("_rows"), *on)
-        .limit(MAX_FREQUENT_KEYS)
-    )
+    if len(first) > BROADCAST_KEYS:
+        return materialize(frequent)
+    return F.broadcast(table.sparkSession.createDataFrame(first, frequent.schema))
 
 
 def join_salted(
@@ -102,12 +94,13 @@ def join_salted(
     """An `inner` or `left` join in which a key may be frequent on either side.
 
     The right rows of a frequent key are dealt into slots by the column `spread_by`, which should
-    tell them apart, and the key's left rows visit every slot. Other keys have one slot and are
-    not copied. A right side that Spark will broadcast is not shuffled and needs no slots.
+    tell them apart, and the key's left rows visit every slot. That spreads the key's left x right
+    rows of output over the tasks. Other keys have one slot and are not copied; if one of them has
+    many left rows, adaptive execution splits those.
     """
     on = list(on)
     right = right.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
-    frequent = frequent_keys(right, on, ROWS_PER_SLOT, spread_by)
+    frequent = frequent_keys(right.where(F.col(spread_by).isNotNull()), on, FREQUENT_ROWS)
     if frequent is None:
         return left.join(right, on, how)
 
@@ -119,7 +112,9 @@ def join_salted(
 
     visitors = in_slot(left, F.explode(F.sequence(F.lit(0), slots - 1)))
     dealt = in_slot(right, F.pmod(F.hash(spread_by), slots)).drop("_rows")
-    joined = visitors.join(dealt.withColumn("_found", F.lit(True)), [*on, "_slot"], how)
+    # Broadcasting even a small right side would leave the output with the left rows' few tasks.
+    dealt = dealt.withColumn("_found", F.lit(True)).hint("merge")
+    joined = visitors.join(dealt, [*on, "_slot"], how)
     # A frequent key has right rows in some slot, so a miss in another slot is not a miss.
     joined = joined.where(F.col("_found") | F.col("_rows").isNull())
     return joined.drop("_slot", "_rows", "_found")

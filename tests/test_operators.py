@@ -54,6 +54,27 @@ def test_salted_join_spreads_a_frequent_key(cluster, skewed, how):
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salted_join_spreads_a_key_whose_few_rows_multiply(request, session, how):
+    spark = request.getfixturevalue(session)
+    left = spark.range(20_001, numPartitions=1).selectExpr("id DIV 20000 AS key", "id AS tag")
+    right = spark.range(2_000, numPartitions=1).selectExpr("id DIV 2000 AS key", "id AS src_row")
+    left, right = materialize(left), materialize(right)
+    joined = joins.join_salted(left, right, ["key"], how)
+    assert fingerprint(joined) == fingerprint(left.join(right, "key", how))
+    assert largest_task_share(joined, "tag", "src_row") < 0.3
+
+
+def test_no_frequent_key_is_left_out_however_many_there_are(cluster):
+    n_keys = joins.BROADCAST_KEYS + 500
+    rows = cluster.range(n_keys * 400).select((F.col("id") % n_keys).alias("key"))
+    frequent = joins.frequent_keys(rows, ["key"], more_than=64)
+    assert frequent.count() == n_keys
+    plan = rows.join(frequent, "key")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan
+
+
 def test_salted_left_join_invents_no_miss_for_an_empty_slot(cluster):
     right = cluster.range(300_000).selectExpr("0 AS key", "id % 40 AS src_row")
     left = table_of(cluster, [{"key": 0}, {"key": 1}])
