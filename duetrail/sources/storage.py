@@ -22,14 +22,21 @@ from duetrail.session import is_local, run_together
 from duetrail.sources.schemas import SourceError
 
 COMMIT_MARKER = "_COMMITTED"
+# How many results of a folder a run keeps of those that it has itself replaced. Unset keeps all.
+RETENTION = "spark.duetrail.replacedVersionsKept"
 
 _VERSION_NAME = re.compile(r"v(?P<number>[0-9]+)-(?P<kind>[a-z]+)-[0-9a-f]+")
 # The folder that this run made for each scratch table. `release` removes these and no others.
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The versions that this run wrote and has not expired. No other version is ever removed.
+_OWN_VERSIONS: set[str] = set()
 
 
 class Version(NamedTuple):
-    """A committed folder: a `full` result, or a `delta` on the versions before it."""
+    """A committed folder: a `full` result, a `delta` on the versions before it, or a `pack`.
+
+    A pack holds the rows of all the deltas since the pack before it.
+    """
 
     number: int
     kind: str
@@ -128,6 +135,22 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return run_together(tables[0].sparkSession, [partial(materialize, rows) for rows in tables])
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like `materialize`, whose tables are released when the block ends."""
+    stored: list[DataFrame] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        stored.append(table)
+        return table
+
+    try:
+        yield store
+    finally:
+        release(*stored)
+
+
 @contextmanager
 def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that caches a table on the executors' disks until the block ends.
@@ -149,15 +172,39 @@ def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
 
 def versions(spark: SparkSession, folder: str) -> list[Version]:
     """The committed versions in `folder`, oldest first."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.isDirectory(path):
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, pattern = _resolve(spark, f"{literal}/v*/{COMMIT_MARKER}")
+    names = (marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern))
+    return sorted(
+        Version(int(name["number"]), name["kind"], f"{folder}/{name[0]}")
+        for name in map(_VERSION_NAME.fullmatch, names)
+        if name
+    )
+
+
+def replaced_versions(spark: SparkSession, folder: str, kept: int = 1) -> list[Version]:
+    """The versions that neither the current result nor the `kept` results before it need."""
+    committed = versions(spark, folder)
+    rewrites = [version for version in committed if version.kind != "delta"]
+    if len(rewrites) <= kept:
         return []
-    found = []
-    for entry in file_system.listStatus(path):
-        name = _VERSION_NAME.fullmatch(entry.getPath().getName())
-        if name and exists(spark, f"{folder}/{name[0]}/{COMMIT_MARKER}"):
-            found.append(Version(int(name["number"]), name["kind"], f"{folder}/{name[0]}"))
-    return sorted(found)
+    oldest_needed = rewrites[-1 - kept]
+    return [version for version in committed if version < oldest_needed and version.kind != "pack"]
+
+
+def _expire_own_versions(spark: SparkSession, folder: str) -> None:
+    """Empty the replaced versions that this run wrote. Their markers stay, as a record."""
+    kept = spark.conf.get(RETENTION, None)
+    if kept is None:
+        return
+    # A batch that is repeated after a stop reads the result before its own.
+    for version in replaced_versions(spark, folder, max(int(kept), 1)):
+        if version.path in _OWN_VERSIONS:
+            _OWN_VERSIONS.remove(version.path)
+            file_system, path = _resolve(spark, version.path)
+            for entry in file_system.listStatus(path):
+                if entry.getPath().getName() != COMMIT_MARKER:
+                    file_system.delete(entry.getPath(), True)
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
@@ -181,6 +228,8 @@ def new_version(
     yield location
     file_system, marker = _resolve(spark, f"{location}/{COMMIT_MARKER}")
     file_system.create(marker).close()
+    _OWN_VERSIONS.add(location)
+    _expire_own_versions(spark, folder)
 
 
 def write_tables(tables: Mapping[str, DataFrame], location: str) -> dict[str, DataFrame]:

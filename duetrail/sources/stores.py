@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duetrail.operators.joins import join_summary
 from duetrail.sources.storage import Version, new_version, versions
 
-# A keyed table is rewritten in full once this many batches of changes have piled up.
+# A table's batches are compacted once more than this many have piled up.
 MAX_DELTAS = 10
 
 
@@ -33,7 +34,7 @@ class BatchedTable(ABC):
 
     def batches(self) -> list[int]:
         """The numbers of the batches applied so far, ascending."""
-        return [version.number for version in self._versions()]
+        return sorted({version.number for version in self._versions()})
 
     def _versions(self, before: int | None = None) -> list[Version]:
         committed = versions(self.spark, self.folder)
@@ -58,11 +59,19 @@ class AppendTable(BatchedTable):
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add a batch, and return its rows as stored."""
         if batch not in self.batches():
+            loose = [version for version in self._live_versions() if version.kind == "delta"]
+            if len(loose) > MAX_DELTAS:
+                self._commit(self._scan(loose), loose[-1].number, "pack")
             self._commit(rows, batch, "delta")
-        return self._scan([version for version in self._versions() if version.number == batch])
+        return self._scan([own for own in self._versions() if own[:2] == (batch, "delta")])
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self._versions(before))
+        return self._scan(self._live_versions(before))
+
+    def _live_versions(self, before: int | None = None) -> list[Version]:
+        committed = self._versions(before)
+        packs = [version for version in committed if version.kind == "pack"]
+        return packs + [version for version in committed if not packs or version > packs[-1]]
 
 
 class SnapshotTable(BatchedTable):
@@ -102,9 +111,13 @@ class KeyedTable(BatchedTable):
         else:
             self._commit(changes, batch, "delta")
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """With `keys`, only their rows, which are picked out before anything is shuffled."""
         live = self._live_versions(before)
         stored = self._scan(live)
+        if keys is not None:
+            wanted = keys.select(*self.key).distinct()
+            stored = join_summary(stored, wanted, self.key, "left_semi", null_safe=True)
         current = self._latest(stored) if len(live) > 1 else stored.where(~F.col("_deleted"))
         return current.drop("_batch", "_deleted")
 
