@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import or_zero, ratio, total, weighted_days
 from duetrail.functions.times import period_start
-from duetrail.operators.running import with_running
-from duetrail.plans.rollup import traced_totals
+from duetrail.operators.joins import union_all
+from duetrail.plans.rollup import pooled_totals, traced_totals
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize
 
@@ -73,17 +73,15 @@ def cohort_curve(sources: Sources) -> DataFrame:
     )
 
 
-def _daily_movements(sources: Sources) -> DataFrame:
-    """Per day: the credit opened and settled, and the change in the number of open invoices."""
-    invoiced_on, step = F.col("invoiced_at").cast("date"), F.col("step")
+def _invoice_movements(credits: DataFrame) -> DataFrame:
+    """Per invoice and day: the credit opened and settled, and whether it opens or closes."""
+    invoiced_on, step = F.col("invoiced_on"), F.col("step")
     ends = F.array(
         F.struct(invoiced_on.alias("balance_date"), F.lit(1).alias("step")),
         F.struct(F.col("paid_on").alias("balance_date"), F.lit(-1).alias("step")),
     )
     per_invoice = (
-        traced_totals(sources, ["paid_on"])
-        .where(F.col("paid_on") > invoiced_on)
-        .select("invoice_no", "credit", F.inline(ends))
+        credits.select("invoice_no", "credit", F.inline(ends))
         .groupBy("invoice_no", "balance_date")
         .agg(
             total("credit", step > 0).alias("opened"),
@@ -91,32 +89,70 @@ def _daily_movements(sources: Sources) -> DataFrame:
             F.sum(step).alias("step"),
         )
     )
-    # One row per invoice and day, so the calendar bounds this window.
     open_after = F.sum(step).over(Window.partitionBy("invoice_no").orderBy("balance_date"))
     change = (open_after > 0).cast("int") - (open_after - step > 0).cast("int")
-    return (
-        per_invoice.withColumn("change", change)
-        .groupBy("balance_date")
-        .agg(*(F.sum(name).alias(name) for name in ("opened", "settled", "change")))
-    )
+    return per_invoice.withColumn("change", change)
+
+
+def _pool_movements(links: DataFrame, held: DataFrame) -> DataFrame:
+    """Per pool and day: its links times its later credits, and its credits times earlier links."""
+    events = [
+        links.select("pool", F.col("invoiced_on").alias("balance_date"), "n_sums"),
+        held.select("pool", F.col("paid_on").alias("balance_date"), "credit"),
+    ]
+    days = union_all(events).groupBy("pool", "balance_date")
+    days = days.agg(*(F.sum(name).alias(name) for name in ("n_sums", "credit")))
+
+    def so_far(name: str, order: Column) -> Column:
+        in_pool = Window.partitionBy("pool").orderBy(order)
+        return F.sum(name).over(in_pool.rowsBetween(Window.unboundedPreceding, -1))
+
+    moved = {
+        "opened": F.col("n_sums") * so_far("credit", F.desc("balance_date")),
+        "settled": F.col("credit") * so_far("n_sums", F.asc("balance_date")),
+    }
+    return days.withColumns(moved).dropna("all", subset=list(moved))
 
 
 def daily_balance(sources: Sources) -> DataFrame:
-    """For every calendar day, how much of the money later collected was still outstanding."""
-    movements = materialize(_daily_movements(sources))
-    day = F.unix_date("balance_date")
-    calendar = (
-        movements.agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
-        .select(F.date_from_unix_date("day").alias("balance_date"))
+    """For every calendar day, how much of the money later collected was still outstanding.
+
+    Every window here has one row per day, so the calendar bounds it.
+    """
+    sums, held = pooled_totals(sources, ["paid_on"])
+    is_pooled = F.col("pool").isNotNull()
+    # A pool keeps its invoice open until its last payment. Its amounts are worked out per pool.
+    credits = sums.select(
+        *("invoice_no", "pool", "n_sums"),
+        F.col("invoiced_at").cast("date").alias("invoiced_on"),
+        F.col("last_paid_at").cast("date").alias("paid_on"),
+        F.when(~is_pooled, F.col("credit")).alias("credit"),
+    )
+    credits = materialize(credits.where(F.col("paid_on") > F.col("invoiced_on")))
+    pooled = [_pool_movements(credits.where(is_pooled), terms) for terms in held]
+    amounts = ("opened", "settled")
+    movements = (
+        union_all([_invoice_movements(credits), *pooled])
+        .groupBy(F.unix_date("balance_date").alias("moved_on"))
+        .agg(*(total(name).alias(name) for name in amounts), F.sum("change").alias("change"))
     )
-    days = calendar.join(movements, "balance_date", "left").select(
-        "balance_date",
-        or_zero("opened").alias("opened"),
-        or_zero("settled").alias("settled"),
-        F.zeroifnull("change").alias("change"),
+    moved_on, in_time = F.col("moved_on"), Window.orderBy("moved_on")
+    balances = {
+        "outstanding": F.sum(F.col("opened") - F.col("settled")).over(in_time),
+        "n_open_invoices": F.sum("change").over(in_time),
+        "stands_until": F.coalesce(F.lead(moved_on).over(in_time) - 1, moved_on),
+    }
+    day = F.col("day")
+    return (
+        movements.withColumns(balances)
+        .withColumn("day", F.explode(F.sequence(moved_on, "stands_until")))
+        .select(
+            F.date_from_unix_date(day).alias("balance_date"),
+            *(or_zero(F.when(day == moved_on, F.col(name))).alias(name) for name in amounts),
+            "outstanding",
+            "n_open_invoices",
+        )
     )
-    sums = {"outstanding": F.col("opened") - F.col("settled"), "n_open_invoices": F.col("change")}
-    return with_running(materialize(days), [], ["balance_date"], sums=sums).drop("change")
 
 
 def account_totals(sources: Sources) -> DataFrame:

@@ -7,16 +7,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.times import elapsed_days
+from duetrail.functions.times import day_number, elapsed_days
+from duetrail.operators.joins import join_salted, join_summary, union_all
 from duetrail.operators.running import histogram_percentiles
 from duetrail.operators.sketches import by_task_group
-from duetrail.plans.rollup import traced_totals
+from duetrail.plans.pooling import with_held_before
+from duetrail.plans.rollup import pooled_totals, traced_totals
 from duetrail.sources.schemas import Sources
+from duetrail.sources.storage import materialize
 
 PERCENTILES = (50, 90, 99)
 # A sketch keeps the 2**14 least hashes: exact up to there, and then within about 0.8%.
 SKETCH_BITS = 14
 
+_GROUP = ["overall", "account_name"]
 _COUNTED = {"customers": "customer", "invoices": "invoice_no"}
 
 
@@ -24,21 +28,64 @@ def _dated_collections(sources: Sources) -> DataFrame:
     return sources.ledger.where((F.col("credit") > 0) & F.col("paid_at").isNotNull())
 
 
+def _pooled_calendar_days(links: DataFrame, held: DataFrame) -> DataFrame:
+    """The pools' rows by calendar days, from their histograms of invoice days and payment days."""
+    invoiced = links.groupBy(*_GROUP, "pool", day_number(F.col("invoiced_at")).alias("start"))
+    paid = held.groupBy("pool", day_number(F.col("paid_at")).alias("end"))
+    invoiced, paid = invoiced.agg(F.sum("n_sums").alias("n_sums")), paid.count()
+    return join_salted(invoiced, paid, ["pool"], spread_by="end").select(
+        *_GROUP,
+        (F.col("end") - F.col("start")).alias("days"),
+        (F.col("n_sums") * F.col("count")).alias("n_rows"),
+    )
+
+
+def _pooled_below(asking: DataFrame, held: DataFrame) -> DataFrame:
+    """How many rows of each link's pool took fewer days than its `bound`."""
+    until = (F.col("invoiced_at") + F.make_dt_interval(F.col("bound").cast("int"))).alias("until")
+    asking = asking.select(*_GROUP, "nth", "pool", "n_sums", until)
+    counted = with_held_before(asking, held, "n_rows")
+    return counted.withColumn("n_rows", F.col("n_sums") * F.col("before"))
+
+
 def days_percentiles(sources: Sources) -> DataFrame:
     """Percentiles of days to collect, per account and overall, with every credit counting once.
 
-    Days are whole numbers, so a histogram is as small as a quantile sketch and has no error.
+    Days are whole numbers, so a histogram is as small as a quantile sketch. Pooled credits enter
+    it by calendar days, which may be one too many. Each percentile is thus the histogram's or one
+    less, and counting the rows below the histogram's tells which. The result has no error.
     """
-    credits = (
-        traced_totals(sources, ["account_name", "paid_at"], _dated_collections(sources))
-        .where(F.col("invoiced_at").isNotNull())
-        .withColumn("days", elapsed_days(F.col("invoiced_at"), F.col("paid_at")))
+    sums, held = pooled_totals(sources, ["account_name", "paid_at"], _dated_collections(sources))
+    is_pooled, invoiced_at = F.col("pool").isNotNull(), F.col("invoiced_at")
+    days = elapsed_days(invoiced_at, F.col("paid_at")).alias("days")
+    counts = (
+        sums.where(invoiced_at.isNotNull())
+        .groupBy("account_name", "pool", days, F.when(is_pooled, invoiced_at).alias("invoiced_at"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_sums")))
+    )
+    counts = (
+        materialize(counts)
         .withColumn("overall", F.explode(F.lit([False, True])))
         .withColumn("account_name", F.when(~F.col("overall"), F.col("account_name")))
     )
-    group = ["overall", "account_name"]
-    found = histogram_percentiles(credits, group, "days", F.col("n_rows"), PERCENTILES)
-    return found.withColumnsRenamed({f"p{percent}": f"p{percent}_days" for percent in PERCENTILES})
+    pooled = [_pooled_calendar_days(counts.where(is_pooled), terms) for terms in held]
+    rows = union_all([counts.where(~is_pooled), *pooled])
+    upper = materialize(histogram_percentiles(rows, _GROUP, "days", F.col("n_rows"), PERCENTILES))
+
+    names = [f"p{percent}" for percent in PERCENTILES]
+    bounds = upper.select(*_GROUP, F.posexplode(F.array(*names)).alias("nth", "bound"))
+    asking = join_summary(counts, bounds, _GROUP, null_safe=True)
+    pooled = [_pooled_below(asking.where(is_pooled), terms) for terms in held]
+    n_below = [F.sum(F.when(F.col("nth") == nth, F.col("n_rows"))) for nth in range(len(names))]
+    below = union_all([asking.where(F.col("days") < F.col("bound")), *pooled])
+    below = below.groupBy(_GROUP).agg(F.array(*n_below).alias("below"))
+
+    def exact(nth: int) -> Column:
+        is_reached = F.col("below")[nth] * 100 >= F.col("n_rows") * PERCENTILES[nth]
+        return (F.col(names[nth]) - F.when(is_reached, 1).otherwise(0)).alias(f"{names[nth]}_days")
+
+    both = join_summary(upper, below, _GROUP, "left", null_safe=True)
+    return both.select(*_GROUP, "n_rows", *map(exact, range(len(names))))
 
 
 def monthly_activity(sources: Sources) -> DataFrame:

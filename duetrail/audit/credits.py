@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, total, weighted_days
 from duetrail.operators.joins import join_salted, join_summary, keep_keys, union_all
-from duetrail.operators.reach import distinct_reach
+from duetrail.operators.reach import distinct_reach, distinct_reach_across
 from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blank, named_invoices
-from duetrail.plans.rollup import recovery_factors, sum_credits, summed_amount_days
+from duetrail.plans.pooling import Pooled, credit_terms, pool_busy_keys, with_amount_days
+from duetrail.plans.rollup import recovery_factors
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize, materialize_all
 
@@ -17,37 +18,46 @@ from duetrail.sources.storage import materialize, materialize_all
 _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
 REASONS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
 
-_RECEIPT, _REFERENCE = ["receipt_no"], ["payment_ref"]
+_RECEIPT, _ENTRY, _REFERENCE = ["receipt_no"], ["entry_id"], ["payment_ref"]
+_SHARE = ["is_least", "payment_ref"]
 
 
-def _receipt_references(sources: Sources) -> DataFrame:
-    """Each receipt with each reference it leads to, once. `n_paths` counts the ways there."""
+def _receipt_entries(sources: Sources) -> DataFrame:
+    """Each receipt with each of its entries, once. `n_paths` counts the ways there."""
     copies = sources.receipts.groupBy(_RECEIPT).agg(F.count("*").alias("n_paths"))
-    n_paths = F.sum("n_paths").alias("n_paths")
     posted = join_summary(sources.receivables, copies, _RECEIPT)
-    entries = posted.groupBy("receipt_no", "entry_id").agg(n_paths)
-    lines = sources.ledger.select("entry_id", "payment_ref", "src_row").dropna()
-    named = join_salted(entries, lines, ["entry_id"])
-    return named.groupBy("receipt_no", "payment_ref").agg(n_paths)
+    return posted.groupBy("receipt_no", "entry_id").agg(F.sum("n_paths").alias("n_paths"))
+
+
+def _entry_references(sources: Sources) -> DataFrame:
+    """Each entry with each reference that its `n_lines` name."""
+    named = sources.ledger.select("entry_id", "payment_ref").dropna()
+    return named.groupBy(named.columns).agg(F.count("*").alias("n_lines"))
 
 
 def overcounted(sources: Sources) -> DataFrame:
     """The ledger credits that the direct report counts more than once, and the excess."""
-    references, invoices = materialize_all(
-        _receipt_references(sources),
+    references, entries, invoices = materialize_all(
+        _entry_references(sources),
+        keep_keys(_receipt_entries(sources), named_invoices(sources), _RECEIPT),
         named_invoices(sources).groupBy("receipt_no", "invoice_no").count(),
     )
     applied = invoices.groupBy(_RECEIPT).agg(F.sum("count").alias("n_applications"))
-    reached = distinct_reach(references, invoices, ("payment_ref", "receipt_no", "invoice_no"))
+    per_entry = (
+        join_summary(entries, applied, _RECEIPT)
+        .groupBy(_ENTRY)
+        .agg(F.sum(F.col("n_paths") * F.col("n_applications")).alias("n_links"))
+    )
+    path = ("payment_ref", "entry_id", "receipt_no", "invoice_no")
+    n_receipts = distinct_reach(references, entries, path[:3])
+    n_invoices = distinct_reach_across(references, entries, invoices, path)
     uses = (
-        join_summary(references, applied, _RECEIPT)
+        join_summary(references, per_entry, _ENTRY)
         .groupBy(_REFERENCE)
-        .agg(
-            F.sum(F.col("n_paths") * F.col("n_applications")).alias("times_counted"),
-            F.count("*").alias("n_receipts"),
-        )
+        .agg(F.sum(F.col("n_lines") * F.col("n_links")).alias("times_counted"))
         .where(F.col("times_counted") > 1)
-        .join(reached.withColumnRenamed("n_reached", "n_invoices"), _REFERENCE)
+        .join(n_receipts.withColumnRenamed("n_reached", "n_receipts"), _REFERENCE)
+        .join(n_invoices.withColumnRenamed("n_reached", "n_invoices"), _REFERENCE)
     )
     excess = (F.col("credit") * (F.col("times_counted") - 1)).cast(TOTAL)
     return join_summary(credit_lines(sources.ledger), uses, _REFERENCE).select(
@@ -99,7 +109,7 @@ def unclaimed(sources: Sources) -> DataFrame:
     )
 
 
-def _share_sums(ledger: DataFrame, claimants: DataFrame) -> DataFrame:
+def _share_sums(ledger: DataFrame, claimants: DataFrame) -> Pooled:
     """Per reference, the summed shares of its least invoice, and of each other one if any."""
     credit, n_invoices = F.col("credit"), F.col("n_invoices")
     share = (F.call_function("div", credit * 100, n_invoices) * F.expr("0.01")).cast(MONEY)
@@ -110,7 +120,7 @@ def _share_sums(ledger: DataFrame, claimants: DataFrame) -> DataFrame:
         .withColumn("is_least", F.explode(kinds))
         .withColumn("credit", F.when(F.col("is_least"), with_odd_cents).otherwise(share))
     )
-    return sum_credits(shares, ["payment_ref", "is_least"], ["paid_time"])
+    return pool_busy_keys(materialize(credit_terms(shares, _SHARE, ["paid_time"])), _SHARE)
 
 
 def apportioned_indicator(sources: Sources) -> DataFrame:
@@ -119,9 +129,12 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     A credit is shared equally, in whole cents, among the invoices that it pays. The odd cents go
     to the least invoice number. Days run from the invoice's earliest date.
     """
-    listed = keep_keys(_receipt_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
-    claims = join_salted(listed, named_invoices(sources), _RECEIPT)
     earliest = F.min("invoiced_at").alias("invoiced_at")
+    applied = named_invoices(sources).groupBy("receipt_no", "invoice_no").agg(earliest)
+    posted = join_salted(_receipt_entries(sources), applied, _RECEIPT, spread_by="invoice_no")
+    invoices = materialize(posted.groupBy("entry_id", "invoice_no").agg(earliest))
+    listed = keep_keys(_entry_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
+    claims = join_salted(listed, invoices, _ENTRY, spread_by="invoice_no")
     pairs = materialize(claims.groupBy("payment_ref", "invoice_no").agg(earliest))
     claimants = pairs.groupBy(_REFERENCE).agg(
         F.count("*").alias("n_invoices"), F.min("invoice_no").alias("least_invoice")
@@ -131,9 +144,9 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     placed = join_summary(dated, claimants, _REFERENCE).withColumn(
         "is_least", F.col("invoice_no") == F.col("least_invoice")
     )
+    shares = _share_sums(sources.ledger, claimants)
     return (
-        join_summary(placed, _share_sums(sources.ledger, claimants), ["payment_ref", "is_least"])
-        .withColumn("amount_days", summed_amount_days())
+        with_amount_days(join_summary(placed, shares.sums, _SHARE), shares.held, ["is_least"])
         .groupBy("invoice_no", "invoiced_at")
         .agg(
             F.sum("n_rows").alias("n_credits"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_salted, join_summary, union_all
+from duetrail.sources.storage import materialize, materialize_all
 
 
 def distinct_reach(
@@ -37,3 +38,32 @@ def distinct_reach(
     listed = join_salted(others, items, [link], spread_by=item).withColumn(link, F.col("largest"))
     new = join_summary(listed.distinct(), items, [link, item], "left_anti")
     return union_all([largest, new]).groupBy(owner).agg(*totals)
+
+
+def distinct_reach_across(
+    owners: DataFrame, bridges: DataFrame, items: DataFrame, path: tuple[str, str, str, str]
+) -> DataFrame:
+    """`distinct_reach` over two links in a row, which `bridges` connect, each pair once.
+
+    `path` names the owner, near link, far link and item columns. Each bridge either brings the
+    far link's items to the near link or takes the near link's owners to the far one, whichever
+    are fewer. So a link that is large on one side of many bridges is never multiplied out.
+    """
+    owner, near, far, item = path
+    sized = bridges.select(near, far)
+    for table, link in ((owners, near), (items, far)):
+        sizes = table.groupBy(link).agg(F.count("*").alias(f"n_{link}"))
+        sized = join_summary(sized, sizes, [link])
+    sized, meets_far = materialize(sized), F.col(f"n_{near}") < F.col(f"n_{far}")
+
+    def hub(link: str) -> Column:
+        return F.concat(F.lit(f"{link} "), link).alias("hub")
+
+    def at_hubs(table: DataFrame, name: str, own: str, other: str, crosses: Column) -> DataFrame:
+        crossed = join_salted(sized.where(crosses), table.select(own, name), [own], spread_by=name)
+        return table.select(hub(own), name).union(crossed.select(hub(other), name).distinct())
+
+    at_both = materialize_all(
+        at_hubs(owners, owner, near, far, meets_far), at_hubs(items, item, far, near, ~meets_far)
+    )
+    return distinct_reach(*at_both, (owner, "hub", item))

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.money import MONEY, TOTAL, payment_gap, ratio, total
+from duetrail.functions.money import MONEY, TOTAL, or_zero, payment_gap, ratio, total
 from duetrail.functions.ranked import first_by
-from duetrail.operators.joins import union_all
-from duetrail.plans.rollup import recovered_totals, traced_parts
+from duetrail.plans.rollup import all_parts, traced_parts
 from duetrail.sources.schemas import Sources
 
 INDICATOR_TYPES = {
@@ -41,11 +40,9 @@ def _per_invoice(totals: DataFrame, sources: Sources, **figures: Column) -> Data
     # First values need a sort, which compares eight bytes at a time. Invoice numbers all begin
     # alike and their hashes do not.
     invoices = totals.groupBy(F.xxhash64("invoice_no").alias("hash"), *sources.key("invoice_no"))
-    summed = invoices.agg(
-        *(figure.alias(name) for name, figure in figures.items()),
-        total("credit").alias("invoice_total"),
-        total("amount_days").alias("amount_days"),
-    )
+    figures.setdefault("invoice_total", total("credit"))
+    figures.setdefault("amount_days", total("amount_days"))
+    summed = invoices.agg(*(figure.alias(name) for name, figure in figures.items()))
     return summed.drop("hash").withColumns(
         {
             "days_outstanding": ratio(F.col("amount_days"), F.col("invoice_total")),
@@ -82,22 +79,45 @@ def direct_indicator(sources: Sources) -> DataFrame:
     return direct_rollup(sources).select(sources.key(*INDICATOR_TYPES))
 
 
+def _with_recovered(sources: Sources, credit: Column, amount_days: Column) -> DataFrame:
+    """The indicator of the traced credits plus these aggregates of the recovered ones."""
+    is_traced = F.col("is_traced")
+
+    def first(candidates: str, needed: str) -> Column:
+        is_candidate = F.col("n_rows").isNotNull() & F.col(candidates)[needed].isNotNull()
+        return F.min(F.when(is_candidate, F.struct(is_traced, f"{candidates}.*")))
+
+    receipt = first("first_link", "receipt_no")
+    invoices = _per_invoice(
+        all_parts(sources),
+        sources,
+        customer=first("first_customer", "customer")["customer"],
+        receipt_no=receipt["receipt_no"],
+        payment=receipt["payment"],
+        entry_id=first("first_link", "entry_id")["entry_id"],
+        payment_ref=first("first_link", "payment_ref")["payment_ref"],
+        invoice_total=or_zero(total("credit", is_traced) + F.zeroifnull(credit)),
+        amount_days=total("amount_days", is_traced) + F.zeroifnull(amount_days),
+    )
+    return invoices.where(F.col("receipt_no").isNotNull()).select(sources.key(*INDICATOR_TYPES))
+
+
+def _recovered(name: str) -> Column:
+    return total(name, ~F.col("is_traced"))
+
+
 def full_indicator(sources: Sources) -> DataFrame:
     """Days outstanding from ledger credits and from recovered ones, whose values come first."""
+    repeats = F.sum("n_links")
+    credit, amount_days = (_recovered(name) * repeats for name in ("credit", "amount_days"))
+    return _with_recovered(sources, credit, amount_days)
 
-    def first(name: str, recovered: str, traced: str) -> Column:
-        return F.coalesce(F.min(recovered)[name], F.min(traced)[name])
 
-    link, receipt = F.min("first_link"), F.min("recovered_receipt")
-    return _per_invoice(
-        union_all([recovered_totals(sources), traced_parts(sources, blanks=False)]),
-        sources,
-        customer=first("customer", "recovered_customer", "first_customer"),
-        receipt_no=first("receipt_no", "recovered_receipt", "first_link"),
-        payment=F.when(receipt.isNull(), link["payment"]).otherwise(receipt["payment"]),
-        entry_id=first("entry_id", "recovered_entry", "first_link"),
-        payment_ref=link["payment_ref"],
-    ).select(sources.key(*INDICATOR_TYPES))
+def unrepeated_indicator(sources: Sources) -> DataFrame:
+    """The full indicator with each recovered details row counted once, at its links' mean days."""
+    n_links = F.sum("n_links")
+    mean_amount_days = ratio(_recovered("amount_days"), n_links)
+    return _with_recovered(sources, _recovered("credit") / n_links, mean_amount_days)
 
 
 def summed_payment_indicator(sources: Sources) -> DataFrame:

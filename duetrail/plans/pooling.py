@@ -1,32 +1,106 @@
-"""Carrying a catch-all reference through the rollup as one sum, not one per time of day.
+"""Sums of credits, in which a catch-all key is one pool and not one sum per payment time.
 
-Such a reference is credited at every minute of the day, and each receipt that leads to it would
-otherwise receive all those sums. So its credits are pooled as if paid at the very end of the day.
-That gives one day too many to those paid earlier in their day than the invoice was issued in its
-own, and their amount is taken off afterwards. The result is exact.
+Such a key is credited at every minute of every day, and each receipt that leads to it would
+otherwise receive all those sums. So the dated credits of every busy key are pooled, and travel to
+the invoices as one row. What an invoice needs to know of their times is looked up afterwards, in
+a number of rows that does not depend on the size of the pool. The results are exact.
 
-The time from midnight to the invoice is made of a few stretches whose lengths are powers of two,
-one for each set bit of its microseconds. The pool is summed per stretch beforehand, so finding
-the amount takes an equi-join, and no task sorts or gathers the reference's credits.
+A `grain` says what to keep of the payment time while summing. `paid_time`, the time of day, is
+all that days outstanding need: elapsed days are the difference of two day numbers, less one if
+the payment came earlier in its day than the invoice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.times import SECONDS_PER_DAY, time_of_day
-from duetrail.operators.joins import join_summary, union_all
+from duetrail.functions.money import amount_days
+from duetrail.functions.times import SECONDS_PER_DAY, day_number, period_start, time_of_day
+from duetrail.operators.joins import frequent_keys, join_summary, union_all
+from duetrail.operators.running import with_running
+from duetrail.sources.storage import materialize
+
+GRAINS: dict[str, Callable[[Column], Column]] = {
+    "paid_at": lambda paid_at: paid_at,
+    "paid_on": lambda paid_at: paid_at.cast("date"),
+    "paid_month": lambda paid_at: period_start(paid_at, "month"),
+    "paid_quarter": lambda paid_at: period_start(paid_at, "quarter"),
+    "paid_time": time_of_day,
+}
+# The grains with many values, which a pool does not keep.
+FINE_GRAINS = ("paid_at", "paid_on", "paid_time")
+# A key with more lines than this is pooled.
+BUSY_KEY_LINES = 64
+
+# `credit_day` is each credit times the day number of its payment. `n_sums` counts how often a
+# per-key sum has been added in.
+ADDITIVE = ("n_rows", "credit", "reversed", "credit_day", "n_sums")
 
 _MICROSECONDS = 1_000_000
 _BITS_PER_DAY = (SECONDS_PER_DAY * _MICROSECONDS).bit_length()
 
 
+class Pooled(NamedTuple):
+    """`sums` that name their `pool`, if any, and the terms `held` in pools: a table, or none."""
+
+    sums: DataFrame
+    held: list[DataFrame]
+
+
+def added_up() -> list[Column]:
+    """The aggregates that merge terms, or sums of them."""
+    sums = [F.sum(name).alias(name) for name in ADDITIVE]
+    return [*sums, F.max("last_paid_at").alias("last_paid_at")]
+
+
+def credit_terms(lines: DataFrame, key: Sequence[str], grain: Sequence[str]) -> DataFrame:
+    """Lines with a `paid_at` and a `credit` column, each as a sum of one."""
+    credit, paid_at = F.col("credit"), F.col("paid_at")
+    return lines.select(
+        *key,
+        *(GRAINS[name](paid_at).alias(name) for name in grain),
+        F.lit(1).alias("n_rows"),
+        credit,
+        F.when(credit < 0, credit).alias("reversed"),
+        amount_days(day_number(paid_at), credit).alias("credit_day"),
+        F.lit(1).alias("n_sums"),
+        paid_at.alias("last_paid_at"),
+    )
+
+
+def _summed(terms: DataFrame, by: Sequence[str]) -> DataFrame:
+    return terms.groupBy(*by).agg(*added_up()).withColumn("n_sums", F.lit(1))
+
+
+def sum_credits(lines: DataFrame, key: Sequence[str], grain: Sequence[str]) -> DataFrame:
+    """Add up lines with a `paid_at` and a `credit` column, per key and grain."""
+    return _summed(credit_terms(lines, key, grain), [*key, *grain])
+
+
+def pool_busy_keys(terms: DataFrame, key: Sequence[str]) -> Pooled:
+    """Add up terms per key and grain, with null for a fine grain where the key is busy.
+
+    A pool is named by the last column of its key.
+    """
+    grain = [name for name in terms.columns if name in GRAINS]
+    fine = next((name for name in grain if name in FINE_GRAINS), None)
+    busy = frequent_keys(terms, key, BUSY_KEY_LINES) if fine else None
+    if busy is None:
+        no_pool = F.lit(None).cast("string")
+        return Pooled(_summed(terms, [*key, *grain]).withColumn("pool", no_pool), [])
+    is_pooled = F.col("_rows").isNotNull() & F.col(fine).isNotNull()
+    marked = terms.join(busy, list(key), "left")
+    marked = marked.withColumn("pool", F.when(is_pooled, F.col(key[-1])))
+    coarse = marked.withColumn(fine, F.when(~is_pooled, F.col(fine)))
+    return Pooled(_summed(coarse, [*key, *grain, "pool"]), [marked.where(is_pooled)])
+
+
 def _stretches(time: Column, bit_value: int) -> Column:
-    """Ids of the stretches that lie before `time` (bit value 1), or that hold it (0).
+    """Ids of the stretches of a day that lie before `time` (bit value 1), or that hold it (0).
 
     An id is a bit's position and all the bits above it. One time is earlier than another exactly
     if, at the first bit where they differ, it has the 0. Then, and only then, they share one id.
@@ -39,50 +113,55 @@ def _stretches(time: Column, bit_value: int) -> Column:
     )
 
 
-@dataclass(frozen=True)
-class Pools:
-    """Credit `sums` by reference, `paid_time` and `periods`, and the `busy` references to pool."""
+def with_amount_days(paid: DataFrame, held: Sequence[DataFrame], by: Sequence[str]) -> DataFrame:
+    """Add `amount_days` from `invoiced_at` to sums by `paid_time`. `by` completes a pool's name.
 
-    sums: DataFrame
-    busy: DataFrame
-    scope: Sequence[str]
-    periods: Sequence[str]
-
-    def _part(self, how: str) -> DataFrame:
-        return self.sums.join(self.busy, [*self.scope, "payment_ref"], how)
-
-    def _busy_sums(self) -> DataFrame:
-        pool = F.when(F.col("paid_time").isNotNull(), F.col("payment_ref"))
-        return self._part("left_semi").withColumn("pool", pool)
-
-    def pooled_sums(self, added_up: Sequence[Column]) -> DataFrame:
-        """The sums with each busy reference's dated ones merged, and named in the column `pool`."""
-        end_of_day = F.when(F.col("pool").isNotNull(), F.make_dt_interval(F.lit(1)))
-        pools = self._busy_sums().groupBy(*self.scope, "payment_ref", "pool", *self.periods)
-        merged = pools.agg(*added_up).withColumns({"paid_time": end_of_day, "n_sums": F.lit(1)})
-        return union_all([self._part("left_anti"), merged])
-
-    def corrected(self, paid: DataFrame, additive: Sequence[str]) -> DataFrame:
-        """Take the surplus day off the `amount_days` of rows that came from a pool.
-
-        Such a row becomes one per stretch, and only the first keeps the `additive` columns.
-        """
-        key, is_pooled = [*self.scope, "pool", *self.periods, "stretch"], F.col("pool").isNotNull()
-        held = F.when(is_pooled, _stretches(F.col("paid_time"), 0))
-        passed = F.when(is_pooled, _stretches(time_of_day(F.col("invoiced_at")), 1))
-        per_stretch = (
-            self._busy_sums()
-            .withColumn("stretch", F.explode(held))
-            .groupBy(key)
-            .agg(F.sum("credit").alias("earlier"))
-        )
-        pieces = paid.select("*", F.posexplode_outer(passed).alias("piece", "stretch"))
-        is_first = F.zeroifnull("piece") == 0
-        once = {name: F.when(is_first, F.col(name)) for name in (*additive, "amount_days")}
-        surplus = F.col("earlier") * F.col("n_sums")
-        reduced = F.coalesce(once["amount_days"] - surplus, once["amount_days"], -surplus)
-        return (
-            join_summary(pieces, per_stretch, key, "left")
-            .withColumns({**once, "amount_days": reduced})
-            .select(paid.columns)
-        )
+    A pool first counts as paid at the very end of the day. That gives one day too many to the
+    credits paid earlier in their day than the invoice was issued in its own, so their amount is
+    taken off. The time from midnight to the invoice is made of a few stretches whose lengths are
+    powers of two, and the pool is summed per stretch, so finding that amount takes an equi-join.
+    A pooled row becomes one per stretch, and only the first keeps the row's sums.
+    """
+    invoice_time, is_pooled = time_of_day(F.col("invoiced_at")), F.col("pool").isNotNull()
+    came_earlier = F.when(F.col("paid_time") < invoice_time, 1).otherwise(0)
+    start = day_number(F.col("invoiced_at")) + came_earlier
+    paid = paid.withColumn("amount_days", F.col("credit_day") - amount_days(start, F.col("credit")))
+    if not held:
+        return paid
+
+    key = [*by, "pool", "stretch"]
+    per_stretch = (
+        union_all(held)
+        .withColumn("stretch", F.explode(F.when(is_pooled, _stretches(F.col("paid_time"), 0))))
+        .groupBy(key)
+        .agg(F.sum("credit").alias("earlier"))
+    )
+    passed = F.posexplode_outer(F.when(is_pooled, _stretches(invoice_time, 1)))
+    # The other rows get stretches that match nothing, and so do not all go to one task.
+    nowhere = F.xxhash64("invoice_no", "credit").bitwiseOR(-(2**63))
+    pieces = paid.select("*", passed.alias("piece", "stretch"))
+    pieces = pieces.withColumn("stretch", F.coalesce("stretch", nowhere))
+    sums = {*ADDITIVE, "amount_days", "payment_sum"}.intersection(paid.columns)
+    once = {name: F.when(F.zeroifnull("piece") == 0, F.col(name)) for name in sorted(sums)}
+    surplus = F.col("earlier") * F.col("n_sums")
+    reduced = F.coalesce(once["amount_days"] - surplus, once["amount_days"], -surplus)
+    return (
+        join_summary(pieces, per_stretch, key, "left")
+        .withColumns({**once, "amount_days": reduced})
+        .select(paid.columns)
+    )
+
+
+def with_held_before(asking: DataFrame, held: DataFrame, value: str) -> DataFrame:
+    """Add `before`: the sum of `value` over the terms of the row's `pool` paid before `until`.
+
+    Rows and terms are sorted together by time, and each row reads off the running sum.
+    """
+    paid = held.groupBy("pool", F.col("paid_at").alias("until")).agg(F.sum(value).alias("_paid"))
+    others = [name for name in asking.columns if name not in ("pool", "until")]
+    events = materialize(union_all([asking, paid]))
+    # At one instant the asking rows come first, because their `_paid` is null.
+    summed = with_running(
+        events, ["pool"], ["until", "_paid", *others], sums={"before": F.zeroifnull("_paid")}
+    )
+    return summed.where(F.col("_paid").isNull()).drop("_paid")

@@ -170,6 +170,11 @@ def invoice_indicator(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicator.full_indicator(read_prepared(spark, data_dir, ALL_SOURCES))
 
 
+def unrepeated_full_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report's indicator with each recovered amount counted once, not k x k times."""
+    return indicator.unrepeated_indicator(read_prepared(spark, data_dir, ALL_SOURCES))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows after each linking stage, to show how far the links multiply the receipts."""
     return linking.stage_row_counts(read_prepared(spark, data_dir, RECEIPT_SOURCES))

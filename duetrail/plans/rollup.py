@@ -3,85 +3,43 @@
 The detail is a product: receipts x entries x applications x reference lines x credits. A sum over
 a product is a product of sums, so credits are added up per reference, then per entry, then per
 receipt, and only then handed to the invoices. Every join meets a table that is already summed by
-its key and grain, so a row finds at most one partner per value of the grain.
-
-A `grain` says what to keep of the payment time while summing. `paid_time`, the time of day, is
-all that days outstanding need: elapsed days are the difference of two day numbers, less one if
-the payment came earlier in its day than the invoice. `pooling` spares the busiest references even
-that.
+its key and grain, so a row finds at most one partner per value of the grain, and `pooling` spares
+the busy references even that. The plan is the same for books of every size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.money import amount_days
 from duetrail.functions.ranked import ranked
-from duetrail.functions.times import day_number, period_start, time_of_day
-from duetrail.operators.joins import frequent_keys, join_summary, keep_keys
+from duetrail.operators.joins import join_summary
 from duetrail.plans.linking import credit_lines, named_invoices
-from duetrail.plans.pooling import Pools
+from duetrail.plans.pooling import (
+    ADDITIVE,
+    GRAINS,
+    Pooled,
+    added_up,
+    credit_terms,
+    pool_busy_keys,
+    with_amount_days,
+)
 from duetrail.sources.schemas import Sources
 
-GRAINS: dict[str, Callable[[Column], Column]] = {
-    "paid_at": lambda paid_at: paid_at,
-    "paid_on": lambda paid_at: paid_at.cast("date"),
-    "paid_month": lambda paid_at: period_start(paid_at, "month"),
-    "paid_quarter": lambda paid_at: period_start(paid_at, "quarter"),
-    "paid_time": time_of_day,
-}
-
-# A reference with more lines than this is pooled.
-BUSY_REFERENCE_LINES = 200
-
-# `credit_day` is each credit times the day number of its payment. `n_sums` counts how often a
-# per-reference sum has been added in.
-_ADDITIVE = ("n_rows", "credit", "reversed", "credit_day", "n_sums")
-
-
-def _added_up() -> list[Column]:
-    sums = [F.sum(name).alias(name) for name in _ADDITIVE]
-    return [*sums, F.max("last_paid_at").alias("last_paid_at")]
+# A missing entry, or one that the ledger lacks, is one link without a reference.
+_ONE_UNREFERENCED_LINK = {"is_traced": False, "n_rows": 1}
 
 
 def _scaled(rows: DataFrame, times: str) -> DataFrame:
-    return rows.withColumns({name: F.col(name) * F.col(times) for name in _ADDITIVE})
+    return rows.withColumns({name: F.col(name) * F.col(times) for name in ADDITIVE})
 
 
-def summed_amount_days() -> Column:
-    """The amount-days from `invoiced_at` of credits that were summed by `paid_time`."""
-    invoiced_at = F.col("invoiced_at")
-    start = day_number(invoiced_at) + (F.col("paid_time") < time_of_day(invoiced_at)).cast("int")
-    return F.col("credit_day") - amount_days(start, F.col("credit"))
-
-
-def sum_credits(
-    lines: DataFrame, key: Sequence[str], grain: Sequence[str], counts: Column | None = None
-) -> DataFrame:
-    """Add up lines with a `paid_at` and a `credit` column, per key and grain.
-
-    `n_rows` counts the lines that meet `counts`; by default all.
-    """
-    credit, paid_at = F.col("credit"), F.col("paid_at")
-    return lines.groupBy(*key, *(GRAINS[name](paid_at).alias(name) for name in grain)).agg(
-        (F.count("*") if counts is None else F.count_if(counts)).alias("n_rows"),
-        F.sum(credit).alias("credit"),
-        F.sum(F.when(credit < 0, credit)).alias("reversed"),
-        F.sum(amount_days(day_number(paid_at), credit)).alias("credit_day"),
-        F.max(paid_at).alias("last_paid_at"),
-        F.lit(1).alias("n_sums"),
-    )
-
-
-def reference_lines(ledger: DataFrame, sources: Sources) -> DataFrame:
-    """The lines of `ledger` that tie an entry of the receivables to a payment reference."""
-    lines = ledger.where(F.col("payment_ref").isNotNull()).select(
-        *sources.key("entry_id", "account_name", "payment_ref"), F.col("src_row").alias("line_row")
-    )
-    return keep_keys(lines, sources.receivables, sources.key("entry_id"))
+def entry_lines(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The lines of `ledger` that belong to an entry, with their account and reference."""
+    lines = ledger.where(F.col("entry_id").isNotNull()).withColumnRenamed("src_row", "line_row")
+    return lines.select(*scope, "entry_id", "account_name", "payment_ref", "line_row")
 
 
 def receipt_totals(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
@@ -95,83 +53,84 @@ def receipt_totals(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _applied_receipts(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
-    receipts = receipt_totals(sources, keep)
-    return join_summary(named_invoices(sources), receipts, sources.key("receipt_no"))
-
-
 def _from_lines_to_invoices(lines: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
-    own = [name for name in keep if name != "customer"]
+    """Add up the sums on ledger `lines` per entry and per receipt, and hand them to the invoices.
+
+    If `keep` names `is_traced`, links that end before a reference go along, counted in `n_rows`.
+    """
+    how, missing = ("left", _ONE_UNREFERENCED_LINK) if "is_traced" in keep else ("inner", {})
+    own, counts = [name for name in keep if name != "customer"], F.col("n_rows") > 0
     by_entry = lines.groupBy(sources.key("entry_id", *own)).agg(
-        *_added_up(), F.min(F.struct("line_row", "payment_ref")).alias("line")
+        *added_up(), F.min(F.when(counts, F.struct("line_row", "payment_ref"))).alias("line")
     )
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
     link = F.struct("src_row", "line.line_row", "entry_id", "line.payment_ref")
     by_receipt = (
-        join_summary(entries, by_entry, sources.key("entry_id"))
+        join_summary(entries, by_entry, sources.key("entry_id"), how)
+        .fillna(missing)
         .groupBy(sources.key("receipt_no", *own))
-        .agg(*_added_up(), F.min(link).alias("link"))
+        .agg(*added_up(), F.min(F.when(counts & F.isnotnull("entry_id"), link)).alias("link"))
     )
-    applied = _applied_receipts(sources, [name for name in keep if name not in own])
-    paid = join_summary(applied, by_receipt, sources.key("receipt_no")).withColumns(
+    receipts = receipt_totals(sources, [name for name in keep if name not in own])
+    # Both sides are summed by receipt, so neither has a frequent key to split.
+    paid = receipts.join(by_receipt, sources.key("receipt_no"), how).fillna(missing).where(counts)
+    paid = paid.withColumns(
         {
             "payment_sum": F.col("payment_sum") * F.col("n_rows"),
             "first_link": F.struct("receipt_row", "link.*", "receipt_no", "first_payment.payment"),
         }
     )
     paid = _scaled(paid, "n_copies")
-    return paid.withColumn("amount_days", summed_amount_days()) if "paid_time" in keep else paid
+    return join_summary(named_invoices(sources), paid, sources.key("receipt_no"))
 
 
 def carry_to_invoices(
-    lines: DataFrame,
-    sums: DataFrame,
-    busy: DataFrame | None,
-    sources: Sources,
-    keep: Sequence[str],
-    blanks: bool = False,
-) -> DataFrame:
-    """Carry per-reference `sums` over reference `lines`, entries and receipts to the invoices.
+    lines: DataFrame, terms: DataFrame, sources: Sources, keep: Sequence[str], blanks: bool = False
+) -> Pooled:
+    """Sum credit `terms` per reference, and carry them over ledger `lines` to the invoices.
 
-    The `busy` references are pooled on the way. With `blanks`, a line whose reference has no sum
-    counts as one empty row.
+    With `blanks`, a line whose reference has no term counts as one empty row.
     """
+    key, lines = sources.key("payment_ref"), lines.where(F.col("payment_ref").isNotNull())
+    sums, held = pool_busy_keys(terms, key)
+    credited = join_summary(lines, sums, key, "left" if blanks else "inner").fillna({"n_rows": 1})
+    paid = _from_lines_to_invoices(credited.where(F.col("n_rows") > 0), sources, [*keep, "pool"])
+    if "paid_time" in keep:
+        periods = [name for name in keep if name in GRAINS and name != "paid_time"]
+        paid = with_amount_days(paid, held, sources.key(*periods))
+    return Pooled(paid, held)
 
-    def carry(sums: DataFrame, keep: Sequence[str]) -> DataFrame:
-        how = "left" if blanks else "inner"
-        credited = join_summary(lines, sums, sources.key("payment_ref"), how).fillna({"n_rows": 1})
-        return _from_lines_to_invoices(credited.where(F.col("n_rows") > 0), sources, keep)
 
-    if busy is None or "paid_time" not in keep:
-        return carry(sums, keep)
-    periods = [name for name in keep if name in GRAINS and name != "paid_time"]
-    pools = Pools(sums, busy, sources.scope, periods)
-    paid = carry(pools.pooled_sums(_added_up()), [*keep, "pool"])
-    return pools.corrected(paid, [*_ADDITIVE, "payment_sum"])
+def _traced(sources: Sources, credits: DataFrame, keep: Sequence[str], blanks: bool) -> Pooled:
+    grain = [name for name in keep if name in GRAINS]
+    terms = credit_terms(credits, sources.key("payment_ref"), grain)
+    terms = terms.withColumn("n_rows", (F.col("credit") != 0).cast("int"))
+    lines = entry_lines(sources.ledger, sources.scope)
+    return carry_to_invoices(lines, terms, sources, keep, blanks)
 
 
-def _traced(sources: Sources, credits: DataFrame, keep: Sequence[str], blanks: bool) -> DataFrame:
-    key = sources.key("payment_ref")
-    credits = credits.select(*key, "paid_at", "credit", "src_row")
-    grain = [name for name in keep if name in GRAINS]
-    sums = sum_credits(credits, key, grain, counts=F.col("credit") != 0)
-    busy = frequent_keys(credits, key, BUSY_REFERENCE_LINES)
-    lines = reference_lines(sources.ledger, sources)
-    return carry_to_invoices(lines, sums, busy, sources, keep, blanks)
+def pooled_totals(
+    sources: Sources, keep: Sequence[str], credits: DataFrame | None = None
+) -> Pooled:
+    """The traced detail in condensed form, for a caller that needs `paid_at` or `paid_on`.
+
+    A row stands for `n_rows` detail rows that agree in `invoice_no`, `invoiced_at` and `keep`,
+    which may name `customer`, `account_name` and any of `GRAINS`. A row that names a `pool` has
+    no such time: it stands for `n_sums` times all the terms held in that pool. `credits` are the
+    ledger lines to follow; by default all credits and reversals.
+    """
+    credits = credit_lines(sources.ledger) if credits is None else credits
+    return _traced(sources, credits, keep, blanks=False)
 
 
 def traced_totals(
     sources: Sources, keep: Sequence[str], credits: DataFrame | None = None
 ) -> DataFrame:
-    """The traced detail in condensed form, for any further grouping.
+    """`pooled_totals` by month or quarter, with their summed `credit` and `reversed`.
 
-    A row stands for `n_rows` detail rows that agree in `invoice_no`, `invoiced_at` and `keep`,
-    which may name `customer`, `account_name` and any of `GRAINS`. It has their summed `credit`
-    and `reversed`. `paid_time` is not returned, but turned into their summed `amount_days`.
-    `credits` are the ledger lines to follow; by default all credits and reversals.
+    `paid_time` is not returned, but turned into the rows' summed `amount_days`.
     """
-    credits = credit_lines(sources.ledger) if credits is None else credits
-    parts = _traced(sources, credits, keep, blanks=False)
+    parts = pooled_totals(sources, keep, credits).sums
     by = sources.key("invoice_no", "invoiced_at", *(name for name in keep if name != "paid_time"))
     sums = ["n_rows", "credit", "reversed"]
     if "paid_time" not in keep:
@@ -188,24 +147,49 @@ def traced_parts(
     """
     credit = F.col("credit")
     credits = sources.ledger.where(credit.isNotNull() if blanks else credit != 0)
-    return _traced(sources, credits, grain, blanks)
+    return _traced(sources, credits, grain, blanks).sums
+
 
+def all_parts(sources: Sources) -> DataFrame:
+    """Like `traced_parts`, but with the recovered credits too, in one pass over the links.
 
-def _unreferenced_links(sources: Sources) -> DataFrame:
-    """Applications with `n_links`: how many links without a payment reference each stands for."""
-    by_entry = sources.ledger.groupBy(sources.key("entry_id")).agg(
-        F.count_if(F.col("payment_ref").isNull()).alias("n_links")
+    A recovered part (`is_traced` is false) has each link of its invoice meet each details row
+    once. Further rows, with no sums, count those links in `n_links`.
+    """
+
+    def pooled(lines: DataFrame, key: str, is_traced: bool) -> Pooled:
+        key = sources.key("is_traced", key)
+        lines = lines.withColumn("is_traced", F.lit(is_traced))
+        return pool_busy_keys(credit_terms(lines, key, ["paid_time"]), key)
+
+    payments = sources.receipt_details.where(F.col("payment").isNotNull())
+    payments = payments.withColumns({"credit": F.col("payment"), "paid_at": F.col("value_date")})
+    details = pooled(payments, "invoice_no", False)
+    credits = pooled(credit_lines(sources.ledger), "payment_ref", True)
+
+    lines, is_traced = entry_lines(sources.ledger, sources.scope), F.col("is_traced")
+    credited = (
+        join_summary(lines, credits.sums, sources.key("payment_ref"), "left")
+        .withColumn("is_traced", F.col("payment_ref").isNotNull())
+        .withColumn("n_rows", F.when(is_traced, F.zeroifnull("n_rows")).otherwise(1))
     )
-    # A missing entry, or one that the ledger lacks, is one link.
-    n_links = F.coalesce("n_links", F.lit(1))
-    entry = F.when(n_links > 0, ranked("entry_id", "src_row"))
-    by_receipt = (
-        join_summary(sources.receivables, by_entry, sources.key("entry_id"), "left")
-        .groupBy(sources.key("receipt_no"))
-        .agg(F.sum(n_links).alias("n_links"), F.min(entry).alias("entry"))
+    linked = _from_lines_to_invoices(credited, sources, ["is_traced", "paid_time", "pool"])
+
+    carried = [*ADDITIVE, "paid_time", "pool"]
+    found = details.sums.select(
+        *sources.key("invoice_no"), F.lit(True).alias("asks"), F.struct(carried).alias("details")
     )
-    links = join_summary(_applied_receipts(sources), by_receipt, sources.key("receipt_no"), "left")
-    return links.where(n_links > 0).withColumn("n_links", n_links * F.col("n_copies"))
+    roles = F.when(is_traced, F.lit([False])).otherwise(F.lit([False, True]))
+    asking = linked.withColumn("asks", F.explode(roles))
+    met = join_summary(asking, found, sources.key("invoice_no", "asks"), "left").withColumns(
+        {
+            "times": F.when(is_traced, 1).otherwise(F.col("n_rows")),
+            "n_links": F.when(~is_traced & ~F.col("asks"), F.col("n_rows")),
+            **{c: F.when(is_traced, F.col(c)).otherwise(F.col("details")[c]) for c in carried},
+        }
+    )
+    paid = _scaled(met.where(F.coalesce("n_rows", "n_links").isNotNull()), "times")
+    return with_amount_days(paid, [*credits.held, *details.held], sources.key("is_traced"))
 
 
 def recovery_factors(sources: Sources) -> DataFrame:
@@ -215,33 +199,15 @@ def recovery_factors(sources: Sources) -> DataFrame:
     without one. All three are null if it has no details.
     """
     key = sources.key("invoice_no")
-    links = _unreferenced_links(sources).groupBy(key).agg(F.sum("n_links").alias("n_links"))
+    ledger = sources.ledger.withColumns(
+        {"line_row": F.col("src_row"), "is_traced": F.col("payment_ref").isNotNull()}
+    )
+    line = sources.key("entry_id", "payment_ref", "line_row", "is_traced")
+    lines = credit_terms(ledger, line, [])
+    links = _from_lines_to_invoices(lines, sources, ["is_traced"]).where(~F.col("is_traced"))
     details = sources.receipt_details.groupBy(key).agg(
         F.count("payment").alias("n_payments"),
         F.count_if(F.col("payment").isNull()).alias("n_blanks"),
         F.sum("payment").alias("details_total"),
     )
-    return links.join(details, key, "left")
-
-
-def recovered_totals(sources: Sources) -> DataFrame:
-    """The credits that `recovery.recover_entries` finds, repeats included, in condensed form."""
-    details = sources.receipt_details.where(F.col("payment").isNotNull())
-    details = details.withColumnsRenamed({"payment": "credit", "value_date": "paid_at"})
-    sums = sum_credits(details, sources.key("invoice_no"), ["paid_time"])
-    paid = join_summary(_unreferenced_links(sources), sums, sources.key("invoice_no"))
-    receipt = F.struct("receipt_row", "receipt_no", "first_payment.payment")
-    entry = ranked("entry.entry_id", "receipt_row", "entry.src_row")
-    # Every link of an invoice meets each of its sums, so a group sees all the invoice's links.
-    repeats = F.sum("n_links")
-    return (
-        _scaled(paid, "n_links")
-        .groupBy(sources.key("invoice_no", "paid_time"))
-        .agg(
-            (F.sum("credit") * repeats).alias("credit"),
-            (F.sum(summed_amount_days()) * repeats).alias("amount_days"),
-            F.min("first_customer").alias("recovered_customer"),
-            F.min(receipt).alias("recovered_receipt"),
-            F.min(entry).alias("recovered_entry"),
-        )
-    )
+    return links.groupBy(key).agg(F.sum("n_rows").alias("n_links")).join(details, key, "left")

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.names import name_key
-from duetrail.operators.joins import join_salted, join_summary, union_all
-from duetrail.operators.reach import distinct_reach
+from duetrail.operators.joins import join_summary, union_all
+from duetrail.operators.reach import distinct_reach, distinct_reach_across
 from duetrail.operators.running import with_running
 from duetrail.operators.sketches import by_task_group
 from duetrail.plans.linking import credits_or_blank, named_invoices
@@ -92,13 +92,11 @@ def _values_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count_distinct(value), F.count("*"))
 
 
-def _customers_per_key(links: DataFrame, payers: DataFrame, key: str, link: str) -> DataFrame:
-    """Distinct customers and rows of the join of two tables, whose rows stand for `n` each."""
-    links, payers = materialize_all(links, payers)
-    customers = distinct_reach(links, payers.dropna(), (key, link, "customer"))
-    per_link = payers.groupBy(link).agg(F.sum("n").alias("n_payers"))
-    n_rows = F.sum(F.col("n") * F.col("n_payers"))
-    return customers.join(join_summary(links, per_link, [link]).groupBy(key).agg(n_rows), key)
+def _joined_rows(links: DataFrame, beyond: DataFrame, key: str, link: str) -> DataFrame:
+    """Per key, the rows `n` of the join of two tables whose rows stand for `n` each."""
+    per_link = beyond.groupBy(link).agg(F.sum("n").alias("n_beyond"))
+    n_rows = F.sum(F.col("n") * F.col("n_beyond")).alias("n")
+    return join_summary(links, per_link, [link]).groupBy(key).agg(n_rows)
 
 
 def _invoice_customers(sources: Sources, payers: DataFrame) -> DataFrame:
@@ -107,24 +105,27 @@ def _invoice_customers(sources: Sources, payers: DataFrame) -> DataFrame:
         "receipt_no", "customer", (F.col("n") * F.coalesce("n_entries", F.lit(1))).alias("n")
     )
     applied = _counted(named_invoices(sources), "n", "invoice_no", "receipt_no")
-    return _customers_per_key(applied, posted, "invoice_no", "receipt_no")
+    applied, posted = materialize_all(applied, posted)
+    customers = distinct_reach(applied, posted.dropna(), ("invoice_no", "receipt_no", "customer"))
+    return customers.join(_joined_rows(applied, posted, "invoice_no", "receipt_no"), "invoice_no")
 
 
 def _reference_customers(sources: Sources, payers: DataFrame) -> DataFrame:
     invoices = _counted(named_invoices(sources), "n_invoices", "receipt_no")
-    applied = join_summary(payers, invoices, ["receipt_no"])
-    posted = (
-        join_salted(applied, sources.receivables, ["receipt_no"])
-        .groupBy("entry_id", "customer")
-        .agg(F.sum(F.col("n") * F.col("n_invoices")).alias("n"))
-    )
     credits = _counted(credits_or_blank(sources.ledger), "n", "payment_ref")
-    credited = (
+    credited, posted, applied = materialize_all(
         join_summary(sources.ledger, credits, ["payment_ref"])
         .groupBy("payment_ref", "entry_id")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n")),
+        _counted(sources.receivables, "n", "entry_id", "receipt_no"),
+        join_summary(payers, invoices, ["receipt_no"]).select(
+            "receipt_no", "customer", (F.col("n") * F.col("n_invoices")).alias("n")
+        ),
     )
-    return _customers_per_key(credited, posted, "payment_ref", "entry_id")
+    path = ("payment_ref", "entry_id", "receipt_no", "customer")
+    customers = distinct_reach_across(credited, posted, applied.dropna(), path)
+    per_entry = _joined_rows(posted, applied, "entry_id", "receipt_no")
+    return customers.join(_joined_rows(credited, per_entry, *path[:2]), "payment_ref")
 
 
 def conflicting_keys(sources: Sources) -> DataFrame:

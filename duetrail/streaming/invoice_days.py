@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import TOTAL, total, weighted_days
 from duetrail.functions.times import TIME
-from duetrail.operators.joins import frequent_keys, union_all
-from duetrail.plans.linking import credit_lines
+from duetrail.operators.joins import keep_keys, union_all
+from duetrail.plans.linking import Share, credit_lines
+from duetrail.plans.pooling import sum_credits
 from duetrail.plans.preparation import derive_keys
-from duetrail.plans.rollup import (
-    BUSY_REFERENCE_LINES,
-    carry_to_invoices,
-    reference_lines,
-    sum_credits,
-)
+from duetrail.plans.rollup import carry_to_invoices, entry_lines
 from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
+from duetrail.sources.storage import scratch_tables
 from duetrail.sources.stores import AppendTable, KeyedTable
 from duetrail.streaming.runner import StreamJob
 
-_GRAIN = ["paid_time"]
+_GRAIN, _ENTRY, _REFERENCE = ["paid_time"], ["entry_id"], ["payment_ref"]
 _LINES = "entry_id string, payment_ref string, line_row bigint"
 _SUMS = (
     f"payment_ref string, paid_time interval day to second, n_rows bigint, credit {TOTAL}, "
@@ -41,6 +38,7 @@ class InvoiceDays(StreamJob):
     The ledger meets itself: one line ties an entry to a reference, and others credit that
     reference, in either order. So the job stores both kinds, the credits already summed, and adds
     to each invoice only the new combinations: new lines with all credits, old lines with new ones.
+    Every stored table is narrowed to the keys that the batch touches before it is shuffled.
     """
 
     inputs = ("ledger",)
@@ -57,44 +55,50 @@ class InvoiceDays(StreamJob):
         return derive_keys(ledger.where(F.col("payment_ref").isNotNull()))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        added = self._new_credits(rows, batch).select(
-            "invoice_no",
-            F.col("n_rows").alias("n_credits"),
-            F.col("credit").alias("invoice_total"),
-            "last_paid_at",
-            "amount_days",
-            F.lit(True).alias("changed"),
-        )
-        invoices = (
-            union_all([self.table.read(), added])
-            .groupBy("invoice_no")
-            .agg(
-                F.sum("n_credits").alias("n_credits"),
-                total("invoice_total").alias("invoice_total"),
-                weighted_days("invoice_total").alias("days_outstanding"),
-                F.max("last_paid_at").alias("last_paid_at"),
-                total("amount_days").alias("amount_days"),
-                F.bool_or("changed").alias("changed"),
+        with scratch_tables() as store:
+            added = store(
+                self._new_credits(store(rows), batch, store).select(
+                    "invoice_no",
+                    F.col("n_rows").alias("n_credits"),
+                    F.col("credit").alias("invoice_total"),
+                    "last_paid_at",
+                    "amount_days",
+                )
             )
-        )
-        self.table.merge(invoices.where("changed"), batch)
+            invoices = (
+                union_all([self.table.read(keys=added.select("invoice_no")), added])
+                .groupBy("invoice_no")
+                .agg(
+                    F.sum("n_credits").alias("n_credits"),
+                    total("invoice_total").alias("invoice_total"),
+                    weighted_days("invoice_total").alias("days_outstanding"),
+                    F.max("last_paid_at").alias("last_paid_at"),
+                    total("amount_days").alias("amount_days"),
+                )
+            )
+            self.table.merge(invoices, batch)
 
     def result(self) -> DataFrame:
         return super().result().drop("amount_days")
 
-    def _new_credits(self, rows: DataFrame, batch: int) -> DataFrame:
-        sums = sum_credits(credit_lines(rows), ["payment_ref"], _GRAIN)
+    def _new_credits(self, rows: DataFrame, batch: int, store: Share) -> DataFrame:
+        static = self._static
+        lines = keep_keys(entry_lines(rows), keep_keys(static.receivables, rows, _ENTRY), _ENTRY)
+        sums = sum_credits(credit_lines(rows), _REFERENCE, _GRAIN)
         new_lines, new_sums = run_together(
             self.spark,
-            [
-                partial(self._lines.append, reference_lines(rows, self._static), batch),
-                partial(self._sums.append, sums, batch),
-            ],
+            [partial(self._lines.append, lines, batch), partial(self._sums.append, sums, batch)],
+        )
+        old_lines = keep_keys(self._lines.read(before=batch), new_sums, _REFERENCE)
+        lines = store(_side_by_side(new_lines, old_lines))
+        sums = store(_side_by_side(keep_keys(self._sums.read(), new_lines, _REFERENCE), new_sums))
+        receivables = store(keep_keys(static.receivables, lines, _ENTRY))
+        touched = Sources(
+            keep_keys(static.receipts, receivables, ["receipt_no"]),
+            keep_keys(static.applications, receivables, ["receipt_no"]),
+            receivables,
         )
-        lines = _side_by_side(new_lines, self._lines.read(before=batch))
-        sums = _side_by_side(self._sums.read(), new_sums)
-        busy = frequent_keys(sums, ["payment_ref"], BUSY_REFERENCE_LINES, spread_by="paid_time")
-        return carry_to_invoices(lines, sums, busy, self._static, _GRAIN)
+        return carry_to_invoices(lines, sums, touched, _GRAIN).sums
 
 
 def _side_by_side(*tables: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from duetrail.audit import queries
+from duetrail.audit.credits import overcounted
+from duetrail.sources.schemas import Sources
 from tests.support.books import FIELDS, read_rows, write_books
 from tests.support.compare import assert_same_rows, defined_rows, rows_of, values_of
 
@@ -107,3 +109,9 @@ def test_split_payments_find_links_that_were_held_out(spark, larger_sample_dir,
     is_right = [set(matched[number]) == truth[number] for number in hidden & matched.keys()]
     assert sum(is_right) >= 0.9 * len(hidden)
     assert sum(is_right) >= 0.95 * len(is_right)
+
+
+def test_one_entry_of_many_receipts_and_references_is_audited_without_their_pairs(many_receipts):
+    rows = many_receipts.where("src_row < 20000").withColumn("entry_id", F.lit("deposit"))
+    found = overcounted(Sources(*[rows] * 4)).groupBy("times_counted", "n_invoices", "n_receipts")
+    assert [tuple(row) for row in found.count().collect()] == [(20_000,) * 4]

@@ -1,38 +1,58 @@
 """Pooling catch-all references changes no result, and keeps their cost linear."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
+from duetrail.analysis.customers import collection_age_buckets
+from duetrail.analysis.periods import daily_balance
+from duetrail.analysis.summaries import days_percentiles
+from duetrail.audit.credits import apportioned_indicator
 from duetrail.catalog import QUERIES
 from duetrail.operators import joins
-from duetrail.plans import rollup
+from duetrail.plans import pooling, rollup
 from duetrail.plans.indicator import full_indicator
 from duetrail.plans.preparation import read_prepared
 from duetrail.sources.schemas import ALL_SOURCES, Sources
-from duetrail.streaming import invoice_days
-from tests.support.compare import assert_same_rows, defined_rows
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "invoice_rollup",
-        "invoice_indicator",
-        "account_period_totals",
-        "customer_slowdown",
-        "stream_invoice_days",
-    ],
+from tests.support.compare import assert_same_rows, defined_rows, rows_of, values_of
+
+N = 50_000
+POOLING_QUERIES = (
+    "invoice_rollup",
+    "invoice_indicator",
+    "unrepeated_full_report",
+    "account_period_totals",
+    "customer_slowdown",
+    "collection_age_buckets",
+    "daily_outstanding_balance",
+    "approx_days_percentiles",
+    "apportioned_indicator",
+    "stream_invoice_days",
 )
-def test_results_with_every_repeated_reference_pooled(shuffling_spark, data_dir, monkeypatch, name):
+
+
+@pytest.fixture
+def every_repeated_key_pooled(monkeypatch):
     monkeypatch.setattr(joins, "ESTIMATE_STRIDE", 1)
-    monkeypatch.setattr(rollup, "BUSY_REFERENCE_LINES", 1)
-    monkeypatch.setattr(invoice_days, "BUSY_REFERENCE_LINES", 1)
-    assert_same_rows(QUERIES[name](shuffling_spark, data_dir), defined_rows(data_dir, name))
+    monkeypatch.setattr(pooling, "BUSY_KEY_LINES", 1)
+
+
+@pytest.mark.usefixtures("every_repeated_key_pooled")
+def test_results_with_every_repeated_key_pooled(shuffling_spark, data_dir):
+    def run(name):
+        return rows_of(QUERIES[name](shuffling_spark, data_dir))
 
+    with ThreadPoolExecutor(5) as pool:
+        for name, rows in zip(POOLING_QUERIES, pool.map(run, POOLING_QUERIES)):
+            assert_same_rows(rows, defined_rows(data_dir, name))
 
+
+@pytest.mark.usefixtures("every_repeated_key_pooled")
 def test_separate_books_have_separate_pools(shuffling_spark, sample_dir, awkward_dir, monkeypatch):
-    monkeypatch.setattr(joins, "ESTIMATE_STRIDE", 1)
-    monkeypatch.setattr(rollup, "BUSY_REFERENCE_LINES", 1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
     folders = [sample_dir, awkward_dir, awkward_dir]
     books = [read_prepared(shuffling_spark, folder, ALL_SOURCES).tables() for folder in folders]
     tables = [
@@ -47,10 +67,9 @@ def test_separate_books_have_separate_pools(shuffling_spark, sample_dir, awkward
     assert_same_rows(full_indicator(Sources(*tables, scope=("book",))), expected)
 
 
-def test_a_catch_all_reaches_each_invoice_as_one_row(shuffling_spark):
+def catch_all(spark, **overrides):
     """Invoice k and credit k share a time of day, so k credits come earlier in their day."""
-    n = 50_000
-    rows = shuffling_spark.range(n).selectExpr(
+    rows = spark.range(N).selectExpr(
         "id AS src_row",
         *(f"CAST(id AS STRING) AS {key}" for key in ("receipt_no", "invoice_no", "entry_id")),
         *(f"'VARIOS' AS {name}" for name in ("payment_ref", "customer", "account_name")),
@@ -58,7 +77,59 @@ def test_a_catch_all_reaches_each_invoice_as_one_row(shuffling_spark):
         "payment AS credit",
         "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL '1.700001' SECOND AS invoiced_at",
         "invoiced_at + INTERVAL 10 DAYS AS paid_at",
+        "paid_at AS value_date",
     )
-    totals = rollup.traced_totals(Sources(*[rows] * 4), ["paid_time"])
-    is_right = F.col("amount_days") == 10 * n - F.col("invoice_no").cast("int")
-    assert tuple(totals.agg(F.count("*"), F.count_if(is_right)).first()) == (n, n)
+    return Sources(*[rows.withColumns({name: F.expr(sql) for name, sql in overrides.items()})] * 5)
+
+
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+def test_a_catch_all_reaches_each_invoice_as_one_row(request, session):
+    totals = rollup.traced_totals(catch_all(request.getfixturevalue(session)), ["paid_time"])
+    is_right = F.col("amount_days") == 10 * N - F.col("invoice_no").cast("int")
+    assert tuple(totals.agg(F.count("*"), F.count_if(is_right)).first()) == (N, N)
+
+
+@pytest.mark.parametrize("grain", ["paid_at", "paid_on"])
+def test_payment_times_and_dates_do_not_multiply_the_links(spark, grain):
+    sources = catch_all(spark, paid_at="paid_at + src_row % 900 * INTERVAL 1 DAY")
+    assert rollup.pooled_totals(sources, [grain]).sums.count() == N
+
+
+def test_ages_of_a_catch_all(spark):
+    sources, n_earlier = catch_all(spark, paid_at="paid_at + INTERVAL 21 DAYS"), N * (N - 1) // 2
+    buckets = values_of(collection_age_buckets(sources), "days_0_30", "days_31_60", "collected")
+    assert buckets == [(n_earlier, N * N - n_earlier, N * N)]
+
+
+def test_percentiles_of_a_catch_all(spark):
+    sources = catch_all(spark, paid_at="paid_at - INTERVAL 1 SECOND")
+    found = values_of(days_percentiles(sources), "n_rows", "p50_days", "p90_days")
+    assert found == [(N * N, 9, 10)] * 2
+
+
+def test_balance_of_a_catch_all(spark):
+    balance = daily_balance(catch_all(spark))
+    found = values_of(balance, "balance_date", "outstanding", "n_open_invoices")
+    assert found == [(date(2024, 1, d), N * N * (d < 11), N * (d < 11)) for d in range(1, 12)]
+
+
+def test_shares_of_a_catch_all(spark):
+    shares = apportioned_indicator(catch_all(spark, credit=f"CAST({N} AS DECIMAL(18, 2))"))
+    error = F.abs(F.col("days_outstanding") - 10 + F.col("invoice_no").cast("int") / N)
+    assert tuple(shares.agg(F.count_if(error < 1e-9), F.sum("collected")).first()) == (N, N * N)
+
+
+def test_a_catch_all_invoice_does_not_pair_its_links_with_its_details(spark):
+    sources = catch_all(spark, invoice_no="''", payment_ref="CAST(NULL AS STRING)")
+    assert rollup.all_parts(sources).count() < 40 * N
+    (invoice,) = rows_of(full_indicator(sources))
+    assert invoice["invoice_total"] == N**3
+    assert invoice["days_outstanding"] == pytest.approx(10 - (N - 1) / (2 * N), abs=1e-12)
+
+
+@pytest.mark.usefixtures("every_repeated_key_pooled")
+def test_the_indicators_plan_stays_small_without_broadcasts(shuffling_spark, sample_dir):
+    indicator = full_indicator(read_prepared(shuffling_spark, sample_dir, ALL_SOURCES))
+    plan = indicator._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 18
+    assert len(re.findall(r"FileScan parquet \[[^]]*payment_ref", plan)) == 3

@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from duetrail.quality.deliveries import publish_without_repeats
-from duetrail.quality.keys import heavy_keys
+from duetrail.quality.keys import conflicting_keys, heavy_keys
 from duetrail.quality.queries import approx_heavy_keys, customer_name_variants
 from duetrail.sources.exports import read_exports
 from duetrail.sources.schemas import Sources
@@ -70,3 +70,14 @@ def test_exports_are_written_with_the_first_of_each_copy(spark, awkward_dir, tmp
         last_first = sorted(read_rows(awkward_dir, name), key=lambda row: -row["src_row"])
         firsts = {tuple(row[field] for field in fields): row for row in last_first}
         assert_same_rows(read_published(spark, str(tmp_path), name), firsts.values())
+
+
+def test_one_receipt_of_many_customers_and_entries_is_checked_without_their_pairs(many_receipts):
+    n = 20_000
+    rows = many_receipts.where(F.col("src_row") < n).withColumn("receipt_no", F.lit("0003"))
+    found = conflicting_keys(Sources(*[rows] * 4)).groupBy("kind", "n_values", "n_rows").count()
+    assert values_of(found, *found.columns) == [
+        ("invoice_customer", n, n**2, n),
+        ("receipt_customer", n, n, 1),
+        ("reference_customer", n, n**2, n),
+    ]
