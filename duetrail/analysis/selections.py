@@ -8,13 +8,13 @@ never passes. All selections are answered together, by joins.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duetrail.functions.money import DAYS_DECIMALS, days_text, money_text, or_zero
+from duetrail.functions.money import DAYS_DECIMALS, days_text, money_text, or_zero, total
 from duetrail.operators.joins import join_summary
 from duetrail.operators.running import with_running
 from duetrail.sources.exports import require_columns
@@ -52,9 +52,9 @@ def single_selection(
     )
 
 
-def portfolio_kpis(indicator: DataFrame) -> DataFrame:
-    """One row: the unweighted mean and range of days, and how many customers and invoices."""
-    return indicator.agg(
+def portfolio_kpis(indicator: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The unweighted mean and range of days, and how many customers and invoices, per `scope`."""
+    return indicator.groupBy(*scope).agg(
         F.avg("days_outstanding").alias("mean_days"),
         F.count_distinct("customer").alias("n_customers"),
         F.count("*").alias("n_invoices"),
@@ -63,18 +63,19 @@ def portfolio_kpis(indicator: DataFrame) -> DataFrame:
     ).withColumn("mean_days_text", days_text(F.col("mean_days")))
 
 
-def customer_list(indicator: DataFrame) -> DataFrame:
+def customer_list(indicator: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The customers, null included, numbered in the order of their first invoices."""
-    customers = indicator.groupBy("customer").agg(F.min("invoice_no").alias("first_invoice_no"))
-    numbering = {"list_position": F.lit(1)}
-    return with_running(materialize(customers), [], ["first_invoice_no"], sums=numbering)
+    first_invoice = F.min("invoice_no").alias("first_invoice_no")
+    customers = indicator.groupBy(*scope, "customer").agg(first_invoice)
+    order, numbering = ["first_invoice_no", "customer"], {"list_position": F.lit(1)}
+    return with_running(materialize(customers), scope, order, sums=numbering)
 
 
-def days_by_customer(invoices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each named customer's invoices that have days, and their unweighted mean."""
+def days_by_customer(invoices: DataFrame, scope: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Each named customer's invoices that have days, their unweighted mean, and `more` figures."""
     usable = invoices.where(F.col("customer").isNotNull() & F.col("days_outstanding").isNotNull())
     return usable.groupBy(*scope, "customer").agg(
-        F.count("*").alias("n_invoices"), F.avg("days_outstanding").alias("mean_days")
+        F.count("*").alias("n_invoices"), F.avg("days_outstanding").alias("mean_days"), *more
     )
 
 
@@ -113,57 +114,76 @@ def _invoices_of_everyone(indicator: DataFrame, selections: DataFrame) -> DataFr
     return _within_bounds(banded.join(everyone.withColumn("_band", bands), "_band"), indicator)
 
 
-def passing_invoices(indicator: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each selection with the invoices that pass both its customer and its days filter."""
-    named = chosen_invoices(indicator, selections)
-    return named.unionByName(_invoices_of_everyone(indicator, selections))
+def _summary(chosen: DataFrame, names: DataFrame) -> DataFrame:
+    figures = chosen.groupBy(names.columns).agg(
+        F.avg("days_outstanding").alias("mean_days"),
+        F.count("*").alias("n_invoices"),
+        F.sum("invoice_total").alias("collected"),
+    )
+    return names.join(figures, names.columns, "left").select(
+        *names.columns,
+        "mean_days",
+        F.zeroifnull("n_invoices").alias("n_invoices"),
+        or_zero("collected").alias("collected"),
+        money_text(or_zero("collected")).alias("collected_text"),
+        days_text(F.col("mean_days")).alias("mean_days_text"),
+    )
 
 
 def chosen_summary(indicator: DataFrame, selections: DataFrame) -> DataFrame:
     """Mean days, invoices and amount collected per chosen name, even one with no invoice."""
-    figures = (
-        chosen_invoices(indicator, selections)
-        .groupBy(_CHOICE)
-        .agg(
-            F.avg("days_outstanding").alias("mean_days"),
-            F.count("*").alias("n_invoices"),
-            F.sum("invoice_total").alias("collected"),
-        )
-    )
-    return (
-        _chosen_names(selections)
-        .join(figures, _CHOICE, "left")
-        .select(
-            *_CHOICE,
-            "mean_days",
-            F.zeroifnull("n_invoices").alias("n_invoices"),
-            or_zero("collected").alias("collected"),
-            money_text(or_zero("collected")).alias("collected_text"),
-            days_text(F.col("mean_days")).alias("mean_days_text"),
-        )
-    )
+    names = _chosen_names(selections).select(_CHOICE)
+    return _summary(chosen_invoices(indicator, selections), names)
+
 
+def analyse(
+    indicator: DataFrame, selections: DataFrame, reports: DataFrame | None = None
+) -> Analysis:
+    """All the figures for a stored indicator; raises `SourceError` if it lacks a column.
 
-def analyse(indicator: DataFrame, selections: DataFrame) -> Analysis:
-    """All the figures for a stored indicator; raises `SourceError` if it lacks a column."""
+    If the indicator holds several reports, `reports` has a row for each, with just the columns
+    that tell them apart, and each is analysed on its own, even one without invoices.
+    """
     require_columns(indicator, ANALYSED_COLUMNS, "the saved indicator")
+    scope = [] if reports is None else reports.columns
+    kpis, names = portfolio_kpis(indicator, scope), _chosen_names(selections).select(_CHOICE)
+    if reports is not None:
+        kpis = reports.join(kpis, scope, "left").fillna(0, ["n_customers", "n_invoices"])
+        names = reports.select("*", F.inline(names.agg(F.collect_list(F.struct("*"))).scalar()))
+    chosen = materialize(chosen_invoices(indicator, selections))
+    passing = chosen.unionByName(_invoices_of_everyone(indicator, selections))
+    collected = total("invoice_total").alias("collected")
     return Analysis(
-        portfolio_kpis(indicator),
-        customer_list(indicator),
-        days_by_customer(passing_invoices(indicator, selections), ["selection_id"]),
-        chosen_summary(indicator, selections),
-        chosen_invoices(indicator, selections),
+        kpis,
+        customer_list(indicator, scope),
+        days_by_customer(passing, [*scope, "selection_id"], collected),
+        _summary(chosen, names),
+        chosen,
     )
 
 
-def run_analysis(report_folder: str, selections: DataFrame, output: str) -> Analysis:
-    """The analysis job: analyse the indicator saved in `report_folder` and publish the figures.
+def publish_analysis(
+    indicator: DataFrame,
+    selections: DataFrame,
+    output: str,
+    reports: DataFrame | None = None,
+    beside: Mapping[str, DataFrame] | None = None,
+) -> Analysis:
+    """Publish what `analyse` gives, with any tables `beside` it.
 
     Returns the saved tables, with the two lists of customers in display order.
     """
-    indicator = read_published(selections.sparkSession, report_folder, "indicator")
-    saved = Analysis(**publish_tables(analyse(indicator, selections)._asdict(), output))
+    tables = analyse(indicator, selections, reports)._asdict()
+    published = publish_tables({**tables, **(beside or {})}, output)
+    saved = Analysis(*(published[name] for name in tables))
+    scope = [] if reports is None else reports.columns
     return saved._replace(
-        customers=saved.customers.orderBy("list_position"),
-        days_by_customer=saved.days_by_customer.orderBy(*_CHOICE),
+        customers=saved.customers.orderBy(*scope, "list_position"),
+        days_by_customer=saved.days_by_customer.orderBy(*scope, *_CHOICE),
     )
+
+
+def run_analysis(report_folder: str, selections: DataFrame, output: str) -> Analysis:
+    """The analysis job: analyse the indicator saved in `report_folder` and publish the figures."""
+    indicator = read_published(selections.sparkSession, report_folder, "indicator")
+    return publish_analysis(indicator, selections, output)

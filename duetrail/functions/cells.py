@@ -1,11 +1,11 @@
 """Conversions between spreadsheet cells and typed values.
 
-A cell arrives as its stored text and a flag that says whether it is a number. A value that cannot
-be converted becomes null.
+A cell arrives as its stored text and its kind. A value that cannot be converted becomes null.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,6 +22,10 @@ from duetrail.functions.times import (
     parse_dates,
 )
 
+# The kinds of cell, as a workbook marks them, that do not hold plain text.
+NUMBER, BOOLEAN, ISO_TIME = "n", "b", "d"
+# What spreadsheet libraries write for a ratio that has no value.
+UNDEFINED_RATIO = r"(?i)\A\s*[+-]?(inf|infinity|nan)\s*\z"
 # The day serial of 1970-01-01 in the two spreadsheet date systems.
 EPOCH_SERIAL_1900, EPOCH_SERIAL_1904 = 25_569, 24_107
 # The 1900 system counts a 29 February 1900 that never was, which shifts the serials before it.
@@ -57,6 +61,13 @@ def serial_as_time(number: Column, date1904: Column) -> Column:
     return from_epoch_seconds(F.when(in_range, seconds).cast("bigint"))
 
 
+def iso_as_time(text: Column) -> Column:
+    """The value of an ISO date cell, to the nearest second like a serial."""
+    exact = F.regexp_replace(text, r"Z\z", "").try_cast(TIME)
+    seconds = F.least(epoch_seconds(exact + F.expr("INTERVAL '0.5' SECOND")), F.lit(LAST_SECOND))
+    return F.when(F.year(exact).between(1, 9999), from_epoch_seconds(seconds))
+
+
 def time_as_serial(time: Column) -> Column:
     """A time as a day serial of the 1900 system; null before March 1900, where that is unsafe."""
     serial = epoch_seconds(time) / SECONDS_PER_DAY + EPOCH_SERIAL_1900
@@ -65,20 +76,24 @@ def time_as_serial(time: Column) -> Column:
 
 def cell_value(
     text: Column,
-    is_number: Column,
+    kind: Column,
     date1904: Column,
     data_type: str,
     date_formats: Sequence[str] = MONTH_FIRST,
 ) -> Column:
     """The cell as a string, bigint, double, decimal or time."""
+    text = F.when(kind != BOOLEAN, text).when(text == "1", "TRUE").otherwise("FALSE")
     if data_type == "string":
         from_number, from_text = number_as_text(text), text
     elif data_type == "bigint":
         from_number, from_text = number_as_id(text), internal_key(text)
     elif data_type == TIME:
-        from_number, from_text = serial_as_time(text, date1904), parse_dates(text, date_formats)
+        written = F.when(kind == ISO_TIME, iso_as_time(text))
+        from_number = serial_as_time(text, date1904)
+        from_text = written.otherwise(parse_dates(text, date_formats))
     elif data_type == "double":
-        from_number = from_text = text.try_cast(data_type)
+        value = text.try_cast(data_type)
+        from_number = from_text = F.when(F.abs(value) < math.inf, value)
     else:
         from_number, from_text = text.try_cast(data_type), parse_money(text)
-    return F.when(is_number, from_number).when(~is_number, from_text)
+    return F.when(kind == NUMBER, from_number).when(kind != NUMBER, from_text)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import or_zero
 from duetrail.operators.joins import keep_keys, union_all
 from duetrail.session import run_together
+from duetrail.sources.files import on_every_core
 from duetrail.sources.schemas import LAYOUTS, as_ddl
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, release
 from duetrail.sources.stores import AppendTable, KeyedTable
 from duetrail.streaming.runner import StreamJob
 from duetrail.workbooks.scan import split_by_source
@@ -43,7 +44,7 @@ class WorkbookIngest(StreamJob):
         return uploads
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        scan = scan_uploads(rows).stored()
+        scan = scan_uploads(on_every_core(rows)).stored()
         replaced = self.table.read().select(*SLOT, recency().alias("replaced"))
         newer = materialize(
             current_files(scan.status())
@@ -58,6 +59,7 @@ class WorkbookIngest(StreamJob):
         ]
         run_together(self.spark, [*merges, partial(self.failures.append, scan.failures(), batch)])
         self.table.merge(newer, batch)
+        release(scan.records, newer)
 
     def result(self) -> DataFrame:
         """Each set and source with its current file, and the rows and amount stored for it."""

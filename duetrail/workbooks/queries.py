@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duetrail.operators.joins import union_all
 from duetrail.plans.reports import Report, run_report
-from duetrail.sources.exports import locations_in, read_table
+from duetrail.sources.exports import locations_in
 from duetrail.sources.schemas import LAYOUTS
 from duetrail.sources.storage import publish_tables, scratch_folder
 from duetrail.workbooks import uploads
@@ -16,13 +16,17 @@ from duetrail.workbooks.folders import reload_indicator, run_workbook_report
 from duetrail.workbooks.scan import value_types
 
 
+def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return uploads.load_uploads(spark, locations_in(data_dir, ["uploads"])["uploads"])
+
+
 def _saved_full_report(spark: SparkSession, data_dir: str) -> Report:
     return run_report(spark, locations_in(data_dir), scratch_folder(spark)).report
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rows of all valid uploads as one typed table per export, and return them all."""
-    files = read_table(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     saved = uploads.publish_typed_tables(files, scratch_folder(spark)).tables()
     rows = union_all(table.withColumn("source", F.lit(name)) for name, table in saved.items())
     return rows.select("file_id", "sheet_row", "source", *value_types(LAYOUTS))
@@ -30,38 +34,38 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is a valid export, and if not, why."""
-    files = read_table(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     return uploads.scan_uploads(files).status().drop("uploaded_at")
 
 
 def workbook_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and amount cells that make an upload fail, for its sender to correct."""
-    cells = uploads.scan_uploads(read_table(spark, data_dir, "uploads")).bad_cells()
+    cells = uploads.scan_uploads(_uploads(spark, data_dir)).bad_cells()
     return cells.select("file_id", "sheet_row", "header", "expected", "cell_text")
 
 
 def upload_set_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which submissions have five valid exports, and what the others lack."""
-    files = read_table(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     status = uploads.scan_uploads(uploads.without_replaced(files)).status()
     return uploads.set_readiness(files, uploads.current_files(status))
 
 
 def upload_revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each re-uploaded export keeps, adds and removes."""
-    return uploads.revision_changes(read_table(spark, data_dir, "uploads"))
+    return uploads.revision_changes(_uploads(spark, data_dir))
 
 
 def upload_set_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ready submission's direct report and workbook, and return the indicators."""
-    files = read_table(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     return uploads.run_set_reports(files, scratch_folder(spark)).report.indicator
 
 
 def workbook_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the ready submissions by source, and run one full report over those folders."""
     scratch = scratch_folder(spark)
-    files = read_table(spark, data_dir, "uploads")
+    files = _uploads(spark, data_dir)
     folders = uploads.lay_out_ready_sets(files, f"{scratch}/exports")
     return run_workbook_report(spark, folders, f"{scratch}/report").report.indicator
 

@@ -11,7 +11,7 @@ from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_summary, keep_keys, union_all
@@ -19,17 +19,17 @@ from duetrail.operators.running import with_running
 from duetrail.plans.preparation import prepare
 from duetrail.plans.reports import Report, write_report
 from duetrail.session import run_together
-from duetrail.sources.exports import require_columns
-from duetrail.sources.files import save_files
+from duetrail.sources.exports import load_table, require_columns
+from duetrail.sources.files import on_every_core, save_files
 from duetrail.sources.schemas import ALL_SOURCES, Sources
 from duetrail.sources.storage import (
     make_folder,
     materialize,
     new_version,
     publish_tables,
-    write_tables,
+    write_table,
 )
-from duetrail.workbooks.export import export_workbooks, save_workbooks
+from duetrail.workbooks.export import SHEET_ROWS, export_workbooks, save_workbooks
 from duetrail.workbooks.folders import name_with_banner
 from duetrail.workbooks.scan import SheetScan, scan_sheets, split_by_source
 
@@ -58,6 +58,13 @@ def recency() -> Column:
     return F.struct("uploaded_at", "file_id")
 
 
+def load_uploads(spark: SparkSession, location: str) -> DataFrame:
+    """A stored table of uploads, ready to be decoded by the tasks that read it."""
+    uploads = load_table(spark, "uploads", location)
+    require_columns(uploads, UPLOAD_TYPES, "uploads")
+    return on_every_core(uploads)
+
+
 def scan_uploads(uploads: DataFrame) -> SheetScan:
     """Decode every upload as the export that it is said to be."""
     require_columns(uploads, UPLOAD_TYPES, "uploads")
@@ -130,11 +137,13 @@ def lay_out_ready_sets(uploads: DataFrame, folder: str) -> dict[str, str]:
     return folders
 
 
-def run_set_reports(uploads: DataFrame, output: str) -> SetReports:
+def run_set_reports(uploads: DataFrame, output: str, max_rows: int = SHEET_ROWS) -> SetReports:
     """The upload job: every ready set's own direct report, as tables and as one workbook each.
 
     All sets go through one plan, with `set_id` in every key, so a large set is spread over the
     cluster like any other data. A failed file or an incomplete set is listed and stops nothing.
+    A ready set with over `max_rows` on a sheet has its rows in the tables but no workbook, and is
+    listed among the refused sets as `too_large`.
     """
     scan = scan_uploads(uploads).stored()
     current = materialize(current_files(scan.status()))
@@ -142,20 +151,20 @@ def run_set_reports(uploads: DataFrame, output: str) -> SetReports:
     rows = materialize(ready, partition_by="source")
     exports = split_by_source(rows, "set_id", F.col("sheet_row").alias("src_row"))
     sources = prepare(replace(exports, scope=("set_id",)))
-    problems = {
-        "failed_files": scan.failures(),
-        "refused_sets": set_readiness(uploads, current).where(~F.col("ready")),
-    }
     with new_version(uploads.sparkSession, output) as location:
-        report, problems = run_together(
+        report, failed = run_together(
             uploads.sparkSession,
             [
                 partial(write_report, sources, location, "direct"),
-                partial(write_tables, problems, location),
+                partial(write_table, scan.failures(), f"{location}/failed_files"),
             ],
         )
-        listing = save_workbooks(export_workbooks(report, "set_id", show_key=False), location)
-    return SetReports(report, listing, **problems)
+        workbooks = export_workbooks(report, "set_id", show_key=False, max_rows=max_rows)
+        listing = save_workbooks(workbooks, location)
+        sizes = listing.select("set_id", (F.col("status") == "too_large").alias("too_large"))
+        sets = set_readiness(uploads, current).join(sizes, "set_id", "left").fillna(False)
+        refused = write_table(sets.where("too_large OR NOT ready"), f"{location}/refused_sets")
+    return SetReports(report, listing, failed, refused)
 
 
 def revision_changes(uploads: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duetrail.sources import storage, stores
 from duetrail.sources.exports import conform, load_sources, locations_in, read_exports
-from duetrail.sources.files import read_files, save_files
+from duetrail.sources.files import list_files, read_files, save_files
 from duetrail.sources.schemas import SourceError
 from tests.support.compare import assert_same_rows, rows_of, values_of
 
@@ -117,10 +117,56 @@ def test_append_table_takes_a_batch_once(spark, tmp_path):
     assert (stored.count(), table.read().count(), table.read(before=1).count()) == (3, 5, 2)
 
 
+def stored_versions(folder) -> list[str]:
+    return sorted({file.relative_to(folder).parts[0][7:-13] for file in folder.rglob("*.parquet")})
+
+
+@pytest.fixture
+def expiring(spark):
+    session = spark.newSession()
+    session.conf.set(storage.RETENTION, "1")
+    return session
+
+
+def test_append_table_packs_its_batches(expiring, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_DELTAS", 1)
+    table = stores.AppendTable(expiring, str(tmp_path), "id bigint")
+    for batch in range(6):
+        assert values_of(table.append(expiring.range(batch, batch + 1), batch), "id") == [(batch,)]
+        assert values_of(table.read(before=batch), "id") == [(n,) for n in range(batch)]
+    assert table.batches() == list(range(6)) and table.read().count() == 6
+    kept = ["01-pack", "02-delta", "03-delta", "03-pack", "04-delta", "05-delta"]
+    assert stored_versions(tmp_path) == kept
+
+
+def test_retention_expires_only_what_this_run_replaced(expiring, tmp_path, monkeypatch):
+    def publish(n):
+        storage.publish_tables({"rows": expiring.range(n)}, str(tmp_path))
+
+    publish(1)
+    monkeypatch.setattr(storage, "_OWN_VERSIONS", set())
+    for n in range(2, 6):
+        publish(n)
+    with pytest.raises(InterruptedError), storage.new_version(expiring, str(tmp_path)):
+        raise InterruptedError
+    assert stored_versions(tmp_path) == ["01-full", "04-full", "05-full"]
+    assert storage.read_published(expiring, str(tmp_path), "rows").count() == 5
+    assert [old.number for old in storage.replaced_versions(expiring, str(tmp_path))] == [1, 2, 3]
+
+
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    theirs = storage.write_table(spark.range(3), f"{tmp_path}/theirs")
+    with storage.scratch_tables() as store:
+        file = store(theirs).inputFiles()[0]
+        assert storage.exists(spark, file)
+    storage.release(theirs)
+    assert not storage.exists(spark, file) and theirs.count() == 3
+
+
 def test_files_come_back_unchanged_even_when_empty(spark, tmp_path):
     contents = {"a b#ñ%20.bin": b"\x00\xff\n", "b.bin": b"", "c.bin": b"last", "none.bin": None}
     files = spark.createDataFrame(list(contents.items()), "file_name string, content binary")
     listing = save_files(files, f"{tmp_path}/some files", f"{tmp_path}/listing")
     assert listing.count() == 4
-    read = read_files(spark, f"{tmp_path}/some files", "*.bin")
-    assert values_of(read, "file_no", "content") == [(0, b"\x00\xff\n"), (1, b""), (2, b"last")]
+    read = read_files(list_files(spark, {"any": f"{tmp_path}/some files"}))
+    assert values_of(read, "path", "content") == list(contents.items())[:3]

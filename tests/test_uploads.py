@@ -118,6 +118,13 @@ def test_upload_job_lists_problems_and_writes_a_workbook_per_set(spark, awkward_
     assert all("set_id" not in rows[1].values() for rows in sheets.values())
 
 
+def test_a_set_too_large_for_a_workbook_is_listed_as_refused(spark, awkward_dir, tmp_path):
+    uploads = spark.read.parquet(f"{awkward_dir}/uploads.parquet").where("set_id IN (1, 3)")
+    saved = run_set_reports(uploads, str(tmp_path), max_rows=6)
+    refused = values_of(saved.refused_sets, "set_id", "ready", "too_large")
+    assert refused == [(1, True, True), (3, False, False)] and saved.report.detail.count() == 7
+
+
 def test_ingest_keeps_the_rows_of_current_files(spark, data_dir):
     expected = []
     for slot, upload in current_uploads(read_rows(data_dir, "uploads")).items():
