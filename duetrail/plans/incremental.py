@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -12,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import same_days
-from duetrail.operators.joins import keep_keys, union_all
+from duetrail.operators.joins import drop_keys, keep_keys, union_all
 from duetrail.plans.indicator import INDICATOR_TYPES, full_indicator
+from duetrail.plans.linking import Share
 from duetrail.plans.preparation import prepare
 from duetrail.session import run_together
 from duetrail.sources.schemas import ALL_SOURCES, Sources, as_ddl, source_schema
-from duetrail.sources.storage import materialize
+from duetrail.sources.storage import materialize, scratch_tables
 from duetrail.sources.stores import AppendTable, KeyedTable
 
 _INVOICE = ["invoice_no"]
@@ -31,30 +31,36 @@ def split_deliveries(exports: Sources, cutoffs: Sequence[date]) -> Iterator[Sour
         yield exports.where(begun & not_ended)
 
 
-def affected_invoices(stored: Sources, delivered: Sources) -> DataFrame:
-    """The invoices that a delivered row leads to, by any link. Both arguments are prepared."""
+def affected_invoices(stored: Sources, delivered: Sources, store: Share = materialize) -> DataFrame:
+    """The invoices that a delivered row leads to, by any link. Both arguments are prepared.
+
+    The keys reached at each step are stored. Spark then knows their size, and filters the history
+    by those of a small delivery without shuffling it.
+    """
 
     def reached(key: str, *tables: DataFrame) -> DataFrame:
-        return union_all(table.select(key) for table in tables)
+        return store(union_all(table.select(key) for table in tables).dropna().distinct())
 
     credited_lines = keep_keys(stored.ledger, delivered.ledger, ["payment_ref"])
     entries = reached("entry_id", delivered.ledger, credited_lines)
     posted = keep_keys(stored.receivables, entries, ["entry_id"])
     receipts = reached("receipt_no", delivered.receipts, delivered.receivables, posted)
     applied = keep_keys(stored.applications, receipts, ["receipt_no"])
-    invoices = reached("invoice_no", delivered.applications, delivered.receipt_details, applied)
-    return invoices.dropna().distinct()
+    return reached("invoice_no", delivered.applications, delivered.receipt_details, applied)
 
 
-def _narrowed_to(sources: Sources, invoices: DataFrame) -> Sources:
+def _narrowed_to(sources: Sources, invoices: DataFrame, store: Share) -> Sources:
     """The sources without the rows that cannot bear on `invoices`."""
-    applications = materialize(keep_keys(sources.applications, invoices, _INVOICE))
-    return replace(
-        sources,
-        applications=applications,
-        receipts=keep_keys(sources.receipts, applications, ["receipt_no"]),
-        receivables=keep_keys(sources.receivables, applications, ["receipt_no"]),
-        receipt_details=keep_keys(sources.receipt_details, invoices, _INVOICE),
+    applications = store(keep_keys(sources.applications, invoices, _INVOICE))
+    receivables = store(keep_keys(sources.receivables, applications, ["receipt_no"]))
+    posted = store(keep_keys(sources.ledger, receivables, ["entry_id"]))
+    credited = keep_keys(sources.ledger, posted, ["payment_ref"])
+    return Sources(
+        keep_keys(sources.receipts, applications, ["receipt_no"]),
+        applications,
+        receivables,
+        store(union_all([posted, drop_keys(credited, receivables, ["entry_id"])])),
+        store(keep_keys(sources.receipt_details, invoices, _INVOICE)),
     )
 
 
@@ -117,13 +123,13 @@ class IncrementalReport:
             return
 
         stored = prepare(Sources(*(table.read() for table in self.exports.values())))
-        affected = materialize(affected_invoices(stored, delivered))
-        before = self.indicator.read().join(affected, _INVOICE, "left_semi")
-        after = full_indicator(_narrowed_to(stored, affected))
-        changes = materialize(_differences(before, after, number))
-        gone = F.col("new").isNull()
-        revised = changes.where(~gone).select("new.*", "changed_in")
-        self.indicator.merge(revised, number, deleted=changes.where(gone))
+        with scratch_tables() as store:
+            affected = affected_invoices(stored, delivered, store)
+            after = full_indicator(_narrowed_to(stored, affected, store))
+            changes = store(_differences(self.indicator.read(keys=affected), after, number))
+            gone = F.col("new").isNull()
+            revised = changes.where(~gone).select("new.*", "changed_in")
+            self.indicator.merge(revised, number, deleted=changes.where(gone))
 
     def _require_next(self, number: int, finished: Sequence[int]) -> None:
         if finished and number < finished[-1]:

@@ -24,6 +24,7 @@ def backfill(
     """Deliver all rows of `history`, unchanged, to `landing`/<input>, running the job as they land.
 
     The deliveries are equal, ascending ranges of `position`, a whole number that is never null.
+    The files of one delivery are in no order, so each delivery is one batch.
     """
     positions = union_all(history[name].select(position.alias("at")) for name in job.inputs)
     first, last = positions.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
@@ -36,4 +37,4 @@ def backfill(
             for name, folder in folders.items()
         ]
         run_together(job.spark, deliveries)
-        job.run(*(open_stream(job.spark, name, folder) for name, folder in folders.items()))
+        job.run(*(open_stream(job.spark, *landed, bounded=False) for landed in folders.items()))

@@ -1,4 +1,4 @@
-"""Jobs on the ledger stream whose state Spark keeps. Lines may arrive any time late."""
+"""Jobs on the ledger stream alone. Lines may arrive any time late."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import TOTAL, total
 from duetrail.functions.times import TIME
+from duetrail.operators.joins import join_summary
 from duetrail.plans.linking import credit_lines
 from duetrail.plans.preparation import derive_keys
 from duetrail.sources.schemas import LAYOUTS, as_ddl
+from duetrail.sources.storage import scratch_tables
 from duetrail.sources.stores import AppendTable, KeyedTable
 from duetrail.streaming.runner import StreamJob
 
@@ -83,10 +85,12 @@ class InstrumentStatus(StreamJob):
 
 
 class NewLedgerLines(StreamJob):
-    """One clean ledger from overlapping exports, which must arrive in order of export date."""
+    """One clean ledger from overlapping exports, which must arrive in order of export date.
+
+    The stored ledger is the only state: a line is new if that lacks it.
+    """
 
     inputs = ("ledger",)
-    output_mode = "update"
 
     _LINE = {field.name: field.data_type for field in LAYOUTS["ledger"]}
 
@@ -96,17 +100,12 @@ class NewLedgerLines(StreamJob):
         self.table = AppendTable(spark, f"{folder}/ledger", schema)
 
     def transform(self, ledger: DataFrame) -> DataFrame:
-        # Unlike dropDuplicates, an aggregate merges copies before the shuffle and finds the
-        # earliest export. In a stream the current time is that of the batch, also on a replay.
-        return (
-            derive_keys(ledger)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*self._LINE)
-            .agg(
-                F.min("exported_on").alias("first_exported_on"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
-        )
+        return derive_keys(ledger)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.append(rows.where("is_new"), batch)
+        line = list(self._LINE)
+        with scratch_tables() as store:
+            arrived = store(rows.groupBy(line).agg(F.min("exported_on").alias("first_exported_on")))
+            known = join_summary(self.table.read(), arrived, line, "left_semi", null_safe=True)
+            new = join_summary(arrived, store(known), line, "left_anti", null_safe=True)
+            self.table.append(new, batch)

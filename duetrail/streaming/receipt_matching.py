@@ -82,19 +82,32 @@ class ReceiptMatching(StreamJob):
         self.table.append(_unmatched(_receipts(self._waiting.read())), CLOSING_BATCH)
 
     def _new_pairs(self, known: DataFrame) -> DataFrame:
-        receipts = _receipts(known).drop("application_row", "invoice_no")
+        """New receipts with all applications and old ones with the new, in neighbouring periods."""
+        day, is_new = F.unix_date("exported_on"), F.col("is_new").isNotNull()
+
+        def period(shift: int) -> Column:
+            return F.floor((day + shift) / max(self.max_wait, 1))
+
+        in_reach = F.sequence(period(-self.max_wait), period(self.max_wait))
+        receipts = (
+            _receipts(known)
+            .drop("application_row", "invoice_no")
+            .withColumns({"for_new": is_new, "period": F.explode(in_reach)})
+        )
+        wanted_by = F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))
         applications = _applications(known).select(
             "receipt_no",
             "application_row",
             "invoice_no",
             F.col("exported_on").alias("applied_on"),
-            F.col("is_new").alias("newly_applied"),
+            period(0).alias("period"),
+            F.explode(wanted_by).alias("for_new"),
         )
+        key = ["receipt_no", "period", "for_new"]
         return (
-            join_salted(receipts, applications, ["receipt_no"], spread_by="application_row")
+            join_salted(receipts, applications, key, spread_by="application_row")
             .withColumn("wait_days", F.datediff("applied_on", "exported_on"))
             .where(F.abs("wait_days") <= self.max_wait)
-            .where(F.col("is_new") | F.col("newly_applied"))
         )
 
     def _expiry(self, known: DataFrame) -> list[Column]:

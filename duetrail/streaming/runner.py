@@ -20,13 +20,19 @@ STATE_SETTINGS = {
     f"{_STATE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A backlog is worked off in batches of about this many bytes for each task.
+BATCH_BYTES_PER_TASK = 256 << 20
 
 
-def open_stream(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """The Parquet files that land in `folder`, with the schema of an export or of `uploads`."""
+def open_stream(spark: SparkSession, name: str, folder: str, bounded: bool = True) -> DataFrame:
+    """The Parquet files that land in `folder`, with the schema of an export or of `uploads`.
+
+    Files are taken in order of arrival. Unless `bounded`, all that are waiting form one batch.
+    """
     require_locations(spark, {name: folder}, [name])
     schema = as_ddl(UPLOAD_TYPES) if name == "uploads" else source_schema(name)
-    return spark.readStream.schema(schema).parquet(folder)
+    limit = {"maxBytesPerTrigger": BATCH_BYTES_PER_TASK * task_count(spark)} if bounded else {}
+    return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
 class StreamJob(ABC):
