@@ -21,9 +21,6 @@ from duetrail.operators.running import pair_with_latest
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize, materialize_all
 
-# A receipt is exported within a week of being taken in, or up to 26 weeks late.
-MAX_EXPORT_DELAY_DAYS = 189
-
 _RECEIPT = ("receipt_no", "customer", "payment")
 
 
@@ -79,7 +76,7 @@ def _match_own_entry(receipts: DataFrame, groups: DataFrame, receivables: DataFr
     )
 
 
-def _match_by_date(receipts: DataFrame, groups: DataFrame, max_delay: int) -> DataFrame:
+def _match_by_date(receipts: DataFrame, groups: DataFrame, max_delay: int | None) -> DataFrame:
     """Give each receipt, in export order, the latest free group of its amount taken in before."""
     events = materialize(union_all([receipts, groups.where(F.col("dated").isNotNull())]))
     # On one day the groups come first, because their receipt number is null.
@@ -90,15 +87,17 @@ def _match_by_date(receipts: DataFrame, groups: DataFrame, max_delay: int) -> Da
         opens=F.col("group_id").isNotNull(),
         payload=F.struct("group_id", "n_credits", "dated"),
     )
-    return paired.where(F.datediff("dated", "partner.dated") <= max_delay)
+    delay = F.datediff("dated", "partner.dated")
+    return paired.where(delay.isNotNull() if max_delay is None else delay <= max_delay)
 
 
-def match_split_payments(sources: Sources, max_delay: int = MAX_EXPORT_DELAY_DAYS) -> DataFrame:
+def match_split_payments(sources: Sources, max_delay: int | None = None) -> DataFrame:
     """One row per matched credit. No credit is used twice, and each receipt's add up exactly.
 
     `basis` says how strong the evidence is, and stronger matches are made first: `own_entry`, a
     group in the receipt's own journal entry; `same_intake`, all that some other entry took in;
-    `same_instrument`, one instrument or cash line on its own.
+    `same_instrument`, one instrument or cash line on its own. With `max_delay`, those two match
+    only a group taken in at most that many days before the receipt was exported.
     """
     receipts, credits = materialize_all(_open_receipts(sources), _open_credits(sources))
     by_date = partial(_match_by_date, max_delay=max_delay)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import ratio
-from duetrail.models.baselines import clipped, customer_quartiles, shrunk
+from duetrail.models.baselines import binned, customer_quartiles, shrunk
 from duetrail.operators.joins import join_summary
 from duetrail.operators.running import with_running
 from duetrail.sources.storage import materialize
@@ -22,8 +22,6 @@ from duetrail.sources.storage import materialize
 PRIOR_INVOICES = 3
 # The interquartile range of a normal distribution, in standard deviations.
 QUARTILES_TO_SPREAD = 1.349
-# Traits are binned for their quartiles, into at most this many bins either side of zero.
-MAX_BIN = 4_000
 
 
 class Scale(NamedTuple):
@@ -59,14 +57,11 @@ def _with_deviations(invoices: DataFrame) -> DataFrame:
     """Add `<trait>_deviation`: signed, in spreads from the customer's usual value."""
     traits = _traits()
     bins = [
-        F.struct(
-            F.lit(name).alias("trait"),
-            F.round(clipped(traits[name] / scale.step, -MAX_BIN, MAX_BIN)).alias("bin"),
-        )
+        F.struct(F.lit(name).alias("trait"), binned(traits[name] / scale.step).alias("bin"))
         for name, scale in SCALES.items()
     ]
-    binned = invoices.select("customer", F.inline(F.array(*bins))).dropna(subset="bin")
-    customers, portfolio_rows = customer_quartiles(binned, "bin", by=["trait"])
+    in_bins = invoices.select("customer", F.inline(F.array(*bins))).dropna(subset="bin")
+    customers, portfolio_rows = customer_quartiles(in_bins, "bin", by=["trait"])
     portfolio = {row.trait: (row.p50, row.p75 - row.p25) for row in portfolio_rows}
     habits = (
         customers.groupBy("customer")

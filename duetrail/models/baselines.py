@@ -35,3 +35,13 @@ def shrunk(own: Column, evidence: Column, prior: Column | float, prior_weight: f
 def clipped(value: Column, low: float, high: float) -> Column:
     """The value, moved into the range. Null stays null."""
     return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def binned(value: Column) -> Column:
+    """The nearest whole number, with at most four significant digits.
+
+    Credits that nearly cancel give absurd ratios. This keeps their order and size, and still
+    bounds the histogram of a customer.
+    """
+    step = F.pow(10, F.greatest(F.floor(F.log10(F.abs(value))) - 3, F.lit(0)))
+    return F.round(value / step) * step

@@ -8,14 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.models.baselines import clipped, customer_quartiles, shrunk
+from duetrail.models.baselines import binned, customer_quartiles, shrunk
 from duetrail.operators.joins import join_summary
 from duetrail.sources.storage import materialize
 
 # The portfolio's median counts as this many of a customer's own invoices.
 PRIOR_INVOICES = 1
-# Credits that nearly cancel give absurd days. Clipping them bounds the histogram of a customer.
-FEWEST_DAYS, MOST_DAYS = -365, 3650
 
 
 @dataclass(frozen=True)
@@ -31,7 +29,7 @@ class DaysModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> DaysModel:
         """Learn from invoices with `customer` and `actual_days`."""
-        days = F.round(clipped(F.col("actual_days"), FEWEST_DAYS, MOST_DAYS))
+        days = binned(F.col("actual_days"))
         customers, portfolio = customer_quartiles(examples.withColumn("days", days), "days")
         overall = portfolio[0].p50 if portfolio else None
         usual = shrunk(F.col("p50"), F.col("n_rows"), F.lit(overall), PRIOR_INVOICES)
