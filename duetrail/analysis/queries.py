@@ -1,10 +1,10 @@
-"""The analyses, run over a data folder. All of them describe the direct report."""
+"""The analyses, run over a data folder. All but `time_to_cash` describe the direct report."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetrail.analysis import customers, periods, selections, summaries
+from duetrail.analysis import customers, instruments, periods, selections, summaries
 from duetrail.plans.indicator import direct_indicator, direct_rollup
 from duetrail.plans.preparation import read_prepared
 from duetrail.plans.reports import run_report
@@ -22,7 +22,7 @@ def saved_report_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = read_table(spark, data_dir, "selections")
     run_report(spark, locations_in(data_dir), f"{scratch}/report", "direct")
     analysis = selections.run_analysis(f"{scratch}/report", chosen, f"{scratch}/analysis")
-    return analysis.days_by_customer
+    return analysis.days_by_customer.drop("collected")
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,8 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     monthly = {"monthly_activity": summaries.monthly_activity(read_prepared(spark, data_dir))}
     stored = publish_tables(monthly, scratch_folder(spark))
     return summaries.trailing_activity(stored["monthly_activity"])
+
+
+def time_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the share of cheques and notes still uncashed after each length of waiting."""
+    return instruments.uncashed_curve(read_prepared(spark, data_dir, ["ledger"]).ledger)

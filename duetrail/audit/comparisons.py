@@ -51,6 +51,27 @@ def compare_reports(full: DataFrame, direct: DataFrame) -> DataFrame:
     )
 
 
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every invoice of an indicator before or after a change to the books, and how it fared."""
+    status = (
+        F.when(_lacks("before"), "added")
+        .when(_lacks("after"), "removed")
+        .when(_agree("before", "after"), "same")
+        .otherwise("changed")
+    )
+    sides = {"before": before, "after": after}
+    old, new = (
+        _side(indicator, side, "customer").withColumnRenamed("customer", f"{side}_customer")
+        for side, indicator in sides.items()
+    )
+    shown = [
+        F.col(f"{side}_{figure}").alias(f"{figure}_{side}")
+        for figure in ("customer", "total", "days")
+        for side in sides
+    ]
+    return old.join(new, "invoice_no", "full").select("invoice_no", status.alias("status"), *shown)
+
+
 def restatements(sources: Sources, closed_on: date) -> DataFrame:
     """The invoices of the full report as of `closed_on` that later exports changed or removed."""
     closed = full_indicator(sources.where(F.col("exported_on") <= closed_on))

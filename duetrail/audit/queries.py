@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.audit import clusters, comparisons, credits, ledger, receipts, suggestions
+from duetrail.audit.repairs import run_repairs
 from duetrail.audit.split_payments import match_split_payments
 from duetrail.plans.indicator import direct_indicator, full_indicator
-from duetrail.plans.preparation import read_prepared
-from duetrail.sources.exports import read_exports
+from duetrail.plans.preparation import prepare, read_prepared
+from duetrail.sources.exports import locations_in, read_exports
 from duetrail.sources.schemas import ALL_SOURCES, RECEIPT_SOURCES
+from duetrail.sources.storage import scratch_folder
 
 YEAR_END = date(2023, 12, 31)
 
@@ -73,9 +75,14 @@ def amount_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.amount_matches(read_prepared(spark, data_dir))
 
 
-def split_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of unclaimed credits that add up to an uncredited receipt's payment."""
-    return match_split_payments(read_prepared(spark, data_dir))
+def split_payment_matching(
+    spark: SparkSession, data_dir: str, max_delay: int | None = None
+) -> DataFrame:
+    """Groups of unclaimed credits that add up to an uncredited receipt's payment.
+
+    `max_delay` limits the days from a group's intake to the receipt's export; by default none does.
+    """
+    return match_split_payments(read_prepared(spark, data_dir), max_delay)
 
 
 def near_miss_receipt_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +90,13 @@ def near_miss_receipt_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.near_miss_links(read_exports(spark, data_dir, RECEIPT_SOURCES))
 
 
+def repair_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exports with the audits' findings repaired, and show what that does per invoice."""
+    repaired = run_repairs(spark, locations_in(data_dir), scratch_folder(spark))
+    books = read_prepared(spark, data_dir, ALL_SOURCES), prepare(repaired.exports)
+    return comparisons.before_and_after(*map(full_indicator, books))
+
+
 def settlement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts grouped by shared invoices and instruments, to be reconciled as units."""
     return clusters.settlement_clusters(read_prepared(spark, data_dir))

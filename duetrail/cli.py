@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from duetrail.analysis.selections import run_analysis, single_selection
+from duetrail.audit.repairs import publish_repairs
 from duetrail.catalog import QUERIES
 from duetrail.functions.times import MONTH_FIRST
 from duetrail.plans.incremental import IncrementalReport
@@ -17,16 +18,23 @@ from duetrail.plans.reports import REPORT_KINDS, publish_report, read_report
 from duetrail.session import build_session
 from duetrail.sources.exports import READ_OPTIONS, load_sources, load_table
 from duetrail.sources.schemas import ALL_SOURCES, RECEIPT_SOURCES, SourceError, Sources
-from duetrail.sources.storage import current_version, publish_tables
+from duetrail.sources.storage import current_version, publish_tables, read_published
 from duetrail.streaming.invoice_days import InvoiceDays
 from duetrail.streaming.ledger import DailyCollections, InstrumentStatus, NewLedgerLines
 from duetrail.streaming.receipt_matching import ReceiptMatching
 from duetrail.streaming.runner import open_stream
 from duetrail.streaming.workbook_ingest import WorkbookIngest
 from duetrail.workbooks.export import SPANISH_HEADERS, publish_workbooks
-from duetrail.workbooks.folders import load_workbook_sources, reload_indicator
-from duetrail.workbooks.uploads import run_set_reports
-
+from duetrail.workbooks.folders import (
+    FailedFiles,
+    load_workbook_sources,
+    publish_export_folders,
+    reload_indicator,
+    run_workbook_analysis,
+)
+from duetrail.workbooks.uploads import load_uploads, run_set_reports
+
+FORMATS = (*READ_OPTIONS, "xlsx")
 STREAM_JOBS = {
     "daily-collections": DailyCollections,
     "instrument-status": InstrumentStatus,
@@ -40,8 +48,8 @@ STREAM_JOBS = {
 def _exports(spark: SparkSession, options: Namespace, required: Sequence[str]) -> Sources:
     formats = options.date_format or MONTH_FIRST
     if options.format == "xlsx":
-        skip_rows = dict(options.skip_rows)
-        return load_workbook_sources(spark, vars(options), required, skip_rows, formats)
+        skip_rows, delivery = dict(options.skip_rows), vars(options).get("delivery", 0)
+        return load_workbook_sources(spark, vars(options), required, skip_rows, formats, delivery)
     return load_sources(spark, vars(options), required, options.format, formats)
 
 
@@ -62,21 +70,38 @@ def update(spark: SparkSession, options: Namespace) -> None:
         publish_tables({"indicator": stored.indicator.read()}, options.output)
 
 
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Publish folders of exported workbooks as typed tables, with an account of every file."""
+    folders = {source: vars(options)[source] for source in ALL_SOURCES}
+    formats = options.date_format or MONTH_FIRST
+    files = publish_export_folders(spark, folders, options.output, dict(options.skip_rows), formats)
+    files.groupBy("status").count().orderBy("status").show()
+
+
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Publish the exports with repeats, spellings and broken links repaired, and a change log."""
+    repaired = publish_repairs(_exports(spark, options, ALL_SOURCES), options.output)
+    repaired.change_log.groupBy("repair").count().orderBy("repair").show()
+
+
 def uploads(spark: SparkSession, options: Namespace) -> None:
     """Validate uploaded workbooks and publish a report for every complete submission."""
-    saved = run_set_reports(load_table(spark, "uploads", options.uploads), options.output)
+    saved = run_set_reports(load_uploads(spark, options.uploads), options.output)
     print(f"failed files: {saved.failed_files.count()}")
     print(f"refused sets: {saved.refused_sets.count()}")
+    print(f"of those, too large for a workbook: {saved.refused_sets.where('too_large').count()}")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish a saved report as one workbook per customer."""
-    publish_workbooks(read_report(spark, options.report), options.output, headers=options.headers)
+    saved = read_report(spark, options.report)
+    listing = publish_workbooks(saved, options.output, headers=options.headers)
+    listing.groupBy("status").count().orderBy("status").show()
 
 
 def reload(spark: SparkSession, options: Namespace) -> None:
     """Gather the indicator sheets of report workbooks into a table that `analyse` can read."""
-    reloaded = reload_indicator(spark, options.workbooks, options.headers)
+    reloaded = reload_indicator(spark, options.workbooks)
     saved = publish_tables(reloaded._asdict(), options.output)
     print(f"failed files: {saved['failures'].count()}")
 
@@ -87,7 +112,11 @@ def analyse(spark: SparkSession, options: Namespace) -> None:
         selections = load_table(spark, "selections", options.selections)
     else:
         selections = single_selection(spark, options.customer, options.min_days, options.max_days)
-    run_analysis(options.report, selections, options.output).kpis.show()
+    if options.report:
+        run_analysis(options.report, selections, options.output).kpis.show()
+    else:
+        run_workbook_analysis(options.workbooks, selections, options.output).kpis.show()
+        print(f"failed files: {read_published(spark, options.output, 'failed_files').count()}")
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
@@ -126,9 +155,9 @@ def _add_paths(parser: ArgumentParser, names: Iterable[str], required: bool) ->
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", required=required)
 
 
-def _add_export_options(parser: ArgumentParser) -> None:
+def _add_export_options(parser: ArgumentParser, formats: Sequence[str] = FORMATS) -> None:
     _add_paths(parser, ALL_SOURCES, required=False)
-    parser.add_argument("--format", choices=[*READ_OPTIONS, "xlsx"], default="parquet")
+    parser.add_argument("--format", choices=formats, default=formats[0])
     parser.add_argument(
         "--skip-rows",
         type=_banner_rows,
@@ -165,13 +194,18 @@ def build_parser() -> ArgumentParser:
     _add_paths(updating, ["output"], required=False)
     _add_export_options(updating)
 
+    _add_export_options(command(load, "output"), ["xlsx"])
+    _add_export_options(command(repair, "output"))
     command(uploads, "uploads", "output")
-    for added in (command(export, "report", "output"), command(reload, "workbooks", "output")):
-        added.add_argument(
-            "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
-        )
+    command(export, "report", "output").add_argument(
+        "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
+    )
+    command(reload, "workbooks", "output")
 
-    analysing = command(analyse, "report", "output")
+    analysing = command(analyse, "output")
+    analysed = analysing.add_mutually_exclusive_group(required=True)
+    analysed.add_argument("--report", metavar="PATH", help="a published report")
+    analysed.add_argument("--workbooks", metavar="PATH", help="a report workbook, or a folder")
     analysing.add_argument("--selections", metavar="PATH", help="a table of many filters")
     analysing.add_argument("--customer", action="append", default=[], help="may be repeated")
     analysing.add_argument("--min-days", type=float)
@@ -196,6 +230,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.run(spark, options)
     except SourceError as error:
         print(f"duetrail: {error}", file=sys.stderr)
+        if isinstance(error, FailedFiles):
+            folder = f"{options.output or options.state}/refused"
+            publish_tables({"failed_files": error.failures}, folder)
+            print(f"duetrail: all are listed in {current_version(spark, folder)}", file=sys.stderr)
         return 2
     if options.output:
         print(f"published {current_version(spark, options.output)}")
