@@ -83,10 +83,11 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
 
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
     before_role, after_role, after_text = map(F.lit, template[:3])
-    blocks = F.transform(
-        turns, lambda turn: F.concat(before_role, turn["role"], after_role, turn["text"], after_text)
-    )
-    return F.array_join(blocks, "")
+
+    def block(turn: Column) -> Column:
+        return F.concat(before_role, turn["role"], after_role, turn["text"], after_text)
+
+    return F.array_join(F.transform(turns, block), "")
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:

@@ -47,7 +47,7 @@ def spot_signatures(
         return F.xxhash64(anchor, *(F.get(content, start + step) for step in steps))
 
     def signatures(words: Column, content: Column) -> Column:
-        spots = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(*anchors), at)))
+        spots = F.array_compact(F.transform(words, lambda own, at: F.when(own.isin(*anchors), at)))
         # An anchor at place `at` with `nth` anchors before it follows `at - nth` content words.
         anchored = F.transform(spots, lambda at, nth: chain(words[at], content, at - nth))
         unanchored = F.transform(words, lambda word, at: chain(word, words, at + 1))
@@ -131,9 +131,8 @@ def similar_fingerprints(fingerprinted: DataFrame, threshold: float = 0.8) -> Da
     index = store(_rarest_signatures(sets, threshold))
     own, other, partition = F.col("own"), F.col("other"), F.col("partition")
     probes = index.withColumn("partition", F.explode(F.array(partition, partition + 1)))
-    met = join_salted(
-        probes, index.withColumnRenamed("own", "other"), ["signature", "partition"], "inner", "other"
-    )
+    postings = index.withColumnRenamed("own", "other")
+    met = join_salted(probes, postings, ["signature", "partition"], spread_by="other")
     most_shared = F.least(own["remaining"], other["remaining"])
     best_case = most_shared / (own["size"] + other["size"] - most_shared)
     candidates = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duetrail.llm.boilerplate import drop_boilerplate, page_lines, url_host
 from tests.llm.corpus import documents, odd_rows
-from tests.support.compare import values_of
+from tests.support.compare import assert_same_rows, values_of
 
 
 def cleaned(spark, pages, **options):
@@ -28,7 +28,7 @@ def test_a_line_counts_once_per_page_and_needs_several_pages(spark):
 
 
 def test_blank_lines_and_order_stay_and_padding_is_ignored(spark):
-    pages = [(None, "b\n\n menu\r\na\nmenu\n"), (None, "\nmenu\t\n c "), (None, "menu"), (None, "Menu")]
+    pages = [(None, text) for text in ("b\n\n menu\r\na\nmenu\n", "\nmenu\t\n c ", "menu", "Menu")]
     assert cleaned(spark, pages) == ["b\n\na\n", "\n c ", "", "Menu"]
 
 
@@ -40,7 +40,7 @@ def test_odd_rows_pass_and_a_long_page_is_cleaned_to_its_end(spark):
     changed = values_of(result.where("n_dropped > 0"), "doc_id", "n_lines", "n_dropped")
     assert changed == [(20, 100_000, 50_000), (21, 1, 1), (21, 1, 1)]
     untouched = result.where("n_dropped = 0").select(docs.columns)
-    assert values_of(untouched, *docs.columns) == values_of(documents(spark, odd_rows()), *docs.columns)
+    assert_same_rows(untouched, documents(spark, odd_rows()))
 
 
 @pytest.mark.parametrize(

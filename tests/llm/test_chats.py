@@ -20,7 +20,7 @@ def test_only_conversations_that_nothing_continues_remain(spark):
     rng = random.Random(0)
     choices = [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = [tuple(rng.choices(choices, k=rng.randint(1, 5))) for _ in range(300)]
-    rows = [(n, n % 3 + 2 * at, *turn) for n, own in enumerate(chats) for at, turn in enumerate(own)]
+    rows = [(n, n + 2 * at, *turn) for n, own in enumerate(chats) for at, turn in enumerate(own)]
     rng.shuffle(rows)
     expected = sorted(
         (chats.index(own), chats.count(own), "".join(f"<{role}>{text};" for role, text in own))

@@ -53,7 +53,8 @@ def test_pairs_right_at_the_threshold_are_found_with_the_target_recall(spark, re
     for _ in range(500):
         words = [str(rng.random()) for _ in range(104)]
         texts += [" ".join(words), " ".join(words[:84]), " ".join(words[21:])]
-    found = rows_of(similarity_classes(documents(spark, enumerate(texts)), JoinSettings(recall=recall)))
+    docs = documents(spark, enumerate(texts))
+    found = rows_of(similarity_classes(docs, JoinSettings(recall=recall)))
     linked = [row["doc_id"] % 3 for row in found if row["n_links"]]
     assert linked.count(0) == linked.count(1) >= 500 * (recall - 0.01) and 2 not in linked
 

@@ -40,7 +40,7 @@ def test_coverage_counts_the_words_that_survive_edits():
 def test_a_notice_needs_its_telling_words():
     assert matches_in("Released under the Acme License. Some rights reserved.") == []
     assert matches_in("Licensed under the Apache License, Version 1.1") == []
-    assert matches_in("Distributed under the MIT\nlicense") == [("MIT", 0.8, "under the MIT\nlicense")]
+    assert matches_in("Used under the MIT\nlicense") == [("MIT", 0.8, "under the MIT\nlicense")]
 
 
 def test_every_occurrence_is_reported_in_order():

@@ -31,8 +31,9 @@ def plan(spark, docs):
 
 def test_targets_are_shared_again_until_none_exceeds_three_epochs(plan):
     sizes = {row["source"]: row["source_size"] for row in plan}
-    rest = sum(sizes.values()) - 3 * (sizes[None] + sizes["small"])
-    expected = {"big": rest / 3, "mid": rest * 2 / 3, "small": 3 * sizes["small"], None: 3 * sizes[None]}
+    used_up = {source: 3 * sizes[source] for source in ("small", None)}
+    rest = sum(sizes.values()) - sum(used_up.values())
+    expected = {"big": rest / 3, "mid": rest * 2 / 3, **used_up}
     assert {row["source"]: row["target"] for row in plan} == pytest.approx(expected)
     for source, target in expected.items():
         assert abs(sum(row["taken"] for row in plan if row["source"] == source) - target) <= 60

@@ -58,7 +58,8 @@ def test_matcher_finds_exactly_the_pairs_of_brute_force(spark, threshold):
     texts += [text[: len(text) * tenths // 10] for text in originals for tenths in (5, 8, 9)]
     fingerprinted = with_fingerprints(documents(spark, [*enumerate(texts, 100), *odd_rows()]))
     sets = {row["fingerprint"]: plain_signatures(row["text"]) for row in rows_of(fingerprinted)}
-    scores = {frozenset(pair): jaccard(*map(sets.get, pair)) for pair in itertools.combinations(sets, 2)}
+    pairs = map(frozenset, itertools.combinations(sets, 2))
+    scores = {pair: jaccard(*map(sets.get, pair)) for pair in pairs}
     expected = {pair: score for pair, score in scores.items() if score >= threshold}
     found = similar_fingerprints(fingerprinted, threshold).collect()
     assert len(found) == len(expected) > 20
