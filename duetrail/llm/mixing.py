@@ -4,7 +4,8 @@ Each source queues its documents in a shuffled order, once per epoch. A document
 time is the words that its source has queued up to and including it, divided by the source's
 weight. Sorted by that time, every stretch of the mix holds the sources in proportion to their
 weights, and the mix ends where the budget does. A source that runs out leaves its share to the
-others.
+others. As in worst-case fair queueing (Bennett and Zhang, 1996), a document that would only start
+after its source's target is not served, so no source misses its target by a whole document.
 
 All running sums are taken in sorted ranges, so neither a dominant source nor the global order
 falls to one task, and there may be any number of sources. The plan needs only ids and sizes.
@@ -95,10 +96,10 @@ def plan_mix(
     targets = _with_targets(sources, budget, max_epochs)
     queued = store(join_summary(queued, targets, ["source"], null_safe=True))
 
-    visits = queued.where((size > 0) & (F.col("weight") > 0)).withColumn(
-        "epoch", F.explode(F.lit(list(range(max_epochs))))
-    )
-    finish_time = (F.col("epoch") * F.col("source_size") + F.col("queued")) / F.col("weight")
+    so_far = F.col("epoch") * F.col("source_size") + F.col("queued")
+    finish_time = so_far / F.col("weight")
+    visits = queued.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+    visits = visits.where((size > 0) & (so_far - size < F.col("target")))
     served = (
         with_running(visits, [], [finish_time, *shuffled, "epoch"], sums={"served": size})
         .where(F.col("served") <= budget)

@@ -36,7 +36,7 @@ def test_targets_are_shared_again_until_none_exceeds_three_epochs(plan):
     expected = {"big": rest / 3, "mid": rest * 2 / 3, **used_up}
     assert {row["source"]: row["target"] for row in plan} == pytest.approx(expected)
     for source, target in expected.items():
-        assert abs(sum(row["taken"] for row in plan if row["source"] == source) - target) <= 60
+        assert abs(sum(row["taken"] for row in plan if row["source"] == source) - target) < 40
 
 
 def test_the_mix_is_in_order_of_finish_time_and_ends_at_the_budget(plan):

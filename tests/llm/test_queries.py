@@ -127,8 +127,8 @@ def test_source_mix(run, docs):
     assert values_of(rows, "doc_id", "size") == sizes
     assert sum(targets.values()) == pytest.approx(sum(size for _, size in sizes))
     for source, target in targets.items():
-        taken = sum(row["taken"] for row in rows if row["source"] == source)
-        assert abs(taken - target) <= max(size for _, size in sizes)
+        own = [row for row in rows if row["source"] == source]
+        assert abs(sum(row["taken"] for row in own) - target) < max(row["size"] for row in own)
 
 
 def test_pages_without_boilerplate(run, larger_sample_dir):
