@@ -83,5 +83,7 @@ def unpack(rows: DataFrame, results: Mapping[str, Column] | None = None) -> Data
 
 def one_per_key(rows: DataFrame) -> DataFrame:
     """Any one row of each `key`. Spark thins out the repeats before it shuffles them."""
+    # With the type that a stored key has, a join on the key needs no second shuffle.
+    rows = rows.withColumn("key", F.col("key").cast(rows.schema["key"].dataType.toNullable()))
     place = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
