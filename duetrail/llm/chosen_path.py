@@ -103,8 +103,8 @@ def _sketch_documents(settings: JoinSettings, batches: Batches) -> Batches:
 def _split(members: DataFrame, ways: int, settings: JoinSettings) -> DataFrame:
     """Split each bucket in several `ways`, each on tokens of its own. Lone sets drop out."""
     path, width = F.xxhash64("bucket", "way"), TOKEN_TYPE.itemsize
-    places = (F.pmod(F.hash(path, F.lit(n)), SKETCH_TOKENS) for n in range(settings.tokens_per_split))
-    tokens = (F.substring("sketch", place * width + 1, width) for place in places)
+    draws = (F.hash(path, F.lit(nth)) for nth in range(settings.tokens_per_split))
+    tokens = (F.substring("sketch", F.pmod(at, SKETCH_TOKENS) * width + 1, width) for at in draws)
     children = members.withColumn("way", F.explode(F.sequence(F.lit(1), F.lit(ways)))).select(
         "set_id",
         F.col("bucket").alias("parent"),
@@ -132,7 +132,8 @@ def _search_buckets(min_agreement: int, batches: Batches) -> Batches:
             apart = first[group[first] != group[first + gap]]
             alike = apart[(tokens[apart] == tokens[apart + gap]).sum(axis=1) >= min_agreement]
             group = least_connected(len(rows), group[alike], group[alike + gap])[group]
-        grouped = rows.select(["set_id", "bucket"]).append_column("least", rows["set_id"].take(group))
+        least = rows["set_id"].take(group)
+        grouped = rows.select(["set_id", "bucket"]).append_column("least", least)
         yield grouped.filter(np.bincount(group)[group] > 1)
 
 
@@ -176,14 +177,19 @@ def _tile_visits(groups: DataFrame, sets: DataFrame) -> DataFrame:
     homes = homed.groupBy("home").agg(F.ceil(fill).alias("n_tiles"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("n_tiles"))).alias("tile")
     tiled = store(join_summary(homed, homes, ["home"]).select("set_id", "key", "n_copies", tile))
-    members = groups.join(tiled.select("set_id", "tile"), "set_id")
-    group_tiles = members.select("bucket", "least", "tile").distinct()
-    return (
-        join_summary(groups, group_tiles, ["bucket", "least"])
+    spanning = (
+        groups.join(tiled.select("set_id", "tile"), "set_id")
+        .groupBy("bucket", "least")
+        .agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+        .where(F.size("tiles") > 1)
+    )
+    beyond = (
+        join_summary(groups, spanning, ["bucket", "least"])
         .groupBy("set_id")
-        .agg(F.collect_set("tile").alias("other_tiles"))
-        .join(tiled, "set_id")
+        .agg(F.flatten(F.collect_set("tiles")).alias("tiles"))
     )
+    other_tiles = F.array_union(F.array("tile"), F.coalesce("tiles", F.array()))
+    return tiled.join(beyond, "set_id", "left").withColumn("other_tiles", other_tiles).drop("tiles")
 
 
 def _verify_cells(settings: JoinSettings, batches: Batches) -> Batches:
