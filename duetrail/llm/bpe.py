@@ -1,10 +1,7 @@
-"""Byte-level BPE by dynamic programming over prefixes, in one pass without a shuffle.
+"""Byte-level BPE encoding and decoding, in one pass without a shuffle.
 
-A sequence of tokens is what BPE makes of its bytes exactly if every two neighbours are what BPE
-makes of theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So each prefix
-of a text has just one valid last token: the one that ends there and may follow the last token of
-the prefix before it. The table of these tokens holds the encoding of every prefix, and an entry
-never depends on later bytes, so appending or editing leaves all earlier entries as they are.
+Encoding stores the one valid last token of every byte prefix (see `prefix_tables`), which lets a
+text be appended to or edited without encoding it all again.
 
 Ids are kept as a binary column of little-endian unsigned 32-bit integers, ready for a training
 shard. They equal those of tiktoken's `encode_ordinary`.
@@ -13,34 +10,26 @@ shard. They equal those of tiktoken's `encode_ordinary`.
 from __future__ import annotations
 
 import base64
-import math
 import os
-import struct
-from collections.abc import Callable, Iterator
-from functools import cache, lru_cache, partial
-from itertools import pairwise
+from collections.abc import Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.llm.frames import pack, unicode_text, unpack, use_small_batches
+from duetrail.llm.prefix_tables import ID_TYPE, PrefixEncoder
 
 # The split pattern of the 50k byte-level vocabularies. No token crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-ID_BYTES = 4
+ID_BYTES = ID_TYPE.itemsize
 # Bounds the vocabulary, which travels with every task.
 MAX_TOKENS = 1 << 20
-# A task remembers this many pieces, none longer than this, and this many pairs of tokens.
-CACHED_PIECES, CACHED_PIECE_CHARS, CACHED_PAIRS = 150_000, 64, 150_000
-
-History = list[tuple[float, bytes, bytes]]
 
 
 class Vocabulary(NamedTuple):
@@ -49,6 +38,11 @@ class Vocabulary(NamedTuple):
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
 
+    def tokens(self) -> pa.Array:
+        """The tokens by rank, with null for an unused rank, such as the one after the last."""
+        by_rank = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+
 
 def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
     """Read a `.tiktoken` rank file: by default, the multilingual one in `TOKENIZER_DIR`."""
@@ -60,118 +54,6 @@ def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vo
     return Vocabulary(ranks, pattern)
 
 
-def _merge_history(ranks: dict[bytes, int], tokens: dict[int, bytes], token: int) -> History:
-    """Before each merge that builds a token, and after the last: its rank and the outer parts.
-
-    Empty for a token that merging its bytes does not arrive at.
-    """
-    parts, steps = [bytes([byte]) for byte in tokens[token]], []
-    while True:
-        merges = [ranks.get(left + right, math.inf) for left, right in pairwise(parts)]
-        rank = min(merges, default=math.inf)
-        steps.append((rank, parts[0], parts[-1]))
-        if rank == math.inf:
-            return steps if len(parts) == 1 else []
-        at = merges.index(rank)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-
-def _may_follow(
-    ranks: dict[bytes, int], history: Callable[[int], History], previous: int | None, token: int
-) -> bool:
-    """Whether merges build `token`, and none reaches back into the `previous` one first."""
-    right = history(token)
-    if previous is None or not right:
-        return bool(right)
-    left, left_step, right_step = history(previous), 0, 0
-    while True:
-        (left_rank, _, tail), (right_rank, head, _) = left[left_step], right[right_step]
-        across = ranks.get(tail + head, math.inf)
-        if across < left_rank and across <= right_rank:
-            return False
-        if right_rank < left_rank:
-            right_step += 1
-        elif left_rank < math.inf:
-            left_step += 1
-        else:
-            return True
-
-
-class PrefixEncoder:
-    """One task's encoder. A piece is a match of the split pattern."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.ranks = vocabulary.ranks
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.beginnings = {token[:end] for token in self.ranks for end in range(len(token) + 1)}
-        self.longest = max(map(len, self.ranks))
-        self.split = regex.compile(vocabulary.pattern).findall
-        history = cache(partial(_merge_history, self.ranks, self.tokens))
-        self._may_follow = lru_cache(CACHED_PAIRS)(partial(_may_follow, self.ranks, history))
-        self._known: dict[str, bytes] = {}
-
-    def extend(self, table: list[int], piece: bytes) -> list[int]:
-        """Continue `table`, the last tokens of a piece's first prefixes, to the piece's end."""
-        rank_of, may_follow, beginnings = self.ranks.get, self._may_follow, self.beginnings
-        earliest = max(len(table) - self.longest, 0)
-        for end in range(len(table) + 1, len(piece) + 1):
-            while piece[earliest:end] not in beginnings:
-                earliest += 1
-            for start in range(earliest, end):
-                token = rank_of(piece[start:end])
-                if token is not None and may_follow(table[start - 1] if start else None, token):
-                    table.append(token)
-                    break
-        return table
-
-    def read_ids(self, table: list[int], piece: bytes) -> bytes:
-        """Walk a piece's table back from its end. A piece that is a token is always that token."""
-        if piece in self.ranks:
-            return struct.pack("<I", self.ranks[piece])
-        ids, end = [], len(piece)
-        while end:
-            ids.append(table[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
-
-    def _learn(self, piece: str) -> bytes:
-        raw = piece.encode()
-        ids = self.read_ids(self.extend([], raw), raw)
-        if len(self._known) >= CACHED_PIECES:
-            self._known.clear()
-        if len(piece) <= CACHED_PIECE_CHARS:
-            self._known[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text."""
-        known = self._known.get
-        return b"".join([known(piece) or self._learn(piece) for piece in self.split(text)])
-
-    def revise(self, old_text: str, old_table: list[int], text: str) -> tuple[bytes, list[int]]:
-        """The ids and table of `text`, given the table of an earlier version.
-
-        Entries are computed only from the first changed byte to the end of the last changed piece.
-        """
-        old, new = ([piece.encode() for piece in self.split(t)] for t in (old_text, text))
-        n_before = len(os.path.commonprefix([old, new]))
-        n_after = len(os.path.commonprefix([old[n_before:][::-1], new[n_before:][::-1]]))
-        growth = sum(map(len, new)) - len(old_table)
-        ids, table = [], []
-        for number, piece in enumerate(new):
-            start, n_kept = len(table), 0
-            if number < n_before:
-                n_kept = len(piece)
-            elif number >= len(new) - n_after:
-                start, n_kept = start - growth, len(piece)
-            elif number == n_before < len(old):
-                n_kept = len(os.path.commonprefix([old[number], piece]))
-            entries = self.extend(old_table[start : start + n_kept], piece)
-            ids.append(self.read_ids(entries, piece))
-            table += entries
-        return b"".join(ids), table
-
-
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `ids` and `n_tokens` to every row. A null or empty text has no tokens.
 
@@ -182,9 +64,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary)
+        encoder = PrefixEncoder(vocabulary.tokens(), vocabulary.pattern)
         for texts in batches:
-            yield pa.array(map(encoder.encode, texts.to_pylist()), pa.binary())
+            yield encoder.encode(texts.to_pylist())
 
     # Marked so, the function is not copied into every expression that reads its result.
     encoded = docs.withColumn("ids", encode_texts.asNondeterministic()(unicode_text()))
@@ -203,7 +85,7 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("ids binary, last_tokens array<int>")
     def revise_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary)
+        encoder = PrefixEncoder(vocabulary.tokens(), vocabulary.pattern)
         for versions in batches:
             rows = zip(*(field.to_pylist() for field in versions.flatten()))
             known = (("", [], row[-1]) if None in row else row for row in rows)
@@ -218,13 +100,12 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `ids` stand for; null if they are null, cut or unknown."""
     use_small_batches(rows.sparkSession)
-    by_rank = {rank: token for token, rank in vocabulary.ranks.items()}
-    tokens = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+    tokens = vocabulary.tokens()
 
     @F.arrow_udf("binary")
     def decode_ids(packed: pa.Array) -> pa.Array:
         texts = packed.fill_null(b"").to_pylist()
-        ids = np.minimum(np.frombuffer(b"".join(texts), "<u4"), len(tokens) - 1)
+        ids = np.minimum(np.frombuffer(b"".join(texts), ID_TYPE), len(tokens) - 1)
         bounds = pa.array(np.cumsum([0, *map(len, texts)]) // ID_BYTES, pa.int32())
         parts = pa.ListArray.from_arrays(bounds, tokens.take(ids), mask=packed.is_null())
         return pc.binary_join(parts, b"")

@@ -1,6 +1,7 @@
 """The prefix encoder against tiktoken, and round trips through Spark."""
 
 import struct
+from unittest import mock
 
 import pytest
 import tiktoken
@@ -9,11 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from duetrail.llm import bpe
+from duetrail.llm.prefix_tables import PrefixEncoder
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import rows_of
 
 VOCABULARY = bpe.load_vocabulary()
-ENCODER = bpe.PrefixEncoder(VOCABULARY)
+ENCODER = PrefixEncoder(VOCABULARY.tokens(), VOCABULARY.pattern)
 TEXTS = st.text("ab the'sll19 \n\t\x1c\x85\xa0 éß漢😀.-", max_size=40)
 
 
@@ -29,19 +31,26 @@ def numbers(ids: bytes) -> list[int]:
     return [number for (number,) in struct.iter_unpack("<I", ids)]
 
 
-@given(TEXTS | st.text(st.characters(max_codepoint=0x700)))
+def encoded(encoder, texts) -> list[list[int]]:
+    return list(map(numbers, encoder.encode(texts).to_pylist()))
+
+
+@given(st.lists(TEXTS | st.text(st.characters(max_codepoint=0x700)), max_size=20))
 @settings(max_examples=500, deadline=None)
-def test_ids_equal_those_of_tiktoken(text):
-    assert numbers(ENCODER.encode(text)) == TIKTOKEN.encode_ordinary(text)
+def test_ids_equal_those_of_tiktoken(texts):
+    assert encoded(ENCODER, texts) == list(map(TIKTOKEN.encode_ordinary, texts))
 
 
-@given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc", max_size=30))
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
+    st.lists(st.text("abc", max_size=30), min_size=30, max_size=40),
+)
 @settings(max_examples=500, deadline=None)
-def test_any_ranking_works_even_with_tokens_that_merges_never_reach(tokens, text):
+def test_any_ranking_works_even_with_tokens_that_merges_never_reach(tokens, texts):
     ranked = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(ranked)})
-    expected = tiktoken_of(vocabulary).encode_ordinary(text)
-    assert numbers(bpe.PrefixEncoder(vocabulary).encode(text)) == expected
+    expected = list(map(tiktoken_of(vocabulary).encode_ordinary, texts))
+    assert encoded(PrefixEncoder(vocabulary.tokens(), vocabulary.pattern), texts) == expected
 
 
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
@@ -49,16 +58,16 @@ def test_any_ranking_works_even_with_tokens_that_merges_never_reach(tokens, text
 def test_revising_equals_encoding_afresh(before, removed, added, after):
     old, new = before + removed + after, before + added + after
     revised = ENCODER.revise(old, ENCODER.revise("", [], old)[1], new)
-    assert revised == ENCODER.revise("", [], new) and revised[0] == ENCODER.encode(new)
+    assert revised == ENCODER.revise("", [], new)
+    assert numbers(revised[0]) == TIKTOKEN.encode_ordinary(new)
 
 
 @pytest.mark.parametrize("old", [prose(1, 2000), "lokamite" * 1000], ids=["prose", "one-piece"])
 def test_an_edit_computes_only_the_entries_near_it(old):
-    encoder = bpe.PrefixEncoder(VOCABULARY)
-    table = encoder.revise("", [], old)[1]
-    encoder._may_follow.cache_clear()
-    encoder.revise(old, table, old[:5000] + "new" + old[5000:] if " " in old else old + "new")
-    assert sum(encoder._may_follow.cache_info()[:2]) < 40
+    table = ENCODER.revise("", [], old)[1]
+    with mock.patch.object(ENCODER, "_longest_tokens", wraps=ENCODER._longest_tokens) as computed:
+        ENCODER.revise(old, table, old[:5000] + "new" + old[5000:] if " " in old else old + "new")
+    assert 3 <= len(computed.call_args.args[1]) < 15
 
 
 def test_odd_rows_round_trip(spark):
@@ -87,7 +96,7 @@ def test_stored_tables_serve_an_append(spark):
 
 
 def test_ids_that_are_null_unknown_or_cut_short_decode_to_null(spark):
-    ids = [None, struct.pack("<I", 4_000_000_000), b"\1\0\0", ENCODER.encode("fine"), b""]
+    ids = [None, b"\xff" * 4, b"\1\0\0", ENCODER.encode(["fine"])[0].as_py(), b""]
     rows = spark.createDataFrame([(own,) for own in ids], "ids binary").coalesce(1)
     decoded = [row["decoded"] for row in rows_of(bpe.decode(rows, VOCABULARY))]
     assert decoded == [None, None, None, b"fine", b""]
