@@ -35,10 +35,10 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null texts into consecutive slices. A text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
-    for start, end in pairwise(run_bounds(np.cumsum(sizes) // SLICE_BYTES).tolist()):
+    for start, end in pairwise(run_bounds(np.cumsum(sizes) // n_bytes).tolist()):
         yield slice(start, end)
 
 

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetrail.llm.batches import slices
 from duetrail.llm.frames import pack, unicode_text, unpack, use_small_batches
 from duetrail.llm.prefix_tables import ID_TYPE, PrefixEncoder
 
@@ -30,6 +31,8 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = ID_TYPE.itemsize
 # Bounds the vocabulary, which travels with every task.
 MAX_TOKENS = 1 << 20
+# More bytes at once share more pieces, but take some fifty times their size in memory.
+ENCODED_AT_ONCE = 2 << 20
 
 
 class Vocabulary(NamedTuple):
@@ -66,7 +69,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PrefixEncoder(vocabulary.tokens(), vocabulary.pattern)
         for texts in batches:
-            yield encoder.encode(texts.to_pylist())
+            for part in slices(texts, ENCODED_AT_ONCE):
+                yield encoder.encode(texts[part].to_pylist())
 
     # Marked so, the function is not copied into every expression that reads its result.
     encoded = docs.withColumn("ids", encode_texts.asNondeterministic()(unicode_text()))
