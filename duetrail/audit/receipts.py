@@ -9,9 +9,8 @@ from duetrail.functions.money import or_zero, payment_gap
 from duetrail.operators.joins import join_summary, keep_keys, union_all
 from duetrail.operators.reach import distinct_reach
 from duetrail.plans.indicator import receipt_payments
-from duetrail.plans.linking import credit_lines, named_invoices
+from duetrail.plans.linking import credit_lines, details_by_internal_id, named_invoices
 from duetrail.plans.pooling import sum_credits
-from duetrail.plans.recovery import details_by_internal_id
 from duetrail.sources.schemas import Sources
 from duetrail.sources.storage import materialize_all
 

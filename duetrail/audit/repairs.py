@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from duetrail.audit.suggestions import near_miss_links
 from duetrail.operators.joins import drop_keys, join_salted, join_summary, union_all
 from duetrail.operators.running import with_running
+from duetrail.plans.linking import details_by_internal_id
 from duetrail.plans.preparation import prepare
-from duetrail.plans.recovery import details_by_internal_id
 from duetrail.quality.deliveries import repeated_rows
 from duetrail.quality.keys import name_variants
 from duetrail.sources.exports import load_sources

@@ -98,9 +98,21 @@ def join_salted(
     rows of output over the tasks. Other keys have one slot and are not copied; if one of them has
     many left rows, adaptive execution splits those.
     """
+    frequent = frequent_keys(right, on, FREQUENT_ROWS)
+    return join_in_slots(left, right, on, frequent, how, spread_by)
+
+
+def join_in_slots(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    frequent: DataFrame | None,
+    how: str = "inner",
+    spread_by: str = "src_row",
+) -> DataFrame:
+    """`join_salted` for a caller that has the `frequent_keys` of the right side already."""
     on = list(on)
     right = right.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
-    frequent = frequent_keys(right.where(F.col(spread_by).isNotNull()), on, FREQUENT_ROWS)
     if frequent is None:
         return left.join(right, on, how)
 

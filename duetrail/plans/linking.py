@@ -11,14 +11,23 @@ Use these steps where the rows themselves are wanted. `rollup` gives totals with
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duetrail.functions.keys import internal_key
 from duetrail.functions.money import amount_days
 from duetrail.functions.times import elapsed_days
-from duetrail.operators.joins import join_salted, keep_keys, union_all
+from duetrail.operators.joins import (
+    FREQUENT_ROWS,
+    frequent_keys,
+    join_in_slots,
+    keep_keys,
+    union_all,
+)
+from duetrail.session import run_together
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
 
 # Called on a table that several results read, to store it once.
@@ -29,6 +38,15 @@ LINK_COLUMNS = (*RECEIPT_COLUMNS, "entry_id", "invoice_no", "invoiced_at")
 REFERENCE_COLUMNS = (*LINK_COLUMNS, "account_name", "payment_ref")
 CREDIT_COLUMNS = (*REFERENCE_COLUMNS, "paid_at", "credit")
 LEDGER_COLUMNS = ("src_row", "entry_id", "account_name", "payment_ref", "paid_at", "credit")
+# The exports that a link leads into, and by which key.
+_LINKS = (
+    ("receivables", "receipt_no"),
+    ("applications", "receipt_no"),
+    ("ledger", "entry_id"),
+    ("ledger", "payment_ref"),
+    ("receipt_details", "invoice_no"),
+    ("receipt_details", "internal_id"),
+)
 
 
 class Split(NamedTuple):
@@ -48,11 +66,38 @@ def split_unmatched(rows: DataFrame, column: str) -> Split:
     return Split(rows.where(F.col(column).isNotNull()), rows.where(F.col(column).isNull()))
 
 
+def details_by_internal_id(sources: Sources) -> DataFrame:
+    """The details with `internal_id`: their labels hold that id, not the printed number."""
+    return sources.receipt_details.withColumn("internal_id", internal_key(F.col("receipt_no")))
+
+
+@lru_cache(maxsize=8)
+def _frequent_links(sources: Sources) -> dict[tuple[str, str], DataFrame | None]:
+    """The frequent keys of every link into the exports at hand, all sought at the same time."""
+    tables = sources.tables()
+    if "receipt_details" in tables:
+        tables["receipt_details"] = details_by_internal_id(sources)
+    searches = {
+        (name, key): partial(frequent_keys, tables[name], sources.key(key), FREQUENT_ROWS)
+        for name, key in _LINKS
+        if name in tables
+    }
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(searches, run_together(spark, searches.values())))
+
+
+def follow_link(
+    rows: DataFrame, found: DataFrame, sources: Sources, link: tuple[str, str], how: str = "left"
+) -> DataFrame:
+    """Join `found`, taken from the export that `link` names, splitting its frequent keys."""
+    return join_in_slots(rows, found, sources.key(link[1]), _frequent_links(sources)[link], how)
+
+
 def attach_entries(sources: Sources) -> DataFrame:
     """Each receipts row once per journal entry, or once with a null entry."""
     receipts = sources.receipts.select(sources.key(*RECEIPT_COLUMNS))
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
-    linked = join_salted(receipts, entries, sources.key("receipt_no"), "left")
+    linked = follow_link(receipts, entries, sources, ("receivables", "receipt_no"))
     return linked.select(sources.key(*RECEIPT_COLUMNS, "entry_id"))
 
 
@@ -61,7 +106,7 @@ def attach_invoices(links: DataFrame, sources: Sources) -> DataFrame:
     invoices = sources.applications.select(
         sources.key("receipt_no", "invoice_no", "invoiced_at", "src_row")
     )
-    linked = join_salted(links, invoices, sources.key("receipt_no"), "left")
+    linked = follow_link(links, invoices, sources, ("applications", "receipt_no"))
     return linked.select(sources.key(*LINK_COLUMNS))
 
 
@@ -73,7 +118,7 @@ def match_receipts(sources: Sources, share: Share = unshared) -> Split:
 def attach_references(links: DataFrame, sources: Sources) -> DataFrame:
     """Each row once per ledger line of its entry, with that line's account and reference."""
     lines = sources.ledger.select(sources.key("entry_id", "account_name", "payment_ref", "src_row"))
-    linked = join_salted(links, lines, sources.key("entry_id"), "left")
+    linked = follow_link(links, lines, sources, ("ledger", "entry_id"))
     return linked.select(sources.key(*REFERENCE_COLUMNS))
 
 
@@ -92,17 +137,18 @@ def credits_or_blank(ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return union_all([credit_lines(ledger), blank])
 
 
-def attach_credits(links: DataFrame, credits: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each row once per line of `credits` that has its reference."""
-    credits = credits.select(*scope, "payment_ref", "paid_at", "credit", "src_row")
-    return join_salted(links, credits, [*scope, "payment_ref"]).select(*scope, *CREDIT_COLUMNS)
+def attach_credits(links: DataFrame, sources: Sources) -> DataFrame:
+    """Each row once per line of `credits_or_blank` that has its reference."""
+    credits = credits_or_blank(sources.ledger, sources.scope)
+    credits = credits.select(sources.key("payment_ref", "paid_at", "credit", "src_row"))
+    linked = follow_link(links, credits, sources, ("ledger", "payment_ref"), "inner")
+    return linked.select(sources.key(*CREDIT_COLUMNS))
 
 
 def trace_payments(matched: DataFrame, sources: Sources, share: Share = unshared) -> Split:
     """Follow entries to their ledger credits, and set aside the links with no reference."""
     links = split_unmatched(share(attach_references(matched, sources)), "payment_ref")
-    credits = credits_or_blank(sources.ledger, sources.scope)
-    return Split(attach_credits(links.matched, credits, sources.scope), links.unmatched)
+    return Split(attach_credits(links.matched, sources), links.unmatched)
 
 
 def with_days(credits: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from duetrail.functions.keys import RECEIPT_PATTERN, entry_key, invoice_number,
 from duetrail.operators.joins import union_all
 from duetrail.sources.exports import read_exports
 from duetrail.sources.schemas import TRACING_SOURCES, Sources
+from duetrail.sources.storage import materialize_all, release
 
 _KEYS = {
     "receipt_no": ("receipt_label", receipt_number),
@@ -43,6 +46,22 @@ def prepare(exports: Sources) -> Sources:
     return exports.transform(drop_non_receipts).transform(derive_keys)
 
 
+@contextmanager
+def prepared_once(exports: Sources) -> Iterator[Sources]:
+    """`prepare` for a job that reads the sources often: the labels are parsed and dropped once."""
+    sources = prepare(exports)
+    labelled = {
+        name: table.drop("receipt_label", "invoice_label")
+        for name, table in sources.tables().items()
+        if "receipt_label" in table.columns
+    }
+    stored = materialize_all(*labelled.values())
+    try:
+        yield replace(sources, **dict(zip(labelled, stored)))
+    finally:
+        release(*stored)
+
+
 def read_prepared(
     spark: SparkSession, data_dir: str, names: Sequence[str] = TRACING_SOURCES
 ) -> Sources:

@@ -18,7 +18,7 @@ from duetrail.plans.linking import (
     unshared,
     with_days,
 )
-from duetrail.plans.preparation import prepare
+from duetrail.plans.preparation import prepared_once
 from duetrail.plans.recovery import recover_entries, recover_invoices, union_payments
 from duetrail.session import run_together
 from duetrail.sources.exports import load_sources
@@ -138,8 +138,8 @@ def read_report(spark: SparkSession, folder: str) -> Report:
 
 def publish_report(exports: Sources, output: str, kind: str = "full") -> ReportRun:
     """Replace the report in `output`, all four tables or none, and log the stage counts."""
-    spark, sources = exports.ledger.sparkSession, prepare(exports)
-    with new_version(spark, output) as location:
+    spark = exports.ledger.sparkSession
+    with prepared_once(exports) as sources, new_version(spark, output) as location:
         report, counts = run_together(
             spark,
             [

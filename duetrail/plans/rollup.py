@@ -10,6 +10,7 @@ the busy references even that. The plan is the same for books of every size.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from duetrail.plans.pooling import (
     pool_busy_keys,
     with_amount_days,
 )
+from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
 
 # A missing entry, or one that the ledger lacks, is one link without a reference.
@@ -164,8 +166,8 @@ def all_parts(sources: Sources) -> DataFrame:
 
     payments = sources.receipt_details.where(F.col("payment").isNotNull())
     payments = payments.withColumns({"credit": F.col("payment"), "paid_at": F.col("value_date")})
-    details = pooled(payments, "invoice_no", False)
-    credits = pooled(credit_lines(sources.ledger), "payment_ref", True)
+    kinds = (payments, "invoice_no", False), (credit_lines(sources.ledger), "payment_ref", True)
+    details, credits = run_together(payments.sparkSession, [partial(pooled, *own) for own in kinds])
 
     lines, is_traced = entry_lines(sources.ledger, sources.scope), F.col("is_traced")
     credited = (

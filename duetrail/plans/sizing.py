@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_summary, union_all
-from duetrail.plans.recovery import details_by_internal_id
+from duetrail.plans.linking import details_by_internal_id
 from duetrail.plans.rollup import recovery_factors, traced_parts
 from duetrail.sources.schemas import Sources
 
