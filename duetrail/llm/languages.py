@@ -128,7 +128,8 @@ def learn_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
     if space.dimensions % 64 or not 1 <= space.gram_letters <= 3:
         raise ValueError("dimensions must be a multiple of 64, and gram_letters 1, 2 or 3")
     use_small_batches(docs.sparkSession)
-    labelled = docs.select(F.col("lang").cast("string"), unicode_text().alias("text")).dropna()
+    lang = F.col("lang").cast("string")
+    labelled = docs.where(lang.isNotNull()).select(lang, unicode_text().alias("text"))
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
 
