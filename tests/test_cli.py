@@ -3,10 +3,12 @@
 import pytest
 
 from duetrail.cli import main
+from duetrail.plans.indicator import INDICATOR_TYPES
 from duetrail.sources.exports import locations_in
 from duetrail.sources.storage import read_published
+from duetrail.workbooks.export import SHEET_NAMES
 from tests.support.uploads import golden_workbook
-from tests.support.xlsx import HEADERS
+from tests.support.xlsx import HEADERS, workbook
 
 
 @pytest.fixture
@@ -65,3 +67,26 @@ def test_query(run, spark, golden_dir, tmp_path):
         "traced",
         "traced",
     ]
+
+
+def test_a_broken_file_stops_a_report_but_not_a_load(run, spark, tmp_path):
+    files = {source: tmp_path / f"{source}.xlsx" for source in HEADERS}
+    for source, file in files.items():
+        file.write_bytes(b"" if source == "ledger" else golden_workbook(source))
+    assert run("report", format="xlsx", output=f"{tmp_path}/report", **files) == 2
+    refused = read_published(spark, f"{tmp_path}/report/refused", "failed_files")
+    assert [file.path for file in refused.collect()] == ["ledger.xlsx"]
+    assert run("load", output=f"{tmp_path}/tables", **files) == 0
+    assert read_published(spark, f"{tmp_path}/tables", "files").where("status = 'ok'").count() == 4
+
+
+def test_analyse_one_workbook(run, spark, tmp_path):
+    rows = [list(INDICATOR_TYPES), ["Alba", "1", 10, 10, "5", "F1", "A", 12.5, 0]]
+    (tmp_path / "kept.xlsx").write_bytes(workbook({SHEET_NAMES[0]: rows}))
+    assert run("analyse", workbooks=tmp_path / "kept.xlsx", output=tmp_path / "out") == 0
+    assert read_published(spark, f"{tmp_path}/out", "kpis").first().mean_days == 12.5
+
+
+def test_repair(run, spark, golden_dir, tmp_path):
+    assert run("repair", output=tmp_path, **locations_in(golden_dir)) == 0
+    assert not read_published(spark, str(tmp_path), "change_log").isEmpty()
