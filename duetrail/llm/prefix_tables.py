@@ -96,7 +96,7 @@ class PrefixEncoder:
         return verdicts
 
     def _longest_tokens(self, data: np.ndarray, ends: np.ndarray, floors: np.ndarray) -> np.ndarray:
-        """For each of `ends`, the longest token that ends there and begins at or after its floor."""
+        """For each of `ends`, the longest token that ends there and stays above its floor."""
         longest, walking, node = np.empty(len(ends), np.int32), np.arange(len(ends)), np.int64(0)
         while len(walking):
             node = self._edges.get_indexer(node * 256 + data[ends]) + 1
