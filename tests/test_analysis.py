@@ -28,7 +28,7 @@ def test_analysis_by_hand(spark, saved_report, tmp_path):
     assert tuple(analysis.kpis.first()) == (15.0, 2, 5, 8.0, 22.0, "15.00")
     assert [row.customer for row in analysis.customers.collect()] == ["Alba", "Boreal"]
     by_customer = [tuple(row) for row in analysis.days_by_customer.collect()]
-    assert by_customer == [(1, "Alba", 2, 15.0), (1, "Boreal", 1, 8.0)]
+    assert by_customer == [(1, "Alba", 2, 15.0, 1800), (1, "Boreal", 1, 8.0, 3200)]
     assert values_of(analysis.chosen_summary, "customer", "collected_text", "mean_days_text") == [
         ("Alba", "1,800.00", "15.00"),
         ("Boreal", "3,200.00", "8.00"),

@@ -66,14 +66,17 @@ def test_split_payments_by_hand(spark, tmp_path):
             ("93", "Cheques", "E", "2024-02-03", -40),
         ],
     )
-    matches = queries.split_payment_matching(spark, books)
-    assert values_of(matches, "receipt_no", "ledger_row", "n_credits", "basis") == [
+    columns = ("receipt_no", "ledger_row", "n_credits", "basis")
+    timely = values_of(queries.split_payment_matching(spark, books, max_delay=189), *columns)
+    assert timely == [
         ("1", 3, 2, "same_intake"),
         ("1", 4, 2, "same_intake"),
         ("3", 5, 1, "own_entry"),
         ("4", 6, 2, "same_instrument"),
         ("4", 7, 2, "same_instrument"),
     ]
+    however_late = values_of(queries.split_payment_matching(spark, books), *columns)
+    assert however_late == [*timely, ("6", 8, 1, "same_instrument")]
 
 
 def _valid_matches(spark, data_dir) -> dict:
