@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from duetrail.llm import frames
-from duetrail.llm.batches import slices, whole_groups
+from duetrail.llm.batches import SLICE_BYTES, slices, whole_groups
 from duetrail.llm.frames import evaluated_once, row_key, sorted_groups, store, whole_text
-from duetrail.llm.suffixes import repeated_windows, sample_suffixes
+from duetrail.llm.suffixes import evident_repeats, repeated_windows, sample_suffixes
 from duetrail.operators.joins import join_summary, keep_keys, union_all
 from duetrail.session import task_count
 from duetrail.sources.storage import materialize_sorted, release
@@ -51,17 +51,42 @@ class Level(NamedTuple):
     suffixes: DataFrame
 
 
+def _segments(batches: Batches, length: int) -> Batches:
+    """Slices of texts, with long ones cut so that every window lies in exactly one segment."""
+    for rows in batches:
+        cuts = [
+            (number, start, text[start : start + SLICE_BYTES + length - 1])
+            for number, text in enumerate(rows["bytes"].to_pylist())
+            for start in range(0, len(text) - length + 1, SLICE_BYTES)
+        ]
+        if cuts:
+            numbers, starts, parts = map(pa.array, zip(*cuts))
+            documents = {name: rows[name].take(numbers) for name in _DOCUMENT}
+            segments = pa.record_batch(documents | {"start": starts, "bytes": parts})
+            yield from (segments[part] for part in slices(parts))
+
+
 def _sample(length: int, head_bytes: int, batches: Batches) -> Batches:
-    for rows in (batch[part] for batch in batches for part in slices(batch["bytes"])):
+    """Sampled suffixes, and, without `lead` or `head`, runs of windows already known to repeat.
+
+    Of the suffixes of one slice that own the same bytes, only one is passed on. A text that says
+    one thing over and over thus costs the index next to nothing.
+    """
+    for rows in _segments(batches, length):
         found = sample_suffixes(rows["bytes"].to_pylist(), length, head_bytes)
-        heads = pa.Array.from_buffers(
-            pa.binary(head_bytes), len(found.head), [None, pa.py_buffer(found.head.tobytes())]
-        )
-        yield pa.record_batch(
-            {name: rows[name].take(found.text) for name in _DOCUMENT}
-            | {name: getattr(found, name).astype(np.int32) for name in _WINDOWS}
-            | {"head": heads.cast(pa.binary())}
-        )
+        starts = rows["start"].to_numpy()[found.text] + found.start
+        kept, (runs, run_windows) = np.unique(found.original), evident_repeats(found)
+        heads = pa.array(found.head[kept].view(f"S{head_bytes}").ravel(), pa.binary(head_bytes))
+        for chosen, n_windows, lead, head in (
+            (kept, found.n_windows[kept], found.lead[kept], heads),
+            (runs, run_windows, pa.nulls(len(runs)), pa.nulls(len(runs))),
+        ):
+            windows = zip(_WINDOWS, (starts[chosen], lead, n_windows))
+            yield pa.record_batch(
+                {name: rows[name].take(found.text[chosen]) for name in _DOCUMENT}
+                | {name: pa.array(values, pa.int32()) for name, values in windows}
+                | {"head": head.cast(pa.binary())}
+            )
 
 
 def _scan_ties(length: int, batches: Batches) -> Batches:
@@ -119,8 +144,9 @@ def _resolve_ties(excerpts: DataFrame, length: int) -> Iterator[DataFrame]:
         if ties.where(is_large).isEmpty():
             release(variants, ties)
             return
-        excerpts = _into_bands(store(keep_keys(variants, ties.where(is_large), ["tie"])), width, length)
+        large = store(keep_keys(variants, store(ties.where(is_large)), ["tie"]))
         release(variants, ties)
+        excerpts = _into_bands(large, width, length)
 
 
 class SuffixIndex:
@@ -165,17 +191,19 @@ class SuffixIndex:
             f"doc_id {texts.dtypes[0][1]}, content long, start int, lead int, n_windows int, "
             "head binary"
         )
-        sampled = store(texts.mapInArrow(partial(_sample, self.min_length, self.head_bytes), schema))
-        heads = sampled.groupBy("head").agg(F.count("*").alias("n"), *_any_row(_SUFFIX))
+        sample = partial(_sample, self.min_length, self.head_bytes)
+        sampled = store(texts.mapInArrow(sample, schema))
+        suffixes, evident = sampled.where("head IS NOT NULL"), sampled.where("head IS NULL")
+        heads = suffixes.groupBy("head").agg(F.count("*").alias("n"), *_any_row(_SUFFIX))
         entries = heads.select("head", F.struct(*_SUFFIX).alias("suffix"), "n")
         batch = self._as_level(1, entries.repartition(self._buckets, "head"))
 
         self._merge_equal_levels()
         shared = batch.suffixes.where("n > 1").select("head")
-        tied = [join_summary(sampled, shared, ["head"], "left_semi").drop("head")]
+        tied = [evident, join_summary(suffixes, shared, ["head"], "left_semi")]
         for level in self.levels:
             tied.append(self._merge_scan(batch, level).select(F.inline(F.array("newer", "older"))))
-        self._tied.append(store(union_all(tied)))
+        self._tied.append(store(union_all(tied).drop("head")))
         self._texts.append(texts)
         self.levels.append(batch)
         release(sampled)
@@ -186,7 +214,7 @@ class SuffixIndex:
 
     def _tied_excerpts(self) -> DataFrame:
         """Every tied suffix with the bytes of its windows."""
-        wanted = union_all(self._tied).groupBy(*_DOCUMENT)
+        wanted = union_all(self._tied).where("lead IS NOT NULL").groupBy(*_DOCUMENT)
         wanted = wanted.agg(F.collect_set(F.struct(*_WINDOWS)).alias("suffixes"))
 
         def read(text: Column) -> Column:
@@ -205,7 +233,9 @@ class SuffixIndex:
 
     def repeated_spans(self) -> DataFrame:
         """Spans that together cover the repeats, as (key, start, end). They may overlap."""
-        spans = union_all(_resolve_ties(self._tied_excerpts(), self.min_length))
+        end = F.col("start") + F.col("n_windows") + self.min_length - 1
+        evident = union_all(self._tied).where("lead IS NULL").withColumn("end", end)
+        spans = union_all([evident, *_resolve_ties(self._tied_excerpts(), self.min_length)])
         return spans.select(F.struct(*_DOCUMENT).alias("key"), "start", "end")
 
 
@@ -224,7 +254,8 @@ def _cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame, repeated_spans: DataFrame) -> DataFrame:
     """Add `removed_spans`, the maximal repeated runs of bytes, and the `kept_bytes` between."""
-    spans = repeated_spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    span = F.struct("start", "end")
+    spans = repeated_spans.groupBy("key").agg(F.collect_set(span).alias("spans"))
     rows = join_summary(frames.pack(docs, key=row_key(whole_text())), spans, ["key"], "left")
     cut_spans = F.arrow_udf(_cut_spans, from_arrow_type(_CUT_TEXT))
     cut = cut_spans(whole_text("row.text").cast("binary"), "spans.start", "spans.end")

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from duetrail.llm.batches import run_bounds, scramble
 
@@ -19,12 +20,16 @@ _BYTE_HASHES = scramble(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
 
 class Samples(NamedTuple):
-    """Sampled suffixes. Each owns `n_windows` of its `text`, from `lead` bytes before it on."""
+    """Sampled suffixes. Each owns `n_windows` of its `text`, from `start`, `lead` bytes before it.
+
+    `original` is the first sample whose windows are the very same bytes: often the sample itself.
+    """
 
     text: np.ndarray
     start: np.ndarray
     lead: np.ndarray
     n_windows: np.ndarray
+    original: np.ndarray
     head: np.ndarray
 
 
@@ -42,8 +47,9 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def sample_suffixes(texts: list[bytes], length: int, head_bytes: int) -> Samples:
-    """The suffixes that own the windows of some texts: about two per `length - head_bytes` bytes."""
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    """The suffixes that own the texts' windows: about two per `length - head_bytes` bytes."""
+    joined = b"".join(texts)
+    data = np.frombuffer(joined, np.uint8)
     hashes = _slide(_BYTE_HASHES.take(data), head_bytes, _hash_pair)
     ranked = hashes.astype(np.uint64) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     owner = _slide(ranked, length - head_bytes + 1, np.minimum).astype(np.int32)
@@ -54,8 +60,17 @@ def sample_suffixes(texts: list[bytes], length: int, head_bytes: int) -> Samples
     is_inside = owner[bounds[:-1]] >= 0
     first, n_windows = bounds[:-1][is_inside], np.diff(bounds)[is_inside]
     text = np.searchsorted(offsets, first, "right") - 1
-    heads = data[owner[first, None] + np.arange(head_bytes)]
-    return Samples(text, first - offsets[text], owner[first] - first, n_windows, heads)
+    edges, seen = zip(first.tolist(), (first + n_windows + length - 1).tolist()), {}
+    original = np.array([seen.setdefault(joined[slice(*own)], n) for n, own in enumerate(edges)])
+    heads = sliding_window_view(data, head_bytes)[owner[first]]
+    return Samples(text, first - offsets[text], owner[first] - first, n_windows, original, heads)
+
+
+def evident_repeats(samples: Samples) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of samples that have a twin among these: each run's first sample and its windows."""
+    has_twin = np.bincount(samples.original)[samples.original] > 1
+    firsts = run_bounds(np.where(has_twin, samples.text, -1))[:-1]
+    return firsts[has_twin[firsts]], np.add.reduceat(samples.n_windows, firsts)[has_twin[firsts]]
 
 
 def _sorted_order(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ from itertools import compress, groupby
 import pytest
 
 from duetrail.llm import suffix_index
+from duetrail.llm.batches import SLICE_BYTES
 from duetrail.llm.suffix_index import SuffixIndex, cut_repeats, remove_repeats
 from tests.llm.corpus import altered, documents, odd_rows, plan_of, prose
 from tests.support.compare import rows_of
@@ -59,5 +60,14 @@ def test_batches_merge_into_few_levels_and_large_ties_are_split(spark, monkeypat
     assert_as_brute_force(cut_repeats(documents(spark, rows), index.repeated_spans()), 250, 18)
 
 
+def test_texts_far_longer_than_a_slice(spark):
+    rng = random.Random(0)
+    unique, seam = rng.randbytes(SLICE_BYTES).hex(), slice(SLICE_BYTES - 100, SLICE_BYTES + 100)
+    rows = [(1, "=" * 5_000_000), (2, unique), (3, f"<{unique[seam]}>"), (4, "\0" * 300 + "end")]
+    cut = rows_of(remove_repeats(documents(spark, rows)).orderBy("doc_id").select("removed_spans"))
+    spans = [[(span["start"], span["end"]) for span in row["removed_spans"]] for row in cut]
+    assert spans == [[(0, 5_000_000)], [(seam.start, seam.stop)], [(1, 201)], [(0, 300)]]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
