@@ -22,6 +22,8 @@ from duetrail.operators.joins import drop_keys, join_summary
 from duetrail.operators.running import with_running
 from duetrail.sources.storage import release
 
+DIGEST_BYTES = 16
+
 _TURN_KEY = ["conv_id", "turn", "role", "digest"]
 
 
@@ -34,12 +36,16 @@ class ChatTemplate(NamedTuple):
     trained_role: str = "assistant"
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * DIGEST_BYTES))
+
+
 def _logged_turns(turns: DataFrame) -> DataFrame:
     return turns.select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.sha2(whole_text(), 256).alias("digest"),
+        _digest(whole_text()).alias("digest"),
         whole_text().alias("text"),
     )
 
@@ -81,6 +87,16 @@ def maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return drop_keys(complete, prefixes.where(~is_last), ["prefix"]).drop("prefix")
 
 
+def _in_order(turns: Column) -> Column:
+    """Sort gathered turns as `turn_prefixes` numbers them."""
+
+    def sortable(turn: Column) -> Column:
+        role, text = turn["role"].alias("role"), turn["text"].alias("text")
+        return F.struct(turn["turn"], role, _digest(turn["text"]), text)
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def _rendered(turns: Column, template: ChatTemplate) -> Column:
     before_role, after_role, after_text = map(F.lit, template[:3])
 
@@ -113,16 +129,24 @@ def format_chats(
     in parts 1, 2 and so on. `trained_spans` are the turns of the template's trained role with
     their end markers, from `start` up to `end` in code points from 0. Texts are not escaped, so
     mask by these spans rather than by searching for markers.
+
+    Texts are shuffled straight to their part. Only turns beyond a first part have to look it up.
     """
-    prefixes = turn_prefixes(turns)
-    kept = join_summary(
-        prefixes.drop("prefix"), maximal_conversations(prefixes), ["conv_id"], null_safe=True
-    )
-    part = F.floor((F.col("position") - 1) / turns_per_part).alias("part")
+    prefixes, earlier_turns = turn_prefixes(turns), F.col("position") - 1
+    part = F.zeroifnull(F.floor(earlier_turns / turns_per_part)).alias("part")
+    key = F.struct("conv_id", part).alias("key")
+    openings = prefixes.where(earlier_turns % turns_per_part == 0)
+    kept = join_summary(openings, maximal_conversations(prefixes), ["conv_id"], null_safe=True)
+    kept = store(kept.select(key, "n_turns", "n_copies"))
+    late = store(prefixes.where(earlier_turns >= turns_per_part).select(*_TURN_KEY, "position"))
+    release(prefixes)
+
     parts = (
-        join_summary(_logged_turns(turns), kept, _TURN_KEY, null_safe=True)
-        .groupBy("conv_id", part, "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "role", "text"))).alias("turns"))
+        join_summary(_logged_turns(turns), late, _TURN_KEY, "left", null_safe=True)
+        .groupBy(key)
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .join(kept, "key")
+        .select("key.*", "n_turns", "n_copies", _in_order(F.col("turns")).alias("turns"))
     )
     results = {
         "text": _rendered(F.col("turns"), template),

@@ -1,6 +1,7 @@
 """Collapsing and rendering chat logs. All turns are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,21 @@ def test_a_long_conversation_goes_on_in_parts(spark):
     assert "".join(part[2] for part in parts) == "".join(f"<user>{n};" for n in range(2500))
 
 
+def test_tied_and_repeated_turns_keep_their_order_across_parts(shuffling_spark):
+    rng = random.Random(0)
+    places, roles = [None, 0, 1], [None, "user", "assistant"]
+    rows = [(None, rng.choice(places), rng.choice(roles), str(n)) for n in range(30)]
+
+    def order(row):
+        _, turn, role, text = row
+        return -1 if turn is None else turn, role or "unknown", sha256(text.encode()).digest()
+
+    blocks = [f"<{role or 'unknown'}>{text};" for *_, role, text in sorted(rows, key=order)]
+    parts = format_chats(log(shuffling_spark, rows * 2), PLAIN, turns_per_part=4)
+    expected = [(n, 30, "".join(blocks[4 * n : 4 * n + 4])) for n in range(8)]
+    assert values_of(parts, "part", "n_turns", "text") == expected
+
+
 def test_odd_rows(spark):
     long = "word " * 200_000
     rows = [
