@@ -11,6 +11,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
 4. The groups are verified on their whole texts. Each set belongs to one bounded tile, and each
    pair of tiles that a group connects is compared once. So a link is counted once however many
    runs found it, and pairs never become rows, even among thousands of near copies.
+5. A crowd that fills several tiles is first compared to one centre (see `cores`). The sets close
+   to it are proven to be linked, so their tiles are not compared with each other.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from duetrail.llm import frames
 from duetrail.llm.batches import run_bounds, slices, whole_groups
+from duetrail.llm.cores import NO_CORE, core_links, find_cores
 from duetrail.llm.frames import one_per_key, row_key, sorted_groups, store, unicode_text, whole_text
 from duetrail.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, jaccard_matrix, shingle_sets, sketches
 from duetrail.operators.graph import connected_components, least_connected
@@ -167,29 +170,55 @@ def _candidate_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return groups
 
 
-def _tile_visits(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each set in a group: its own `tile`, and the `other_tiles` that it must be compared to.
+def _deal_into_tiles(homed: DataFrame) -> DataFrame:
+    alike = ["home", "core"]
+    homed = homed.select("set_id", "key", "n_copies", "n_shingles", *alike)
+    fill = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)
+    sized = join_summary(homed, homed.groupBy(alike).agg(F.ceil(fill).alias("n_tiles")), alike)
+    dealt = sized.withColumn("nth", F.pmod(F.xxhash64("set_id"), F.col("n_tiles")))
+    return store(dealt.withColumn("tile", F.xxhash64(*alike, "nth")))
+
+
+def _tiled_sets(
+    groups: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """Each set in a group with its `tile` and its `core`, if any. A core has tiles of its own.
 
     Sets are tiled by the least set that they share a group with, so most groups lie in one tile.
     """
     homed = groups.groupBy("set_id").agg(F.min("least").alias("home")).join(sets, "set_id")
-    fill = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)
-    homes = homed.groupBy("home").agg(F.ceil(fill).alias("n_tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("n_tiles"))).alias("tile")
-    tiled = store(join_summary(homed, homes, ["home"]).select("set_id", "key", "n_copies", tile))
+    tiled = _deal_into_tiles(homed.withColumn("core", F.lit(NO_CORE)))
+    crowds = tiled.where(F.col("n_tiles") > 1)
+    if crowds.isEmpty():
+        return tiled
+    cores = find_cores(texts, crowds, settings.shingle_words, settings.threshold)
+    cored = tiled.drop("core").join(cores, "set_id", "left").fillna({"core": NO_CORE})
+    retiled = _deal_into_tiles(cored)
+    release(tiled, cores)
+    return retiled
+
+
+def _tile_visits(groups: DataFrame, tiled: DataFrame) -> DataFrame:
+    """Add the `other_tiles` to compare each set to: those of its groups, but for its own core's."""
+    core, is_loose = F.col("core"), F.col("core") == NO_CORE
+    members = groups.join(tiled.select("set_id", "tile", "core"), "set_id")
+    unproven = F.filter("tiles", lambda other: is_loose | (other["core"] != core))
     spanning = (
-        groups.join(tiled.select("set_id", "tile"), "set_id")
-        .groupBy("bucket", "least")
-        .agg(F.sort_array(F.collect_set("tile")).alias("tiles"))
+        members.groupBy("bucket", "least")
+        .agg(F.sort_array(F.collect_set(F.struct("tile", "core"))).alias("tiles"))
         .where(F.size("tiles") > 1)
+        .withColumn("core", F.explode(F.array_distinct("tiles.core")))
+        .withColumn("tiles", unproven["tile"])
     )
     beyond = (
-        join_summary(groups, spanning, ["bucket", "least"])
+        join_summary(members, spanning, ["bucket", "least", "core"])
         .groupBy("set_id")
         .agg(F.flatten(F.collect_set("tiles")).alias("tiles"))
     )
-    other_tiles = F.array_union(F.array("tile"), F.coalesce("tiles", F.array()))
-    return tiled.join(beyond, "set_id", "left").withColumn("other_tiles", other_tiles).drop("tiles")
+    own = F.when(is_loose, F.array("tile")).otherwise(F.array())
+    other_tiles = F.array_union(own, F.coalesce("tiles", F.array())).alias("other_tiles")
+    visiting = tiled.join(beyond, "set_id", "left")
+    return visiting.select("set_id", "key", "n_copies", "tile", other_tiles)
 
 
 def _verify_cells(settings: JoinSettings, batches: Batches) -> Batches:
@@ -251,8 +280,9 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     groups = _candidate_groups(sets, settings)
-    visits = store(_tile_visits(groups, sets))
-    links = store(_verified_links(texts, visits, settings))
+    tiled = _tiled_sets(groups, sets, texts, settings)
+    visits = store(_tile_visits(groups, tiled))
+    links = store(union_all([_verified_links(texts, visits, settings), core_links(tiled)]))
 
     components = connected_components(links.select("set_id", "linked_to")).toDF("set_id", "root")
     linked = store(
@@ -261,7 +291,7 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         .join(components, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    release(sets, groups, visits, links)
+    release(sets, groups, tiled, visits, links)
     classes = linked.groupBy("root").agg(
         F.min(nulls_last)["key"].alias("class_key"), F.sum("n_copies").alias("class_size")
     )

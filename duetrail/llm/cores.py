@@ -1,0 +1,85 @@
+"""The core of a crowd of near copies: sets that are all linked, with no need to compare them.
+
+Jaccard distance obeys the triangle inequality. Two sets that each lie within half the allowed
+distance of one centre are therefore within that distance of each other. So one comparison per
+set proves all the links within a core, however large it is.
+
+Any centre gives true links. The one taken has the shingles that most sets of the crowd's first
+tile have, which is about the text that they were all copied from.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from duetrail.llm.batches import run_bounds, slices, whole_groups
+from duetrail.llm.frames import one_per_key, sorted_groups, store
+from duetrail.llm.shingles import shingle_sets
+from duetrail.operators.joins import join_summary
+from duetrail.sources.storage import release
+
+Batches = Iterator[pa.RecordBatch]
+
+NO_CORE = -1
+# Keeps rounding from admitting a set that lies just beyond half the distance.
+_SLACK = 1e-9
+
+
+def _centres(shingle_words: int, batches: Batches) -> Batches:
+    for rows in whole_groups(batches, "home"):
+        for start, end in pairwise(run_bounds(rows["home"].to_numpy()).tolist()):
+            sets = shingle_sets(rows["text"][start:end].to_pylist(), shingle_words)
+            shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+            centre = pa.array([shingles[2 * counts > len(sets)].tobytes()])
+            yield rows.select(["home", "n_tiles"]).slice(start, 1).append_column("centre", centre)
+
+
+def _near_centre(shingle_words: int, min_similarity: float, batches: Batches) -> Batches:
+    def is_near(own: np.ndarray, packed: bytes) -> bool:
+        centre = np.frombuffer(packed, own.dtype)
+        shared = len(np.intersect1d(own, centre, assume_unique=True))
+        return shared >= min_similarity * (len(own) + len(centre) - shared)
+
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        sets = shingle_sets(rows["text"].to_pylist(), shingle_words)
+        near = list(map(is_near, sets, rows["centre"].to_pylist()))
+        yield pa.record_batch({"set_id": rows["set_id"], "core": rows["home"]}).filter(near)
+
+
+def find_cores(
+    texts: DataFrame, crowds: DataFrame, shingle_words: int, threshold: float
+) -> DataFrame:
+    """A stored table of (set_id, core). The sets of one core are all as alike as `threshold`.
+
+    `crowds` has a row per set, with the `key` of its text and its crowd's name as `home`. A crowd
+    comes dealt into `n_tiles` bounded tiles, of which the set lies in the `nth`.
+    """
+    crowds = store(crowds.select("set_id", "key", "home", "n_tiles", "nth"))
+    members = store(one_per_key(texts.join(crowds, "key")).drop("key"))
+    centres = sorted_groups(members.where(F.col("nth") == 0), "home").mapInArrow(
+        partial(_centres, shingle_words), "home long, n_tiles long, centre binary"
+    )
+    per_tile = centres.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+    # Near copies compress so well that Spark could take the texts for the side to broadcast.
+    met = members.join(per_tile.drop("n_tiles").hint("shuffle_hash"), ["home", "nth"])
+    near_centre = partial(_near_centre, shingle_words, (1 + threshold) / 2 + _SLACK)
+    cores = store(met.mapInArrow(near_centre, "set_id long, core long"))
+    release(crowds, members)
+    return cores
+
+
+def core_links(sets: DataFrame) -> DataFrame:
+    """For each set in a `core`: `n_links` to the other sets' copies, and one set `linked_to`."""
+    members = sets.where(F.col("core") != NO_CORE)
+    cores = members.groupBy("core").agg(
+        F.sum("n_copies").alias("core_size"), F.min("set_id").alias("linked_to")
+    )
+    n_links = (F.col("core_size") - F.col("n_copies")).alias("n_links")
+    return join_summary(members, cores, ["core"]).select("set_id", n_links, "linked_to")

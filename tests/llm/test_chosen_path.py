@@ -76,3 +76,22 @@ def test_exactly_one_unchanged_row_of_each_class_stays(spark):
 
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+
+
+def test_a_crowd_costs_a_few_visits_per_set_and_keeps_every_link(shuffling_spark, monkeypatch):
+    original = prose("crowd", 300)
+    texts = [altered(original, n, 1 + n % 2) for n in range(600)]
+    texts += [altered(original, f"loose {n}", 4 + n % 4) for n in range(12)]
+    rows = list(enumerate([*texts, *texts[::50]]))
+    verify, n_visits = chosen_path._verified_links, []
+
+    def counting(texts, visits, settings):
+        n_visits.append(visits.selectExpr("sum(size(other_tiles))").first()[0])
+        return verify(texts, visits, settings)
+
+    monkeypatch.setattr(chosen_path, "TILE_SETS", 16)
+    monkeypatch.setattr(chosen_path, "_verified_links", counting)
+    classes = similarity_classes(documents(shuffling_spark, rows))
+    assert values_of(classes, *COLUMNS) == brute_force(rows)
+    # Comparing all tiles would take 39 visits per set.
+    assert n_visits[0] <= 3 * len(texts)
