@@ -97,4 +97,7 @@ def drop_boilerplate(
         "n_lines": F.when(own != "", F.size(own_lines)).otherwise(0).cast("bigint"),
         "n_dropped": F.when(is_clean, 0).otherwise(F.size("places")).cast("bigint"),
     }
-    return unpack(join_summary(pack(docs, key=key), dropped, ["key"], "left"), results)
+    # Most pages drop a line, so this table grows with the corpus and is never broadcast. It is
+    # narrow beside the texts, and hashing it by partition spares them a sort.
+    decided = join_summary(pack(docs, key=key), dropped.hint("shuffle_hash"), ["key"], "left")
+    return unpack(decided, results)

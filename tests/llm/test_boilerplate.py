@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duetrail.llm.boilerplate import drop_boilerplate, page_lines, url_host
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, plan_of
 from tests.support.compare import assert_same_rows, values_of
 
 
@@ -43,6 +43,11 @@ def test_odd_rows_pass_and_a_long_page_is_cleaned_to_its_end(spark):
     assert_same_rows(untouched, documents(spark, odd_rows()))
 
 
+def test_texts_meet_their_dropped_lines_without_a_sort_or_a_broadcast(spark):
+    plan = plan_of(drop_boilerplate(documents(spark, odd_rows()), F.col("source")))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize(
     ("function", "value", "expected"),
     [
