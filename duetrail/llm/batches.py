@@ -42,6 +42,20 @@ def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         yield slice(start, end)
 
 
+def shards(batches: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew into shards of whole rows, each with about `n_bytes` of `text`."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch["text"], min(n_bytes, SLICE_BYTES)):
+            held.append(batch[part])
+            size += held[-1].nbytes
+            if size >= n_bytes:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by the integer `key` anew, so that none splits a group."""
     held: list[pa.RecordBatch] = []

@@ -18,6 +18,8 @@ from duetrail.sources.storage import materialize
 # Spark's default batch is sized for short rows, and holds tens of megabytes of documents.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# What lies between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def whole_text(name: str = "text") -> Column:

@@ -18,12 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.llm.frames import one_per_key, pack, row_key, store, unpack, whole_text
+from duetrail.llm.frames import WORD, one_per_key, pack, row_key, store, unpack, whole_text
 from duetrail.operators.joins import join_summary
 from duetrail.operators.running import with_running
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def _key() -> Column:
     return row_key(F.col("source"), whole_text())

@@ -1,4 +1,4 @@
-"""The corpus operators over a data folder with `documents`, `pages` and `conversations`."""
+"""The corpus operators over a data folder, which holds its tables as `<name>.parquet`."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from duetrail.llm.boilerplate import drop_boilerplate, page_lines, url_host
 from duetrail.llm.chats import format_chats
 from duetrail.llm.chosen_path import similarity_classes
 from duetrail.llm.chunk_recipes import exact_duplicates
+from duetrail.llm.decontamination import find_contamination
+from duetrail.llm.filter_audit import audit_filters, document_traits, usual_filters
 from duetrail.llm.frames import whole_text
 from duetrail.llm.licenses import scan_licenses
 from duetrail.llm.suffix_index import remove_repeats
@@ -86,3 +88,26 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
         page_lines(F.col("html")).alias("text"),
     )
     return drop_boilerplate(pages, F.col("host")).withColumnRenamed("doc_id", "page_id")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words that lie in ten-word windows of `benchmark`, and whose."""
+    docs, benchmark = read_table(spark, data_dir), read_table(spark, data_dir, "benchmark")
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return find_contamination(docs, benchmark).documents.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five usual filters, lettered A to E, remove from each source in every order."""
+    traits = document_traits(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+    filters = dict(zip("ABCDE", usual_filters().values()))
+    losses = {"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")}
+    steps = audit_filters(traits, filters, whole_text("source"), losses)
+    return steps.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")

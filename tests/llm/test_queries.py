@@ -88,14 +88,23 @@ def test_bpe_round_trip(run, docs):
     assert run.plans.count("encode_texts(") == 1 and "Exchange" not in run.plans
 
 
-def test_exact_copies(run, larger_sample_dir):
+def defined_rows(data_dir: str, name: str) -> list[dict]:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{larger_sample_dir}/documents.parquet'")
-        expected = connection.sql(definition("exact_copies")).df().to_dict("records")
-    assert_same_rows(run(queries.exact_copies), expected)
+        for table in ("documents", "benchmark", "labels"):
+            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return connection.sql(definition(name)).df().to_dict("records")
+
+
+def test_exact_copies(run, larger_sample_dir):
+    assert_same_rows(run(queries.exact_copies), defined_rows(larger_sample_dir, "exact_copies"))
     assert "Python" not in run.plans and "Arrow" not in run.plans
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.filter_interactions])
+def test_query_equals_its_sql(run, larger_sample_dir, query):
+    assert_same_rows(run(query), defined_rows(larger_sample_dir, query.__name__))
+
+
 def test_near_copies(run, docs):
     expected = test_chosen_path.brute_force([(doc["doc_id"], doc["text"]) for doc in docs])
     assert values_of(run(queries.near_copies), *test_chosen_path.COLUMNS) == expected
