@@ -26,11 +26,13 @@ from duetrail.streaming.runner import open_stream
 from duetrail.streaming.workbook_ingest import WorkbookIngest
 from duetrail.workbooks.export import SPANISH_HEADERS, publish_workbooks
 from duetrail.workbooks.folders import (
+    FIND_HEADER,
     FailedFiles,
     load_workbook_sources,
     publish_export_folders,
     reload_indicator,
     run_workbook_analysis,
+    sort_inbox,
 )
 from duetrail.workbooks.uploads import load_uploads, run_set_reports
 
@@ -78,6 +80,12 @@ def load(spark: SparkSession, options: Namespace) -> None:
     files.groupBy("status").count().orderBy("status").show()
 
 
+def sort(spark: SparkSession, options: Namespace) -> None:
+    """Sort a folder of unlabelled files into the five exports, with an account of every file."""
+    files = sort_inbox(spark, options.inbox, options.output, options.date_format or MONTH_FIRST)
+    files.groupBy("source", "status").count().orderBy("source", "status").show()
+
+
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Publish the exports with repeats, spellings and broken links repaired, and a change log."""
     repaired = publish_repairs(_exports(spark, options, ALL_SOURCES), options.output)
@@ -89,13 +97,14 @@ def uploads(spark: SparkSession, options: Namespace) -> None:
     saved = run_set_reports(load_uploads(spark, options.uploads), options.output)
     print(f"failed files: {saved.failed_files.count()}")
     print(f"refused sets: {saved.refused_sets.count()}")
-    print(f"of those, too large for a workbook: {saved.refused_sets.where('too_large').count()}")
 
 
 def export(spark: SparkSession, options: Namespace) -> None:
     """Publish a saved report as one workbook per customer."""
     saved = read_report(spark, options.report)
-    listing = publish_workbooks(saved, options.output, headers=options.headers)
+    listing = publish_workbooks(
+        saved, options.output, headers=options.headers, continue_sheets=options.continue_sheets
+    )
     listing.groupBy("status").count().orderBy("status").show()
 
 
@@ -143,11 +152,11 @@ def query(spark: SparkSession, options: Namespace) -> None:
         result.show()
 
 
-def _banner_rows(text: str) -> tuple[str, int]:
+def _banner_rows(text: str) -> tuple[str, int | None]:
     source, _, count = text.partition("=")
     if source not in ALL_SOURCES:
         raise ValueError(source)
-    return source, int(count)
+    return source, FIND_HEADER if count == "auto" else int(count)
 
 
 def _add_paths(parser: ArgumentParser, names: Iterable[str], required: bool) -> None:
@@ -164,8 +173,12 @@ def _add_export_options(parser: ArgumentParser, formats: Sequence[str] = FORMATS
         action="append",
         default=[],
         metavar="SOURCE=N",
-        help="rows above the header in a source's workbooks; may be repeated",
+        help="rows above the header in a source's workbooks, or auto to find it; may be repeated",
     )
+    _add_date_formats(parser)
+
+
+def _add_date_formats(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--date-format",
         action="append",
@@ -196,10 +209,15 @@ def build_parser() -> ArgumentParser:
 
     _add_export_options(command(load, "output"), ["xlsx"])
     _add_export_options(command(repair, "output"))
+    _add_date_formats(command(sort, "inbox", "output"))
     command(uploads, "uploads", "output")
-    command(export, "report", "output").add_argument(
+    exporting = command(export, "report", "output")
+    exporting.add_argument(
         "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
     )
+    exporting.add_argument(
+        "--continue-sheets", action="store_true", help="go on to a further sheet when one is full"
+    )
     command(reload, "workbooks", "output")
 
     analysing = command(analyse, "output")

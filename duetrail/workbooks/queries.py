@@ -66,8 +66,9 @@ def workbook_folder_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """File the ready submissions by source, and run one full report over those folders."""
     scratch = scratch_folder(spark)
     files = _uploads(spark, data_dir)
-    folders = uploads.lay_out_ready_sets(files, f"{scratch}/exports")
-    return run_workbook_report(spark, folders, f"{scratch}/report").report.indicator
+    folders, banner_rows = uploads.lay_out_ready_sets(files, f"{scratch}/exports")
+    run = run_workbook_report(spark, folders, f"{scratch}/report", skip_rows=banner_rows)
+    return run.report.indicator
 
 
 def export_customer_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,8 +29,7 @@ from duetrail.sources.storage import (
     publish_tables,
     write_table,
 )
-from duetrail.workbooks.export import SHEET_ROWS, export_workbooks, save_workbooks
-from duetrail.workbooks.folders import name_with_banner
+from duetrail.workbooks.export import SHEET_ROWS, export_continued_workbooks, save_workbooks
 from duetrail.workbooks.scan import SheetScan, scan_sheets, split_by_source
 
 UPLOAD_TYPES = {
@@ -119,22 +118,23 @@ def publish_typed_tables(uploads: DataFrame, output: str) -> Sources:
     return Sources(*(saved[name] for name in ALL_SOURCES))
 
 
-def lay_out_ready_sets(uploads: DataFrame, folder: str) -> dict[str, str]:
-    """Save the files of the ready sets in a new `folder`, and return its subfolder per source.
+def lay_out_ready_sets(uploads: DataFrame, folder: str) -> tuple[dict[str, str], DataFrame]:
+    """Save the files of the ready sets in a new `folder`, under names that sort like `file_id`.
 
-    The file names sort like `file_id` and state their banner rows.
+    Returns its subfolder per source, and a table of each file's `source`, `path` and `skip_rows`.
     """
     folders = {source: f"{folder}/{source}" for source in ALL_SOURCES}
     for subfolder in folders.values():
         make_folder(uploads.sparkSession, subfolder)
     current = materialize(current_files(scan_uploads(without_replaced(uploads)).status()))
     unsigned_id = F.col("file_id").cast("decimal(20,0)") - F.lit(-(2**63))
-    stem = F.concat_ws("/", "source", F.lpad(unsigned_id.cast("string"), 20, "0"))
-    files = uploads.join(ready_files(current), "file_id", "left_semi").select(
-        "file_id", name_with_banner(stem, F.col("skip_rows")).alias("file_name"), "content"
+    path = F.concat(F.lpad(unsigned_id.cast("string"), 20, "0"), F.lit(".xlsx"))
+    files = (
+        uploads.join(ready_files(current), "file_id", "left_semi")
+        .select("file_id", "source", path.alias("path"), "skip_rows", "content")
+        .withColumn("file_name", F.concat_ws("/", "source", "path"))
     )
-    save_files(files, folder, f"{folder}/listing")
-    return folders
+    return folders, save_files(files, folder, f"{folder}/listing")
 
 
 def run_set_reports(uploads: DataFrame, output: str, max_rows: int = SHEET_ROWS) -> SetReports:
@@ -142,8 +142,7 @@ def run_set_reports(uploads: DataFrame, output: str, max_rows: int = SHEET_ROWS)
 
     All sets go through one plan, with `set_id` in every key, so a large set is spread over the
     cluster like any other data. A failed file or an incomplete set is listed and stops nothing.
-    A ready set with over `max_rows` on a sheet has its rows in the tables but no workbook, and is
-    listed among the refused sets as `too_large`.
+    A table with over `max_rows` is continued on further sheets, so every row is in a workbook.
     """
     scan = scan_uploads(uploads).stored()
     current = materialize(current_files(scan.status()))
@@ -159,11 +158,12 @@ def run_set_reports(uploads: DataFrame, output: str, max_rows: int = SHEET_ROWS)
                 partial(write_table, scan.failures(), f"{location}/failed_files"),
             ],
         )
-        workbooks = export_workbooks(report, "set_id", show_key=False, max_rows=max_rows)
+        sets = set_readiness(uploads, current)
+        workbooks = export_continued_workbooks(
+            report, "set_id", show_key=False, max_rows=max_rows, keys=sets.where("ready")
+        )
         listing = save_workbooks(workbooks, location)
-        sizes = listing.select("set_id", (F.col("status") == "too_large").alias("too_large"))
-        sets = set_readiness(uploads, current).join(sizes, "set_id", "left").fillna(False)
-        refused = write_table(sets.where("too_large OR NOT ready"), f"{location}/refused_sets")
+        refused = write_table(sets.where("NOT ready"), f"{location}/refused_sets")
     return SetReports(report, listing, failed, refused)
 
 

@@ -182,3 +182,22 @@ def current_uploads(uploads: list[dict]) -> dict:
     """The latest upload per (set, source), among the five exports."""
     in_order = sorted(uploads, key=lambda upload: (upload["uploaded_at"], upload["file_id"]))
     return {(u["set_id"], u["source"]): u for u in in_order if u["source"] in HEADERS}
+
+
+def recognise_by_hand(content: bytes) -> tuple:
+    """(source, skip_rows, status, n_rows) of a file that says nothing about itself."""
+    try:
+        sheet = next(iter(read_workbook(content)[0].values()))
+    except (zipfile.BadZipFile, KeyError):
+        return None, None, "unreadable", None
+    suited = [
+        (number - 1, source)
+        for number in sorted(sheet)
+        for source, headers in HEADERS.items()
+        if set(headers) <= set(sheet[number].values())
+    ]
+    if sum(own[0] == suited[0][0] for own in suited) != 1:
+        return None, None, "unrecognised", None
+    skip_rows, source = suited[0]
+    scanned = scan_by_hand({"source": source, "skip_rows": skip_rows, "content": content})
+    return source, skip_rows, scanned.status, None if scanned.rows is None else len(scanned.rows)

@@ -27,7 +27,7 @@ def test_report_export_reload_and_analyse(run, spark, tmp_path, capsys):
     report, books, reloaded, analysis = (f"{tmp_path}/{name}" for name in "abcd")
     assert run("report", format="xlsx", skip_rows="ledger=4", output=report, **files) == 0
     assert "with_invoices: 11 rows" in capsys.readouterr().out
-    assert run("export", "--spanish-headers", report=report, output=books) == 0
+    assert run("export", "--spanish-headers", "--continue-sheets", report=report, output=books) == 0
     assert run("reload", workbooks=books, output=reloaded) == 0
     assert run("analyse", report=reloaded, output=analysis, customer="Alba", max_days=20) == 0
     assert read_published(spark, analysis, "chosen_summary").first().mean_days == 15.0
@@ -80,6 +80,18 @@ def test_a_broken_file_stops_a_report_but_not_a_load(run, spark, tmp_path):
     assert read_published(spark, f"{tmp_path}/tables", "files").where("status = 'ok'").count() == 4
 
 
+def test_sort_an_inbox_and_find_headers(run, spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    files = {source: tmp_path / "in" / str(n) for n, source in enumerate(HEADERS)}
+    for source, file in files.items():
+        file.write_bytes(golden_workbook(source, 3 if source == "ledger" else 0))
+    assert run("sort", inbox=tmp_path / "in", output=tmp_path / "sorted") == 0
+    assert run("load", skip_rows="ledger=auto", output=tmp_path / "loaded", **files) == 0
+    for output in ("sorted", "loaded"):
+        sound = read_published(spark, f"{tmp_path}/{output}", "files").where("status = 'ok'")
+        assert [file.source for file in sound.orderBy("path").collect()] == list(HEADERS)
+
+
 def test_analyse_one_workbook(run, spark, tmp_path):
     rows = [list(INDICATOR_TYPES), ["Alba", "1", 10, 10, "5", "F1", "A", 12.5, 0]]
     (tmp_path / "kept.xlsx").write_bytes(workbook({SHEET_NAMES[0]: rows}))

@@ -8,7 +8,7 @@ from duetrail.workbooks import queries
 from duetrail.workbooks.uploads import run_set_reports
 from tests.support.books import read_rows, write_books
 from tests.support.compare import assert_same_rows, defined_rows, rows_of, values_of
-from tests.support.xlsx import HEADERS, current_uploads, read_workbook, scan_by_hand
+from tests.support.xlsx import HEADERS, current_uploads, read_workbook, scan_by_hand, workbook
 
 
 def scanned(data_dir):
@@ -118,11 +118,22 @@ def test_upload_job_lists_problems_and_writes_a_workbook_per_set(spark, awkward_
     assert all("set_id" not in rows[1].values() for rows in sheets.values())
 
 
-def test_a_set_too_large_for_a_workbook_is_listed_as_refused(spark, awkward_dir, tmp_path):
+def test_a_set_too_large_for_a_sheet_gets_one_workbook_of_all_rows(spark, awkward_dir, tmp_path):
     uploads = spark.read.parquet(f"{awkward_dir}/uploads.parquet").where("set_id IN (1, 3)")
-    saved = run_set_reports(uploads, str(tmp_path), max_rows=6)
-    refused = values_of(saved.refused_sets, "set_id", "ready", "too_large")
-    assert refused == [(1, True, True), (3, False, False)] and saved.report.detail.count() == 7
+    saved = run_set_reports(uploads, str(tmp_path), max_rows=3)
+    assert values_of(saved.refused_sets, "set_id") == [(3,)]
+    (file,) = tmp_path.glob("*/workbooks/*")
+    sheets, _ = read_workbook(file.read_bytes())
+    assert [len(rows) - 1 for rows in sheets.values()] == [3, 2, 3, 3, 1, 3, 2]
+
+
+def test_a_ready_set_without_rows_gets_a_workbook_of_headers(spark, tmp_path):
+    books = {source: workbook([headers]) for source, headers in HEADERS.items()}
+    files = [(n, 1, source, "2024-03-01", 0, books[source]) for n, source in enumerate(books)]
+    uploads = spark.read.parquet(f"{write_books(tmp_path, uploads=files)}/uploads.parquet")
+    run_set_reports(uploads, f"{tmp_path}/out")
+    (file,) = tmp_path.glob("out/*/workbooks/*")
+    assert [len(rows) for rows in read_workbook(file.read_bytes())[0].values()] == [1] * 4
 
 
 def test_ingest_keeps_the_rows_of_current_files(spark, data_dir):
