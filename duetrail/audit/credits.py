@@ -12,14 +12,14 @@ from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blan
 from duetrail.plans.pooling import Pooled, credit_terms, pool_busy_keys, with_amount_days
 from duetrail.plans.rollup import recovery_factors
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import materialize, materialize_all
+from duetrail.sources.storage import materialize, materialize_all, release
 
 # How far the trail back from a credit gets, and the reason given when it stops there.
 _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
 REASONS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
 
 _RECEIPT, _ENTRY, _REFERENCE = ["receipt_no"], ["entry_id"], ["payment_ref"]
-_SHARE = ["is_least", "payment_ref"]
+_BUNDLE, _SHARE = ["bundle"], ["is_least", "bundle"]
 
 
 def _receipt_entries(sources: Sources) -> DataFrame:
@@ -109,14 +109,24 @@ def unclaimed(sources: Sources) -> DataFrame:
     )
 
 
-def _share_sums(ledger: DataFrame, claimants: DataFrame) -> Pooled:
-    """Per reference, the summed shares of its least invoice, and of each other one if any."""
+def _bundles(listed: DataFrame) -> DataFrame:
+    """Each reference with its `bundle`, a name for the set of entries in which it is `listed`.
+
+    References with the same entries pay the same invoices. The name is a sum of 128-bit hashes, so
+    no task gathers the entries of a catch-all reference.
+    """
+    halves = (F.xxhash64(F.lit(half), "entry_id").cast("decimal(20, 0)") for half in range(2))
+    return listed.groupBy(_REFERENCE).agg(F.concat_ws(" ", *map(F.sum, halves)).alias("bundle"))
+
+
+def _share_sums(credits: DataFrame, claimants: DataFrame) -> Pooled:
+    """Per bundle, the summed shares of its least invoice, and of each other one if any."""
     credit, n_invoices = F.col("credit"), F.col("n_invoices")
     share = (F.call_function("div", credit * 100, n_invoices) * F.expr("0.01")).cast(MONEY)
     with_odd_cents = (credit - share * (n_invoices - 1)).cast(MONEY)
     kinds = F.when(n_invoices > 1, F.lit([True, False])).otherwise(F.lit([True]))
     shares = (
-        join_summary(credit_lines(ledger), claimants, _REFERENCE)
+        join_summary(credits, claimants, _BUNDLE)
         .withColumn("is_least", F.explode(kinds))
         .withColumn("credit", F.when(F.col("is_least"), with_odd_cents).otherwise(share))
     )
@@ -127,24 +137,31 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     """Days outstanding with every credit counted once, so that the totals tie to the ledger.
 
     A credit is shared equally, in whole cents, among the invoices that it pays. The odd cents go
-    to the least invoice number. Days run from the invoice's earliest date.
+    to the least invoice number. Days run from the invoice's earliest date. The references of one
+    deposit meet its invoices as one bundle, and not pair by pair.
     """
     earliest = F.min("invoiced_at").alias("invoiced_at")
     applied = named_invoices(sources).groupBy("receipt_no", "invoice_no").agg(earliest)
-    posted = join_salted(_receipt_entries(sources), applied, _RECEIPT, spread_by="invoice_no")
+    entries, applied = materialize_all(_receipt_entries(sources), applied)
+    posted = join_salted(entries, applied, _RECEIPT, spread_by="invoice_no")
     invoices = materialize(posted.groupBy("entry_id", "invoice_no").agg(earliest))
     listed = keep_keys(_entry_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
-    claims = join_salted(listed, invoices, _ENTRY, spread_by="invoice_no")
-    pairs = materialize(claims.groupBy("payment_ref", "invoice_no").agg(earliest))
-    claimants = pairs.groupBy(_REFERENCE).agg(
+    listed = materialize(keep_keys(listed, invoices, _ENTRY))
+    bundles = materialize(_bundles(listed))
+    bundled = join_summary(listed, bundles, _REFERENCE).select("bundle", "entry_id").distinct()
+    claims = join_salted(materialize(bundled), invoices, _ENTRY, spread_by="invoice_no")
+    pairs = materialize(claims.groupBy("bundle", "invoice_no").agg(earliest))
+    release(entries, applied, invoices, listed)
+
+    claimants = pairs.groupBy(_BUNDLE).agg(
         F.count("*").alias("n_invoices"), F.min("invoice_no").alias("least_invoice")
     )
     dates = pairs.groupBy("invoice_no").agg(earliest)
     dated = join_summary(pairs.drop("invoiced_at"), dates, ["invoice_no"])
-    placed = join_summary(dated, claimants, _REFERENCE).withColumn(
+    placed = join_summary(dated, claimants, _BUNDLE).withColumn(
         "is_least", F.col("invoice_no") == F.col("least_invoice")
     )
-    shares = _share_sums(sources.ledger, claimants)
+    shares = _share_sums(join_summary(credit_lines(sources.ledger), bundles, _REFERENCE), claimants)
     return (
         with_amount_days(join_summary(placed, shares.sums, _SHARE), shares.held, ["is_least"])
         .groupBy("invoice_no", "invoiced_at")

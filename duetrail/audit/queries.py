@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duetrail.audit import clusters, comparisons, credits, ledger, receipts, suggestions
 from duetrail.audit.repairs import run_repairs
 from duetrail.audit.split_payments import match_split_payments
+from duetrail.audit.trail import audit_trail
 from duetrail.plans.indicator import direct_indicator, full_indicator
 from duetrail.plans.preparation import prepare, read_prepared
 from duetrail.sources.exports import locations_in, read_exports
@@ -27,6 +28,11 @@ def receipt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return receipts.outcomes(read_prepared(spark, data_dir, ALL_SOURCES))
 
 
+def invoice_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export rows behind every invoice, with the credit and amount-days that rest on each."""
+    return audit_trail(read_prepared(spark, data_dir, ALL_SOURCES))
+
+
 def receipt_payment_control(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt's payment against the ledger credits that it leads to."""
     sources = read_prepared(spark, data_dir, ["receipts", "receivables", "ledger"])

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from duetrail.analysis.selections import run_analysis, single_selection
 from duetrail.audit.repairs import publish_repairs
+from duetrail.audit.trail import audit_trail
 from duetrail.catalog import QUERIES
 from duetrail.functions.times import MONTH_FIRST
 from duetrail.plans.incremental import IncrementalReport
@@ -92,6 +93,12 @@ def repair(spark: SparkSession, options: Namespace) -> None:
     repaired.change_log.groupBy("repair").count().orderBy("repair").show()
 
 
+def trail(spark: SparkSession, options: Namespace) -> None:
+    """Publish the export rows behind some or all invoices, with the amounts that rest on each."""
+    rows = audit_trail(prepare(_exports(spark, options, ALL_SOURCES)), options.invoice)
+    publish_tables({"audit_trail": rows}, options.output)
+
+
 def uploads(spark: SparkSession, options: Namespace) -> None:
     """Validate uploaded workbooks and publish a report for every complete submission."""
     saved = run_set_reports(load_uploads(spark, options.uploads), options.output)
@@ -209,6 +216,9 @@ def build_parser() -> ArgumentParser:
 
     _add_export_options(command(load, "output"), ["xlsx"])
     _add_export_options(command(repair, "output"))
+    tracing = command(trail, "output")
+    tracing.add_argument("--invoice", action="append", default=[], help="may be repeated")
+    _add_export_options(tracing)
     _add_date_formats(command(sort, "inbox", "output"))
     command(uploads, "uploads", "output")
     exporting = command(export, "report", "output")

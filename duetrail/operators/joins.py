@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from duetrail.session import task_count
 from duetrail.sources.storage import materialize
 
-# A key with more right rows than this is frequent. They are dealt into slots of a few rows, so
-# that what a task reads is a measure of what it makes, but only into so many slots for each task.
-FREQUENT_ROWS, ROWS_PER_SLOT, SLOTS_PER_TASK = 512, 16, 16
+# A key is heavy if its left x right rows are more than this. It is cut into cells that make about
+# so many rows each, but only into so many cells for each task.
+HEAVY_ROWS, ROWS_PER_CELL, CELLS_PER_TASK = 1 << 16, 1 << 12, 16
+# Equal left rows that one task reads cannot be dealt apart. So up to this many columns of cells are
+# made whatever they cost, as long as each gets so many right rows.
+SURE_COLUMNS, ROWS_PER_COLUMN = 32, 16
 # A list of frequent keys up to this long is broadcast. A longer one is joined as a stored table.
 BROADCAST_KEYS = 10_000
 # Frequencies are estimated from one row in this many. The estimate only affects the balance.
@@ -68,68 +71,105 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFr
     return join_summary(rows, unwanted.select(*on).distinct(), on, "left_anti")
 
 
+def _sampled_keys(table: DataFrame, on: Sequence[str]) -> DataFrame:
+    return table.select(*on).sample(1 / ESTIMATE_STRIDE, seed=0)
+
+
+def _as_lookup(keys: DataFrame) -> DataFrame | None:
+    """Compute a list of keys now: to be broadcast if it is short, and None if it is empty."""
+    first = keys.limit(BROADCAST_KEYS + 1).toArrow()
+    if not first:
+        return None
+    if len(first) > BROADCAST_KEYS:
+        return materialize(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(first, keys.schema))
+
+
 def frequent_keys(table: DataFrame, on: Sequence[str], more_than: int) -> DataFrame | None:
     """All the keys estimated to have `more_than` rows, with that estimate as `_rows`.
 
     This runs a job over the key columns, and returns None if it finds no such key.
     """
-    sample = table.select(*on).sample(1 / ESTIMATE_STRIDE, seed=0).dropna()
-    counted = sample.groupBy(*on).agg((F.count("*") * ESTIMATE_STRIDE).alias("_rows"))
-    frequent = counted.where(F.col("_rows") > more_than)
-    first = frequent.limit(BROADCAST_KEYS + 1).toArrow()
-    if not first:
-        return None
-    if len(first) > BROADCAST_KEYS:
-        return materialize(frequent)
-    return F.broadcast(table.sparkSession.createDataFrame(first, frequent.schema))
+    estimate = (F.count("*") * ESTIMATE_STRIDE).alias("_rows")
+    counted = _sampled_keys(table, on).dropna().groupBy(*on).agg(estimate)
+    return _as_lookup(counted.where(F.col("_rows") > more_than))
 
 
-def join_salted(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    spread_by: str = "src_row",
-) -> DataFrame:
-    """An `inner` or `left` join in which a key may be frequent on either side.
+def _grids(factors: Sequence[DataFrame], right: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The heavy keys, each with the `_height` and `_width` of its grid of cells.
 
-    The right rows of a frequent key are dealt into slots by the column `spread_by`, which should
-    tell them apart, and the key's left rows visit every slot. That spreads the key's left x right
-    rows of output over the tasks. Other keys have one slot and are not copied; if one of them has
-    many left rows, adaptive execution splits those.
+    The copies that a grid needs are fewest when its cells have as many left rows as right rows.
     """
-    frequent = frequent_keys(right, on, FREQUENT_ROWS)
-    return join_in_slots(left, right, on, frequent, how, spread_by)
+    tables = [*factors, right]
+    samples = (_sampled_keys(own, on).withColumn("_side", F.lit(n)) for n, own in enumerate(tables))
+    estimates = (F.count_if(F.col("_side") == n) * ESTIMATE_STRIDE for n in range(len(tables)))
+    *on_left, on_right = (F.greatest(estimate, F.lit(1.0)) for estimate in estimates)
+    n_left, n_right = F.col("_left"), F.col("_right")
+    most_cells = F.lit(CELLS_PER_TASK * task_count(right.sparkSession))
+    n_cells = F.least(n_left * n_right / ROWS_PER_CELL, most_cells)
+    sure = F.least(n_right / ROWS_PER_COLUMN, F.lit(SURE_COLUMNS))
+    width = F.ceil(F.least(F.greatest(F.sqrt(n_cells * n_right / n_left), sure), n_cells, n_right))
+    return _as_lookup(
+        union_all(samples)
+        .groupBy(*on)
+        .agg(reduce(mul, on_left).alias("_left"), on_right.alias("_right"))
+        .where(n_left * n_right > HEAVY_ROWS)
+        .select(*on, F.ceil(n_cells / width).alias("_height"), width.alias("_width"))
+    )
 
 
-def join_in_slots(
+def join_salted(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    frequent: DataFrame | None,
     how: str = "inner",
     spread_by: str = "src_row",
+    factors: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """`join_salted` for a caller that has the `frequent_keys` of the right side already."""
-    on = list(on)
-    right = right.where(reduce(and_, (F.col(key).isNotNull() for key in on)))
-    if frequent is None:
-        return left.join(right, on, how)
+    """An `inner` or `left` join in which a key may have many rows on either side, or on both.
 
-    needed = F.coalesce(F.ceil(F.col("_rows") / ROWS_PER_SLOT), F.lit(1))
-    slots = F.least(needed, F.lit(SLOTS_PER_TASK * task_count(left.sparkSession))).cast("int")
+    A job over the key columns estimates each key's left x right rows. A heavy key, null included,
+    gets a grid of cells. Each left row is dealt to one line of the grid and each right row to one
+    column, so every pair meets in exactly one cell, and the cells are spread over the tasks. Other
+    keys have one cell and are not copied. Right rows are dealt by the column `spread_by`, which
+    should tell them apart.
 
-    def in_slot(side: DataFrame, slot: Column) -> DataFrame:
-        return side.join(frequent, on, "left").withColumn("_slot", slot)
+    Both sides are read twice. If `left` is itself a join on the same key, pass the tables that it
+    joins as `factors`, and the estimate is taken from those.
+    """
+    on = list(on)
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
+    left, right = left.where(has_key) if how == "inner" else left, right.where(has_key)
+    grids = _grids(factors or [left], right, on)
+    if grids is None:
+        return left.join(right, on, how)
 
-    visitors = in_slot(left, F.explode(F.sequence(F.lit(0), slots - 1)))
-    dealt = in_slot(right, F.pmod(F.hash(spread_by), slots)).drop("_rows")
-    # Broadcasting even a small right side would leave the output with the left rows' few tasks.
-    dealt = dealt.withColumn("_found", F.lit(True)).hint("merge")
-    joined = visitors.join(dealt, [*on, "_slot"], how)
-    # A frequent key has right rows in some slot, so a miss in another slot is not a miss.
-    joined = joined.where(F.col("_found") | F.col("_rows").isNull())
-    return joined.drop("_slot", "_rows", "_found")
+    cell, theirs = [*on, "_line", "_column"], {key: f"_grid_{key}" for key in on}
+    same_key = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in on]
+
+    def in_cells(side: DataFrame, line: Column, column: Column) -> DataFrame:
+        return (
+            side.join(grids.withColumnsRenamed(theirs), same_key, "left")
+            .fillna({"_height": 1, "_width": 1})
+            .withColumn("_line", line)
+            .withColumn("_column", column)
+            .drop("_height", *theirs.values())
+            # Adaptive execution would merge these partitions again, as they read so little.
+            .repartition(task_count(side.sparkSession), *cell)
+        )
+
+    def each_of(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(size) - 1))
+
+    # Unlike a random number, this is the same when a lost task is run again.
+    line = F.pmod(F.hash(*left.columns, F.spark_partition_id()), F.col("_height"))
+    lines = in_cells(left, line, each_of("_width"))
+    columns = in_cells(right, each_of("_height"), F.pmod(F.hash(spread_by), F.col("_width")))
+    columns = columns.drop("_width").withColumn("_found", F.lit(True))
+    joined = lines.join(columns.hint("merge"), cell, how)
+    # Only a key with right rows has several columns, so a miss in one of those is not a miss.
+    joined = joined.where(F.col("_found") | (F.col("_width") == 1))
+    return joined.drop("_line", "_column", "_width", "_found")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

@@ -6,12 +6,12 @@ entry, is a credit of the receipt. Each link may be missing or many-to-many. Not
 deduplicated or apportioned: a receipt that pays two invoices credits each in full.
 
 Use these steps where the rows themselves are wanted. `rollup` gives totals without making them.
+Each step first samples the keys of both its sides, to spread those whose rows multiply.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.keys import internal_key
 from duetrail.functions.money import amount_days
 from duetrail.functions.times import elapsed_days
-from duetrail.operators.joins import (
-    FREQUENT_ROWS,
-    frequent_keys,
-    join_in_slots,
-    keep_keys,
-    union_all,
-)
-from duetrail.session import run_together
+from duetrail.operators.joins import join_salted, keep_keys, union_all
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
 
 # Called on a table that several results read, to store it once.
@@ -38,15 +31,6 @@ LINK_COLUMNS = (*RECEIPT_COLUMNS, "entry_id", "invoice_no", "invoiced_at")
 REFERENCE_COLUMNS = (*LINK_COLUMNS, "account_name", "payment_ref")
 CREDIT_COLUMNS = (*REFERENCE_COLUMNS, "paid_at", "credit")
 LEDGER_COLUMNS = ("src_row", "entry_id", "account_name", "payment_ref", "paid_at", "credit")
-# The exports that a link leads into, and by which key.
-_LINKS = (
-    ("receivables", "receipt_no"),
-    ("applications", "receipt_no"),
-    ("ledger", "entry_id"),
-    ("ledger", "payment_ref"),
-    ("receipt_details", "invoice_no"),
-    ("receipt_details", "internal_id"),
-)
 
 
 class Split(NamedTuple):
@@ -71,54 +55,39 @@ def details_by_internal_id(sources: Sources) -> DataFrame:
     return sources.receipt_details.withColumn("internal_id", internal_key(F.col("receipt_no")))
 
 
-@lru_cache(maxsize=8)
-def _frequent_links(sources: Sources) -> dict[tuple[str, str], DataFrame | None]:
-    """The frequent keys of every link into the exports at hand, all sought at the same time."""
-    tables = sources.tables()
-    if "receipt_details" in tables:
-        tables["receipt_details"] = details_by_internal_id(sources)
-    searches = {
-        (name, key): partial(frequent_keys, tables[name], sources.key(key), FREQUENT_ROWS)
-        for name, key in _LINKS
-        if name in tables
-    }
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(searches, run_together(spark, searches.values())))
-
-
-def follow_link(
-    rows: DataFrame, found: DataFrame, sources: Sources, link: tuple[str, str], how: str = "left"
-) -> DataFrame:
-    """Join `found`, taken from the export that `link` names, splitting its frequent keys."""
-    return join_in_slots(rows, found, sources.key(link[1]), _frequent_links(sources)[link], how)
-
-
 def attach_entries(sources: Sources) -> DataFrame:
     """Each receipts row once per journal entry, or once with a null entry."""
     receipts = sources.receipts.select(sources.key(*RECEIPT_COLUMNS))
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
-    linked = follow_link(receipts, entries, sources, ("receivables", "receipt_no"))
+    linked = join_salted(receipts, entries, sources.key("receipt_no"), "left")
     return linked.select(sources.key(*RECEIPT_COLUMNS, "entry_id"))
 
 
-def attach_invoices(links: DataFrame, sources: Sources) -> DataFrame:
-    """Each row once per application of its receipt, or once with a null invoice."""
+def attach_invoices(
+    links: DataFrame, sources: Sources, factors: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Each row once per application of its receipt, or once with a null invoice.
+
+    If `links` joins tables on the receipt, naming them as `factors` spares computing it twice.
+    """
     invoices = sources.applications.select(
         sources.key("receipt_no", "invoice_no", "invoiced_at", "src_row")
     )
-    linked = follow_link(links, invoices, sources, ("applications", "receipt_no"))
+    linked = join_salted(links, invoices, sources.key("receipt_no"), "left", factors=factors)
     return linked.select(sources.key(*LINK_COLUMNS))
 
 
 def match_receipts(sources: Sources, share: Share = unshared) -> Split:
     """Receipts with their entries and invoices, split on whether an invoice was found."""
-    return split_unmatched(share(attach_invoices(attach_entries(sources), sources)), "invoice_no")
+    factors = sources.receipts, sources.receivables
+    links = attach_invoices(attach_entries(sources), sources, factors)
+    return split_unmatched(share(links), "invoice_no")
 
 
 def attach_references(links: DataFrame, sources: Sources) -> DataFrame:
     """Each row once per ledger line of its entry, with that line's account and reference."""
     lines = sources.ledger.select(sources.key("entry_id", "account_name", "payment_ref", "src_row"))
-    linked = follow_link(links, lines, sources, ("ledger", "entry_id"))
+    linked = join_salted(links, lines, sources.key("entry_id"), "left")
     return linked.select(sources.key(*REFERENCE_COLUMNS))
 
 
@@ -141,7 +110,7 @@ def attach_credits(links: DataFrame, sources: Sources) -> DataFrame:
     """Each row once per line of `credits_or_blank` that has its reference."""
     credits = credits_or_blank(sources.ledger, sources.scope)
     credits = credits.select(sources.key("payment_ref", "paid_at", "credit", "src_row"))
-    linked = follow_link(links, credits, sources, ("ledger", "payment_ref"), "inner")
+    linked = join_salted(links, credits, sources.key("payment_ref"))
     return linked.select(sources.key(*CREDIT_COLUMNS))
 
 

@@ -27,8 +27,17 @@ def _saved_indicator(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
     return run_report(spark, locations_in(data_dir), scratch_folder(spark), kind).report.indicator
 
 
+def _stored_links(sources: Sources) -> linking.Split:
+    return linking.match_receipts(sources, materialize)
+
+
 def _links_without_reference(sources: Sources) -> DataFrame:
-    return direct_listings(sources).unmatched_entries
+    lines = linking.attach_references(_stored_links(sources).matched, sources)
+    return linking.split_unmatched(lines, "payment_ref").unmatched
+
+
+def _links_without_invoice(sources: Sources) -> DataFrame:
+    return materialize(linking.match_receipts(sources).unmatched)
 
 
 def _entry_recovery(spark: SparkSession, data_dir: str) -> linking.Split:
@@ -38,7 +47,7 @@ def _entry_recovery(spark: SparkSession, data_dir: str) -> linking.Split:
 
 def _invoice_recovery(spark: SparkSession, data_dir: str) -> linking.Split:
     sources = read_prepared(spark, data_dir, _WITHOUT_LEDGER)
-    return recovery.recover_invoices(linking.match_receipts(sources).unmatched, sources)
+    return recovery.recover_invoices(_links_without_invoice(sources), sources)
 
 
 def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +58,7 @@ def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every traced or recovered credit against an invoice, with its days to collect."""
     sources = read_prepared(spark, data_dir, ALL_SOURCES)
-    traced = linking.trace_payments(linking.match_receipts(sources).matched, sources, materialize)
+    traced = linking.trace_payments(_stored_links(sources).matched, sources, materialize)
     recovered = recovery.recover_entries(traced.unmatched, sources)
     return linking.with_days(recovery.union_payments(recovered.matched, traced.matched))
 
@@ -71,7 +80,7 @@ def direct_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direct_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger credit that a receipt and invoice lead to, with its days to collect."""
-    return direct_listings(read_prepared(spark, data_dir)).detail
+    return direct_listings(read_prepared(spark, data_dir), materialize).detail
 
 
 def direct_report_unmatched_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,19 +129,19 @@ def match_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched receipts with the account and payment reference of each line of their entry."""
     sources = read_prepared(spark, data_dir)
-    return linking.attach_references(linking.match_receipts(sources).matched, sources)
+    return linking.attach_references(_stored_links(sources).matched, sources)
 
 
 def attach_detail_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links that lack a reference with their invoice's details, before any row is repeated."""
     sources = read_prepared(spark, data_dir, ALL_SOURCES)
-    return recovery.attach_detail_payments(_links_without_reference(sources), sources)
+    return recovery.attach_detail_payments(materialize(_links_without_reference(sources)), sources)
 
 
 def attach_detail_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts that lack an invoice with their own details, before any row is repeated."""
     sources = read_prepared(spark, data_dir, _WITHOUT_LEDGER)
-    return recovery.attach_detail_invoices(linking.match_receipts(sources).unmatched, sources)
+    return recovery.attach_detail_invoices(_links_without_invoice(sources), sources)
 
 
 def recover_entries(spark: SparkSession, data_dir: str) -> DataFrame:

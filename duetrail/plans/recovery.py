@@ -11,14 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.operators.joins import join_summary, repeat_rows, union_all
-from duetrail.plans.linking import (
-    RECEIPT_COLUMNS,
-    Split,
-    details_by_internal_id,
-    follow_link,
-    split_unmatched,
-)
+from duetrail.operators.joins import join_salted, join_summary, repeat_rows, union_all
+from duetrail.plans.linking import RECEIPT_COLUMNS, Split, details_by_internal_id, split_unmatched
 from duetrail.sources.schemas import Sources
 
 _LINK_COLUMNS = (
@@ -39,7 +33,7 @@ def attach_detail_payments(unmatched: DataFrame, sources: Sources) -> DataFrame:
     details = sources.receipt_details.select(
         *sources.key("invoice_no", "value_date", "src_row"), F.col("payment").alias("credit")
     )
-    linked = follow_link(unmatched, details, sources, ("receipt_details", "invoice_no"))
+    linked = join_salted(unmatched, details, sources.key("invoice_no"), "left")
     return linked.select(sources.key(*_LINK_COLUMNS, "value_date", "credit"))
 
 
@@ -69,8 +63,8 @@ def attach_detail_invoices(unmatched: DataFrame, sources: Sources) -> DataFrame:
     found = ["receipt_no", "document_date", "value_date", "invoice_no"]
     details = details_by_internal_id(sources).withColumn("receipt_no", F.col("internal_id"))
     details = details.select(sources.key("internal_id", "src_row", *found))
-    link = ("receipt_details", "internal_id")
-    return follow_link(unmatched.select(own), details, sources, link).select(*own, *found)
+    linked = join_salted(unmatched.select(own), details, sources.key("internal_id"), "left")
+    return linked.select(*own, *found)
 
 
 def recover_invoices(unmatched: DataFrame, sources: Sources) -> Split:

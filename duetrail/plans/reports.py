@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,8 +69,11 @@ def direct_listings(sources: Sources, share: Share = unshared) -> Listings:
 
 def with_recovery(direct: Listings, sources: Sources) -> Listings:
     """The listings once the receipt details have filled what gaps they can."""
-    entries = recover_entries(direct.unmatched_entries, sources)
-    invoices = recover_invoices(direct.unmatched_invoices, sources)
+    recoveries = [
+        partial(recover_entries, direct.unmatched_entries, sources),
+        partial(recover_invoices, direct.unmatched_invoices, sources),
+    ]
+    entries, invoices = run_together(direct.detail.sparkSession, recoveries)
     detail = with_days(union_payments(entries.matched, direct.detail))
     return Listings(detail, entries.unmatched, invoices.unmatched)
 
@@ -104,7 +108,10 @@ def _listings_of_kind(direct: Listings, sources: Sources, kind: str) -> Listings
 
 
 def build_report(sources: Sources, kind: str = "full") -> Report:
-    """The four tables of a report over prepared sources. Nothing runs until they are used."""
+    """The four tables of a report over prepared sources, as plans.
+
+    Building them runs the jobs that sample the keys of each link, and makes none of their rows.
+    """
     listings = _listings_of_kind(direct_listings(sources), sources, kind)
     return Report(REPORT_KINDS[kind].indicator(sources), *listings)
 
@@ -112,8 +119,8 @@ def build_report(sources: Sources, kind: str = "full") -> Report:
 def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
     """Write the four tables into a new folder, and return them as saved.
 
-    The listings share their joins through a cache. The indicator needs none of those rows, so
-    it is computed alongside them.
+    The listings share their joins through a cache, which sampling the next link's keys fills. The
+    indicator needs none of those rows, so it is computed alongside them.
     """
 
     def write_indicator() -> DataFrame:
@@ -122,8 +129,6 @@ def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
     def write_listings() -> dict[str, DataFrame]:
         with caching() as cache:
             direct = direct_listings(sources, cache)
-            # Fills both caches in one pass. The three writes would otherwise each compute them.
-            direct.unmatched_entries.count()
             return write_tables(_listings_of_kind(direct, sources, kind)._asdict(), location)
 
     saved, listings = run_together(sources.ledger.sparkSession, [write_indicator, write_listings])

@@ -7,6 +7,7 @@ from duetrail.plans.indicator import INDICATOR_TYPES
 from duetrail.sources.exports import locations_in
 from duetrail.sources.storage import read_published
 from duetrail.workbooks.export import SHEET_NAMES
+from tests.support.compare import defined_rows
 from tests.support.uploads import golden_workbook
 from tests.support.xlsx import HEADERS, workbook
 
@@ -102,3 +103,10 @@ def test_analyse_one_workbook(run, spark, tmp_path):
 def test_repair(run, spark, golden_dir, tmp_path):
     assert run("repair", output=tmp_path, **locations_in(golden_dir)) == 0
     assert not read_published(spark, str(tmp_path), "change_log").isEmpty()
+
+
+def test_trail_of_one_invoice(run, spark, golden_dir, tmp_path):
+    invoice = defined_rows(golden_dir, "full_report")[0]["invoice_no"]
+    assert run("trail", invoice=invoice, output=tmp_path, **locations_in(golden_dir)) == 0
+    trail = read_published(spark, str(tmp_path), "audit_trail")
+    assert {row.invoice_no for row in trail.collect()} == {invoice}
