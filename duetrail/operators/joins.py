@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_, mul
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,18 +73,23 @@ def drop_keys(rows: DataFrame, unwanted: DataFrame, on: Sequence[str]) -> DataFr
     return join_summary(rows, unwanted.select(*on).distinct(), on, "left_anti")
 
 
+def _has_key(on: Sequence[str]) -> Column:
+    return reduce(and_, (F.col(key).isNotNull() for key in on))
+
+
 def _sampled_keys(table: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.select(*on).sample(1 / ESTIMATE_STRIDE, seed=0)
 
 
-def _as_lookup(keys: DataFrame) -> DataFrame | None:
-    """Compute a list of keys now: to be broadcast if it is short, and None if it is empty."""
-    first = keys.limit(BROADCAST_KEYS + 1).toArrow()
-    if not first:
-        return None
+def _as_lookups(keys: DataFrame, n_lists: int) -> list[DataFrame | None]:
+    """Compute lists of keys, told apart by `_list`: to be broadcast if short, and None if empty."""
+    first, schema = keys.limit(BROADCAST_KEYS + 1).toArrow(), keys.drop("_list").schema
     if len(first) > BROADCAST_KEYS:
-        return materialize(keys)
-    return F.broadcast(keys.sparkSession.createDataFrame(first, keys.schema))
+        stored = materialize(keys)
+        return [stored.where(F.col("_list") == n).drop("_list") for n in range(n_lists)]
+    lists = (first.filter(pc.field("_list") == n).drop_columns("_list") for n in range(n_lists))
+    spark = keys.sparkSession
+    return [F.broadcast(spark.createDataFrame(own, schema)) if own else None for own in lists]
 
 
 def frequent_keys(table: DataFrame, on: Sequence[str], more_than: int) -> DataFrame | None:
@@ -91,31 +98,39 @@ def frequent_keys(table: DataFrame, on: Sequence[str], more_than: int) -> DataFr
     This runs a job over the key columns, and returns None if it finds no such key.
     """
     estimate = (F.count("*") * ESTIMATE_STRIDE).alias("_rows")
-    counted = _sampled_keys(table, on).dropna().groupBy(*on).agg(estimate)
-    return _as_lookup(counted.where(F.col("_rows") > more_than))
+    counted = _sampled_keys(table, on).dropna().groupBy(*on).agg(estimate, F.lit(0).alias("_list"))
+    return _as_lookups(counted.where(F.col("_rows") > more_than), 1)[0]
 
 
-def _grids(factors: Sequence[DataFrame], right: DataFrame, on: Sequence[str]) -> DataFrame | None:
-    """The heavy keys, each with the `_height` and `_width` of its grid of cells.
+def plan_grids(tables: Sequence[DataFrame], on: Sequence[str]) -> list[DataFrame | None]:
+    """For joining each table in turn to those before it: the heavy keys, or None if it has none.
 
-    The copies that a grid needs are fewest when its cells have as many left rows as right rows.
+    One job over the key columns serves all these joins. A key comes with the `_height` and
+    `_width` of its grid, which needs the fewest copies if its cells are about square.
     """
-    tables = [*factors, right]
     samples = (_sampled_keys(own, on).withColumn("_side", F.lit(n)) for n, own in enumerate(tables))
-    estimates = (F.count_if(F.col("_side") == n) * ESTIMATE_STRIDE for n in range(len(tables)))
-    *on_left, on_right = (F.greatest(estimate, F.lit(1.0)) for estimate in estimates)
+    sizes = [
+        F.greatest(F.count_if(F.col("_side") == n) * ESTIMATE_STRIDE, F.lit(1.0))
+        for n in range(len(tables))
+    ]
+    sides = [
+        F.struct(F.lit(n).alias("_list"), before.alias("_left"), own.alias("_right"))
+        for n, (before, own) in enumerate(zip(accumulate(sizes, mul), sizes[1:]))
+    ]
     n_left, n_right = F.col("_left"), F.col("_right")
-    most_cells = F.lit(CELLS_PER_TASK * task_count(right.sparkSession))
+    most_cells = F.lit(CELLS_PER_TASK * task_count(tables[0].sparkSession))
     n_cells = F.least(n_left * n_right / ROWS_PER_CELL, most_cells)
     sure = F.least(n_right / ROWS_PER_COLUMN, F.lit(SURE_COLUMNS))
     width = F.ceil(F.least(F.greatest(F.sqrt(n_cells * n_right / n_left), sure), n_cells, n_right))
-    return _as_lookup(
+    heavy = (
         union_all(samples)
+        .where((F.col("_side") == 0) | _has_key(on))
         .groupBy(*on)
-        .agg(reduce(mul, on_left).alias("_left"), on_right.alias("_right"))
+        .agg(F.inline(F.array(*sides)))
         .where(n_left * n_right > HEAVY_ROWS)
-        .select(*on, F.ceil(n_cells / width).alias("_height"), width.alias("_width"))
+        .select(*on, F.ceil(n_cells / width).alias("_height"), width.alias("_width"), "_list")
     )
+    return _as_lookups(heavy, len(sides))
 
 
 def join_salted(
@@ -124,23 +139,29 @@ def join_salted(
     on: Sequence[str],
     how: str = "inner",
     spread_by: str = "src_row",
-    factors: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """An `inner` or `left` join in which a key may have many rows on either side, or on both.
 
-    A job over the key columns estimates each key's left x right rows. A heavy key, null included,
-    gets a grid of cells. Each left row is dealt to one line of the grid and each right row to one
-    column, so every pair meets in exactly one cell, and the cells are spread over the tasks. Other
-    keys have one cell and are not copied. Right rows are dealt by the column `spread_by`, which
-    should tell them apart.
-
-    Both sides are read twice. If `left` is itself a join on the same key, pass the tables that it
-    joins as `factors`, and the estimate is taken from those.
+    A job over the key columns estimates each key's left x right rows, so both sides are read
+    twice. A heavy key, null included, gets a grid of cells. Each left row is dealt to one line of
+    the grid and each right row to one column, so every pair meets in exactly one cell, and the
+    cells are spread over the tasks. Other keys have one cell and are not copied. Right rows are
+    dealt by the column `spread_by`, which should tell them apart.
     """
-    on = list(on)
-    has_key = reduce(and_, (F.col(key).isNotNull() for key in on))
-    left, right = left.where(has_key) if how == "inner" else left, right.where(has_key)
-    grids = _grids(factors or [left], right, on)
+    left = left.where(_has_key(on)) if how == "inner" else left
+    return join_in_grids(left, right, on, *plan_grids([left, right], on), how, spread_by)
+
+
+def join_in_grids(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    grids: DataFrame | None,
+    how: str = "inner",
+    spread_by: str = "src_row",
+) -> DataFrame:
+    """`join_salted` with `grids` from `plan_grids`. A left join needs those of its own `right`."""
+    on, right = list(on), right.where(_has_key(on))
     if grids is None:
         return left.join(right, on, how)
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from duetrail.functions.keys import internal_key
 from duetrail.functions.money import amount_days
 from duetrail.functions.times import elapsed_days
-from duetrail.operators.joins import join_salted, keep_keys, union_all
+from duetrail.operators.joins import join_in_grids, join_salted, keep_keys, plan_grids, union_all
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
 
 # Called on a table that several results read, to store it once.
@@ -55,32 +55,38 @@ def details_by_internal_id(sources: Sources) -> DataFrame:
     return sources.receipt_details.withColumn("internal_id", internal_key(F.col("receipt_no")))
 
 
-def attach_entries(sources: Sources) -> DataFrame:
-    """Each receipts row once per journal entry, or once with a null entry."""
+def _with_entries(sources: Sources, grids: DataFrame | None) -> DataFrame:
     receipts = sources.receipts.select(sources.key(*RECEIPT_COLUMNS))
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
-    linked = join_salted(receipts, entries, sources.key("receipt_no"), "left")
+    linked = join_in_grids(receipts, entries, sources.key("receipt_no"), grids, "left")
     return linked.select(sources.key(*RECEIPT_COLUMNS, "entry_id"))
 
 
-def attach_invoices(
-    links: DataFrame, sources: Sources, factors: Sequence[DataFrame] = ()
-) -> DataFrame:
-    """Each row once per application of its receipt, or once with a null invoice.
-
-    If `links` joins tables on the receipt, naming them as `factors` spares computing it twice.
-    """
+def _with_invoices(links: DataFrame, sources: Sources, grids: DataFrame | None) -> DataFrame:
     invoices = sources.applications.select(
         sources.key("receipt_no", "invoice_no", "invoiced_at", "src_row")
     )
-    linked = join_salted(links, invoices, sources.key("receipt_no"), "left", factors=factors)
+    linked = join_in_grids(links, invoices, sources.key("receipt_no"), grids, "left")
     return linked.select(sources.key(*LINK_COLUMNS))
 
 
+def attach_entries(sources: Sources) -> DataFrame:
+    """Each receipts row once per journal entry, or once with a null entry."""
+    (grids,) = plan_grids([sources.receipts, sources.receivables], sources.key("receipt_no"))
+    return _with_entries(sources, grids)
+
+
+def attach_invoices(links: DataFrame, sources: Sources) -> DataFrame:
+    """Each row once per application of its receipt, or once with a null invoice."""
+    (grids,) = plan_grids([links, sources.applications], sources.key("receipt_no"))
+    return _with_invoices(links, sources, grids)
+
+
 def match_receipts(sources: Sources, share: Share = unshared) -> Split:
     """Receipts with their entries and invoices, split on whether an invoice was found."""
-    factors = sources.receipts, sources.receivables
-    links = attach_invoices(attach_entries(sources), sources, factors)
+    exports = [sources.receipts, sources.receivables, sources.applications]
+    for_entries, for_invoices = plan_grids(exports, sources.key("receipt_no"))
+    links = _with_invoices(_with_entries(sources, for_entries), sources, for_invoices)
     return split_unmatched(share(links), "invoice_no")
 
 
@@ -110,7 +116,8 @@ def attach_credits(links: DataFrame, sources: Sources) -> DataFrame:
     """Each row once per line of `credits_or_blank` that has its reference."""
     credits = credits_or_blank(sources.ledger, sources.scope)
     credits = credits.select(sources.key("payment_ref", "paid_at", "credit", "src_row"))
-    linked = join_salted(links, credits, sources.key("payment_ref"))
+    (grids,) = plan_grids([links, credit_lines(sources.ledger)], sources.key("payment_ref"))
+    linked = join_in_grids(links, credits, sources.key("payment_ref"), grids)
     return linked.select(sources.key(*CREDIT_COLUMNS))
 
 
