@@ -2,7 +2,8 @@
 
 A selection has a `selection_id`, a list of `customers`, and inclusive `min_days` and `max_days`.
 A null or empty list chooses everyone, and a null or NaN bound is open. An invoice without days
-never passes. All selections are answered together, by joins.
+never passes. All selections are answered together, by joins. What none of them could pass is
+left out by the scan already.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ ANALYSED_COLUMNS = ("customer", "invoice_no", "invoice_total", "days_outstanding
 
 # Selections of everyone meet invoices in bands of days. Values past the ends share the end bands.
 BAND_DAYS, FIRST_BAND, LAST_BAND = 2, -30, 365
+# Up to this many chosen names, or selections of everyone, are pushed down to the scan as a filter.
+PUSHED_CHOICES = 1_000
 
 _CHOICE = ["selection_id", "customer"]
 
@@ -97,9 +100,23 @@ def _chosen_names(selections: DataFrame) -> DataFrame:
     return _with_closed_bounds(selections).withColumn("customer", name).drop("customers")
 
 
+def _within_reach(indicator: DataFrame, choices: DataFrame) -> DataFrame:
+    """Filter by the names and the outer bounds of `choices`, unless those are too many."""
+    few = choices.limit(PUSHED_CHOICES + 1).toArrow()
+    if len(few) > PUSHED_CHOICES:
+        return indicator
+    values, margin = few.to_pydict(), 10.0**-DAYS_DECIMALS
+    least = min(values["min_days"], default=math.inf) - margin
+    most = max(values["max_days"], default=-math.inf) + margin
+    bounded = indicator.where(F.col("days_outstanding").between(least, most))
+    names = values.get("customer")
+    return bounded if names is None else bounded.where(F.col("customer").isin(names))
+
+
 def chosen_invoices(indicator: DataFrame, selections: DataFrame) -> DataFrame:
     """The passing invoices of the customers that each selection names."""
-    candidates = join_summary(indicator, _chosen_names(selections), ["customer"])
+    names = _chosen_names(selections)
+    candidates = join_summary(_within_reach(indicator, names), names, ["customer"])
     return _within_bounds(candidates, indicator)
 
 
@@ -110,7 +127,8 @@ def _band(days: Column) -> Column:
 def _invoices_of_everyone(indicator: DataFrame, selections: DataFrame) -> DataFrame:
     bands = F.explode(F.sequence(_band(F.col("min_days")), _band(F.col("max_days"))))
     everyone = _with_closed_bounds(selections).where(F.zeroifnull(F.array_size("customers")) == 0)
-    banded = indicator.withColumn("_band", _band(F.round("days_outstanding", DAYS_DECIMALS)))
+    band = _band(F.round("days_outstanding", DAYS_DECIMALS))
+    banded = _within_reach(indicator, everyone).withColumn("_band", band)
     return _within_bounds(banded.join(everyone.withColumn("_band", bands), "_band"), indicator)
 
 

@@ -11,7 +11,7 @@ from duetrail.plans.indicator import full_indicator
 from duetrail.plans.preparation import read_prepared
 from duetrail.sources.schemas import ALL_SOURCES, SourceError, Sources
 from duetrail.sources.storage import publish_tables, read_published
-from tests.support.compare import defined_rows, values_of
+from tests.support.compare import assert_same_rows, defined_rows, values_of
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,17 @@ def test_analysis_by_hand(spark, saved_report, tmp_path):
     assert values_of(analysis.chosen_invoices, "invoice_no") == [("FA-02",), ("FA-09",), ("FA-10",)]
 
 
+def test_a_selection_reaches_the_scan_unless_it_names_too_many(spark, saved_report, monkeypatch):
+    indicator = read_published(spark, saved_report, "indicator")
+    chosen = selections.single_selection(spark, ["Alba", "Boreal"], 8, 20)
+    pushed = selections.chosen_invoices(indicator, chosen)
+    scan = pushed._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    filters = scan.metadata().apply("PushedFilters")
+    assert "In(customer, [Alba,Boreal])" in filters and "LessThanOrEqual(days_out" in filters
+    monkeypatch.setattr(selections, "PUSHED_CHOICES", 1)
+    assert_same_rows(selections.chosen_invoices(indicator, chosen), pushed)
+
+
 def test_analysis_names_what_is_missing(spark, saved_report, tmp_path):
     everyone = selections.single_selection(spark)
     with pytest.raises(SourceError, match="no saved table 'indicator'"):
