@@ -82,7 +82,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("is_child") == 1) & (F.col("n") > 1)).isEmpty()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, few_edges: int = 0) -> DataFrame:
     """Map nodes to the least node of their component, as (node, component).
 
     `pairs` has two columns of one type. The least node of a component gets no row itself.
@@ -91,16 +91,20 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). They are written as an aggregate and a join, so no task
     gathers a node's neighbours. Before each pass, tasks shorten the paths that lie within their
     own range of nodes, which saves most passes when neighbours have nearby ids.
+
+    Once fewer than `few_edges` remain, at most `EDGES_PER_CHUNK`, one task finishes them.
     """
     edges = pairs.select(
         F.greatest(*pairs.columns).alias("node"), F.least(*pairs.columns).alias("parent")
     ).where(F.col("node") != F.col("parent"))
     passes = []
     while True:
-        ranges = edges.repartitionByRange("node", "parent").sortWithinPartitions("node")
-        passes.append(materialize(ranges.mapInArrow(_shorten_paths, edges.schema)))
+        is_last = few_edges and (passes or [pairs])[-1].count() < min(few_edges, EDGES_PER_CHUNK)
+        ranges = edges.repartition(1) if is_last else edges.repartitionByRange("node", "parent")
+        shortened = ranges.sortWithinPartitions("node").mapInArrow(_shorten_paths, edges.schema)
+        passes.append(materialize(shortened))
         release(*passes[:-1])
-        if _are_stars(passes[-1]):
+        if is_last or _are_stars(passes[-1]):
             return passes[-1].withColumnRenamed("parent", "component")
         edges = _skip_parents(_merge_parents(passes[-1]))
 

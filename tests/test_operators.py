@@ -206,6 +206,16 @@ def test_components_of_a_long_scattered_path_and_a_hub(cluster, monkeypatch):
     assert 1 < len(passes) <= 10
 
 
+@pytest.mark.parametrize("n_repeats, n_passes", [(1, 1), (40, 2)])
+def test_one_task_finishes_the_components_of_few_edges(cluster, monkeypatch, n_repeats, n_passes):
+    path, passes = random.Random(0).sample(range(1_000), 1_000), []
+    pairs = table_of(cluster, [{"a": a, "b": b} for a, b in zip(path, path[1:])] * n_repeats)
+    monkeypatch.setattr(graph, "materialize", lambda rows: passes.append(1) or materialize(rows))
+    found = graph.connected_components(pairs, few_edges=2_000)
+    assert values_of(found, "node", "component") == [(node, 0) for node in range(1, 1_000)]
+    assert len(passes) == n_passes
+
+
 def test_chains_of_any_length_end_or_loop(spark):
     steps = {n: n + 1 for n in range(70)} | {100: 101, 101: 102, 102: 103, 103: 101, 200: 35}
     table = table_of(spark, [{"node": node, "next": to} for node, to in steps.items()])
