@@ -4,8 +4,10 @@ Each source queues its documents in a shuffled order, once per epoch. A document
 time is the words that its source has queued up to and including it, divided by the source's
 weight. Sorted by that time, every stretch of the mix holds the sources in proportion to their
 weights, and the mix ends where the budget does. A source that runs out leaves its share to the
-others. As in worst-case fair queueing (Bennett and Zhang, 1996), a document that would only start
-after its source's target is not served, so no source misses its target by a whole document.
+others.
+
+One long document must not starve a small source. So a document without which the source cannot
+reach its target leads the queue, and one that would overshoot it lets those that still fit pass.
 
 All running sums are taken in sorted ranges, so neither a dominant source nor the global order
 falls to one task, and there may be any number of sources. The plan needs only ids and sizes.
@@ -19,8 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.llm.frames import WORD, one_per_key, pack, row_key, store, unpack, whole_text
-from duetrail.operators.joins import join_summary
+from duetrail.operators.joins import join_summary, union_all
 from duetrail.operators.running import with_running
+from duetrail.session import task_count
+from duetrail.sources.storage import release
+
+_SHUFFLED = ["draw", "number"]
 
 
 def _key() -> Column:
@@ -55,6 +61,54 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     return sources.withColumn("target", F.least(capacity, weight * words_per_weight))
 
 
+def _first_fit(waiting: Column, start: Column, limit: Column) -> Column:
+    """Take in turn each document that still fits: those `taken`, and the words `reached`."""
+
+    def take(so_far: Column, document: Column) -> Column:
+        reached = so_far["reached"] + document["size"]
+        taken = F.array_append(so_far["taken"], document.withField("so_far", reached))
+        longer = F.struct(reached.alias("reached"), taken.alias("taken"))
+        return F.when(reached <= limit, longer).otherwise(so_far)
+
+    none = F.array().cast("array<struct<draw: long, number: long, size: long, so_far: long>>")
+    return F.aggregate(waiting, F.struct(start.alias("reached"), none.alias("taken")), take)
+
+
+def _closing_visits(late: DataFrame) -> DataFrame:
+    """The end of each source's queue, from the `late` documents that its target cuts off.
+
+    Those that fit into what is left are taken in their order. Then comes the shortest of the rest,
+    if that overshoots by less than is lacking. What is left is less than one document, and so
+    bounds how many of each size are gathered, however large the source is.
+    """
+    size, target, visit = F.col("size"), F.col("target"), [*_SHUFFLED, "size"]
+    late = store(late.select(*visit, F.struct("source").alias("own"), "weight", target, "so_far"))
+    starts = store(late.groupBy("own").agg(F.min(F.col("so_far") - size).alias("start")))
+    room = target - F.col("start")
+    short = store(join_summary(late, starts, ["own"]).where(size <= room))
+    waiting = F.sort_array(F.collect_list(F.struct(*visit)))
+    filled = store(
+        with_running(short, ["own", "size"], _SHUFFLED, sums={"of_size": size})
+        .where(F.col("of_size") <= room)
+        .groupBy("own", "weight", "start", "target")
+        .agg(_first_fit(waiting, F.col("start"), target).alias("fill"))
+        .select("own", "weight", "fill.*")
+    )
+    fitting = filled.select("weight", F.inline("taken"))
+    reached = F.coalesce("reached", "start")
+    overshooting = (
+        late.join(fitting, "number", "left_anti")
+        .groupBy("own", "weight", "target")
+        .agg(F.min(F.struct("size", *_SHUFFLED)).alias("shortest"))
+        .join(starts.join(filled.select("own", "reached"), "own", "left"), "own")
+        .where(F.col("shortest.size") < 2 * (target - reached))
+        .select("weight", "shortest.*", (reached + F.col("shortest.size")).alias("so_far"))
+    )
+    visits = store(fitting.unionByName(overshooting))
+    release(late, starts, short, filled)
+    return visits
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -89,17 +143,26 @@ def plan_mix(
     if budget is None:
         budget = sources.agg(F.sum("source_size")).first()[0] or 0
 
-    shuffled = [F.xxhash64(F.lit(seed), "key"), "number"]
-    queued = with_running(sized, ["source"], shuffled, sums={"queued": size})
+    so_far, target, source_size = F.col("so_far"), F.col("target"), F.col("source_size")
     targets = _with_targets(sources, budget, max_epochs)
-    queued = store(join_summary(queued, targets, ["source"], null_safe=True))
-
-    so_far = F.col("epoch") * F.col("source_size") + F.col("queued")
+    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
+    drawn = store(join_summary(drawn, targets, ["source"], null_safe=True))
+    can_be_spared = size <= source_size - F.try_mod(target, source_size)
+    queued = with_running(drawn, ["source"], [can_be_spared, *_SHUFFLED], sums={"queued": size})
+    queued = store(queued)
+    release(sized, drawn)
+
+    before = F.col("epoch") * source_size
+    visits = (
+        queued.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
+        .where((size > 0) & (before < target))
+        .withColumn("so_far", before + F.col("queued"))
+    )
+    closing = _closing_visits(visits.where(so_far > target))
+    visits = union_all([visits.where(so_far <= target).select(closing.columns), closing])
     finish_time = so_far / F.col("weight")
-    visits = queued.withColumn("epoch", F.explode(F.lit(list(range(max_epochs)))))
-    visits = visits.where((size > 0) & (so_far - size < F.col("target")))
     served = (
-        with_running(visits, [], [finish_time, *shuffled, "epoch"], sums={"served": size})
+        with_running(visits, [], [finish_time, *_SHUFFLED], sums={"served": size})
         .where(F.col("served") <= budget)
         .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.col("served") - size)).alias("offsets"))
@@ -120,4 +183,8 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: the rows of `docs`, unchanged, as often and in the order of `plan_mix`."""
     appearances = store(plan.select("key", F.explode("offsets").alias("offset")))
-    return unpack(one_per_key(pack(docs, key=_key())).join(appearances, "key").orderBy("offset"))
+    # The offsets run evenly up to the last, so their ranges are known without sampling the join.
+    n_tasks, last = task_count(docs.sparkSession), appearances.agg(F.max("offset")).first()[0] or 0
+    task = (F.col("offset") / (last + 1) * n_tasks).cast("int")
+    rows = one_per_key(pack(docs, key=_key())).join(appearances, "key")
+    return unpack(rows.repartitionById(n_tasks, task).sortWithinPartitions("offset"))

@@ -8,7 +8,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own columns.
 CLASHING = (
     "row key n count size line lines place places site weight number sketch bucket head start "
-    "spans ids guess matches signatures recipe times new prefix position _key_hash _block"
+    "spans ids guess matches signatures recipe times new prefix position _key_hash _block "
+    "decoded draw own so_far crowd need delta tile rank leaf digest kind"
 ).split()
 
 

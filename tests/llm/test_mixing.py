@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from duetrail.llm.mixing import apply_mix, cycling_weights, plan_mix
 from tests.llm.corpus import documents, odd_rows
@@ -16,6 +17,45 @@ def weights_of(spark, weights):
     return spark.createDataFrame(list(weights.items()), "source string, weight double")
 
 
+def shared_out(sizes: Counter, weights: dict) -> dict:
+    targets, budget = {}, sizes.total()
+    while True:
+        rest = sizes.keys() - targets.keys()
+        rate = (budget - sum(targets.values())) / sum(map(weights.get, rest))
+        full = {own: 3 * sizes[own] for own in rest if rate * weights[own] > 3 * sizes[own]}
+        if not full:
+            return targets | {own: weights[own] * rate for own in rest}
+        targets |= full
+
+
+def assert_as_brute_force(plan, weights: dict) -> None:
+    """Serve the queues one document at a time. Only the shuffled order is taken from the plan."""
+    rows = rows_of(plan.withColumn("draw", F.xxhash64(F.lit(0), "key")).orderBy("draw"))
+    sizes, visits = Counter(), []
+    for row in rows:
+        sizes[row["source"]] += row["size"]
+    for source, target in shared_out(sizes, weights).items():
+        queue = [(row["size"], n) for n, row in enumerate(rows) if row["source"] == source]
+        queue.sort(key=lambda own: own[0] <= sizes[source] - target % sizes[source])
+        taken, passed_over = 0, []
+        for _ in range(3):
+            for size, n in () if passed_over else queue:
+                if taken + size > target:
+                    passed_over.append((size, n))
+                elif size:
+                    taken += size
+                    visits.append((taken / weights[source], n))
+        if passed_over and min(passed_over)[0] < 2 * (target - taken):
+            size, n = min(passed_over)
+            visits.append(((taken + size) / weights[source], n))
+    expected, end = [{"doc_id": row["doc_id"], "offsets": []} for row in rows], 0
+    for _, n in sorted(visits):
+        end += rows[n]["size"]
+        if end <= sizes.total():
+            expected[n]["offsets"].append(end - rows[n]["size"])
+    assert values_of(rows, "doc_id", "offsets") == values_of(expected, "doc_id", "offsets")
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(0)
@@ -50,6 +90,17 @@ def test_the_mix_is_in_order_of_finish_time_and_ends_at_the_budget(plan):
     assert 0 <= sum(row["size"] for row in plan) - end < 40
 
 
+def test_long_documents_do_not_starve_their_sources(shuffling_spark):
+    rng, weights = random.Random(0), {f"{n}": 1.0 for n in range(12)} | {"dear": 12.0}
+    sizes = [(own, size) for own in weights for size in [3000, *rng.choices(range(99), k=70)]]
+    sizes += [("dear", 1000)] * 9
+    docs = documents(shuffling_spark, [(n, "w " * k, None, s) for n, (s, k) in enumerate(sizes)])
+    plan = plan_mix(docs, weights_of(shuffling_spark, weights))
+    assert_as_brute_force(plan, weights)
+    taken = plan.groupBy("source", "target").sum("taken").collect()
+    assert all(n_words == pytest.approx(target, rel=0.1) for _, target, n_words in taken)
+
+
 def test_no_document_returns_before_all_of_its_source_have_had_their_turn(plan):
     for source in WEIGHTS:
         times = {len(row["offsets"]) for row in plan if row["source"] == source}
