@@ -7,6 +7,9 @@ Only hashes of lines are counted, and the texts are shuffled once, by page and n
 
 from __future__ import annotations
 
+import sys
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,13 @@ BLOCK_TAGS = (
     "header|footer|article|section|blockquote"
 )
 _UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
-_INLINE_TAG = rf"(?i)<(?!/?(?:{BLOCK_TAGS})\b)[/!a-z][^<>]*>"
-_BLOCK_TAGS = r"(?i)<[/a-z][^<>]*>(?:\s*<[/a-z][^<>]*>)*+"
+# The rest of a tag, in which a quoted value may hold angle brackets, unless its quotes are amiss.
+_TAG_END = r"""(?:(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>|[^<>]*+>)"""
+_BLOCK = rf"(?=/?(?:{BLOCK_TAGS})\b)"
+# Any tag. The groups make a bare tag of one that begins or ends a line.
+_TAG = rf"(?i)<(?:{_BLOCK}(?<=(<))(/?\w++){_TAG_END}(?<=(>))|[/!a-z]{_TAG_END})"
+_BARE_BLOCK_TAGS = r"(?i)</?[a-z]\w*+>(?:\s*+</?[a-z]\w*+>)*+"
+_ENTITIES = {**name2codepoint, "apos": ord("'")}
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -30,10 +38,39 @@ def url_host(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
 
 
+def _entity(name: Column) -> Column:
+    """The character that an entity such as `amp`, `#38` or `#x26` stands for, or else null."""
+    named = F.from_json(F.lit(str(_ENTITIES)), "map<string, bigint>")
+    in_hex = F.conv(F.substring(name, 3, 6), 16, 10).cast("bigint")
+    point = (
+        F.when(~name.startswith("#"), named[name])
+        .when(name.rlike(r"\A#[0-9]{1,7}\z"), F.substring(name, 2, 7).cast("bigint"))
+        .when(name.rlike(r"\A#[xX][0-9a-fA-F]{1,6}\z"), in_hex)
+    )
+
+    def character(point: Column) -> Column:
+        is_valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
+        return F.when(is_valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+
+    return evaluated_once(point, character)
+
+
+def _unescaped(text: Column) -> Column:
+    def after_ampersand(piece: Column, nth: Column) -> Column:
+        end = F.instr(piece, ";")
+        decoded = F.concat(_entity(F.left(piece, end - 1)), F.substr(piece, end + 1))
+        return F.when(nth == 0, piece).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), piece)))
+
+    return F.array_join(F.transform(F.split(text, "&"), after_ampersand), "")
+
+
 def page_lines(html: Column) -> Column:
-    """A page without its markup, with a line for each block. Entities stay as they are written."""
-    seen = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _INLINE_TAG, "")
-    return F.btrim(F.regexp_replace(seen, _BLOCK_TAGS, "\n"), F.lit("\n"))
+    """A page without its markup, with a line for each block.
+
+    Numbered entities and the named ones of HTML 4 are decoded, once. Others stay as written.
+    """
+    blocks = F.regexp_replace(F.regexp_replace(html, _UNSEEN, ""), _TAG, "$1$2$3")
+    return _unescaped(F.btrim(F.regexp_replace(blocks, _BARE_BLOCK_TAGS, "\n"), F.lit("\n")))
 
 
 def _line_hash(line: Column) -> Column:
@@ -42,6 +79,11 @@ def _line_hash(line: Column) -> Column:
     )
 
 
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    lines = F.sort_array(F.array_distinct(F.array_compact("lines")))
+    return pages.select("site", lines.alias("lines")).distinct()
+
+
 def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The (site, line) that too many pages have. Both counts are combined before the shuffle."""
     lines = pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
@@ -57,7 +99,11 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
 
 
 def drop_boilerplate(
-    docs: DataFrame, site: Column, max_ratio: float = 0.1, min_pages: int = 3
+    docs: DataFrame,
+    site: Column,
+    max_ratio: float = 0.1,
+    min_pages: int = 3,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Every row with its boilerplate lines taken out of `text`, and `n_lines` and `n_dropped`.
 
@@ -67,6 +113,9 @@ def drop_boilerplate(
 
     Every row is a page, repeated or not. Pages with a null site form one site. A null text stays
     null; like an empty one, it has no lines but counts towards its site's total.
+
+    Enough copies of a page make all its lines boilerplate. Where copies are still to be thinned
+    out, turn `count_copies` off: a site's pages with the same set of lines then count as one.
     """
     site, text = site.cast("string"), whole_text()
     key = row_key(site, text)
@@ -78,13 +127,14 @@ def drop_boilerplate(
         )
     )
     lines = pages.select("key", "site", F.posexplode("lines").alias("place", "line"))
-    boilerplate = store(_boilerplate(pages, max_ratio, min_pages))
+    counted = pages if count_copies else store(_distinct_pages(pages))
+    boilerplate = store(_boilerplate(counted, max_ratio, min_pages))
     dropped = store(
         join_summary(lines, boilerplate, ["site", "line"], "left_semi")
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )
-    release(pages, boilerplate)
+    release(pages, counted, boilerplate)
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "places")

@@ -1,5 +1,8 @@
 """Site-relative line frequencies on made-up pages."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +17,35 @@ def cleaned(spark, pages, **options):
     return [text for _, text in rows]
 
 
+def brute_force(pages, count_copies: bool = True) -> list:
+    """What remains of the text of each (site, text)."""
+    counted = [
+        (site, frozenset(line.strip(" \t\r") for line in (text or "").split("\n")) - {""})
+        for site, text in pages
+    ]
+    counted = counted if count_copies else set(counted)
+    totals = Counter(site for site, _ in counted)
+    shares = Counter((site, line) for site, lines in counted for line in lines)
+    common = {key for key, n in shares.items() if n >= 3 and 10 * n > totals[key[0]]}
+
+    def rest(site, text):
+        return (own for own in text.split("\n") if (site, own.strip(" \t\r")) not in common)
+
+    return [text and "\n".join(rest(site, text)) for site, text in pages]
+
+
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_random_pages_lose_what_they_lose_in_plain_python(spark, count_copies):
+    rng = random.Random(0)
+
+    def page():
+        lines = (rng.choice(["", f"{n}", f" {n}\r"]) for n in rng.choices(range(60), k=8))
+        return rng.choice([None, "a", "a", f"{rng.randrange(9)}"]), "\n".join(lines)
+
+    pages = [*rng.choices([page() for _ in range(200)], k=300), ("a", None), ("a", "")]
+    assert cleaned(spark, pages, count_copies=count_copies) == brute_force(pages, count_copies)
+
+
 def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
     small = [("small", f"menu\nown {n}") for n in range(3)]
     large = [("large", f"menu\nown {n}" if n < 3 else f"own {n}") for n in range(30)]
@@ -57,6 +89,10 @@ def test_texts_meet_their_dropped_lines_without_a_sort_or_a_broadcast(spark):
         (url_host, None, None),
         (page_lines, "<!DOCTYPE html><P>a <b>b</b></p> <ul><li>1 < 2<br/>c", "a b\n1 < 2\nc"),
         (page_lines, '<script>x = "</p>"</script>a<!-- <p> -->b<style>p {', "ab"),
+        (page_lines, 'A &amp; B&nbsp;<a title="x > y">z</a>', "A & B\xa0z"),
+        (page_lines, "a<p id = '<b>' class=it's>b<i title='<p>'>c<a href=\"d>e", "a\nbce"),
+        (page_lines, "&lt;p&gt;&amp;lt;&#233;&#x1F600;&Ntilde;", "<p>&lt;é😀Ñ"),
+        (page_lines, "R&D; &amp &#xD800;&#0;&#9999999;&;&", "R&D; &amp &#xD800;&#0;&#9999999;&;&"),
         (page_lines, None, None),
     ],
 )
