@@ -35,6 +35,13 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def in_ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number from each `low` up to its `high`: which range it is in, and the number."""
+    counts = high - low
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) + (high - np.cumsum(counts))[owners]
+
+
 def slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null texts into consecutive slices. A text is never cut."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES

@@ -8,11 +8,8 @@ After Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join"
    recall requires.
 3. Small buckets are searched by brute force on the sketches, which leaves groups of likely
    matches. A large bucket that splitting does not thin out is such a group already.
-4. The groups are verified on their whole texts. Each set belongs to one bounded tile, and each
-   pair of tiles that a group connects is compared once. So a link is counted once however many
-   runs found it, and pairs never become rows, even among thousands of near copies.
-5. A crowd that fills several tiles is first compared to one centre (see `cores`). The sets close
-   to it are proven to be linked, so their tiles are not compared with each other.
+4. The groups are verified exactly, on their whole texts (see `crowds`). A link is counted once
+   however many runs found it, and pairs never become rows, even among thousands of near copies.
 """
 
 from __future__ import annotations
@@ -21,8 +18,9 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -31,17 +29,16 @@ from pyspark.sql import functions as F
 
 from duetrail.llm import frames
 from duetrail.llm.batches import run_bounds, slices, whole_groups
-from duetrail.llm.cores import NO_CORE, core_links, find_cores
+from duetrail.llm.crowds import verified_links, with_component
 from duetrail.llm.frames import one_per_key, row_key, sorted_groups, store, unicode_text, whole_text
-from duetrail.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, jaccard_matrix, shingle_sets, sketches
-from duetrail.operators.graph import connected_components, least_connected
-from duetrail.operators.joins import drop_keys, join_summary, keep_keys, union_all
+from duetrail.llm.overlaps import LinkTest
+from duetrail.llm.shingles import SKETCH_TOKENS, TOKEN_TYPE, shingle_sets, sketches
+from duetrail.operators.graph import least_connected
+from duetrail.operators.joins import join_summary, union_all
 from duetrail.sources.storage import release
 
 Batches = Iterator[pa.RecordBatch]
 
-# A tile holds about this many sets at most, or this many shingles.
-TILE_SETS, TILE_SHINGLES = 256, 250_000
 # A bucket that is still large after splitting again this often is verified as it is.
 MAX_SPLITS = 8
 
@@ -144,131 +141,38 @@ def _candidate_groups(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Follow the paths to groups of likely matches: a `set_id` per row, by `bucket` and `least`."""
     sketched, size = sets.select("set_id", "sketch"), F.col("size")
     root = sketched.withColumns({"bucket": F.lit(settings.seed), "size": F.lit(0)})
-    levels, small, dense = [_split(root, settings.runs, settings)], [], []
-    while True:
-        small.append(levels[-1].where(size <= settings.small_bucket))
-        large = levels[-1].where(size > settings.small_bucket)
-        if len(levels) > MAX_SPLITS or large.isEmpty():
+    level = _split(root, settings.runs, settings)
+    stored, small, dense = [level], [], []
+    for n_splits in count():
+        small.append(level.where(size <= settings.small_bucket))
+        large = level.where(size > settings.small_bucket)
+        if large.isEmpty():
+            break
+        if n_splits == MAX_SPLITS:
+            dense.append(large)
             break
         children = _split(large.join(sketched, "set_id"), settings.branches, settings)
         # Splitting is given up where it would leave over half of a bucket's pairs to compare.
-        unthinned = (
+        unthinned = store(
             children.groupBy("parent", "parent_size")
             .agg(F.sum((size - 1) / F.col("parent_size")).alias("partners"))
             .where(2 * F.col("partners") > F.col("parent_size") - 1)
+            .select("parent")
         )
-        dense.append(store(keep_keys(large, unthinned.selectExpr("parent AS bucket"), ["bucket"])))
-        levels.append(store(drop_keys(children, unthinned, ["parent"])))
-        release(children)
+        dense.append(large.join(unthinned.toDF("bucket"), "bucket", "left_semi"))
+        level = children.join(unthinned, "parent", "left_anti")
+        stored += [children, unthinned]
 
     members = union_all(small).select("set_id", "bucket").join(sketched, "set_id")
     searched = sorted_groups(members, "bucket").mapInArrow(
         partial(_search_buckets, settings.min_agreement), "set_id long, bucket long, least long"
     )
-    groups = store(union_all([searched, *dense, large]).select(*searched.columns))
-    release(*levels, *dense)
+    groups = store(union_all([searched, *dense]).select(*searched.columns))
+    release(*stored)
     return groups
 
 
-def _deal_into_tiles(homed: DataFrame) -> DataFrame:
-    alike = ["home", "core"]
-    homed = homed.select("set_id", "key", "n_copies", "n_shingles", *alike)
-    fill = F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)
-    sized = join_summary(homed, homed.groupBy(alike).agg(F.ceil(fill).alias("n_tiles")), alike)
-    dealt = sized.withColumn("nth", F.pmod(F.xxhash64("set_id"), F.col("n_tiles")))
-    return store(dealt.withColumn("tile", F.xxhash64(*alike, "nth")))
-
-
-def _tiled_sets(
-    groups: DataFrame, sets: DataFrame, texts: DataFrame, settings: JoinSettings
-) -> DataFrame:
-    """Each set in a group with its `tile` and its `core`, if any. A core has tiles of its own.
-
-    Sets are tiled by the least set that they share a group with, so most groups lie in one tile.
-    """
-    homed = groups.groupBy("set_id").agg(F.min("least").alias("home")).join(sets, "set_id")
-    tiled = _deal_into_tiles(homed.withColumn("core", F.lit(NO_CORE)))
-    crowds = tiled.where(F.col("n_tiles") > 1)
-    if crowds.isEmpty():
-        return tiled
-    cores = find_cores(texts, crowds, settings.shingle_words, settings.threshold)
-    cored = tiled.drop("core").join(cores, "set_id", "left").fillna({"core": NO_CORE})
-    retiled = _deal_into_tiles(cored)
-    release(tiled, cores)
-    return retiled
-
-
-def _tile_visits(groups: DataFrame, tiled: DataFrame) -> DataFrame:
-    """Add the `other_tiles` to compare each set to: those of its groups, but for its own core's."""
-    core, is_loose = F.col("core"), F.col("core") == NO_CORE
-    members = groups.join(tiled.select("set_id", "tile", "core"), "set_id")
-    unproven = F.filter("tiles", lambda other: is_loose | (other["core"] != core))
-    spanning = (
-        members.groupBy("bucket", "least")
-        .agg(F.sort_array(F.collect_set(F.struct("tile", "core"))).alias("tiles"))
-        .where(F.size("tiles") > 1)
-        .withColumn("core", F.explode(F.array_distinct("tiles.core")))
-        .withColumn("tiles", unproven["tile"])
-    )
-    beyond = (
-        join_summary(members, spanning, ["bucket", "least", "core"])
-        .groupBy("set_id")
-        .agg(F.flatten(F.collect_set("tiles")).alias("tiles"))
-    )
-    own = F.when(is_loose, F.array("tile")).otherwise(F.array())
-    other_tiles = F.array_union(own, F.coalesce("tiles", F.array())).alias("other_tiles")
-    visiting = tiled.join(beyond, "set_id", "left")
-    return visiting.select("set_id", "key", "n_copies", "tile", other_tiles)
-
-
-def _verify_cells(settings: JoinSettings, batches: Batches) -> Batches:
-    """Compare the one or two tiles of each cell exactly. A linked set gets one row per cell."""
-    for rows in whole_groups(batches, "cell"):
-        texts, sets = rows["text"], []
-        for part in slices(texts):
-            sets += shingle_sets(texts[part].to_pylist(), settings.shingle_words)
-        tiles, n_copies = rows["tile"].to_numpy(), rows["n_copies"].to_numpy()
-        n_links, linked_to = np.zeros(len(rows), np.int64), np.arange(len(rows))
-        for start, end in pairwise(run_bounds(rows["cell"].to_numpy()).tolist()):
-            cell, is_left = np.arange(start, end), tiles[start:end] == tiles[start]
-            left, right = (cell, cell) if is_left.all() else (cell[is_left], cell[~is_left])
-            similarity = jaccard_matrix([sets[at] for at in left], [sets[at] for at in right])
-            is_link = similarity >= settings.threshold
-            tails, heads = np.nonzero(np.triu(is_link, 1) if left is right else is_link)
-            tails, heads = left[tails], right[heads]
-            np.add.at(n_links, tails, n_copies[heads])
-            np.add.at(n_links, heads, n_copies[tails])
-            linked_to[cell] = start + least_connected(len(cell), tails - start, heads - start)
-        ids = rows["set_id"]
-        found = {"set_id": ids, "n_links": n_links, "linked_to": ids.take(linked_to)}
-        yield pa.record_batch(found).filter(n_links > 0)
-
-
-def _verified_links(texts: DataFrame, visits: DataFrame, settings: JoinSettings) -> DataFrame:
-    tiles = F.col("tile"), F.col("other_tile")
-    cells = (
-        one_per_key(texts)
-        .join(visits, "key")
-        .withColumn("other_tile", F.explode("other_tiles"))
-        .withColumn("cell", F.xxhash64(F.least(*tiles), F.greatest(*tiles)))
-        .select("cell", "tile", "set_id", "n_copies", "text")
-    )
-    return sorted_groups(cells, "cell").mapInArrow(
-        partial(_verify_cells, settings), "set_id long, n_links long, linked_to long"
-    )
-
-
-def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """One row per document: (doc_id, class_id, n_links, class_size, class_key).
-
-    Two documents are linked if the Jaccard similarity of their shingles reaches the threshold;
-    `n_links` counts a document's links, copies included. A class is a connected component of
-    links, and is named by its least `doc_id`. Every link is verified, and none is capped.
-
-    Words are split at white space and compared in lower case. A text with fewer words than a
-    shingle matches only texts of the same words, so null, empty and blank texts form one class.
-    A repeated row is a copy, and a class has a null id only if all its documents have.
-    """
+def _classes(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     frames.use_small_batches(docs.sparkSession)
     texts = docs.select(row_key(whole_text()).alias("key"), unicode_text().alias("text"))
     schema = f"key {texts.dtypes[0][1]}, digest binary, n_shingles long, sketch binary"
@@ -280,18 +184,12 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
         .withColumn("set_id", F.monotonically_increasing_id())
     )
     groups = _candidate_groups(sets, settings)
-    tiled = _tiled_sets(groups, sets, texts, settings)
-    visits = store(_tile_visits(groups, tiled))
-    links = store(union_all([_verified_links(texts, visits, settings), core_links(tiled)]))
-
-    components = connected_components(links.select("set_id", "linked_to")).toDF("set_id", "root")
-    linked = store(
-        sets.drop("sketch")
-        .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
-        .join(components, "set_id", "left")
-        .withColumn("root", F.coalesce("root", "set_id"))
-    )
-    release(sets, groups, tiled, visits, links)
+    test = LinkTest(settings.shingle_words, Fraction(settings.threshold).limit_denominator())
+    links = verified_links(texts, sets, groups, test, count_links)
+    n_links = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+    linked = sets.drop("sketch").join(n_links, "set_id", "left")
+    linked = store(with_component(linked, links.select("set_id", "linked_to"), "root"))
+    release(sets, groups)
     classes = linked.groupBy("root").agg(
         F.min(nulls_last)["key"].alias("class_key"), F.sum("n_copies").alias("class_size")
     )
@@ -305,8 +203,25 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
     )
 
 
+def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """One row per document: (doc_id, class_id, n_links, class_size, class_key).
+
+    Two documents are linked if the Jaccard similarity of their shingles reaches the threshold;
+    `n_links` counts a document's links, copies included. A class is a connected component of
+    links, and is named by its least `doc_id`. Every link is verified, and none is capped.
+
+    Words are split at white space and compared in lower case. A text with fewer words than a
+    shingle matches only texts of the same words, so null, empty and blank texts form one class.
+    A repeated row is a copy, and a class has a null id only if all its documents have.
+    """
+    return _classes(docs, settings, count_links=True)
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Exactly one row of each of the `similarity_classes`, unchanged: that with the least id."""
-    keepers = similarity_classes(docs, settings).select(F.col("class_key").alias("key")).distinct()
+    """Exactly one row of each of the `similarity_classes`, unchanged: that with the least id.
+
+    No links are counted, which spares most comparisons within a large group of loose copies.
+    """
+    keepers = _classes(docs, settings, count_links=False).selectExpr("class_key AS key").distinct()
     rows = one_per_key(frames.pack(docs, key=row_key(whole_text())))
     return frames.unpack(rows.join(store(keepers), "key", "left_semi"))

@@ -10,7 +10,7 @@ from duetrail.llm.batches import find_words, gram_hashes, run_bounds, scramble
 
 # A sketch samples this many shingles of a set by MinHash, and keeps two bytes of each.
 SKETCH_TOKENS, TOKEN_TYPE = 128, np.dtype("<u2")
-SHINGLES_PER_BLOCK = 4096
+SHINGLES_PER_BLOCK = 1024
 
 
 def shingle_sets(texts: list[str], shingle_words: int) -> list[np.ndarray]:
@@ -35,8 +35,8 @@ def sketches(sets: list[np.ndarray], seed: int) -> np.ndarray:
     return np.stack(least, axis=1).astype(TOKEN_TYPE)
 
 
-def jaccard_matrix(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The exact similarity of each left set to each right set, by products of incidence blocks."""
+def overlap_matrix(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The shingles that each left set shares with each right set, by products of incidences."""
     sizes = np.array([len(own) for own in (*left, *right)])
     shingles, owners = np.concatenate([*left, *right]), np.repeat(np.arange(len(sizes)), sizes)
     order = np.argsort(shingles, kind="stable")
@@ -55,4 +55,4 @@ def jaccard_matrix(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarra
         incidence = np.zeros((len(sizes), block[-1] + 1), np.float32)
         incidence[owners[start:end], block] = 1
         shared += incidence[: len(left)] @ incidence[len(left) :].T
-    return shared / (sizes[: len(left), None] + sizes[len(left) :] - shared)
+    return shared

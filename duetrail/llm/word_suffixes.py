@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from duetrail.llm.batches import in_ranges
+
 ABSENT = -1
 
 # What each byte is within a word: A-Z are lowered, and other ASCII but letters and digits is 0.
@@ -143,6 +145,5 @@ class SuffixArray:
 
     def occurrences(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each suffix in some ranges of the array: the number of its range, and its place."""
-        counts = high - low
-        owners = np.repeat(np.arange(len(counts)), counts)
-        return owners, self.order[np.arange(len(owners)) + (high - np.cumsum(counts))[owners]]
+        owners, ranks = in_ranges(low, high)
+        return owners, self.order[ranks]

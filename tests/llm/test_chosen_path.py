@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from duetrail.llm import chosen_path
+from duetrail.llm import crowds
 from duetrail.llm.chosen_path import JoinSettings, drop_near_duplicates, similarity_classes
 from tests.llm.corpus import altered, documents, odd_rows, prose
 from tests.support.compare import rows_of, values_of
@@ -39,10 +39,12 @@ def test_copies_chains_and_odd_rows(spark):
 
 
 def test_large_buckets_are_split_or_tiled_without_losing_or_doubling_links(spark, monkeypatch):
-    monkeypatch.setattr(chosen_path, "TILE_SETS", 40)
+    monkeypatch.setattr(crowds, "FEW_SETS", 40)
+    monkeypatch.setattr(crowds, "TILE_SETS", 40)
     dense = [altered(prose("dense", 150), n, n % 5) for n in range(200)]
     framed = [f"{prose('frame', 60)} {altered(prose(n // 2, 50), n, 1)}" for n in range(300)]
-    rows = list(enumerate(dense + framed))
+    drift = itertools.accumulate(range(99), lambda text, n: altered(text, n, 2), initial=dense[0])
+    rows = list(enumerate([*dense, *framed, *drift]))
     found = similarity_classes(documents(spark, rows), JoinSettings(small_bucket=8))
     assert values_of(found, *COLUMNS) == brute_force(rows)
 
@@ -78,20 +80,36 @@ def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
 
-def test_a_crowd_costs_a_few_visits_per_set_and_keeps_every_link(shuffling_spark, monkeypatch):
+@pytest.fixture
+def n_visits(monkeypatch):
+    """Makes the tiles tiny, and lists how often sets are sent to one."""
+    compare, counts = crowds._compared, []
+
+    def counting(visits, test):
+        counts.append(visits.count())
+        return compare(visits, test)
+
+    monkeypatch.setattr(crowds, "TILE_SETS", 16)
+    monkeypatch.setattr(crowds, "_compared", counting)
+    return counts
+
+
+def test_a_crowd_costs_a_few_visits_per_set_and_keeps_every_link(shuffling_spark, n_visits):
     original = prose("crowd", 300)
     texts = [altered(original, n, 1 + n % 2) for n in range(600)]
     texts += [altered(original, f"loose {n}", 4 + n % 4) for n in range(12)]
-    rows = list(enumerate([*texts, *texts[::50]]))
-    verify, n_visits = chosen_path._verified_links, []
-
-    def counting(texts, visits, settings):
-        n_visits.append(visits.selectExpr("sum(size(other_tiles))").first()[0])
-        return verify(texts, visits, settings)
-
-    monkeypatch.setattr(chosen_path, "TILE_SETS", 16)
-    monkeypatch.setattr(chosen_path, "_verified_links", counting)
+    own_words = (" ".join(f"{n}-{k}" for k in range(20 + n % 40)) for n in range(600))
+    pages = [f"{prose('template', 300)} {own}" for own in own_words]
+    rows = list(enumerate([*texts, *texts[::50], *pages]))
     classes = similarity_classes(documents(shuffling_spark, rows))
     assert values_of(classes, *COLUMNS) == brute_force(rows)
-    # Comparing all tiles would take 39 visits per set.
-    assert n_visits[0] <= 3 * len(texts)
+    # Comparing all tiles would take 39 visits per set, and the pages of the template need none.
+    assert sum(n_visits) <= 3 * len(texts)
+
+
+def test_loose_copies_are_thinned_out_at_a_few_visits_each(spark, n_visits):
+    rows = [(n, altered(prose("crowd", 300), n, 3 + (n % 9 == 0))) for n in range(900)]
+    rows += [(-n, altered(prose("crowd", 300), n, 5 + n)) for n in range(1, 6)]
+    kept = values_of(drop_near_duplicates(documents(spark, rows)), "doc_id")
+    assert kept == sorted({(class_id,) for _, class_id, *_ in brute_force(rows)})
+    assert 1 < len(kept) and sum(n_visits) <= 7 * len(rows)
