@@ -106,6 +106,11 @@ def _rendered(turns: Column, template: ChatTemplate) -> Column:
     return F.array_join(F.transform(turns, block), "")
 
 
+def _no_spans_yet() -> Column:
+    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
+    return F.struct(F.lit(0).cast("bigint").alias("end"), no_spans.alias("spans"))
+
+
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         header = len(template.before_role + template.after_role) + F.length(turn["role"])
@@ -115,20 +120,15 @@ def _trained_spans(turns: Column, template: ChatTemplate) -> Column:
         spans = F.when(turn["role"] == template.trained_role, longer).otherwise(so_far["spans"])
         return F.struct(end.alias("end"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: bigint, end: bigint>>")
-    nothing = F.struct(F.lit(0).cast("bigint").alias("end"), no_spans.alias("spans"))
-    return F.aggregate(turns, nothing, advance)["spans"]
+    return F.aggregate(turns, _no_spans_yet(), advance)["spans"]
 
 
-def format_chats(
+def render_parts(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
 ) -> DataFrame:
-    """Render the maximal conversations: (conv_id, part, n_turns, n_copies, text, trained_spans).
+    """`format_chats` with a row for each `part` of `turns_per_part` turns, numbered from 0.
 
-    A conversation is one row, part 0, unless it has over `turns_per_part` turns: then it goes on
-    in parts 1, 2 and so on. `trained_spans` are the turns of the template's trained role with
-    their end markers, from `start` up to `end` in code points from 0. Texts are not escaped, so
-    mask by these spans rather than by searching for markers.
+    Use this where a conversation may be too large for a row. Spans count from the part's start.
 
     Texts are shuffled straight to their part. Only turns beyond a first part have to look it up.
     """
@@ -153,3 +153,38 @@ def format_chats(
         "trained_spans": _trained_spans(F.col("turns"), template),
     }
     return parts.withColumns(results).drop("turns")
+
+
+def _joined_spans(parts: Column) -> Column:
+    """The spans of consecutive parts, counted from the start of the first."""
+
+    def advance(so_far: Column, part: Column) -> Column:
+        def moved(span: Column) -> Column:
+            return F.struct(*((span[at] + so_far["end"]).alias(at) for at in ("start", "end")))
+
+        spans = F.concat(so_far["spans"], F.transform(part["trained_spans"], moved))
+        return F.struct((so_far["end"] + F.length(part["text"])).alias("end"), spans.alias("spans"))
+
+    return F.aggregate(parts, _no_spans_yet(), advance)["spans"]
+
+
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+) -> DataFrame:
+    """One row per maximal conversation: (conv_id, n_turns, n_copies, text, trained_spans).
+
+    `trained_spans` are the turns of the template's trained role with their end markers, from
+    `start` up to `end` in code points from 0. Texts are not escaped, so mask by these spans rather
+    than by searching for markers. A long conversation is sorted and rendered by several tasks, in
+    parts of `turns_per_part` turns, which does not affect the result.
+    """
+    parts = render_parts(turns, template, turns_per_part)
+    is_long = F.col("n_turns") > turns_per_part
+    whole = {"text": F.array_join("parts.text", ""), "trained_spans": _joined_spans(F.col("parts"))}
+    joined = (
+        parts.where(is_long)
+        .groupBy("conv_id", "n_turns", "n_copies")
+        .agg(F.sort_array(F.collect_list(F.struct("part", *whole))).alias("parts"))
+        .withColumns(whole)
+    )
+    return parts.where(~is_long).drop("part").unionByName(joined.drop("parts"))

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
-from duetrail.llm.chats import ChatTemplate, format_chats
+from duetrail.llm.chats import ChatTemplate, format_chats, render_parts
 from tests.llm.corpus import CLASHING
 from tests.support.compare import rows_of, values_of
 
@@ -41,9 +41,18 @@ def test_spans_cover_the_assistants_turns_even_if_a_user_imitates_one(spark):
     assert trained == ["é<|im_end|>\n", "b<|im_end|>\n"]
 
 
-def test_a_long_conversation_goes_on_in_parts(spark):
+def test_a_long_conversation_is_one_row_with_spans_that_count_from_its_start(shuffling_spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"é{n}") for n in range(2500)]
+    formatted = format_chats(log(shuffling_spark, [*rows, (2, 0, "user", "short")]), PLAIN)
+    (_, text, spans), short = values_of(formatted, "conv_id", "text", "trained_spans")
+    assert text == "".join(f"<{role}>{said};" for *_, role, said in rows)
+    assert [text[own["start"] : own["end"]] for own in spans] == [f"{t[3]};" for t in rows[1::2]]
+    assert short == (2, "<user>short;", [])
+
+
+def test_a_long_conversation_can_be_had_in_parts(spark):
     rows = [(conv, n, "user", str(n)) for conv, size in ((1, 2400), (2, 2500)) for n in range(size)]
-    parts = values_of(format_chats(log(spark, rows), PLAIN), "conv_id", "part", "text")
+    parts = values_of(render_parts(log(spark, rows), PLAIN), "conv_id", "part", "text")
     assert [part[:2] for part in parts] == [(2, 0), (2, 1), (2, 2)]
     assert "".join(part[2] for part in parts) == "".join(f"<user>{n};" for n in range(2500))
 
@@ -58,7 +67,7 @@ def test_tied_and_repeated_turns_keep_their_order_across_parts(shuffling_spark):
         return -1 if turn is None else turn, role or "unknown", sha256(text.encode()).digest()
 
     blocks = [f"<{role or 'unknown'}>{text};" for *_, role, text in sorted(rows, key=order)]
-    parts = format_chats(log(shuffling_spark, rows * 2), PLAIN, turns_per_part=4)
+    parts = render_parts(log(shuffling_spark, rows * 2), PLAIN, turns_per_part=4)
     expected = [(n, 30, "".join(blocks[4 * n : 4 * n + 4])) for n in range(8)]
     assert values_of(parts, "part", "n_turns", "text") == expected
 
