@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from duetrail.llm.batches import slices
 from duetrail.llm.frames import pack, unicode_text, unpack, use_small_batches
 from duetrail.llm.prefix_tables import ID_TYPE, PrefixEncoder
+from duetrail.llm.splitting import splitter
 
 # The split pattern of the 50k byte-level vocabularies. No token crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 ID_BYTES = ID_TYPE.itemsize
-# Bounds the vocabulary, which travels with every task.
-MAX_TOKENS = 1 << 20
 # More bytes at once share more pieces, but take some fifty times their size in memory.
 ENCODED_AT_ONCE = 2 << 20
 
@@ -47,13 +46,18 @@ class Vocabulary(NamedTuple):
         return pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
 
 
-def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a `.tiktoken` rank file: by default, the multilingual one in `TOKENIZER_DIR`."""
+def load_vocabulary(
+    path: str | None = None, pattern: str = SPLIT_PATTERN, max_tokens: int = 1 << 20
+) -> Vocabulary:
+    """Read a `.tiktoken` rank file: by default, the multilingual one in `TOKENIZER_DIR`.
+
+    The vocabulary travels with every task, so ranks from `max_tokens` on are refused.
+    """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)
     entries = (line.split() for line in file.read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= MAX_TOKENS:
-        raise ValueError(f"{file} must rank every single byte, and use ranks below {MAX_TOKENS}")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= max_tokens:
+        raise ValueError(f"{file} must rank every single byte, and use ranks below {max_tokens}")
     return Vocabulary(ranks, pattern)
 
 
@@ -64,10 +68,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     all one piece.
     """
     use_small_batches(docs.sparkSession)
+    pieces = splitter(vocabulary.pattern)
 
     @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary.tokens(), vocabulary.pattern)
+        encoder = PrefixEncoder(vocabulary.tokens(), pieces)
         for texts in batches:
             for part in slices(texts, ENCODED_AT_ONCE):
                 yield encoder.encode(texts[part].to_pylist())
@@ -85,11 +90,12 @@ def encode_revisions(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     change are computed. Where either is null, the text is encoded from its start.
     """
     use_small_batches(docs.sparkSession)
+    pieces = splitter(vocabulary.pattern)
     result = pa.struct({"ids": pa.binary(), "last_tokens": pa.list_(pa.int32())})
 
     @F.arrow_udf("ids binary, last_tokens array<int>")
     def revise_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PrefixEncoder(vocabulary.tokens(), vocabulary.pattern)
+        encoder = PrefixEncoder(vocabulary.tokens(), pieces)
         for versions in batches:
             rows = zip(*(field.to_pylist() for field in versions.flatten()))
             known = (("", [], row[-1]) if None in row else row for row in rows)

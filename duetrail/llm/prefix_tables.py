@@ -18,7 +18,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+
+from duetrail.llm.splitting import Splitter
 
 NO_TOKEN, ID_TYPE = -1, np.dtype("<u4")
 # Verdicts on pairs of tokens are remembered in this many slots, a prime number.
@@ -34,10 +35,10 @@ def _bytes_and_bounds(pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class PrefixEncoder:
-    """One task's encoder. `tokens` is indexed by rank, and a piece is a match of `pattern`."""
+    """One task's encoder. `tokens` is indexed by rank, and `splitter` cuts texts into pieces."""
 
-    def __init__(self, tokens: pa.Array, pattern: str):
-        self.split, self._tokens = regex.compile(pattern).findall, tokens
+    def __init__(self, tokens: pa.Array, splitter: Splitter):
+        self.split, self._tokens = splitter.compile(), tokens
         spelled = tokens.fill_null(b"").to_pylist()
         self._ranks = ranks = {token: rank for rank, token in enumerate(spelled) if token}
         self._lengths = np.array(list(map(len, spelled)), np.int32)

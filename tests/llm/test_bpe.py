@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from duetrail.llm import bpe
 from duetrail.llm.prefix_tables import PrefixEncoder
+from duetrail.llm.splitting import splitter
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import rows_of
 
 VOCABULARY = bpe.load_vocabulary()
-ENCODER = PrefixEncoder(VOCABULARY.tokens(), VOCABULARY.pattern)
+ENCODER = PrefixEncoder(VOCABULARY.tokens(), splitter(VOCABULARY.pattern))
 TEXTS = st.text("ab the'sll19 \n\t\x1c\x85\xa0 éß漢😀.-", max_size=40)
 
 
@@ -41,6 +42,17 @@ def test_ids_equal_those_of_tiktoken(texts):
     assert encoded(ENCODER, texts) == list(map(TIKTOKEN.encode_ordinary, texts))
 
 
+def test_every_code_point_is_split_as_by_tiktoken():
+    characters = "".join(map(chr, range(0x110000))).encode(errors="ignore").decode()
+    # These merges tell whether a character stays with a letter, a digit or a quote before it.
+    tokens = [bytes([*lead, byte]) for lead in (b"", b"a", b"1", b"'") for byte in range(256)]
+    telling = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    encoder = PrefixEncoder(telling.tokens(), splitter(telling.pattern))
+    for start in range(0, len(characters), 1 << 16):
+        texts = [f"a{own}1{own}'{own}" for own in characters[start : start + (1 << 16)]]
+        assert encoded(encoder, texts) == list(map(tiktoken_of(telling).encode_ordinary, texts))
+
+
 @given(
     st.lists(st.text("abc", min_size=2, max_size=4), unique=True),
     st.lists(st.text("abc", max_size=30), min_size=30, max_size=40),
@@ -50,7 +62,7 @@ def test_any_ranking_works_even_with_tokens_that_merges_never_reach(tokens, text
     ranked = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(ranked)})
     expected = list(map(tiktoken_of(vocabulary).encode_ordinary, texts))
-    assert encoded(PrefixEncoder(vocabulary.tokens(), vocabulary.pattern), texts) == expected
+    assert encoded(PrefixEncoder(vocabulary.tokens(), splitter(vocabulary.pattern)), texts) == expected
 
 
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
