@@ -32,13 +32,18 @@ _SLACK = 1e-9
 
 
 def spot_signatures(
-    text: Column, anchors: Sequence[str] = ANCHORS, chain_length: int = 2, distance: int = 1
+    text: Column,
+    anchors: Sequence[str] = ANCHORS,
+    chain_length: int = 2,
+    distance: int = 1,
+    max_stretch: int = 32,
 ) -> Column:
     """The sorted set of a text's signatures, as 64-bit hashes. It is never empty.
 
     A signature is an anchor with every `distance`-th content word after it, `chain_length` in
-    all, or as many as the text has left. Case and punctuation are ignored. In a text without
-    anchors every word starts a chain, and a text without words is its own one signature.
+    all, or as many as the text has left. Case and punctuation are ignored. Where no anchor comes
+    for more than `max_stretch` words, or for over half of the text, every word starts a chain, so
+    prose in other languages counts too. A text without words is its own one signature.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -46,20 +51,25 @@ def spot_signatures(
         steps = range(distance - 1, chain_length * distance, distance)
         return F.xxhash64(anchor, *(F.get(content, start + step) for step in steps))
 
-    def signatures(words: Column, content: Column) -> Column:
-        spots = F.array_compact(F.transform(words, lambda own, at: F.when(own.isin(*anchors), at)))
+    def signatures(words: Column, content: Column, spots: Column) -> Column:
         # An anchor at place `at` with `nth` anchors before it follows `at - nth` content words.
         anchored = F.transform(spots, lambda at, nth: chain(words[at], content, at - nth))
-        unanchored = F.transform(words, lambda word, at: chain(word, words, at + 1))
-        return (
-            F.when(F.size(content) < F.size(words), anchored)
-            .when(F.size(words) > 0, unanchored)
-            .otherwise(F.array(F.xxhash64(text)))
-        )
+
+        def long_stretch(at: Column, nth: Column) -> Column:
+            length = at - F.coalesce(F.get(spots, nth - 1) + 1, F.lit(0))
+            is_long = (length > max_stretch) | (2 * length > F.size(words))
+            return F.when(is_long, F.sequence(at - nth - length, at - nth - 1))
+
+        stretches = F.array_compact(F.transform(F.array_append(spots, F.size(words)), long_stretch))
+        others = F.transform(F.flatten(stretches), lambda at: chain(content[at], content, at + 1))
+        whole = F.array(F.xxhash64(text))
+        return F.when(F.size(words) > 0, F.concat(anchored, others)).otherwise(whole)
 
     def of_words(words: Column) -> Column:
         content = F.filter(words, lambda word: ~word.isin(*anchors))
-        return evaluated_once(content, lambda bound: signatures(words, bound))
+        spots = F.array_compact(F.transform(words, lambda own, at: F.when(own.isin(*anchors), at)))
+        parts = F.struct(content.alias("content"), spots.alias("spots"))
+        return evaluated_once(parts, lambda own: signatures(words, own["content"], own["spots"]))
 
     found = evaluated_once(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0), of_words)
     return F.sort_array(F.array_distinct(found))

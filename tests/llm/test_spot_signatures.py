@@ -6,20 +6,26 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from duetrail.llm.spot_signatures import ANCHORS, likeness, similar_fingerprints, with_fingerprints
+from duetrail.llm.spot_signatures import (
+    ANCHORS,
+    likeness,
+    similar_fingerprints,
+    spot_signatures,
+    with_fingerprints,
+)
 from tests.llm.corpus import altered, documents, odd_rows, prose
 from tests.support.compare import rows_of
 
 
 def plain_signatures(text, chain_length=2, distance=1):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    anchors = set(ANCHORS) & set(words)
-    found = set()
-    for at, word in enumerate(words):
-        if word in anchors or not anchors:
+    anchors, found = set(ANCHORS), set()
+    for is_anchor, run in itertools.groupby(range(len(words)), lambda at: words[at] in anchors):
+        run = list(run)
+        for at in run if is_anchor or len(run) > min(32, len(words) / 2) else ():
             after = (words[n] for n in range(at + 1, len(words)) if words[n] not in anchors)
             chain = itertools.islice(after, distance - 1, chain_length * distance, distance)
-            found.add((word, *chain))
+            found.add((words[at], *chain))
     return found or {text or ""}
 
 
@@ -44,6 +50,16 @@ def test_menus_case_and_punctuation_do_not_change_a_fingerprint(spark):
     assert rows[0]["fingerprint"] == rows[1]["fingerprint"] != rows[2]["fingerprint"]
 
 
+@pytest.mark.parametrize("n_words", [20, 500])
+def test_a_shared_footer_does_not_hide_texts_without_anchors(spark, n_words):
+    def text(seed):
+        words = [word for word in prose(seed, 900, "да но ли ку ше").split() if word not in ANCHORS]
+        return F.lit(" ".join(words[:n_words]) + " Released under the MIT License.")
+
+    score = likeness(spot_signatures(text(1)), spot_signatures(text(2)))
+    assert 0 < spark.range(1).select(score).first()[0] < 3 / n_words
+
+
 def test_likeness_is_exact_unless_the_lengths_rule_the_pair_out(spark):
     pairs = [([1, 2, 3], [2, 3, 4]), (list(range(8)), list(range(10))), ([1], list(range(10)))]
     sets = spark.createDataFrame(pairs, "a array<long>, b array<long>")
