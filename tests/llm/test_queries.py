@@ -1,17 +1,20 @@
 """The ready-made corpus queries on the sample tables, each against an independent computation."""
 
 import hashlib
+import re
 import struct
 import zlib
-from collections import Counter
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from duetrail.definitions import definition
-from duetrail.llm import queries
-from tests.llm import test_chosen_path, test_suffix_index
+from duetrail.llm import mixing, queries
+from duetrail.llm.boilerplate import BLOCK_TAGS
+from tests.llm import test_boilerplate, test_chosen_path, test_mixing, test_suffix_index
 from tests.llm.corpus import plan_of
 from tests.llm.test_bpe import TIKTOKEN
 from tests.support.books import read_rows
@@ -140,11 +143,29 @@ def test_source_mix(run, docs):
         assert abs(sum(row["taken"] for row in own) - target) < max(row["size"] for row in own)
 
 
+def test_the_mix_of_small_sources_is_that_of_plain_queues(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir)
+    weights = mixing.cycling_weights(docs)
+    test_mixing.assert_as_brute_force(mixing.plan_mix(docs, weights), dict(weights.collect()))
+
+
+def parsed_lines(html: str) -> str:
+    parser, parts = HTMLParser(), []
+    parser.handle_data = lambda data: parser.cdata_elem in ("script", "style") or parts.append(data)
+    parser.handle_starttag = parser.handle_endtag = lambda tag, *_: parts.append(
+        "\0" * bool(re.fullmatch(BLOCK_TAGS, tag))
+    )
+    parser.feed(html)
+    parser.close()
+    return re.sub(r"\0(\s*\0)*", "\n", "".join(parts), flags=re.ASCII).strip("\n")
+
+
 def test_pages_without_boilerplate(run, larger_sample_dir):
+    pages = sorted(read_rows(larger_sample_dir, "pages"), key=lambda page: page["page_id"])
+    parsed = [(urlsplit(page["url"]).hostname, parsed_lines(page["html"])) for page in pages]
+    kept = zip(pages, parsed, test_boilerplate.brute_force(parsed))
     rows = run(queries.pages_without_boilerplate)
-    assert len(rows) == len(read_rows(larger_sample_dir, "pages"))
+    expected = [(page["page_id"], host, text) for page, (host, _), text in kept]
+    assert values_of(rows, "page_id", "host", "text") == expected
     assert 0 < sum(row["n_dropped"] for row in rows) < sum(row["n_lines"] for row in rows)
-    totals = Counter(row["host"] for row in rows)
-    left = Counter((row["host"], line) for row in rows for line in set(row["text"].split("\n")))
-    assert all(n < 3 or n <= 0.1 * totals[host] for (host, line), n in left.items() if line.strip())
     assert "Python" not in run.plans and "Arrow" not in run.plans
