@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, total, weighted_days
@@ -19,7 +19,7 @@ _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
 REASONS = ["no_reference", "no_receivable", "no_receipt", "no_invoice"]
 
 _RECEIPT, _ENTRY, _REFERENCE = ["receipt_no"], ["entry_id"], ["payment_ref"]
-_BUNDLE, _SHARE = ["bundle"], ["is_least", "bundle"]
+_BUNDLE, _PARTY = ["bundle"], ["party"]
 
 
 def _receipt_entries(sources: Sources) -> DataFrame:
@@ -119,18 +119,56 @@ def _bundles(listed: DataFrame) -> DataFrame:
     return listed.groupBy(_REFERENCE).agg(F.concat_ws(" ", *map(F.sum, halves)).alias("bundle"))
 
 
+def _party(kind: str, key: str) -> Column:
+    return F.concat(F.lit(f"{kind} "), key).alias("party")
+
+
+def _parties(bundled: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each bundle with its largest `entry_id` and its `n_invoices`, and the members of each party.
+
+    A bundle pays three parties: the invoices of its largest entry, the rest of its invoices, and
+    the least of them all, which gets the odd cents. The first party serves every bundle of that
+    entry, so the invoices of a large deposit are listed once and not once per bundle.
+    """
+    counted = F.count("*").alias("n_invoices"), F.min("invoice_no").alias("least")
+    sized = join_summary(bundled, invoices.groupBy(_ENTRY).agg(*counted), _ENTRY)
+    largest = F.max(F.struct("n_invoices", "entry_id", "least")).alias("largest")
+    largest = materialize(sized.groupBy(_BUNDLE).agg(largest).select("bundle", "largest.*"))
+    others = join_summary(bundled, largest.selectExpr("bundle", "entry_id AS largest"), _BUNDLE)
+    others = materialize(others.where(F.col("entry_id") != F.col("largest")))
+    listed = join_salted(others, invoices, _ENTRY, spread_by="invoice_no")
+    listed = listed.selectExpr("bundle", "largest AS entry_id", "invoice_no").distinct()
+    rest = materialize(join_summary(listed, invoices, ["entry_id", "invoice_no"], "left_anti"))
+    claimants = materialize(
+        union_all([largest, rest.groupBy(_BUNDLE).agg(*counted)])
+        .groupBy(_BUNDLE)
+        .agg(F.max("entry_id"), F.sum("n_invoices"), F.min("least"))
+        .toDF("bundle", "entry_id", "n_invoices", "invoice_no")
+    )
+    release(largest, others)
+    members = [
+        invoices.select(_party("entry", "entry_id"), "invoice_no"),
+        rest.select(_party("rest", "bundle"), "invoice_no"),
+        claimants.select(_party("least", "bundle"), "invoice_no"),
+    ]
+    return claimants.drop("invoice_no"), union_all(members)
+
+
 def _share_sums(credits: DataFrame, claimants: DataFrame) -> Pooled:
-    """Per bundle, the summed shares of its least invoice, and of each other one if any."""
+    """Per party, the summed shares that each of its invoices gets."""
     credit, n_invoices = F.col("credit"), F.col("n_invoices")
     share = (F.call_function("div", credit * 100, n_invoices) * F.expr("0.01")).cast(MONEY)
-    with_odd_cents = (credit - share * (n_invoices - 1)).cast(MONEY)
-    kinds = F.when(n_invoices > 1, F.lit([True, False])).otherwise(F.lit([True]))
-    shares = (
-        join_summary(credits, claimants, _BUNDLE)
-        .withColumn("is_least", F.explode(kinds))
-        .withColumn("credit", F.when(F.col("is_least"), with_odd_cents).otherwise(share))
+    odd_cents = (credit - share * n_invoices).cast(MONEY)
+    payments = F.array(
+        F.struct(_party("entry", "entry_id"), share.alias("credit")),
+        F.struct(_party("rest", "bundle"), share.alias("credit")),
+        F.when(odd_cents != 0, F.struct(_party("least", "bundle"), odd_cents.alias("credit"))),
     )
-    return pool_busy_keys(materialize(credit_terms(shares, _SHARE, ["paid_time"])), _SHARE)
+    claimed = join_summary(credits.select("bundle", "paid_at", "credit"), claimants, _BUNDLE)
+    shares = claimed.select("paid_at", F.inline(F.array_compact(payments)))
+    is_share = ~F.col("party").startswith("least")
+    terms = credit_terms(shares, _PARTY, ["paid_time"]).withColumn("n_rows", is_share.cast("int"))
+    return pool_busy_keys(materialize(terms), _PARTY)
 
 
 def apportioned_indicator(sources: Sources) -> DataFrame:
@@ -138,7 +176,7 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
 
     A credit is shared equally, in whole cents, among the invoices that it pays. The odd cents go
     to the least invoice number. Days run from the invoice's earliest date. The references of one
-    deposit meet its invoices as one bundle, and not pair by pair.
+    deposit are summed before they meet its invoices, and never paired with them.
     """
     earliest = F.min("invoiced_at").alias("invoiced_at")
     applied = named_invoices(sources).groupBy("receipt_no", "invoice_no").agg(earliest)
@@ -148,22 +186,16 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     listed = keep_keys(_entry_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
     listed = materialize(keep_keys(listed, invoices, _ENTRY))
     bundles = materialize(_bundles(listed))
-    bundled = join_summary(listed, bundles, _REFERENCE).select("bundle", "entry_id").distinct()
-    claims = join_salted(materialize(bundled), invoices, _ENTRY, spread_by="invoice_no")
-    pairs = materialize(claims.groupBy("bundle", "invoice_no").agg(earliest))
-    release(entries, applied, invoices, listed)
+    bundled = join_summary(listed, bundles, _REFERENCE).select("bundle", "entry_id")
+    bundled = materialize(bundled.distinct())
+    release(entries, applied, listed)
 
-    claimants = pairs.groupBy(_BUNDLE).agg(
-        F.count("*").alias("n_invoices"), F.min("invoice_no").alias("least_invoice")
-    )
-    dates = pairs.groupBy("invoice_no").agg(earliest)
-    dated = join_summary(pairs.drop("invoiced_at"), dates, ["invoice_no"])
-    placed = join_summary(dated, claimants, _BUNDLE).withColumn(
-        "is_least", F.col("invoice_no") == F.col("least_invoice")
-    )
+    claimants, members = _parties(bundled, invoices.drop("invoiced_at"))
+    dates = keep_keys(invoices, bundled, _ENTRY).groupBy("invoice_no").agg(earliest)
     shares = _share_sums(join_summary(credit_lines(sources.ledger), bundles, _REFERENCE), claimants)
+    paid = join_summary(join_summary(members, shares.sums, _PARTY), dates, ["invoice_no"])
     return (
-        with_amount_days(join_summary(placed, shares.sums, _SHARE), shares.held, ["is_least"])
+        with_amount_days(paid, shares.held, [])
         .groupBy("invoice_no", "invoiced_at")
         .agg(
             F.sum("n_rows").alias("n_credits"),

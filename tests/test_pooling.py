@@ -119,9 +119,11 @@ def test_shares_of_a_catch_all(spark):
     assert tuple(shares.agg(F.count_if(error < 1e-9), F.sum("collected")).first()) == (N, N * N)
 
 
-def test_shares_of_a_deposit_do_not_pair_its_references_with_its_invoices(spark):
-    one_entry = {"entry_id": "'1'", "payment_ref": "receipt_no"}
-    books = catch_all(spark, credit=f"CAST({N} AS DECIMAL(18, 2))", **one_entry)
+@pytest.mark.parametrize("entries", ["'deposit'", "explode(array('deposit', receipt_no))"])
+def test_shares_of_a_deposit_do_not_pair_its_references_with_its_invoices(spark, entries):
+    credit = f"CAST(IF(entry_id = 'deposit', {N}, 0) AS DECIMAL(18, 2))"
+    books = catch_all(spark, entry_id=entries, payment_ref="receipt_no")
+    books = books.transform(lambda rows: rows.withColumn("credit", F.expr(credit)))
     error = F.abs(F.col("days_outstanding") - 10 + F.col("invoice_no").cast("int") / N)
     found = F.count_if(error < 1e-9), F.sum("collected"), F.sum("n_credits")
     assert tuple(apportioned_indicator(books).agg(*found).first()) == (N, N * N, N * N)
