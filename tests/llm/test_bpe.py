@@ -62,7 +62,8 @@ def test_any_ranking_works_even_with_tokens_that_merges_never_reach(tokens, text
     ranked = [*(bytes([byte]) for byte in range(256)), *map(str.encode, tokens)]
     vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(ranked)})
     expected = list(map(tiktoken_of(vocabulary).encode_ordinary, texts))
-    assert encoded(PrefixEncoder(vocabulary.tokens(), splitter(vocabulary.pattern)), texts) == expected
+    encoder = PrefixEncoder(vocabulary.tokens(), splitter(vocabulary.pattern))
+    assert encoded(encoder, texts) == expected
 
 
 @given(TEXTS, TEXTS, TEXTS, TEXTS)
