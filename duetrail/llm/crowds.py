@@ -111,16 +111,20 @@ def _open_sets(deltas: DataFrame, test: LinkTest) -> DataFrame:
     )
 
 
+def _fill() -> Column:
+    """What a set takes of a tile, which has room for `TILE_SHINGLES * TILE_SETS`."""
+    return F.greatest(F.lit(TILE_SHINGLES), _delta_size() * TILE_SETS)
+
+
 def _in_tiles(sets: DataFrame) -> DataFrame:
     """Deal sets into tiles, so that a `tile` holds few `known` classes and similar needs.
 
     Tiles are numbered in a row. Those near a centre form one `zone`. Far sets are tiled by their
     homes, with a zone for each tile.
     """
-    fill = F.greatest(F.lit(TILE_SHINGLES), _delta_size() * TILE_SETS)
     order = [F.when(F.col("is_far"), F.col("home")), "known", "need", "set_id"]
-    filled = with_running(sets, ["crowd", "is_far"], order, sums={"filled": fill})
-    nth = F.floor((F.col("filled") - fill) / (TILE_SHINGLES * TILE_SETS))
+    filled = with_running(sets, ["crowd", "is_far"], order, sums={"filled": _fill()})
+    nth = F.floor((F.col("filled") - _fill()) / (TILE_SHINGLES * TILE_SETS))
     tile, near = F.shiftright(F.xxhash64("crowd", "is_far"), 1) + nth, F.xxhash64("crowd")
     zone = F.when(F.col("is_far"), tile).otherwise(near)
     return store(filled.withColumns({"tile": tile, "zone": zone}))
@@ -165,30 +169,45 @@ def _compared(visits: DataFrame, test: LinkTest) -> DataFrame:
     return store(sorted_groups(cells, "cell").mapInArrow(test.links_in_cells, _LINKS))
 
 
+def _links_of_neighbours(sets: DataFrame, test: LinkTest) -> DataFrame:
+    """Compare random tiles with their neighbours, which connects nearly all that can be."""
+    tiled, tile = _in_tiles(sets.withColumn("known", F.xxhash64("set_id"))), F.col("tile")
+    visits = tiled.withColumn("other_tile", F.explode(F.sequence(tile - 1, tile + 1)))
+    visits = keep_keys(visits, tiled.select(tile.alias("other_tile")), ["other_tile"])
+    links = _compared(visits, test)
+    release(tiled)
+    return links
+
+
+def _links_across_tiles(sets: DataFrame, groups: DataFrame, test: LinkTest) -> DataFrame:
+    tiled = _in_tiles(sets)
+    visits = join_salted(tiled, _tile_pairs(tiled, groups, test), ["tile"], spread_by="other_tile")
+    links = _compared(visits, test)
+    release(tiled)
+    return links
+
+
 def _links_in_crowds(
     members: DataFrame, groups: DataFrame, test: LinkTest, count_links: bool
 ) -> list[DataFrame]:
     deltas = _deltas(members, test)
     links, open_sets = [store(_proven_links(deltas))], _open_sets(deltas, test)
     release(deltas)
-    if open_sets.isEmpty():
-        return links
-    if count_links:
-        known = open_sets.withColumn("known", F.lit(None).cast("bigint"))
-    else:
-        # Comparing random tiles with their neighbours connects nearly all that can be connected.
-        shuffled = _in_tiles(open_sets.withColumn("known", F.xxhash64("set_id")))
-        neighbours = F.explode(F.sequence(F.col("tile") - 1, F.col("tile") + 1))
-        visits = shuffled.withColumn("other_tile", neighbours)
-        visits = keep_keys(visits, shuffled.selectExpr("tile AS other_tile"), ["other_tile"])
-        links.append(_compared(visits, test))
-        pairs = union_all(links).select("set_id", "linked_to")
-        known = store(with_component(open_sets, pairs, "known"))
-        release(shuffled)
-    tiled = _in_tiles(known)
-    visits = join_salted(tiled, _tile_pairs(tiled, groups, test), ["tile"], spread_by="other_tile")
-    links.append(_compared(visits, test))
-    release(open_sets, known, tiled)
+    filled = open_sets.groupBy("crowd").agg(F.sum(_fill()).alias("filled"))
+    large = store(filled.where(F.col("filled") > TILE_SHINGLES * TILE_SETS).select("crowd"))
+    one_tile = dict.fromkeys(["tile", "other_tile"], F.col("crowd"))
+    links.append(_compared(open_sets.join(large, "crowd", "left_anti").withColumns(one_tile), test))
+    if not large.isEmpty():
+        sets = store(open_sets.join(large, "crowd", "left_semi"))
+        if count_links:
+            known = sets.withColumn("known", F.lit(None).cast("bigint"))
+        else:
+            links.append(_links_of_neighbours(sets, test))
+            pairs = union_all(links).select("set_id", "linked_to")
+            known = store(with_component(sets, pairs, "known"))
+        links.append(_links_across_tiles(known, groups, test))
+        release(sets, known)
+    release(open_sets)
     return links
 
 
