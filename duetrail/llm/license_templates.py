@@ -1,10 +1,14 @@
 """The standard wording of common licenses and of the one-line notices that refer to them.
 
-Square brackets mark the words that tell a license from its relatives. A match must have them all.
+Square brackets mark the phrases that tell a license from its relatives. A match must have each of
+them near its place and word for word, with nothing in between. The long licenses are in the folder
+`license_texts`, as their stewards publish them.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
 from typing import NamedTuple
 
 
@@ -22,13 +26,14 @@ associated documentation files (the "Software"), to deal in the Software without
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
 furnished to do so, subject to the following conditions: The above copyright notice and this
-permission notice shall be included in all copies or substantial portions of the Software.
+permission notice shall be included in all copies or substantial portions of the Software. {clause}
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
 DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
+_NO_EVIL = "The Software shall be used for [Good, not Evil]."
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
 fee is hereby granted, provided that the above [copyright notice] and this permission notice appear
@@ -58,6 +63,10 @@ _NO_ENDORSEMENT = """
 Neither the name of the copyright holder nor the names of its contributors may be used to
 [endorse or promote] products derived from this software without specific prior written permission.
 """
+_ADVERTISING = """
+All [advertising materials] mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
 _APACHE_HEADER = """
 Licensed under the [Apache] License, Version [2.0] (the "License"); you may not use this file
 except in compliance with the License. You may obtain a copy of the License at
@@ -68,13 +77,20 @@ language governing permissions and limitations under the License.
 """
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
-[GNU {kind} Public License] as published by the Free Software Foundation, either version
-[{version}] of the License, or (at your option) any later version. This program is distributed in
-the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of
-MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License for more
-details.
+[GNU {kind} Public License] as published by the Free Software Foundation, either
+[version {version}] of the License, or (at your option) any later version. This program is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {kind} Public License
+for more details.
 """
-_GNU_NOTICE = "is licensed under the [GNU {kind} Public License], version [{version}]"
+_GNU_WORDINGS = (
+    ("header", _GNU_HEADER),
+    ("notice", "is licensed under the [GNU {kind} Public License], [version {version}]"),
+    ("notice", "under [version {version} of the GNU {kind} Public License]"),
+    ("notice", "under the [GNU {kind} Public License v{version}]"),
+    ("notice", "licensed under the [{family}v{version}]"),
+    ("notice", "licensed under the [{family}-{version}]"),
+)
 _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the [Mozilla] Public License, v. [2.0]. If a copy
 of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -84,17 +100,38 @@ This is free and [unencumbered] software released into the public domain. Anyone
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as
 a compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
-_COMMONS_HEADER = "is licensed under a [Creative Commons {terms} {version}] International License"
+_COMMONS_WORDINGS = (
+    ("name", "[Creative Commons {terms} {version}] {scope} License"),
+    ("notice", "licensed under [CC {short} {version}]"),
+    ("link", "[creativecommons.org/licenses/{short}/{version}]"),
+)
+# A tag names one license, or is an expression that goes on to further ones.
+_TAG, _FURTHER_OPERANDS = "[SPDX-License-Identifier: {}]", ("[AND {}]", "[OR {}]")
 
-# Identifier, kind and version of the GNU licenses.
+# Other ways to write a word, in templates and documents alike.
+SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "Non-Commercial": "NonCommercial",
+    "Share Alike": "ShareAlike",
+    "NoDerivs": "NoDerivatives",
+    "No Derivs": "NoDerivatives",
+    "No Derivatives": "NoDerivatives",
+    "No Derivative Works": "NoDerivatives",
+}
+# Family, kind and version of the GNU licenses.
 _GNU = (
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL", "General", "1"),
+    ("GPL", "General", "2"),
+    ("GPL", "General", "3"),
+    ("LGPL", "Library General", "2"),
+    ("LGPL", "Lesser General", "2"),
+    ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3"),
+    ("AGPL", "Affero General", "3"),
 )
-# The Creative Commons terms, abbreviated and in full.
+# The Creative Commons terms, abbreviated and in full, and what each version calls its scope.
 _COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
@@ -103,35 +140,60 @@ _COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_SCOPES = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
-TEMPLATES = (
-    Template("MIT", "text", _MIT),
+
+def read_templates(folder: str | Path) -> list[Template]:
+    """A template for each `<identifier>.txt` in a folder of whole license texts.
+
+    The GNU licenses differ in little, so their titles are made telling phrases.
+    """
+
+    def marked(file: Path) -> str:
+        text = file.read_text(encoding="utf-8").replace("[", "(").replace("]", ")")
+        return re.sub(r"\A\s*(GNU [A-Za-z\s]+Version [0-9.]+)", r"[\1]", text).strip()
+
+    return [Template(own.stem, "text", marked(own)) for own in sorted(Path(folder).glob("*.txt"))]
+
+
+_WORDED = (
+    Template("MIT", "text", _MIT.format(clause="")),
     Template("MIT", "notice", "released under the [MIT License]"),
+    Template("JSON", "text", _MIT.format(clause=_NO_EVIL)),
     Template("ISC", "text", _ISC),
     Template("ISC", "notice", "released under the [ISC License]"),
     Template("BSD-2-Clause", "text", _BSD.format(clause="")),
     Template("BSD-2-Clause", "notice", "licensed under the [BSD 2-Clause] License"),
     Template("BSD-3-Clause", "text", _BSD.format(clause=_NO_ENDORSEMENT)),
     Template("BSD-3-Clause", "notice", "licensed under the [BSD 3-Clause] License"),
+    Template("BSD-4-Clause", "text", _BSD.format(clause=_ADVERTISING + _NO_ENDORSEMENT)),
     Template("Apache-2.0", "header", _APACHE_HEADER),
     Template("Apache-2.0", "notice", "licensed under the [Apache] License, Version [2.0]"),
     Template("MPL-2.0", "header", _MOZILLA_HEADER),
     Template("MPL-2.0", "notice", "licensed under the [Mozilla] Public License, version [2.0]"),
     Template("Unlicense", "header", _UNLICENSE),
     Template("CC0-1.0", "notice", "[CC0] 1.0 Universal Public Domain Dedication"),
-    Template("LicenseRef-All-Rights-Reserved", "notice", "[All rights reserved]"),
+    Template("CC0-1.0", "name", "[CC0 1.0 Universal]"),
+    Template("CC0-1.0", "link", "[creativecommons.org/publicdomain/zero/1.0]"),
+    *read_templates(Path(__file__).with_name("license_texts")),
     *(
-        Template(name, form, wording.format(kind=kind, version=version))
-        for name, kind, version in _GNU
-        for form, wording in (("header", _GNU_HEADER), ("notice", _GNU_NOTICE))
+        Template(f"{family}-{float(n)}", form, wording.format(family=family, kind=kind, version=n))
+        for family, kind, n in _GNU
+        for form, wording in _GNU_WORDINGS
     ),
     *(
-        Template(f"CC-{short}-{version}", form, wording)
+        Template(f"CC-{short}-{n}", form, own.format(short=short, terms=terms, version=n, scope=at))
         for short, terms in _COMMONS.items()
-        for version in ("3.0", "4.0")
-        for form, wording in (
-            ("header", _COMMONS_HEADER.format(terms=terms, version=version)),
-            ("notice", f"licensed under [CC {short} {version}]"),
-        )
+        for n, at in _COMMONS_SCOPES.items()
+        for form, own in _COMMONS_WORDINGS
+    ),
+)
+TEMPLATES = (
+    *_WORDED,
+    *(
+        Template(name, "tag", wording.format(name))
+        for name in dict.fromkeys(template.license for template in _WORDED)
+        for wording in (_TAG, *(_FURTHER_OPERANDS if "-" in name else ()))
     ),
+    Template("LicenseRef-All-Rights-Reserved", "notice", "[All rights reserved]"),
 )

@@ -1,15 +1,18 @@
 """Finding license texts and notices in documents, in one pass without a shuffle.
 
-The templates' word n-grams are winnowed (Schleimer, Wilkerson and Aiken, 2003) into an inverted
-index. Every n-gram of a document is looked up in it. A hit names a template and how it would lie
-on the document, and a local alignment in a band around that diagonal decides.
+Templates are cut into passages, whose word n-grams are winnowed (Schleimer, Wilkerson and Aiken,
+2003) into an inverted index. Every n-gram of a document is looked up in it. A hit names a passage
+and the diagonal on which it would lie, and the hits around one diagonal are chained into a
+candidate. Candidates that cannot reach the coverage, or lack a telling phrase, are set aside. The
+others are aligned in a band around their diagonal, and passages that follow each other are a match.
+
+Each step works on all the hits or candidates of a slice of documents at once.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,15 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from duetrail.llm.batches import find_words, gram_hashes, slices
+from duetrail.llm.alignment import Alignments, align
+from duetrail.llm.batches import Words, find_words, gram_hashes, in_ranges, run_bounds, slices
 from duetrail.llm.frames import unicode_text, use_small_batches
-from duetrail.llm.license_templates import TEMPLATES, Template
+from duetrail.llm.license_templates import SPELLINGS, TEMPLATES, Template
 
-# Any GRAM_WORDS + WINNOW_WINDOW - 1 consecutive words of a template hold a fingerprint.
+# Any GRAM_WORDS + WINNOW_WINDOW - 1 consecutive words of a passage hold a fingerprint.
 GRAM_WORDS, WINNOW_WINDOW = 3, 4
-MATCH_SCORE, EDIT_PENALTY = 2, 1
-# Bounds the index, which travels with every task.
-MAX_TEMPLATE_CHARS = 20_000_000
+PASSAGE_WORDS, ALIGNED_AT_ONCE = 256, 256
 
 MATCHES = pa.list_(
     pa.struct(
@@ -44,14 +46,24 @@ MATCHES = pa.list_(
 )
 
 
-class Alignment(NamedTuple):
-    """Document words `start` up to `end`, which match `n_words` of a template's words."""
+class Passages(NamedTuple):
+    """Passage i is `length[i]` words of its `template[i]`, from that one's word `offset[i]` on."""
+
+    template: np.ndarray
+    offset: np.ndarray
+    length: np.ndarray
+
 
-    score: int = 0
-    n_required: int = 0
-    n_words: int = 0
-    start: int = 0
-    end: int = 0
+class Candidates(NamedTuple):
+    """Passages that may lie in a `text`, with their first word near the slice's word `diagonal`."""
+
+    text: np.ndarray
+    passage: np.ndarray
+    diagonal: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> Candidates:
+        """Some of the candidates, by a mask or by their places."""
+        return Candidates(*(field[chosen] for field in self))
 
 
 def winnow(grams: np.ndarray) -> np.ndarray:
@@ -61,89 +73,173 @@ def winnow(grams: np.ndarray) -> np.ndarray:
     return np.unique(least + np.arange(len(least)))
 
 
-def align(
-    template: list[int], required: list[bool], words: list[int], diagonal: int, band: int
-) -> Alignment:
-    """The best local alignment that puts template word i within `band` of word i + `diagonal`."""
-    best = nothing = Alignment()
-    above: dict[int, Alignment] = {}
-    for place, (wanted, is_required) in enumerate(zip(template, required), diagonal):
-        row: dict[int, Alignment] = {}
-        for at in range(max(place - band, 0), min(place + band + 1, len(words))):
-            before = above.get(at - 1, nothing)
-            edited = max(before, above.get(at, nothing), row.get(at - 1, nothing))
-            if words[at] == wanted and before.score + MATCH_SCORE >= edited.score - EDIT_PENALTY:
-                row[at] = Alignment(
-                    before.score + MATCH_SCORE,
-                    before.n_required + is_required,
-                    before.n_words + 1,
-                    before.start if before.score else at,
-                    at + 1,
-                )
-                best = max(best, row[at])
-            elif edited.score > EDIT_PENALTY:
-                row[at] = Alignment(edited.score - EDIT_PENALTY, *edited[1:])
-        above = row
-    return best
+def _places_of(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(pc.is_in(hashes, pa.array(wanted)).to_numpy(False))
+
+
+def _chains(keys: np.ndarray, places: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, ...]:
+    """An order by key and place, and the bounds in it of the runs that no wider gap divides."""
+    order, is_bound = np.lexsort((places, keys)), np.ones(len(keys) + 1, bool)
+    is_bound[1:-1] = (np.diff(keys[order]) != 0) | (np.diff(places[order]) > gaps[order[1:]])
+    return order, np.flatnonzero(is_bound)
 
 
 class TemplateIndex:
-    """The templates as word hashes, and the places in them of each winnowed fingerprint."""
+    """The templates as word hashes, with their telling phrases and winnowed fingerprints."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float, band: int):
-        if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-            raise ValueError(f"the templates must not exceed {MAX_TEMPLATE_CHARS} characters")
-        self.min_coverage, self.band = min_coverage, band
-        self.names = [(template.license, template.form) for template in templates]
-        self.words: list[list[int]] = []
-        self.required: list[list[bool]] = []
-        self.postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, template in enumerate(templates):
-            words = find_words([template.text], str.isalnum)
-            if len(words.hashes) < GRAM_WORDS:
-                raise ValueError(f"a template of {template.license} has under {GRAM_WORDS} words")
-            marked = [range(*mark.span()) for mark in re.finditer(r"\[[^]]*]", template.text)]
-            self.words.append(words.hashes.tolist())
-            self.required.append([any(at in m for m in marked) for at in words.starts.tolist()])
-            grams = gram_hashes(words.hashes, GRAM_WORDS)
-            for place in winnow(grams).tolist():
-                self.postings[int(grams[place])].append((number, place))
-        self.fingerprints = np.array(sorted(self.postings), np.uint64)
-
-    def _alignments(
-        self, words: list[int], hits: dict[int, int]
-    ) -> Iterator[tuple[Alignment, float, int]]:
-        """Align the templates that the hits name, skipping hits that an alignment explains."""
-        tried, explained_until = set(), defaultdict(int)
-        for at, gram in hits.items():
-            for number, place in self.postings[gram]:
-                if at < explained_until[number] or (number, at - place) in tried:
-                    continue
-                tried.add((number, at - place))
-                template, required = self.words[number], self.required[number]
-                band = min(self.band, len(template) // 2)
-                found = align(template, required, words, at - place, band)
-                coverage = found.n_words / len(template)
-                if coverage >= self.min_coverage and found.n_required == sum(required):
-                    explained_until[number] = found.end
-                    yield found, coverage, number
-
-    def scan(self, texts: list[str]) -> Iterator[list[tuple]]:
-        """The matches of each text, in its order. Of overlapping ones, the best stays."""
-        words = find_words(texts, str.isalnum)
+        if not templates or not 0 <= band <= PASSAGE_WORDS:
+            raise ValueError(f"there must be a template, and a band of 0 to {PASSAGE_WORDS} words")
+        self.min_coverage, self.names = min_coverage, [own[:2] for own in templates]
+        self._spellings = [find_words(list(own), str.isalnum).hashes for own in SPELLINGS.items()]
+        self.words = self.split([template.text for template in templates])
+        self.lengths, passages = np.diff(self.words.first), []
+        for number, length in enumerate(self.lengths.tolist()):
+            if length < GRAM_WORDS:
+                raise ValueError(f"a template of {self.names[number][0]} has too few words")
+            cuts = np.linspace(0, length, -(-length // PASSAGE_WORDS) + 1).astype(int)
+            passages += [(number, start, end - start) for start, end in pairwise(cuts)]
+        self.passages = Passages(*np.array(passages).T)
+        self._firsts = self.words.first[self.passages.template] + self.passages.offset
+        self._bands = np.minimum(band, self.passages.length // 2)
+        self._index_fingerprints()
+        self._index_phrases(templates)
+
+    def _locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        passage = np.searchsorted(self._firsts, places, "right") - 1
+        return passage, places - self._firsts[passage]
+
+    def _index_fingerprints(self) -> None:
+        grams = gram_hashes(self.words.hashes, GRAM_WORDS)
+        spans = zip(self._firsts, self._firsts + self.passages.length - GRAM_WORDS + 1)
+        places = np.concatenate([first + winnow(grams[first:end]) for first, end in spans])
+        places = places[np.argsort(grams[places])]
+        self._fingerprints, self._postings = grams[places], self._locate(places)
+        # Half of the fingerprints that edits at random would leave at the least coverage.
+        self._min_hits = np.bincount(self._postings[0]) * self.min_coverage**GRAM_WORDS / 2
+
+    def _index_phrases(self, templates: Sequence[Template]) -> None:
+        spans = [
+            first + np.searchsorted(self.words.starts[first:end], mark.span())
+            for template, (first, end) in zip(templates, pairwise(self.words.first))
+            for mark in re.finditer(r"\[[^]]*\w[^]]*]", template.text)
+        ]
+        self._phrases = np.array(spans, np.int64).reshape(-1, 2).T
+        passage, self._phrase_places = self._locate(self._phrases[0])
+        self._phrase_bounds = np.searchsorted(passage, np.arange(len(self._firsts) + 1))
+        self._n_telling = np.bincount(passage, np.ptp(self._phrases, axis=0), len(self._firsts))
+
+    def split(self, texts: list[str]) -> Words:
+        """The words of some texts, with each of the `SPELLINGS` as the word that it stands for."""
+        hashes, starts, ends, first = find_words(texts, str.isalnum)
+        is_kept = np.ones(len(hashes), bool)
+        begun = _places_of(np.array([own[0] for own in self._spellings]), hashes)
+        room = first[np.searchsorted(first, begun, "right")] - begun
+        for *variant, usual in self._spellings:
+            places = begun[room >= len(variant), None] + np.arange(len(variant))
+            places = places[(hashes[places] == variant).all(axis=1)]
+            hashes[places[:, 0]], ends[places[:, 0]] = usual, ends[places[:, -1]]
+            is_kept[places[:, 1:]] = False
+        first = first - np.searchsorted(np.flatnonzero(~is_kept), first)
+        return Words(hashes[is_kept], starts[is_kept], ends[is_kept], first)
+
+    def _candidates(self, words: Words) -> Candidates:
+        """The middle diagonal of each chain of enough hits."""
         grams = gram_hashes(words.hashes, GRAM_WORDS)
-        is_hit = pc.is_in(grams, pa.array(self.fingerprints)).to_numpy(False)
-        for first, end in pairwise(words.first.tolist()):
-            places = np.flatnonzero(is_hit[first : max(end - GRAM_WORDS + 1, first)])
-            hits = dict(zip(places.tolist(), grams[first + places].tolist()))
-            found = self._alignments(words.hashes[first:end].tolist(), hits) if hits else ()
-            matches, taken = {}, np.zeros(end - first, bool)
-            for span, coverage, number in sorted(found, key=lambda f: (-f[0].score, -f[1], f[2])):
-                if not taken[span.start : span.end].any():
-                    taken[span.start : span.end] = True
-                    edges = words.starts[first + span.start], words.ends[first + span.end - 1]
-                    matches[span.start] = (*self.names[number], coverage, *edges)
-            yield [matches[start] for start in sorted(matches)]
+        at = _places_of(self._fingerprints, grams)
+        bounds = (np.searchsorted(self._fingerprints, grams[at], end) for end in ("left", "right"))
+        hit, posting = in_ranges(*bounds)
+        passage, place = (field[posting] for field in self._postings)
+        text = (np.searchsorted(words.first, at, "right") - 1)[hit]
+        hits, keys = Candidates(text, passage, at[hit] - place), text * len(self._firsts) + passage
+        order, chains = _chains(keys, hits.diagonal, self._bands[passage])
+        chained = hits.where(order[(chains[:-1] + chains[1:]) // 2])
+        return chained.where(np.diff(chains) >= self._min_hits[chained.passage])
+
+    def _within_reach(self, found: Candidates) -> np.ndarray:
+        """Whether a text's candidates for a template are together as long as its coverage needs."""
+        template = self.passages.template[found.passage]
+        own = np.unique(found.text * len(self.names) + template, return_inverse=True)[1]
+        n_words = np.bincount(own, self.passages.length[found.passage])[own]
+        return n_words / self.lengths[template] >= self.min_coverage
+
+    def _have_phrases(
+        self, words: Words, found: Candidates, start: np.ndarray, end: np.ndarray
+    ) -> np.ndarray:
+        """Whether each telling phrase begins within its band and `start` up to `end`, unbroken."""
+        bounds = self._phrase_bounds
+        owner, phrase = in_ranges(bounds[found.passage], bounds[found.passage + 1])
+        expected = found.diagonal[owner] + self._phrase_places[phrase]
+        band, (first, last) = self._bands[found.passage[owner]], self._phrases[:, phrase]
+        low = np.maximum(expected - band, start[owner])
+        latest = words.first[found.text[owner] + 1] - (last - first)
+        high = np.minimum(np.minimum(expected + band, latest) + 1, end[owner])
+        (tried, at), is_there = in_ranges(low, np.maximum(low, high)), np.zeros(len(owner), bool)
+        wanted = first[tried]
+        while len(tried):
+            is_equal = words.hashes[at] == self.words.hashes[wanted]
+            tried, at, wanted = tried[is_equal], at[is_equal] + 1, wanted[is_equal] + 1
+            goes_on = wanted < last[tried]
+            is_there[tried[~goes_on]] = True
+            tried, at, wanted = tried[goes_on], at[goes_on], wanted[goes_on]
+        return np.bincount(owner[~is_there], minlength=len(found.text)) == 0
+
+    def _aligned(self, words: Words, found: Candidates) -> Alignments:
+        """Align candidates of one band and of similar lengths together. Padding never matches."""
+        lengths, bands = self.passages.length[found.passage], self._bands[found.passage]
+        results, order = np.zeros((4, len(lengths)), np.int64), np.argsort(lengths)
+        batches = bands[order] + np.arange(len(order)) // ALIGNED_AT_ONCE
+        for own in (order[start:end] for start, end in pairwise(run_bounds(batches).tolist())):
+            text, passage, diagonal = found.where(own)
+            band, down = bands[own[0]], np.arange(lengths[own[-1]])[:, None]
+            template = self.words.hashes.take(self._firsts[passage] + down, mode="clip")
+            at = diagonal + np.arange(-band, len(down) + band)[:, None]
+            is_inside = (at >= words.first[text]) & (at < words.first[text + 1])
+            window = np.where(is_inside, words.hashes.take(at, mode="clip"), 0)
+            results[:, own] = align(np.where(down < lengths[own], template, 1), window)
+            results[2:, own] += diagonal - band
+        return Alignments(*results)
+
+    def _matches(self, found: Candidates, aligned: Alignments) -> list[tuple]:
+        """Join passages that follow each other: (text, template, coverage, start, end) by merit."""
+        template, offset, _ = (field[found.passage] for field in self.passages)
+        gaps = np.where(self.lengths[template] > PASSAGE_WORDS, PASSAGE_WORDS // 2, -1)
+        keys = found.text * len(self.names) + template
+        order, bounds = _chains(keys, found.diagonal - offset, gaps)
+        chain = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        slot = chain * len(self._firsts) + found.passage[order]
+        best = np.lexsort((-aligned.score[order], slot))[run_bounds(np.sort(slot))[:-1]]
+        order, firsts = order[best], run_bounds(chain[best])[:-1]
+
+        parts = aligned.score, aligned.n_words, self._n_telling[found.passage]
+        score, n_words, n_telling = (np.add.reduceat(field[order], firsts) for field in parts)
+        start = np.minimum.reduceat(aligned.start[order], firsts)
+        end = np.maximum.reduceat(aligned.end[order], firsts)
+        text, template = found.text[order[firsts]], template[order[firsts]]
+        coverage = n_words / self.lengths[template]
+        is_whole = n_telling == np.bincount(self.passages.template, self._n_telling)[template]
+        merit = np.lexsort((template, -coverage, -n_telling, -score))
+        merit = merit[(is_whole & (coverage >= self.min_coverage))[merit]]
+        return list(zip(*(own[merit].tolist() for own in (text, template, coverage, start, end))))
+
+    def scan(self, texts: list[str]) -> list[list[tuple]]:
+        """The matches of each text, in its order. Of overlapping ones, the best stays."""
+        words = self.split(texts)
+        found = self._candidates(words)
+        edges = words.first[found.text], words.first[found.text + 1]
+        found = found.where(self._have_phrases(words, found, *edges))
+        found = found.where(self._within_reach(found))
+        aligned = self._aligned(words, found)
+        is_sound = (aligned.score > 0) & self._have_phrases(words, found, *aligned[2:])
+        aligned = Alignments(*(field[is_sound] for field in aligned))
+
+        results, taken = [[] for _ in texts], np.zeros(len(words.hashes), bool)
+        for text, template, coverage, start, end in self._matches(found.where(is_sound), aligned):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                span = words.starts[start], words.ends[end - 1]
+                results[text].append((*self.names[template], coverage, *span))
+        return [sorted(matches, key=lambda match: match[-1]) for matches in results]
 
 
 def scan_licenses(
@@ -151,14 +247,22 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_coverage: float = 0.6,
     band: int = 16,
+    max_template_chars: int = 20_000_000,
 ) -> DataFrame:
     """Add to every row its `matches` and the sorted, distinct `licenses` that they name.
 
     A match has the `license`, the `form` of its template, the `coverage` (the share of the
     template's words found in order) and its span, from `start` up to `end` in code points from 0.
-    Case, punctuation and line breaks are ignored. Words may be changed, and added or left out as
-    long as that shifts the text by at most `band` words. A null or empty text has no matches.
+    Case, punctuation and line breaks are ignored. Outside the telling phrases, words may be
+    changed, and added or left out as long as that shifts a passage by at most `band` words and
+    leaves some of its fingerprints, runs of three words. A null or empty text has no matches.
+
+    Of overlapping matches, that with the best alignment score stays. A tie goes to more telling
+    words, then to the higher coverage, then to the earlier template. The index travels with every
+    task, so templates of over `max_template_chars` in all are refused.
     """
+    if sum(len(template.text) for template in templates) > max_template_chars:
+        raise ValueError(f"the templates exceed max_template_chars, which is {max_template_chars}")
     use_small_batches(docs.sparkSession)
     index = TemplateIndex(templates, min_coverage, band)
 

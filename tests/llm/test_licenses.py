@@ -1,17 +1,22 @@
 """License scans on made-up documents with real license wordings planted in them."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from duetrail.llm import licenses
-from duetrail.llm.license_templates import TEMPLATES, Template
-from duetrail.llm.licenses import TemplateIndex, align, scan_licenses, winnow
+from duetrail.llm.alignment import EDIT_PENALTY, MATCH_SCORE, align
+from duetrail.llm.license_templates import SPELLINGS, TEMPLATES, Template
+from duetrail.llm.licenses import TemplateIndex, scan_licenses, winnow
 from tests.llm.corpus import altered, documents, odd_rows, prose
 from tests.support.compare import rows_of
 
 INDEX = TemplateIndex(TEMPLATES, min_coverage=0.6, band=16)
+WORD = r"non-commercial|[^\W_]+"
 
 
 def wording(template: Template) -> str:
@@ -26,7 +31,97 @@ def matches_in(text: str) -> list[tuple]:
 @pytest.mark.parametrize("template", TEMPLATES, ids=lambda t: f"{t.license}-{t.form}")
 def test_each_template_is_told_from_its_relatives(template):
     text = f"😀 {prose(1, 80)} xx\n{wording(template)}\nyy {prose(2, 80)}"
-    assert matches_in(text) == [(template.license, 1.0, wording(template).rstrip("./"))]
+    bare = re.sub(r"^\W+|\W+$", "", wording(template))
+    assert matches_in(text) == [(template.license, 1.0, bare)]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Creative Commons Attribution-NoDerivs 3.0 Unported", ["CC-BY-ND-3.0"]),
+        ("Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported", ["CC-BY-NC-ND-3.0"]),
+        ("a Creative Commons Attribution-Non-Commercial 4.0 International", ["CC-BY-NC-4.0"]),
+        ("Creative Commons Attribution-No Derivative Works 2.5 Licence", ["CC-BY-ND-2.5"]),
+        ("Creative Commons Attribution-Share Alike 3.0 United States", ["CC-BY-SA-3.0"]),
+        ("licensed under a Creative Commons Attribution-Unheard-Of 4.0 International License", []),
+        ("see https://creativecommons.org/licenses/by-nc-sa/2.0/deed.es", ["CC-BY-NC-SA-2.0"]),
+        ("It is licensed under the GNU Lesser General Public License, version 2.", ["LGPL-2.0"]),
+        ("GNU Lesser General Public Licence, v. 2.1", ["LGPL-2.1"]),
+        ("terms of the GNU General Public License version 2 as published", ["GPL-2.0"]),
+        ("GNU Affero General Public License v3.0 or later", ["AGPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: (MIT AND GPL-3.0-or-later)", ["MIT", "GPL-3.0"]),
+    ],
+)
+def test_wordings_that_no_template_has(text, expected):
+    assert [name for name, _, _ in matches_in(text)] == expected
+
+
+def test_a_long_text_is_followed_across_edits_but_not_under_another_title():
+    texts = {own.license: wording(own) for own in TEMPLATES if own.form == "text"}
+    words = texts["GPL-3.0"].split()
+    paged = " ".join(f"{' '.join(words[n : n + 90])} page {n} of" for n in range(0, len(words), 90))
+    ((name, coverage, span),) = matches_in(paged)
+    assert name == "GPL-3.0" and coverage > 0.99 and len(span) > 0.99 * len(paged)
+    affero = texts["GPL-3.0"].replace("GNU G", "GNU Affero G")
+    assert {name for name, _, _ in matches_in(affero)} == {"AGPL-3.0"}
+    assert [own[0] for own in matches_in(altered(texts["CC0-1.0"], 0, 150) * 2)] == ["CC0-1.0"] * 2
+
+
+def plain_alignment(template: list, words: list) -> tuple:
+    """The best (score, matched words, start, end) of a full table, without a band."""
+    best = nothing = (0, 0, 0)
+    row = [nothing] * (len(words) + 1)
+    for wanted in template:
+        above, row = row, [nothing]
+        for at, word in enumerate(words):
+            score, *rest = max(above[at], above[at + 1], row[at])
+            row.append((score - EDIT_PENALTY, *rest) if score > EDIT_PENALTY else nothing)
+            if word == wanted:
+                score, n_words, start = above[at] if above[at][0] else (0, 0, at)
+                matched = (score + MATCH_SCORE, n_words + 1, start)
+                row[-1], best = max(row[-1], matched), max(best, (*matched, at + 1))
+    return best
+
+
+def brute_force(text: str, templates: list[Template]) -> list[tuple]:
+    """The best match of a text, from aligning every template with all of it."""
+
+    def words_of(own: str) -> list[str]:
+        return [SPELLINGS.get(word, word) for word in re.findall(WORD, own.lower())]
+
+    def grams(own: list[str]) -> set:
+        return set(zip(own, own[1:], own[2:]))
+
+    words, spans, found = words_of(text), list(re.finditer(WORD, text)), []
+    for number, template in enumerate(templates):
+        wanted = words_of(template.text)
+        score, n_words, *span = plain_alignment(wanted, words)
+        marks = re.finditer(r"\[.*?]", template.text)
+        phrases = {len(words_of(template.text[: own.start()])): words_of(own[0]) for own in marks}
+        has_phrases = (
+            any(words[at : at + len(own)] == own for at in range(*span)[: place + 17])
+            for place, own in phrases.items()
+        )
+        if grams(wanted) & grams(words) and n_words / len(wanted) >= 0.6 and all(has_phrases):
+            merit = score, sum(map(len, phrases.values())), n_words / len(wanted), -number
+            matched = text[spans[span[0]].start() : spans[span[1] - 1].end()]
+            found.append((merit, (template.license, merit[2], matched)))
+    return [max(found)[1]] if found else []
+
+
+def test_the_scan_finds_what_aligning_every_template_everywhere_finds():
+    templates = [own for own in TEMPLATES if len(own.text.split()) < 200]
+    rng, texts = random.Random(0), []
+    for n, template in enumerate([*templates[:24], *rng.sample(templates, 30)]):
+        text = wording(template)
+        edited = altered(text, n, rng.randint(0, len(text.split()) // 4))
+        texts.append(f"{prose(n, 5)} xx {edited.replace(' any ', ' each and any ')} yy")
+    index = TemplateIndex(templates, min_coverage=0.6, band=16)
+    scanned = zip(texts, index.scan(texts))
+    found = [[(own[0], own[2], text[own[3] : own[4]]) for own in row] for text, row in scanned]
+    assert found == [brute_force(text, templates) for text in texts]
+    assert 30 < sum(map(len, found)) < len(texts)
 
 
 def test_coverage_counts_the_words_that_survive_edits():
@@ -43,6 +138,17 @@ def test_a_notice_needs_its_telling_words():
     assert matches_in("Used under the MIT\nlicense") == [("MIT", 0.8, "under the MIT\nlicense")]
 
 
+def test_a_tie_goes_to_telling_words_then_to_coverage_then_to_the_earlier_template():
+    def winner(*wordings):
+        templates = [Template(str(n), "notice", own) for n, own in enumerate(wordings)]
+        ((match,),) = TemplateIndex(templates, min_coverage=0.6, band=16).scan(["free for all use"])
+        return match[0]
+
+    assert winner("free for all use", "free for [all] use here") == "1"
+    assert winner("free for all use here", "free for all use") == "1"
+    assert winner("free for all use", "Free for all use.") == "0"
+
+
 def test_every_occurrence_is_reported_in_order():
     text = "All rights reserved. " * 3 + "Licensed under CC BY-NC 4.0."
     names = [name for name, _, _ in matches_in(text)]
@@ -61,12 +167,10 @@ def test_winnowing_leaves_no_window_without_a_fingerprint(grams):
 
 @given(*[st.lists(st.integers(0, 3), min_size=1, max_size=10)] * 2)
 def test_a_wide_band_gives_the_score_of_a_full_alignment(template, words):
-    table = np.zeros((len(template) + 1, len(words) + 1), int)
-    for i, j in np.ndindex(len(template), len(words)):
-        step = licenses.MATCH_SCORE if template[i] == words[j] else -licenses.EDIT_PENALTY
-        gap = max(table[i, j + 1], table[i + 1, j]) - licenses.EDIT_PENALTY
-        table[i + 1, j + 1] = max(0, table[i, j] + step, gap)
-    assert align(template, [False] * len(template), words, 0, 10).score == table.max()
+    score, n_words, *span = plain_alignment(template, words)
+    window = np.pad(words, (10, 10 + len(template)), constant_values=-1)
+    found = np.ravel(align(np.array(template)[:, None], window[:, None])).tolist()
+    assert found[:2] == [score, n_words] and (not score or found[2:] == [at + 10 for at in span])
 
 
 def test_odd_rows_are_all_kept_and_scanned_to_their_ends(spark):
