@@ -7,8 +7,9 @@ Only hashes of lines are counted, and the texts are shuffled once, by page and n
 
 from __future__ import annotations
 
+import json
 import sys
-from html.entities import name2codepoint
+from html.entities import entitydefs
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ _BLOCK = rf"(?=/?(?:{BLOCK_TAGS})\b)"
 # Any tag. The groups make a bare tag of one that begins or ends a line.
 _TAG = rf"(?i)<(?:{_BLOCK}(?<=(<))(/?\w++){_TAG_END}(?<=(>))|[/!a-z]{_TAG_END})"
 _BARE_BLOCK_TAGS = r"(?i)</?[a-z]\w*+>(?:\s*+</?[a-z]\w*+>)*+"
-_ENTITIES = {**name2codepoint, "apos": ord("'")}
+# A map is searched from its start, so the commonest entities come first.
+_ENTITIES = {"amp": "&", "nbsp": "\xa0", "quot": '"', "apos": "'", **entitydefs}
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -40,19 +42,17 @@ def url_host(url: Column) -> Column:
 
 def _entity(name: Column) -> Column:
     """The character that an entity such as `amp`, `#38` or `#x26` stands for, or else null."""
-    named = F.from_json(F.lit(str(_ENTITIES)), "map<string, bigint>")
     in_hex = F.conv(F.substring(name, 3, 6), 16, 10).cast("bigint")
-    point = (
-        F.when(~name.startswith("#"), named[name])
-        .when(name.rlike(r"\A#[0-9]{1,7}\z"), F.substring(name, 2, 7).cast("bigint"))
-        .when(name.rlike(r"\A#[xX][0-9a-fA-F]{1,6}\z"), in_hex)
-    )
+    point = F.when(name.rlike(r"\A#[0-9]{1,7}\z"), F.substring(name, 2, 7).cast("bigint"))
+    point = point.when(name.rlike(r"\A#[xX][0-9a-fA-F]{1,6}\z"), in_hex)
 
     def character(point: Column) -> Column:
         is_valid = point.between(1, sys.maxunicode) & ~point.between(0xD800, 0xDFFF)
-        return F.when(is_valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+        wide = F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
+        return F.when(point.between(1, 0x7F), F.char(point)).when(is_valid, wide)
 
-    return evaluated_once(point, character)
+    named = F.from_json(F.lit(json.dumps(_ENTITIES)), "map<string, string>")
+    return F.when(name.startswith("#"), evaluated_once(point, character)).otherwise(named[name])
 
 
 def _unescaped(text: Column) -> Column:

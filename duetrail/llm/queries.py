@@ -12,7 +12,7 @@ from duetrail.llm.chosen_path import similarity_classes
 from duetrail.llm.chunk_recipes import exact_duplicates
 from duetrail.llm.decontamination import find_contamination
 from duetrail.llm.filter_audit import audit_filters, document_traits, usual_filters
-from duetrail.llm.frames import whole_text
+from duetrail.llm.frames import store, whole_text
 from duetrail.llm.licenses import scan_licenses
 from duetrail.llm.suffix_index import remove_repeats
 
@@ -87,7 +87,7 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
         url_host(F.col("url")).alias("host"),
         page_lines(F.col("html")).alias("text"),
     )
-    return drop_boilerplate(pages, F.col("host")).withColumnRenamed("doc_id", "page_id")
+    return drop_boilerplate(store(pages), F.col("host")).withColumnRenamed("doc_id", "page_id")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
