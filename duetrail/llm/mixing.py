@@ -6,8 +6,9 @@ weight. Sorted by that time, every stretch of the mix holds the sources in propo
 weights, and the mix ends where the budget does. A source that runs out leaves its share to the
 others.
 
-One long document must not starve a small source. So a document without which the source cannot
-reach its target leads the queue, and one that would overshoot it lets those that still fit pass.
+Long documents must not starve a small source. So the bulky ones lead its queue, leaving the others
+to fill the gaps, and a document that would overshoot the target lets those that still fit pass. A
+large source has no bulky documents, and is in random order throughout.
 
 All running sums are taken in sorted ranges, so neither a dominant source nor the global order
 falls to one task, and there may be any number of sources. The plan needs only ids and sizes.
@@ -26,6 +27,9 @@ from duetrail.operators.running import with_running
 from duetrail.session import task_count
 from duetrail.sources.storage import release
 
+# A document is bulky if it is more than this share of its source's target.
+BULKY_SHARE = 0.1
+
 _SHUFFLED = ["draw", "number"]
 
 
@@ -61,6 +65,13 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
     return sources.withColumn("target", F.least(capacity, weight * words_per_weight))
 
 
+def _draw(seed: int) -> Column:
+    """A document's place in its queue: at random, but the bulky ones first, from the longest."""
+    size, chance = F.col("size"), F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 1)
+    by_length = F.shiftleft(-size, 32) + F.shiftright(chance, 31)
+    return F.when(size > BULKY_SHARE * F.col("target"), by_length).otherwise(chance)
+
+
 def _first_fit(waiting: Column, start: Column, limit: Column) -> Column:
     """Take in turn each document that still fits: those `taken`, and the words `reached`."""
 
@@ -145,11 +156,9 @@ def plan_mix(
 
     so_far, target, source_size = F.col("so_far"), F.col("target"), F.col("source_size")
     targets = _with_targets(sources, budget, max_epochs)
-    drawn = sized.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    drawn = store(join_summary(drawn, targets, ["source"], null_safe=True))
-    can_be_spared = size <= source_size - F.try_mod(target, source_size)
-    queued = with_running(drawn, ["source"], [can_be_spared, *_SHUFFLED], sums={"queued": size})
-    queued = store(queued)
+    drawn = join_summary(sized, targets, ["source"], null_safe=True)
+    drawn = store(drawn.withColumn("draw", _draw(seed)))
+    queued = store(with_running(drawn, ["source"], _SHUFFLED, sums={"queued": size}))
     release(sized, drawn)
 
     before = F.col("epoch") * source_size

@@ -30,13 +30,15 @@ def shared_out(sizes: Counter, weights: dict) -> dict:
 
 def assert_as_brute_force(plan, weights: dict) -> None:
     """Serve the queues one document at a time. Only the shuffled order is taken from the plan."""
-    rows = rows_of(plan.withColumn("draw", F.xxhash64(F.lit(0), "key")).orderBy("draw"))
+    rows = rows_of(plan.withColumn("draw", F.xxhash64(F.lit(0), "key")))
     sizes, visits = Counter(), []
     for row in rows:
         sizes[row["source"]] += row["size"]
-    for source, target in shared_out(sizes, weights).items():
+    targets = shared_out(sizes, weights)
+    rows.sort(key=lambda row: row["draw"] % 2**64)
+    rows.sort(key=lambda row: -row["size"] * (row["size"] > 0.1 * targets[row["source"]]))
+    for source, target in targets.items():
         queue = [(row["size"], n) for n, row in enumerate(rows) if row["source"] == source]
-        queue.sort(key=lambda own: own[0] <= sizes[source] - target % sizes[source])
         taken, passed_over = 0, []
         for _ in range(3):
             for size, n in () if passed_over else queue:

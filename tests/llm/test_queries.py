@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from duetrail.definitions import definition
 from duetrail.llm import mixing, queries
 from duetrail.llm.boilerplate import BLOCK_TAGS
+from duetrail.llm.frames import store
 from tests.llm import test_boilerplate, test_chosen_path, test_mixing, test_suffix_index
 from tests.llm.corpus import plan_of
 from tests.llm.test_bpe import TIKTOKEN
@@ -146,7 +147,10 @@ def test_source_mix(run, docs):
 def test_the_mix_of_small_sources_is_that_of_plain_queues(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir)
     weights = mixing.cycling_weights(docs)
-    test_mixing.assert_as_brute_force(mixing.plan_mix(docs, weights), dict(weights.collect()))
+    plan = store(mixing.plan_mix(docs, weights))
+    test_mixing.assert_as_brute_force(plan, dict(weights.collect()))
+    taken = plan.groupBy("source", "target").sum("taken").collect()
+    assert [n_words / target for _, target, n_words in taken] == [pytest.approx(1, abs=0.1)] * 20
 
 
 def parsed_lines(html: str) -> str:
