@@ -13,7 +13,10 @@ from __future__ import annotations
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import pairwise
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -25,16 +28,43 @@ from duetrail.llm.batches import code_points, run_bounds, scramble, slices
 from duetrail.llm.frames import pack, unicode_text, unpack, use_small_batches
 
 UNDETERMINED = "und"
-# Bounds the prototypes, which are collected and travel with every task.
-MAX_LANGUAGES = 2_000
-# A task expands this many n-grams into vectors at a time.
-GRAMS_PER_BLOCK = 512
+# N-grams are added up in stacks of this many, a number of six bits, and so many stacks at a time.
+GRAMS_PER_STACK, STACKS_PER_BLOCK = 63, 128
 
 
 def _is_letter_or_mark(character: str) -> bool:
     return unicodedata.category(character)[0] in "LM"
 
 
+def _count_ones(layers: Iterable[np.ndarray]) -> np.ndarray:
+    """Per bit, how many of 2**k - 1 arrays of packed bits have it set.
+
+    Full adders turn the layers into the binary digits of that count, so only k are unpacked.
+    """
+    layers, carries = iter(layers), []
+    digit = next(layers)
+    for first, second in zip(layers, layers):
+        either = first ^ second
+        carries.append(first & second | digit & either)
+        digit = digit ^ either
+    ones = np.unpackbits(digit, axis=1)
+    return ones + 2 * _count_ones(carries) if carries else ones
+
+
+def _in_stacks(vectors: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+    """For each binary digit of the weights: its worth, and the terms that have it, in stacks.
+
+    A stack belongs to one of the sorted `vectors`, and is filled up with the number of terms.
+    """
+    for digit in range(int(weights.max(initial=0)).bit_length()):
+        terms = np.flatnonzero(weights >> digit & 1)
+        bounds = run_bounds(vectors[terms])
+        gaps = np.repeat(bounds[1:], -np.diff(bounds) % GRAMS_PER_STACK)
+        stacks = np.insert(terms, gaps, len(weights)).reshape(-1, GRAMS_PER_STACK)
+        for start in range(0, len(stacks), STACKS_PER_BLOCK):
+            yield 1 << digit, stacks[start : start + STACKS_PER_BLOCK]
+
+
 class Space(NamedTuple):
     """The vectors' `dimensions`, a multiple of 64, and the letters per n-gram, at most 3."""
 
@@ -75,22 +105,33 @@ class Space(NamedTuple):
         return alphabet, owners, np.concatenate(grams), np.frexp(np.concatenate(counts))[1]
 
     def bundle(self, texts: list[str], into: np.ndarray) -> np.ndarray:
-        """Vectors, of which number `into[i]` has received all the n-grams of text i."""
-        alphabet, owners, numbers, weights = self._weighted_grams(texts)
-        distinct = pa.array(numbers).dictionary_encode()
-        grams, n_vectors = distinct.dictionary.to_numpy(), into.max() + 1
-        cells = distinct.indices.to_numpy().astype(np.int64) * n_vectors + into[owners]
-        totals = np.bincount(cells, weights, len(grams) * n_vectors).reshape(-1, n_vectors)
-        bits = self.letter_bits(alphabet)
-        places = range(self.gram_letters)
-        rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in places]
-        spelling = np.unravel_index(grams, [len(alphabet)] * self.gram_letters)
+        """Vectors, of which number `into[i]` has received all the n-grams of text i.
+
+        A vector adds only its own n-grams, so a large alphabet costs no more than a small one.
+        """
+        alphabet, owners, grams, weights = self._weighted_grams(texts)
+        vectors, n_vectors = into[owners], into.max() + 1
+        if not np.array_equal(into, np.arange(len(texts))):
+            cells = pa.array(grams * n_vectors + vectors).dictionary_encode()
+            weights = np.bincount(cells.indices.to_numpy(), weights).astype(np.int64)
+            grams, vectors = np.divmod(cells.dictionary.to_numpy(), n_vectors)
+            grams, vectors, weights = np.stack([grams, vectors, weights])[:, np.argsort(vectors)]
+
+        # The letter after the alphabet has no bits, and spells the term that fills up a stack.
+        bits, places = np.pad(self.letter_bits(alphabet), [(0, 1), (0, 0)]), self.gram_letters
+        rotated = [np.packbits(np.roll(bits, place, axis=1), axis=1) for place in range(places)]
+        spelling = np.unravel_index(grams, [len(alphabet)] * places)
+        spelling = [np.append(letters, len(alphabet)) for letters in spelling]
+
+        def bound(terms: np.ndarray) -> np.ndarray:
+            return reduce(xor, (own.take(at[terms], axis=0) for own, at in zip(rotated, spelling)))
+
         minus = np.zeros((n_vectors, self.dimensions))
-        for start in range(0, len(grams), GRAMS_PER_BLOCK):
-            block = slice(start, start + GRAMS_PER_BLOCK)
-            bound = np.bitwise_xor.reduce([rotated[at][spelling[at][block]] for at in places])
-            minus += totals[block].T.astype("f4") @ np.unpackbits(bound, axis=1).astype("f4")
-        return totals.sum(axis=0)[:, None] - 2 * minus
+        for worth, stacks in _in_stacks(vectors, weights):
+            ones, own = _count_ones(map(bound, stacks.T)), vectors[stacks[:, 0]]
+            for start, end in pairwise(run_bounds(own).tolist()):
+                minus[own[start]] += float(worth) * ones[start:end].sum(axis=0, dtype=np.uint16)
+        return np.bincount(vectors, weights, n_vectors)[:, None] - 2 * minus
 
 
 class LanguageModel(NamedTuple):
@@ -119,19 +160,22 @@ class LanguageModel(NamedTuple):
         ]
 
 
-def learn_languages(docs: DataFrame, space: Space = Space()) -> LanguageModel:
+def learn_languages(
+    docs: DataFrame, space: Space = Space(), max_languages: int = 2_000
+) -> LanguageModel:
     """Bundle the `text` of all rows with a non-null `lang` into a prototype per language.
 
     Each task adds up its own texts, so a dominant language costs no more than a rare one. A
-    language whose texts have no letters is not learned.
+    language whose texts have no letters is not learned. The prototypes are collected and travel
+    with every task, at 8 bytes a dimension each, so more than `max_languages` are refused.
     """
     if space.dimensions % 64 or not 1 <= space.gram_letters <= 3:
         raise ValueError("dimensions must be a multiple of 64, and gram_letters 1, 2 or 3")
     use_small_batches(docs.sparkSession)
     lang = F.col("lang").cast("string")
     labelled = docs.where(lang.isNotNull()).select(lang, unicode_text().alias("text"))
-    if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    if labelled.select("lang").distinct().count() > max_languages:
+        raise ValueError(f"lang has more than {max_languages} different values; see max_languages")
 
     def bundle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(space.dimensions, np.int64))

@@ -1,6 +1,8 @@
 """Hyperdimensional profiles: their arithmetic, and their accuracy on made-up languages."""
 
+import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -8,7 +10,6 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duetrail.llm import languages
 from duetrail.llm.languages import Space, identify_languages, keep_identified, learn_languages
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.compare import rows_of, values_of
@@ -34,21 +35,43 @@ def model(spark):
     return learn_languages(documents(spark, labelled(range(10), 200) + unusable))
 
 
-@given(st.lists(st.text("abÉé漢 .1", max_size=30), min_size=1, max_size=4))
-@settings(deadline=None)
-def test_a_bundle_is_the_weighted_sum_of_bound_and_rotated_letters(texts):
-    space = Space(dimensions=128)
-
+def plain_vector(text, space: Space) -> np.ndarray:
+    @cache
     def letter(character, place):
         bits = space.letter_bits(np.array([ord(character)]))[0]
         return np.roll(1 - 2 * bits.astype(int), place)
 
+    lowered = "".join(character.lower()[0] for character in text or "")
+    plain = regex.sub(r"[^\p{L}\p{M}]+", "\0", f" {lowered} ")
+    vector = np.zeros(space.dimensions)
+    for gram, count in Counter(zip(plain, plain[1:], plain[2:])).items():
+        vector += count.bit_length() * np.prod(list(map(letter, gram, range(3))), axis=0)
+    return vector
+
+
+@given(st.lists(st.text("abÉé漢 .1", max_size=30), min_size=1, max_size=4))
+@settings(deadline=None)
+def test_a_bundle_is_the_weighted_sum_of_bound_and_rotated_letters(texts):
+    space = Space(dimensions=128)
     for text, vector in zip(texts, space.bundle(texts, np.arange(len(texts)))):
-        plain = regex.sub(r"\P{L}+", "\0", f" {text.lower()} ")
-        expected = np.zeros(128)
-        for gram, count in Counter(zip(plain, plain[1:], plain[2:])).items():
-            expected += count.bit_length() * np.prod(list(map(letter, gram, range(3))), axis=0)
-        assert vector.tolist() == expected.tolist()
+        assert vector.tolist() == plain_vector(text, space).tolist()
+
+
+def test_prototypes_predictions_and_scores_are_those_of_plain_sums(spark):
+    space, rng = Space(dimensions=256), random.Random(0)
+    ideographs = [chr(0x4E00 + n) for n in range(3000)]
+    rows = [(n, "".join(rng.choices(ideographs, k=9000)), "xd", None) for n in (1, 2)]
+    docs = documents(spark, [*labelled(range(4), 150), *rows, *odd_rows()]).coalesce(2)
+    model = learn_languages(docs, space)
+    rows = rows_of(identify_languages(docs, model))
+    vectors = np.array([plain_vector(row["text"], space) for row in rows])
+    sums = np.array([[row["lang"] == lang for row in rows] for lang in model.languages]) @ vectors
+    prototypes = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    assert model.languages == [*SYLLABLES, "xd"] and np.allclose(model.prototypes, prototypes)
+    for row, vector in zip(rows, vectors):
+        cosines = prototypes @ vector / max(np.linalg.norm(vector), 1)
+        assert row["lang_pred"] == (model.languages[cosines.argmax()] if vector.any() else "und")
+        assert row["score"] == pytest.approx(max(*cosines, 0), abs=1e-8)
 
 
 def test_unseen_short_texts_are_identified(spark, model):
@@ -91,10 +114,9 @@ def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark
     assert values_of(keep_identified(docs, model), "doc_id") == [(1,)]
 
 
-def test_too_many_labels_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(languages, "MAX_LANGUAGES", 2)
+def test_too_many_labels_are_refused(spark):
     with pytest.raises(ValueError, match="more than 2"):
-        learn_languages(documents(spark, labelled([1], 5)))
+        learn_languages(documents(spark, labelled([1], 5)), max_languages=2)
 
 
 def test_empty_table(spark, model):
