@@ -149,6 +149,12 @@ def _resolve_ties(excerpts: DataFrame, length: int) -> Iterator[DataFrame]:
         excerpts = _into_bands(large, width, length)
 
 
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    text = whole_text()
+    keyed = docs.select(row_key(text).alias("key"), text.cast("binary").alias("bytes"))
+    return keyed.select("key.*", "bytes")
+
+
 class SuffixIndex:
     """Finds the strings of `min_length` bytes that occur twice in the batches added to it.
 
@@ -184,9 +190,9 @@ class SuffixIndex:
 
     def add(self, docs: DataFrame) -> None:
         """Index a batch, and note its ties within itself and with all earlier batches."""
-        texts = docs.select(
-            row_key(whole_text()).alias("key"), whole_text().cast("binary").alias("bytes")
-        ).select("key.*", "bytes")
+        if self._texts and not self.levels:
+            raise RuntimeError("no batch can be added to an index after drop_levels")
+        texts = _keyed_bytes(docs)
         schema = (
             f"doc_id {texts.dtypes[0][1]}, content long, start int, lead int, n_windows int, "
             "head binary"
@@ -211,8 +217,9 @@ class SuffixIndex:
     def drop_levels(self) -> None:
         """Free the suffix arrays once the last batch is in. The ties found stay known."""
         release(*(level.suffixes for level in self.levels))
+        self.levels.clear()
 
-    def _tied_excerpts(self) -> DataFrame:
+    def _tied_excerpts(self, texts: DataFrame) -> DataFrame:
         """Every tied suffix with the bytes of its windows."""
         wanted = union_all(self._tied).where("lead IS NOT NULL").groupBy(*_DOCUMENT)
         wanted = wanted.agg(F.collect_set(F.struct(*_WINDOWS)).alias("suffixes"))
@@ -226,16 +233,20 @@ class SuffixIndex:
 
         head = F.substring("excerpt", F.col("lead") + 1, self.head_bytes)
         return (
-            join_summary(union_all(self._texts), wanted, _DOCUMENT, null_safe=True)
+            join_summary(texts, wanted, _DOCUMENT, null_safe=True)
             .select(*_DOCUMENT, F.inline(evaluated_once(F.col("bytes"), read)))
             .select(*_DOCUMENT, "start", "lead", "excerpt", F.xxhash64(head).alias("tie"))
         )
 
-    def repeated_spans(self) -> DataFrame:
-        """Spans that together cover the repeats, as (key, start, end). They may overlap."""
+    def repeated_spans(self, docs: DataFrame | None = None) -> DataFrame:
+        """Spans that together cover the repeats, as (key, start, end). They may overlap.
+
+        If the batches were all cut from one table, pass that as `docs` to have it read only once.
+        """
+        texts = union_all(self._texts) if docs is None else _keyed_bytes(docs)
         end = F.col("start") + F.col("n_windows") + self.min_length - 1
         evident = union_all(self._tied).where("lead IS NULL").withColumn("end", end)
-        spans = union_all([evident, *_resolve_ties(self._tied_excerpts(), self.min_length)])
+        spans = union_all([evident, *_resolve_ties(self._tied_excerpts(texts), self.min_length)])
         return spans.select(F.struct(*_DOCUMENT).alias("key"), "start", "end")
 
 
@@ -277,4 +288,4 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, n_batches: int = 3) -
     for batch in range(n_batches):
         index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(n_batches)) == batch))
     index.drop_levels()
-    return cut_repeats(docs, index.repeated_spans())
+    return cut_repeats(docs, index.repeated_spans(docs))

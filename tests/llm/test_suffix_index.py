@@ -71,3 +71,11 @@ def test_texts_far_longer_than_a_slice(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_an_index_without_its_levels_takes_no_more_batches(spark):
+    index, docs = SuffixIndex(spark), documents(spark, [(1, "text")])
+    index.add(docs)
+    index.drop_levels()
+    with pytest.raises(RuntimeError, match="drop_levels"):
+        index.add(docs)
