@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from duetrail.llm.batches import find_words, slices, whole_groups
-from duetrail.llm.shingles import jaccard_matrix, shingle_sets
+from duetrail.llm.shingles import overlap_matrix, shingle_sets
 
 
 @given(st.lists(st.integers(0, 5), max_size=30).map(sorted), st.integers(1, 6))
@@ -35,8 +35,8 @@ def test_words_are_found_in_place_and_hashed_regardless_of_case(texts):
 
 
 @given(st.lists(st.lists(st.sampled_from("abc"), max_size=9), min_size=2, max_size=6))
-def test_jaccard_matrix_is_exact(word_lists):
+def test_overlap_matrix_is_exact(word_lists):
     plain = [set(zip(words, words[1:])) or {tuple(words)} for words in word_lists]
     sets = shingle_sets([" ".join(words) for words in word_lists], 2)
-    expected = [[len(a & b) / len(a | b) for b in plain[1:]] for a in plain[:2]]
-    assert jaccard_matrix(sets[:2], sets[1:]).tolist() == expected
+    expected = [[len(a & b) for b in plain[1:]] for a in plain[:2]]
+    assert overlap_matrix(sets[:2], sets[1:]).tolist() == expected
