@@ -6,13 +6,14 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.analysis.selections import run_analysis, single_selection
 from duetrail.audit.repairs import publish_repairs
 from duetrail.audit.trail import audit_trail
 from duetrail.catalog import QUERIES
 from duetrail.functions.times import MONTH_FIRST
+from duetrail.plans.fan_out import RunawayLinks
 from duetrail.plans.incremental import IncrementalReport
 from duetrail.plans.preparation import prepare
 from duetrail.plans.reports import REPORT_KINDS, publish_report, read_report
@@ -59,7 +60,7 @@ def _exports(spark: SparkSession, options: Namespace, required: Sequence[str]) -
 def report(spark: SparkSession, options: Namespace) -> None:
     """Link the exports and publish the four report tables."""
     exports = _exports(spark, options, REPORT_KINDS[options.kind].required)
-    run = publish_report(exports, options.output, options.kind)
+    run = publish_report(exports, options.output, options.kind, options.max_link_rows)
     for stage, n_rows in run.stage_counts.items():
         print(f"{stage}: {n_rows} rows")
 
@@ -207,6 +208,9 @@ def build_parser() -> ArgumentParser:
 
     reporting = command(report, "output")
     reporting.add_argument("--kind", choices=REPORT_KINDS, default="full")
+    reporting.add_argument(
+        "--max-link-rows", type=int, metavar="N", help="refuse books in which a link makes more"
+    )
     _add_export_options(reporting)
 
     updating = command(update, "state")
@@ -250,6 +254,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _faults(error: SourceError) -> dict[str, DataFrame]:
+    """The tables that list in full what a refusal's message names in part."""
+    if isinstance(error, FailedFiles):
+        return {"failed_files": error.failures}
+    return {"runaway_keys": error.keys} if isinstance(error, RunawayLinks) else {}
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status: 0, or 2 if an input was refused."""
     options = build_parser().parse_args(arguments)
@@ -258,9 +269,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.run(spark, options)
     except SourceError as error:
         print(f"duetrail: {error}", file=sys.stderr)
-        if isinstance(error, FailedFiles):
+        if faults := _faults(error):
             folder = f"{options.output or options.state}/refused"
-            publish_tables({"failed_files": error.failures}, folder)
+            publish_tables(faults, folder)
             print(f"duetrail: all are listed in {current_version(spark, folder)}", file=sys.stderr)
         return 2
     if options.output:

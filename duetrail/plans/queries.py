@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duetrail.plans import indicator, linking, recovery, sizing
+from duetrail.plans import fan_out, indicator, linking, recovery, sizing
 from duetrail.plans.incremental import IncrementalReport, split_deliveries
 from duetrail.plans.preparation import key_listing, read_prepared
 from duetrail.plans.reports import direct_listings, run_report
@@ -192,3 +192,8 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_listing_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact size of every listing of both reports, to check before either is run."""
     return sizing.listing_sizes(read_prepared(spark, data_dir, ALL_SOURCES))
+
+
+def link_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's left x right rows at every link of the full report, to find those to mend."""
+    return fan_out.link_fan_out(read_prepared(spark, data_dir, ALL_SOURCES))

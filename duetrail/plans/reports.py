@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.functions.times import MONTH_FIRST
 from duetrail.plans import indicator
+from duetrail.plans.fan_out import require_bounded_links
 from duetrail.plans.linking import (
     Share,
     match_receipts,
@@ -141,10 +142,18 @@ def read_report(spark: SparkSession, folder: str) -> Report:
     return Report(*(read_published(spark, version, name) for name in Report._fields))
 
 
-def publish_report(exports: Sources, output: str, kind: str = "full") -> ReportRun:
-    """Replace the report in `output`, all four tables or none, and log the stage counts."""
+def publish_report(
+    exports: Sources, output: str, kind: str = "full", max_link_rows: int | None = None
+) -> ReportRun:
+    """Replace the report in `output`, all four tables or none, and log the stage counts.
+
+    With `max_link_rows`, the rows of every link are counted first. If one would make more, nothing
+    is written, and `RunawayLinks` is raised with the keys at fault.
+    """
     spark = exports.ledger.sparkSession
     with prepared_once(exports) as sources, new_version(spark, output) as location:
+        if max_link_rows is not None:
+            require_bounded_links(sources, max_link_rows, REPORT_KINDS[kind].recovers)
         report, counts = run_together(
             spark,
             [
@@ -163,12 +172,14 @@ def run_report(
     kind: str = "full",
     file_format: str = "parquet",
     date_formats: Sequence[str] = MONTH_FIRST,
+    max_link_rows: int | None = None,
 ) -> ReportRun:
     """The batch job: read the exports at `locations` and publish their report in `output`.
 
-    Raises `SourceError` before anything is written if a source or a column is missing. A run that
-    is stopped leaves the earlier report in place, and can simply be started again.
+    Raises `SourceError` before anything is written if a source or a column is missing, or if a link
+    would make more than `max_link_rows`. A run that is stopped leaves the earlier report in place,
+    and can simply be started again.
     """
     required = REPORT_KINDS[kind].required
     exports = load_sources(spark, locations, required, file_format, date_formats)
-    return publish_report(exports, output, kind)
+    return publish_report(exports, output, kind, max_link_rows)
