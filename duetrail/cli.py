@@ -36,7 +36,9 @@ from duetrail.workbooks.folders import (
     run_workbook_analysis,
     sort_inbox,
 )
+from duetrail.workbooks.kept_reports import RECOVERY_SOURCES, recover_kept_report, reload_report
 from duetrail.workbooks.uploads import load_uploads, run_set_reports
+from duetrail.workbooks.volumes import ROWS_PER_VOLUME, publish_volumes
 
 FORMATS = (*READ_OPTIONS, "xlsx")
 STREAM_JOBS = {
@@ -116,11 +118,30 @@ def export(spark: SparkSession, options: Namespace) -> None:
     listing.groupBy("status").count().orderBy("status").show()
 
 
+def volumes(spark: SparkSession, options: Namespace) -> None:
+    """Publish a whole saved report as numbered workbooks, each with a range of invoices."""
+    saved = read_report(spark, options.report)
+    index = publish_volumes(saved, options.output, options.rows_per_volume, options.headers)
+    index.orderBy("volume_no").show(truncate=False)
+
+
 def reload(spark: SparkSession, options: Namespace) -> None:
-    """Gather the indicator sheets of report workbooks into a table that `analyse` can read."""
-    reloaded = reload_indicator(spark, options.workbooks)
-    saved = publish_tables(reloaded._asdict(), options.output)
-    print(f"failed files: {saved['failures'].count()}")
+    """Gather the indicator sheets of report workbooks, or all their sheets, into tables."""
+    if options.kind:
+        reloaded = reload_report(spark, options.workbooks, options.kind)
+        tables = {**reloaded.tables, "failures": reloaded.failures}
+    else:
+        tables = reload_indicator(spark, options.workbooks)._asdict()
+    failures = publish_tables(tables, options.output)["failures"]
+    print(f"failed files: {failures.select('path').distinct().count()}")
+
+
+def recover(spark: SparkSession, options: Namespace) -> None:
+    """Look up in the receipt details what the workbooks of a direct report left unmatched."""
+    exports = _exports(spark, options, RECOVERY_SOURCES)
+    saved = recover_kept_report(options.workbooks, exports, options.output)
+    for name, table in saved._asdict().items():
+        print(f"{name}: {table.count()} rows")
 
 
 def analyse(spark: SparkSession, options: Namespace) -> None:
@@ -172,8 +193,10 @@ def _add_paths(parser: ArgumentParser, names: Iterable[str], required: bool) ->
         parser.add_argument(f"--{name.replace('_', '-')}", metavar="PATH", required=required)
 
 
-def _add_export_options(parser: ArgumentParser, formats: Sequence[str] = FORMATS) -> None:
-    _add_paths(parser, ALL_SOURCES, required=False)
+def _add_export_options(
+    parser: ArgumentParser, formats: Sequence[str] = FORMATS, sources: Sequence[str] = ALL_SOURCES
+) -> None:
+    _add_paths(parser, sources, required=False)
     parser.add_argument("--format", choices=formats, default=formats[0])
     parser.add_argument(
         "--skip-rows",
@@ -226,13 +249,18 @@ def build_parser() -> ArgumentParser:
     _add_date_formats(command(sort, "inbox", "output"))
     command(uploads, "uploads", "output")
     exporting = command(export, "report", "output")
-    exporting.add_argument(
-        "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
-    )
     exporting.add_argument(
         "--continue-sheets", action="store_true", help="go on to a further sheet when one is full"
     )
-    command(reload, "workbooks", "output")
+    binding = command(volumes, "report", "output")
+    binding.add_argument("--rows-per-volume", type=int, default=ROWS_PER_VOLUME, metavar="N")
+    for writing in (exporting, binding):
+        writing.add_argument(
+            "--spanish-headers", dest="headers", action="store_const", const=SPANISH_HEADERS
+        )
+    reloading = command(reload, "workbooks", "output")
+    reloading.add_argument("--kind", choices=REPORT_KINDS, help="read all sheets of such a report")
+    _add_export_options(command(recover, "workbooks", "output"), sources=RECOVERY_SOURCES)
 
     analysing = command(analyse, "output")
     analysed = analysing.add_mutually_exclusive_group(required=True)

@@ -7,13 +7,18 @@ from pyspark.sql import functions as F
 
 from duetrail.operators.joins import union_all
 from duetrail.plans.reports import Report, run_report
-from duetrail.sources.exports import locations_in
+from duetrail.sources.exports import locations_in, read_exports
 from duetrail.sources.schemas import LAYOUTS
 from duetrail.sources.storage import publish_tables, scratch_folder
 from duetrail.workbooks import uploads
 from duetrail.workbooks.export import export_workbooks, publish_workbooks
 from duetrail.workbooks.folders import reload_indicator, run_workbook_report
+from duetrail.workbooks.kept_reports import RECOVERY_SOURCES, recover_kept_report
 from duetrail.workbooks.scan import value_types
+from duetrail.workbooks.volumes import publish_volumes
+
+# Volumes of this many rows are small enough to send by mail.
+MAILED_VOLUME_ROWS = 10_000
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +87,18 @@ def reload_indicator_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_workbooks(_saved_full_report(spark, data_dir), f"{scratch}/exported")
     reloaded = reload_indicator(spark, f"{scratch}/exported")
     return publish_tables(reloaded._asdict(), f"{scratch}/reloaded")["indicator"]
+
+
+def export_report_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the whole full report as numbered workbooks by invoice, and return their index."""
+    report = _saved_full_report(spark, data_dir)
+    return publish_volumes(report, scratch_folder(spark), MAILED_VOLUME_ROWS)
+
+
+def kept_report_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the direct report as workbooks, then recover their unmatched entries from the files."""
+    scratch = scratch_folder(spark)
+    report = run_report(spark, locations_in(data_dir), f"{scratch}/report", "direct").report
+    publish_volumes(report, f"{scratch}/kept", MAILED_VOLUME_ROWS)
+    exports = read_exports(spark, data_dir, RECOVERY_SOURCES)
+    return recover_kept_report(f"{scratch}/kept", exports, f"{scratch}/found").recovered_entries
