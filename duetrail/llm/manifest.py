@@ -242,7 +242,7 @@ def with_proofs(leaves: DataFrame, manifest: Manifest) -> DataFrame:
     )
 
 
-def verify(docs: DataFrame, manifest: Manifest) -> Verification:
+def verify(docs: DataFrame, manifest: Manifest, known_by: str = "doc_id") -> Verification:
     """Check a copy of the dataset against its manifest, row by row.
 
     Every leaf comes `with_proofs` and with `found`, the digest of the row that stands for it in
@@ -252,12 +252,19 @@ def verify(docs: DataFrame, manifest: Manifest) -> Verification:
     Rows stand for their equal leaves, one for one. Any other leaf is held against the least
     unknown digest with its `doc_id`, null included. `unlisted` has the rows beyond those that the
     manifest knows, as (doc_id, leaf, n_rows): altered and added ones, and surplus repeats.
+
+    An id cannot tell which of several rows that share it was altered. So rows that were shipped
+    with their `leaf_digest` in a column `leaf` may be `known_by` that instead. Each is then held
+    against the very leaf that it claims, even if its id has changed.
     """
+    if known_by not in ("doc_id", "leaf"):
+        raise ValueError("rows are known by doc_id or by leaf")
     rank, n_rows, n_leaves = F.col("rank"), F.col("n_rows"), F.col("n_leaves")
-    presented = docs.select("doc_id", leaf_digest(manifest.fields).alias("leaf"))
+    name = F.col(known_by).alias("name")
+    presented = docs.select(name, "doc_id", leaf_digest(manifest.fields).alias("leaf"))
     differences = store(
-        union_all([manifest.leaves.drop("source"), presented])
-        .groupBy("doc_id", "leaf")
+        union_all([manifest.leaves.select(name, "doc_id", "leaf", rank), presented])
+        .groupBy("name", "doc_id", "leaf")
         .agg(
             F.min(rank).alias("first"),
             F.count(rank).alias("n_leaves"),
@@ -265,9 +272,9 @@ def verify(docs: DataFrame, manifest: Manifest) -> Verification:
         )
         .where(n_rows != n_leaves)
     )
-    unknown = differences.where(n_leaves == 0).groupBy("doc_id").agg(F.min("leaf").alias("found"))
+    unknown = differences.where(n_leaves == 0).groupBy("name").agg(F.min("leaf").alias("found"))
     unmet = differences.where(n_rows < n_leaves)
-    unmet = join_summary(unmet, unknown, ["doc_id"], "left", null_safe=True)
+    unmet = join_summary(unmet, unknown, ["name"], "left", null_safe=True)
     found, leaf = F.col("found"), F.col("leaf")
     standing = F.when(rank >= F.col("first") + n_rows, found).otherwise(leaf)
     compared = join_summary(manifest.leaves, unmet, ["doc_id", "leaf"], "left", null_safe=True)

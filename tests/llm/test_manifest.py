@@ -105,6 +105,19 @@ def test_a_published_manifest_tells_what_happened_to_a_copy(spark, tmp_path):
     assert values_of(checked.unlisted, "doc_id", "n_rows") == [(n, 1) for n in (0, 1, 2, 6, 99)]
 
 
+def test_rows_that_share_an_id_are_told_apart_by_the_leaf_they_claim(spark):
+    docs = documents(spark, [(1, text, "en", "a") for text in ("One", "Two", "three", "Four")])
+    shipped = docs.withColumn("leaf", merkle.leaf_digest())
+    # The damage is made up: two of the four rows are altered, and one is lost.
+    copy = shipped.where("text != 'Four'").withColumn("text", F.lower("text"))
+    checked = merkle.verify(copy, merkle.build_manifest(docs), known_by="leaf")
+    found = {row["leaf"]: plain_leaf(row) for row in rows_of(copy)}
+    statuses = {"One": "altered", "Two": "altered", "three": "intact", "Four": "missing"}
+    assert values_of(checked.leaves, "leaf", "found", "status") == sorted(
+        (row["leaf"], found.get(row["leaf"]), statuses[row["text"]]) for row in rows_of(shipped)
+    )
+
+
 def test_proofs_of_chosen_rows_lead_to_the_root(spark):
     manifest = merkle.build_manifest(with_sources(spark, {"a": 40, "b": 3}))
     chosen = merkle.with_proofs(manifest.leaves.where("rank IN (0, 39, 42)"), manifest)
