@@ -81,6 +81,21 @@ def _sampled_keys(table: DataFrame, on: Sequence[str]) -> DataFrame:
     return table.select(*on).sample(1 / ESTIMATE_STRIDE, seed=0)
 
 
+def are_skewed(keys: Sequence[DataFrame]) -> list[bool]:
+    """For each table of key columns: whether one key, null included, outweighs a task's share.
+
+    One job over a sample decides for all. Only skewed rows need the extra shuffle of
+    `join_summary`, or have to be summed before they are partitioned by that key.
+    """
+    samples = union_all(
+        _sampled_keys(own, own.columns).select(F.lit(n).alias("side"), F.xxhash64("*").alias("key"))
+        for n, own in enumerate(keys)
+    )
+    is_skewed = F.max("count") * task_count(samples.sparkSession) > F.sum("count")
+    skewed = dict(samples.groupBy("side", "key").count().groupBy("side").agg(is_skewed).collect())
+    return [skewed.get(n, False) for n in range(len(keys))]
+
+
 def _as_lookups(keys: DataFrame, n_lists: int) -> list[DataFrame | None]:
     """Compute lists of keys, told apart by `_list`: to be broadcast if short, and None if empty."""
     first, schema = keys.limit(BROADCAST_KEYS + 1).toArrow(), keys.drop("_list").schema

@@ -4,19 +4,21 @@ The detail is a product: receipts x entries x applications x reference lines x c
 a product is a product of sums, so credits are added up per reference, then per entry, then per
 receipt, and only then handed to the invoices. Every join meets a table that is already summed by
 its key and grain, so a row finds at most one partner per value of the grain, and `pooling` spares
-the busy references even that. The plan is the same for books of every size.
+the busy references even that. Where no entry or no receipt number dominates, one shuffle serves both
+the sum by that key and the joins that follow it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from duetrail.functions.ranked import ranked
-from duetrail.operators.joins import join_summary
+from duetrail.operators.joins import are_skewed, join_summary
 from duetrail.plans.linking import credit_lines, named_invoices
 from duetrail.plans.pooling import (
     ADDITIVE,
@@ -55,23 +57,40 @@ def receipt_totals(sources: Sources, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _from_lines_to_invoices(lines: DataFrame, sources: Sources, keep: Sequence[str]) -> DataFrame:
+def _skewed_keys(lines: DataFrame, sources: Sources) -> set[str]:
+    """Which of `entry_id` and `receipt_no` have a dominant value on either side of their link."""
+    tables = lines, sources.receivables, sources.receivables, named_invoices(sources)
+    keys = "entry_id", "entry_id", "receipt_no", "receipt_no"
+    sides = [table.select(sources.key(key)) for table, key in zip(tables, keys)]
+    return set(compress(keys, are_skewed(sides)))
+
+
+def _from_lines_to_invoices(
+    lines: DataFrame, sources: Sources, keep: Sequence[str], skewed: set[str]
+) -> DataFrame:
     """Add up the sums on ledger `lines` per entry and per receipt, and hand them to the invoices.
 
     If `keep` names `is_traced`, links that end before a reference go along, counted in `n_rows`.
     """
+
+    def grouped(rows: DataFrame, key: str) -> GroupedData:
+        dealt = rows if key in skewed else rows.repartition(*sources.key(key))
+        return dealt.groupBy(sources.key(key, *own))
+
+    def joined(rows: DataFrame, sums: DataFrame, key: str, how: str) -> DataFrame:
+        on = sources.key(key)
+        return join_summary(rows, sums, on, how) if key in skewed else rows.join(sums, on, how)
+
     how, missing = ("left", _ONE_UNREFERENCED_LINK) if "is_traced" in keep else ("inner", {})
     own, counts = [name for name in keep if name != "customer"], F.col("n_rows") > 0
-    by_entry = lines.groupBy(sources.key("entry_id", *own)).agg(
+    by_entry = grouped(lines, "entry_id").agg(
         *added_up(), F.min(F.when(counts, F.struct("line_row", "payment_ref"))).alias("line")
     )
     entries = sources.receivables.select(sources.key("receipt_no", "entry_id", "src_row"))
     link = F.struct("src_row", "line.line_row", "entry_id", "line.payment_ref")
-    by_receipt = (
-        join_summary(entries, by_entry, sources.key("entry_id"), how)
-        .fillna(missing)
-        .groupBy(sources.key("receipt_no", *own))
-        .agg(*added_up(), F.min(F.when(counts & F.isnotnull("entry_id"), link)).alias("link"))
+    by_receipt = grouped(joined(entries, by_entry, "entry_id", how).fillna(missing), "receipt_no")
+    by_receipt = by_receipt.agg(
+        *added_up(), F.min(F.when(counts & F.isnotnull("entry_id"), link)).alias("link")
     )
     receipts = receipt_totals(sources, [name for name in keep if name not in own])
     # Both sides are summed by receipt, so neither has a frequent key to split.
@@ -83,7 +102,7 @@ def _from_lines_to_invoices(lines: DataFrame, sources: Sources, keep: Sequence[s
         }
     )
     paid = _scaled(paid, "n_copies")
-    return join_summary(named_invoices(sources), paid, sources.key("receipt_no"))
+    return joined(named_invoices(sources), paid, "receipt_no", "inner")
 
 
 def carry_to_invoices(
@@ -94,9 +113,11 @@ def carry_to_invoices(
     With `blanks`, a line whose reference has no term counts as one empty row.
     """
     key, lines = sources.key("payment_ref"), lines.where(F.col("payment_ref").isNotNull())
-    sums, held = pool_busy_keys(terms, key)
+    samplings = [partial(pool_busy_keys, terms, key), partial(_skewed_keys, lines, sources)]
+    (sums, held), skewed = run_together(terms.sparkSession, samplings)
     credited = join_summary(lines, sums, key, "left" if blanks else "inner").fillna({"n_rows": 1})
-    paid = _from_lines_to_invoices(credited.where(F.col("n_rows") > 0), sources, [*keep, "pool"])
+    credited = credited.where(F.col("n_rows") > 0)
+    paid = _from_lines_to_invoices(credited, sources, [*keep, "pool"], skewed)
     if "paid_time" in keep:
         periods = [name for name in keep if name in GRAINS and name != "paid_time"]
         paid = with_amount_days(paid, held, sources.key(*periods))
@@ -167,15 +188,16 @@ def all_parts(sources: Sources) -> DataFrame:
     payments = sources.receipt_details.where(F.col("payment").isNotNull())
     payments = payments.withColumns({"credit": F.col("payment"), "paid_at": F.col("value_date")})
     kinds = (payments, "invoice_no", False), (credit_lines(sources.ledger), "payment_ref", True)
-    details, credits = run_together(payments.sparkSession, [partial(pooled, *own) for own in kinds])
-
     lines, is_traced = entry_lines(sources.ledger, sources.scope), F.col("is_traced")
+    samplings = [*(partial(pooled, *own) for own in kinds), partial(_skewed_keys, lines, sources)]
+    details, credits, skewed = run_together(payments.sparkSession, samplings)
+
     credited = (
         join_summary(lines, credits.sums, sources.key("payment_ref"), "left")
         .withColumn("is_traced", F.col("payment_ref").isNotNull())
         .withColumn("n_rows", F.when(is_traced, F.zeroifnull("n_rows")).otherwise(1))
     )
-    linked = _from_lines_to_invoices(credited, sources, ["is_traced", "paid_time", "pool"])
+    linked = _from_lines_to_invoices(credited, sources, ["is_traced", "paid_time", "pool"], skewed)
 
     carried = [*ADDITIVE, "paid_time", "pool"]
     found = details.sums.select(
@@ -206,7 +228,8 @@ def recovery_factors(sources: Sources) -> DataFrame:
     )
     line = sources.key("entry_id", "payment_ref", "line_row", "is_traced")
     lines = credit_terms(ledger, line, [])
-    links = _from_lines_to_invoices(lines, sources, ["is_traced"]).where(~F.col("is_traced"))
+    links = _from_lines_to_invoices(lines, sources, ["is_traced"], _skewed_keys(lines, sources))
+    links = links.where(~F.col("is_traced"))
     details = sources.receipt_details.groupBy(key).agg(
         F.count("payment").alias("n_payments"),
         F.count_if(F.col("payment").isNull()).alias("n_blanks"),

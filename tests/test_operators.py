@@ -92,6 +92,11 @@ def test_summary_join_lets_a_frequent_key_be_split(skewed):
     assert largest_task_share(joined, "count", "src_row") < 0.2
 
 
+def test_a_dominant_key_is_noticed_even_if_it_is_null(skewed):
+    keys, nulls = skewed.select("key"), skewed.selectExpr("nullif(key, 0) AS key")
+    assert joins.are_skewed([keys, nulls, skewed, keys.limit(0)]) == [True, True, False, False]
+
+
 def test_null_safe_summary_join(spark):
     rows = table_of(spark, [{"key": None, "n": 1}, {"key": "a", "n": 2}])
     summary = rows.groupBy("key").agg(F.sum("n").alias("total"))

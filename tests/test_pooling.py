@@ -141,5 +141,12 @@ def test_a_catch_all_invoice_does_not_pair_its_links_with_its_details(spark):
 def test_the_indicators_plan_stays_small_without_broadcasts(shuffling_spark, sample_dir):
     indicator = full_indicator(read_prepared(shuffling_spark, sample_dir, ALL_SOURCES))
     plan = indicator._jdf.queryExecution().executedPlan().toString()
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 18
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 15
     assert len(re.findall(r"FileScan parquet \[[^]]*payment_ref", plan)) == 3
+
+
+@pytest.mark.parametrize("skewed", [{"entry_id"}, {"receipt_no"}])
+def test_the_plans_for_skewed_keys_change_no_sum(shuffling_spark, awkward_dir, monkeypatch, skewed):
+    monkeypatch.setattr(rollup, "_skewed_keys", lambda lines, sources: skewed)
+    indicator = full_indicator(read_prepared(shuffling_spark, awkward_dir, ALL_SOURCES))
+    assert_same_rows(indicator, defined_rows(awkward_dir, "invoice_indicator"))
