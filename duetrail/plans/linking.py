@@ -12,6 +12,7 @@ Each step first samples the keys of both its sides, to spread those whose rows m
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 from duetrail.functions.keys import internal_key
 from duetrail.functions.money import amount_days
 from duetrail.functions.times import elapsed_days
-from duetrail.operators.joins import join_in_grids, join_salted, keep_keys, plan_grids, union_all
+from duetrail.operators.joins import (
+    join_in_grids,
+    join_salted,
+    join_summary,
+    keep_keys,
+    plan_grids,
+    union_all,
+)
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
 
 # Called on a table that several results read, to store it once.
@@ -127,6 +135,19 @@ def trace_payments(matched: DataFrame, sources: Sources, share: Share = unshared
     return Split(attach_credits(links.matched, sources), links.unmatched)
 
 
+def links_without_reference(
+    matched: DataFrame, sources: Sources, share: Share = unshared
+) -> DataFrame:
+    """What `trace_payments` sets aside, without making any of the rows that it traces.
+
+    The links of an entry whose lines all have a reference are dropped before they can multiply.
+    """
+    entry, is_blank = sources.key("entry_id"), F.col("payment_ref").isNull()
+    entries = sources.ledger.groupBy(entry).agg(F.bool_or(is_blank).alias("has_blank"))
+    untraced = share(join_summary(matched, entries.where("NOT has_blank"), entry, "left_anti"))
+    return attach_references(untraced, replace(sources, ledger=sources.ledger.where(is_blank)))
+
+
 def with_days(credits: DataFrame) -> DataFrame:
     """Add how many days each credit took to collect, and that times its amount."""
     days = elapsed_days(F.col("invoiced_at"), F.col("paid_at"))

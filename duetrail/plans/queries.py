@@ -32,8 +32,8 @@ def _stored_links(sources: Sources) -> linking.Split:
 
 
 def _links_without_reference(sources: Sources) -> DataFrame:
-    lines = linking.attach_references(_stored_links(sources).matched, sources)
-    return linking.split_unmatched(lines, "payment_ref").unmatched
+    matched = linking.match_receipts(sources).matched
+    return linking.links_without_reference(matched, sources, materialize)
 
 
 def _links_without_invoice(sources: Sources) -> DataFrame:

@@ -104,3 +104,12 @@ def test_results_with_every_key_in_a_grid(shuffling_spark, awkward_dir, monkeypa
     with ThreadPoolExecutor(4) as pool:
         for name, rows in zip(names, pool.map(run, names)):
             assert_same_rows(rows, defined_rows(awkward_dir, name))
+
+
+def test_links_without_a_reference_do_not_meet_the_other_lines_of_a_deposit(spark, sides):
+    lines = rows_with_one_key(spark, 200_000)
+    lines = lines.withColumn("payment_ref", F.when(F.col("src_row") >= 2, F.col("payment_ref")))
+    links = sides[0].select(*linking.LINK_COLUMNS)
+    unmatched = linking.links_without_reference(links, Sources(ledger=lines))
+    assert unmatched.columns == list(linking.REFERENCE_COLUMNS)
+    assert unmatched.count() == 2 * N_LEFT + N_MISSES
