@@ -6,19 +6,20 @@ longest verbatim match there, and all the places where its first words occur. On
 leave the task, so no text is shuffled, and a passage that a third of the corpus has costs each
 shard no more than its own share.
 
-The benchmark travels to the tasks in blocks of a bounded size, with one pass over the corpus for
-each. A block that is no larger than a shard takes about as long to search as that takes to sort.
+The benchmark is searched in blocks of a bounded size. A bounded number of them travel to the tasks
+at a time, and share one pass over the corpus and one suffix array of each shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from duetrail.llm.batches import run_bounds, shards
 from duetrail.llm.frames import pack, row_key, store, unpack, use_small_batches, whole_text
-from duetrail.llm.word_suffixes import Matches, SuffixArray, split_words
+from duetrail.llm.word_suffixes import Matches, SuffixArray, WordText, split_words
 from duetrail.operators.joins import join_summary, union_all
 from duetrail.operators.running import with_running
 from duetrail.sources.storage import release
@@ -45,6 +46,7 @@ class Search(NamedTuple):
     window_words: int = 10
     shard_bytes: int = 4 << 20
     block_bytes: int = 4 << 20
+    blocks_per_pass: int = 8
 
 
 class Contamination(NamedTuple):
@@ -68,8 +70,9 @@ class _Block:
 
     def __init__(self, items: pa.Table, window_words: int):
         self.ids, self.words = items["item_id"].combine_chunks(), split_words(items["text"])
-        self.item, self.offset = self.words.locate(np.arange(len(self.words.tokens)))
-        n_words = (np.diff(self.words.starts) - 1)[self.item]
+        places = self.words.locate(np.arange(len(self.words.tokens)))
+        self.item, self.offset = (own.astype(np.int32) for own in places)
+        n_words = (np.diff(self.words.starts) - 1).astype(np.int32)[self.item]
         self.words_left, length = n_words - self.offset, np.minimum(n_words, window_words)
         self.window = length * (length <= self.words_left)
 
@@ -91,27 +94,27 @@ def _hit_runs(array: SuffixArray, item: np.ndarray, windows: Matches) -> Iterato
         yield *np.divmod(starts, span), ends - starts
 
 
-def _search_shard(docs: pa.RecordBatch, block: _Block, lists_documents: bool) -> Iterator[dict]:
-    words = split_words(docs["text"])
-    if lists_documents:
-        yield {"kind": "document", "key": docs["key"], "n_words": np.diff(words.starts) - 1}
-
+def _search_block(
+    keys: pa.Array, words: WordText, array: SuffixArray, block: _Block
+) -> Iterator[dict]:
     def found(kind: str, item: np.ndarray, places: np.ndarray, n_words: np.ndarray) -> dict:
         doc, start = words.locate(places)
-        owners = {"key": docs["key"].take(doc), "item_id": block.ids.take(item)}
+        owners = {"key": keys.take(doc), "item_id": block.ids.take(item)}
         return {"kind": kind, **owners, "start": start, "n_words": n_words}
 
-    array = SuffixArray(words.tokens)
     pieces = array.pieces(block.words.tokens_in(words))
-    windows = array.longest_matches(pieces, block.window)
-    whole = np.flatnonzero((windows.length == block.window) & (block.window > 0))
+    # A match is less than twice as long as its first piece, which rules out most windows.
+    reach = 2 * reduce(np.maximum, (level.length for level in pieces), 0)
+    windows = array.longest_matches(pieces, block.window * (reach > block.window))
+    is_whole = (windows.length == block.window) & (block.window > 0)
+    whole = np.flatnonzero(is_whole)
     if not len(whole):
         return
-    item = block.item[whole]
+    item = block.item[whole].astype(np.int64)
     for runs in _hit_runs(array, item, Matches(*(field[whole] for field in windows))):
         yield found("hit", *runs)
 
-    longest = array.longest_matches(pieces, block.words_left)
+    longest = array.longest_matches(pieces, block.words_left * is_whole)
     best = whole[np.lexsort((-longest.length[whole], item))[run_bounds(item)[:-1]]]
     owners, places = array.occurrences(longest.low[best], longest.high[best])
     best = best[owners]
@@ -119,12 +122,24 @@ def _search_shard(docs: pa.RecordBatch, block: _Block, lists_documents: bool) ->
     yield {**matches, "item_start": block.offset[best]}
 
 
+def _search_shard(
+    docs: pa.RecordBatch, blocks: Sequence[_Block], lists_documents: bool
+) -> Iterator[dict]:
+    words = split_words(docs["text"])
+    if lists_documents:
+        yield {"kind": "document", "key": docs["key"], "n_words": np.diff(words.starts) - 1}
+    array = SuffixArray(words.tokens)
+    for block in blocks:
+        yield from _search_block(docs["key"], words, array, block)
+
+
 def _search_shards(
     items: pa.Table, lists_documents: bool, search: Search, schema: pa.Schema, batches: Batches
 ) -> Batches:
-    block = _Block(items, search.window_words)
+    numbers = items["block"].unique()
+    blocks = [_Block(items.filter(pc.field("block") == n), search.window_words) for n in numbers]
     for docs in shards(batches, search.shard_bytes):
-        for found in _search_shard(docs, block, lists_documents):
+        for found in _search_shard(docs, blocks, lists_documents):
             n_rows = len(found["key"])
             blank = {field.name: pa.nulls(n_rows, field.type) for field in schema}
             kind = {"kind": pa.repeat(found["kind"], n_rows)}
@@ -144,17 +159,16 @@ def _in_blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
 def _findings(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     """Rows of three kinds: each `document` with its words, each `hit`, and `longest` matches."""
     if min(search) < 1:
-        raise ValueError("window_words, shard_bytes and block_bytes must be positive")
+        raise ValueError(f"{', '.join(Search._fields)} must all be positive")
     use_small_batches(docs.sparkSession)
     text = whole_text()
     texts = docs.select(row_key(text).alias("key"), text.cast("binary").alias("text"))
     items = _in_blocks(benchmark, search.block_bytes)
     places = StructType.fromDDL("kind string, item_start long, start long, n_words long")
     schema = StructType([texts.schema["key"], items.schema["item_id"], *places]).toNullable()
-    blocks = sorted({0, *(block for (block,) in items.select("block").distinct().collect())})
-    passes = []
-    for block in blocks:
-        own = items.where(F.col("block") == block).select("item_id", "text").toArrow()
+    pass_no, passes = F.floor(F.col("block") / search.blocks_per_pass), []
+    for number in sorted({0, *(own for (own,) in items.select(pass_no).distinct().collect())}):
+        own = items.where(pass_no == number).select("block", "item_id", "text").toArrow()
         search_shards = partial(_search_shards, own, not passes, search, to_arrow_schema(schema))
         passes.append(store(texts.mapInArrow(search_shards, schema)))
     release(items)

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ def random_texts(seed, n_texts: int, most_words: int) -> list[tuple]:
     return [(n, "".join(rng.choices(["a ", "A-", "b\n", "é "], k=k))) for n, k in enumerate(sizes)]
 
 
-@pytest.mark.parametrize("search", [Search(6), Search(6, shard_bytes=2000, block_bytes=300)])
+@pytest.mark.parametrize("search", [Search(6), Search(6, 2000, block_bytes=150, blocks_per_pass=3)])
 def test_hits_and_longest_matches_do_not_depend_on_shards_or_blocks(spark, search, monkeypatch):
     monkeypatch.setattr(decontamination, "OCCURRENCES_AT_ONCE", 50)
     rows, items = random_texts(0, 200, 60), random_texts(1, 20, 25)
@@ -97,6 +98,17 @@ def test_hits_and_longest_matches_do_not_depend_on_shards_or_blocks(spark, searc
     assert values_of(found.longest_matches, *found.longest_matches.columns) == sorted(expected)
 
 
+def test_the_blocks_of_a_pass_share_one_suffix_array(monkeypatch):
+    texts = [prose(n, 30).encode() for n in range(3)]
+    docs = pa.record_batch({"key": [7, 8, 9], "text": texts})
+    items = pa.table({"item_id": [0, 1, 2], "text": texts})
+    blocks = [decontamination._Block(items[n : n + 1], 10) for n in range(3)]
+    monkeypatch.setattr(decontamination, "SuffixArray", Mock(wraps=SuffixArray))
+    found = decontamination._search_shard(docs, blocks, lists_documents=False)
+    assert [own["key"].to_pylist() for own in found if own["kind"] == "hit"] == [[7], [8], [9]]
+    decontamination.SuffixArray.assert_called_once()
+
+
 def test_hits_are_located_and_never_cross_documents(spark):
     item = " ".join(f"w{n}" for n in range(12))
     rows = [(1, f"x y {item.upper()}, z"), (2, item[:17]), (3, item[17:]), (4, item[:26])]
