@@ -4,8 +4,8 @@ The detail is a product: receipts x entries x applications x reference lines x c
 a product is a product of sums, so credits are added up per reference, then per entry, then per
 receipt, and only then handed to the invoices. Every join meets a table that is already summed by
 its key and grain, so a row finds at most one partner per value of the grain, and `pooling` spares
-the busy references even that. Where no entry or no receipt number dominates, one shuffle serves both
-the sum by that key and the joins that follow it.
+the busy references even that. Where no entry or no receipt number dominates, one shuffle serves
+both the sum by that key and the joins that follow it.
 """
 
 from __future__ import annotations
