@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_summary, union_all
-from duetrail.operators.running import with_running
+from duetrail.operators.running import with_next_bound, with_running
 from duetrail.plans.linking import Share
 from duetrail.plans.reports import Report
 from duetrail.sources.files import save_files
-from duetrail.sources.storage import new_version, scratch_tables, write_table
+from duetrail.sources.storage import COMPACT, new_version, scratch_tables, write_table
 from duetrail.workbooks.export import (
     ROW_COUNTS,
     SHEET_ROWS,
@@ -33,10 +33,14 @@ VOLUME_INDEX = "volume_index"
 _INVOICE = ["invoice_no"]
 
 
+def _invoice_order() -> list[Column]:
+    return [F.isnull("invoice_no"), F.col("invoice_no")]
+
+
 def _invoice_places(rows: DataFrame, store: Share) -> DataFrame:
     """Each invoice's `size` in rows, and the rows `before` it. The null invoice comes last."""
     sizes, size = store(rows.groupBy(_INVOICE).agg(F.count("*").alias("size"))), F.col("size")
-    summed = with_running(sizes, [], [F.isnull("invoice_no"), "invoice_no"], sums={"before": size})
+    summed = with_running(sizes, [], _invoice_order(), sums={"before": size})
     return store(summed.withColumn("before", F.col("before") - size))
 
 
@@ -45,9 +49,24 @@ def _volume_no(nth: Column, rows_per_volume: int) -> Column:
     return F.call_function("div", F.col("before") + nth - 1, F.lit(rows_per_volume)) + 1
 
 
+def _placed(rows: DataFrame, places: DataFrame, most_rows: int) -> DataFrame:
+    """Add a `before` and a `size` that lead to the same volumes as those of the row's invoice.
+
+    Only the last invoice that begins in a volume can outgrow it, and the others may as well begin
+    where that one does. So one place per volume will do, and few enough of those need no shuffle.
+    """
+    last = F.max(F.struct("before", "size", "invoice_no")).alias("last")
+    bounds = places.groupBy(_volume_no(F.lit(1), most_rows)).agg(last).select("last.*")
+    bounded = with_next_bound(rows, bounds, _invoice_order())
+    if bounded is None:
+        return join_summary(rows, places, _INVOICE, null_safe=True)
+    size = F.when(F.equal_null("invoice_no", "bound.invoice_no"), F.col("bound.size")).otherwise(1)
+    return bounded.withColumns({"before": F.col("bound.before"), "size": size}).drop("bound")
+
+
 def _in_volumes(rows: DataFrame, places: DataFrame, most_rows: int, store: Share) -> DataFrame:
     """Add `volume_no`. Only the rows of invoices that outgrow a volume have to be ranked."""
-    placed, fits = join_summary(rows, places, _INVOICE, null_safe=True), F.col("size") <= most_rows
+    placed, fits = _placed(rows, places, most_rows), F.col("size") <= most_rows
     parts = [placed.where(fits).withColumn("nth", F.lit(1))]
     if not places.where(~fits).isEmpty():
         long = store(placed.where(~fits).withColumn("number", F.monotonically_increasing_id()))
@@ -83,7 +102,7 @@ def publish_volumes(
     if not 1 <= rows_per_volume <= SHEET_ROWS // 2:
         raise ValueError(f"rows_per_volume must be from 1 to {SHEET_ROWS // 2}")
     rows, columns = stack_sheets(report, "invoice_no")
-    with scratch_tables() as store, new_version(rows.sparkSession, output) as location:
+    with scratch_tables(COMPACT) as store, new_version(rows.sparkSession, output) as location:
         places = _invoice_places(rows, store)
         numbered = _in_volumes(rows, places, rows_per_volume, store)
         workbooks = pack_workbooks(numbered, "volume_no", columns, headers)
