@@ -1,10 +1,10 @@
 """The export rows behind each invoice of the full report, and how much rests on each of them.
 
 A detail row is one path: application, receipt, entry, entry line, credit. What rests on an export
-row is the sum over all paths through it, and that is a product: the ways in which an invoice
-reaches the row, times what is yielded beyond it. So the ways are counted from the invoices out to
-the credits, the yields are summed on the way back, and the detail is never made. Every table here
-is about as large as the trail itself.
+row is the sum over all paths through it. Most applications lead to a few paths, which are listed
+and added up. For an invoice with a wider application, that sum is taken as a product: the ways in
+which the invoice reaches the row, times what is yielded beyond it. So the ways are counted from the
+invoices out to the credits, the yields are summed on the way back, and its detail is never made.
 
 Elapsed days are the difference of two day numbers, less one if the payment came earlier in its day
 than the invoice. Day numbers travel as sums, and only the invoice's time of day is kept apart.
@@ -18,13 +18,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duetrail.functions.money import or_zero
-from duetrail.functions.times import day_number, time_of_day
-from duetrail.operators.joins import join_salted, join_summary, keep_keys, union_all
+from duetrail.functions.money import amount_days, or_zero
+from duetrail.functions.times import day_number, elapsed_days, time_of_day
+from duetrail.operators.dealing import Dealer
+from duetrail.operators.joins import drop_keys, join_salted, join_summary, keep_keys, union_all
+from duetrail.operators.lists import short_lists
 from duetrail.operators.running import with_running
+from duetrail.operators.screens import screen_keys
 from duetrail.plans.linking import credit_lines
+from duetrail.plans.rollup import link_dealer
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import materialize, materialize_all, release
+from duetrail.sources.storage import compact, compact_all, release
+
+# An application with more paths than this is wide, and they are not listed.
+FEW_PATHS = 64
 
 _CLAIM = ["invoice_no", "time"]
 _ROW = ["src_row", "exported_on"]
@@ -83,10 +90,10 @@ def _arcs(claims: DataFrame, link: _Link) -> DataFrame:
     """
     edges = link.rows.groupBy(link.ends).agg(F.count("*").alias("n_rows"))
     if not link.is_optional:
-        return materialize(join_summary(claims, edges, [link.near]))
-    claims, edges = materialize_all(claims, edges)
+        return compact(join_summary(claims, edges, [link.near]))
+    claims, edges = compact_all(claims, edges)
     arcs = join_salted(claims, edges, [link.near], "left", spread_by=link.far)
-    arcs = materialize(arcs.fillna({"n_rows": 1}))
+    arcs = compact(arcs.fillna({"n_rows": 1}))
     release(claims, edges)
     return arcs
 
@@ -98,15 +105,15 @@ def _claims_and_credits(claims: DataFrame, sources: Sources) -> DataFrame:
     """
     reference = F.col("payment_ref")
     claimed = claims.select("invoice_no", "payment_ref")
-    claims, claimed = materialize_all(claims, claimed.distinct())
+    claims, claimed = compact_all(claims, claimed.distinct())
     lines = credit_lines(sources.ledger).select("payment_ref", "paid_at", "credit", *_ROW)
     payments = sources.receipt_details.where(F.col("payment").isNotNull()).select(
         "invoice_no", F.col("value_date").alias("paid_at"), F.col("payment").alias("credit"), *_ROW
     )
-    traced = join_salted(claimed, lines, ["payment_ref"])
+    traced = join_salted(claimed, screen_keys(lines, claimed, ["payment_ref"]), ["payment_ref"])
     recovered = keep_keys(payments, claimed.where(reference.isNull()), ["invoice_no"])
     credits = union_all([traced, recovered]).withColumns(_clock("paid_at")).drop("paid_at")
-    events = materialize(union_all([claims, credits]))
+    events = compact(union_all([claims, credits]))
     release(claims, claimed)
     return events
 
@@ -133,7 +140,7 @@ def _meet_credits(claims: DataFrame, sources: Sources) -> tuple[DataFrame, DataF
     events = _claims_and_credits(claims, sources)
     sums, totals = ({name: F.zeroifnull(own[name]) for name in own} for own in (so_far, in_all))
     group, order = ["invoice_no", "payment_ref"], ["time", "src_row"]
-    met = materialize(with_running(events, group, order, sums=sums, totals=totals))
+    met = compact(with_running(events, group, order, sums=sums, totals=totals))
     release(events)
 
     # Recovery repeats every pair once for each link of its invoice that has no reference.
@@ -159,11 +166,120 @@ def _rows_of_link(valued: DataFrame, link: _Link) -> DataFrame:
     """The trail's rows for a link. The export rows of one arc all bear the same."""
     edge = F.struct(*link.ends).alias("edge")
     sums = (F.sum(value).alias(name) for name, value in _resting().items())
-    per_edge = materialize(valued.groupBy("invoice_no", edge).agg(*sums))
+    per_edge = compact(valued.groupBy("invoice_no", edge).agg(*sums))
     rows = join_salted(per_edge, link.rows.select(edge, *_ROW), ["edge"])
     return _in_role(rows, link.role, F.lit(link.source))
 
 
+def _trail_by_products(applications: DataFrame, links: list[_Link], sources: Sources) -> DataFrame:
+    """The trail of the invoices of `applications`, in tables about as large as that trail."""
+    reached, narrowed = applications, []
+    for link in links:
+        rows = link.rows.select(*link.ends, *_ROW)
+        reached = compact(screen_keys(rows, reached, [link.near]))
+        narrowed.append(link._replace(rows=reached))
+    applications = applications.withColumns({**_clock("invoiced_at"), "n_ways": F.lit(1)}).select(
+        *_CLAIM, "receipt_no", *_ROW, "n_ways", F.col("day").alias("day_sum")
+    )
+
+    claims, outward = _through(applications.withColumn("n_rows", F.lit(1)), "receipt_no", _WAYS), []
+    for link in narrowed:
+        outward.append(_arcs(claims, link))
+        claims = _through(outward[-1], link.far, _WAYS)
+    yields, *trail = _meet_credits(claims, sources)
+    for link, arcs in zip(reversed(narrowed), reversed(outward)):
+        valued = compact(join_summary(arcs, yields, [*_CLAIM, link.far], null_safe=True))
+        release(arcs)
+        trail.append(_rows_of_link(valued, link))
+        yields = _through(valued, link.near, _YIELDS)
+    applied = join_summary(applications, yields, [*_CLAIM, "receipt_no"], null_safe=True)
+    trail.append(_in_role(applied.withColumns(_resting()), "application", F.lit("applications")))
+    return union_all(trail)
+
+
+def _row_as(role: str) -> list[Column]:
+    return [F.col(name).alias(f"{role}_{name}") for name in _ROW]
+
+
+def _extended(
+    paths: DataFrame, rows: DataFrame, key: str, step: Sequence[Column | str], dealer: Dealer
+) -> DataFrame:
+    """Each path once per row with its `key`, with that row's `step`; or once, with nulls.
+
+    `n_paths` is the product of the path's branchings. It turns null, and the path stops branching,
+    where that would pass `FEW_PATHS`. `had_key` tells whether the path had a `key` of its own.
+    """
+    lists = short_lists(rows, key, F.array(F.struct(*step)), dealer)
+    # Paths without a key get a stand-in, so that they do not all go to one task.
+    stand_in = F.coalesce(key, F.col("application_src_row").cast("string"))
+    paths = paths.withColumns({"had_key": F.isnotnull(key), key: stand_in})
+    found = F.col("had_key") & F.col("found")
+    n_paths = F.col("n_paths") * F.when(found, F.array_size("listed")).otherwise(1)
+    return (
+        dealer.join(paths, lists.withColumn("found", F.lit(True)), key, "left")
+        .withColumn("n_paths", F.when(n_paths <= FEW_PATHS, n_paths))
+        .select("*", F.inline_outer(F.when(found & F.isnotnull("n_paths"), F.col("listed"))))
+        .drop("listed", "found")
+    )
+
+
+def _paths(
+    applications: DataFrame, links: list[_Link], sources: Sources, dealer: Dealer
+) -> DataFrame:
+    """The paths of the applications, each counting `repeats` times. Wide ones have no `n_paths`."""
+    start = *_row_as("application"), F.lit(1).alias("n_paths")
+    paths = applications.select("invoice_no", "invoiced_at", "receipt_no", *start)
+    for link in links:
+        step = [*_row_as(link.role), *link.ends[1:]]
+        paths = _extended(paths, link.rows, link.near, step, dealer)
+        if not link.is_optional:
+            paths = paths.where(F.isnotnull(f"{link.role}_src_row") | F.isnull("n_paths"))
+    credit = [*_row_as("credit"), "paid_at", "credit"]
+    paths = _extended(paths, credit_lines(sources.ledger), "payment_ref", credit, dealer)
+    paths = paths.drop(*(link.far for link in links))
+    paths = compact(paths.withColumnRenamed("had_key", "is_traced"))
+
+    payments = sources.receipt_details.where(F.col("payment").isNotNull())
+    payments = payments.withColumns({"credit": F.col("payment"), "paid_at": F.col("value_date")})
+    untraced = paths.where("NOT is_traced").drop(*payments.select(credit).columns)
+    # Recovery repeats every pair once for each link of its invoice that has no reference.
+    repeats = untraced.groupBy("invoice_no").agg(F.count("*").alias("repeats"))
+    untraced = dealer.join(untraced, repeats, "invoice_no")
+    recovered = compact(_extended(untraced, payments, "invoice_no", credit, dealer).drop("had_key"))
+    traced = paths.where("is_traced").withColumn("repeats", F.lit(1).cast("bigint"))
+    return union_all([traced, recovered])
+
+
+def _trail_by_paths(paths: DataFrame, links: list[_Link], dealer: Dealer) -> DataFrame:
+    """The trail of the invoices whose paths are all listed."""
+    sources = {
+        "application": F.lit("applications"),
+        **{link.role: F.lit(link.source) for link in links},
+        "credit": F.when(F.col("is_traced"), "ledger").otherwise("receipt_details"),
+    }
+    steps = [
+        F.struct(
+            F.lit(role).alias("role"),
+            source.alias("source"),
+            *(F.col(f"{role}_{name}").alias(name) for name in _ROW),
+        )
+        for role, source in sources.items()
+    ]
+    credit, repeats = F.col("credit"), F.col("repeats")
+    weighted = amount_days(elapsed_days(F.col("invoiced_at"), F.col("paid_at")), credit)
+    return (
+        dealer.deal(paths.where(credit.isNotNull()), "invoice_no")
+        .withColumns({"credit": repeats * credit, "amount_days": repeats * weighted})
+        .select("invoice_no", "repeats", "credit", "amount_days", F.inline(F.array(*steps)))
+        .where(F.col("src_row").isNotNull())
+        .groupBy("invoice_no", "role", "source", *_ROW)
+        .agg(
+            F.sum(repeats).alias("times_used"),
+            *(or_zero(F.sum(name)).alias(name) for name in ("credit", "amount_days")),
+        )
+    )
+
+
 def audit_trail(sources: Sources, invoices: Sequence[str] = ()) -> DataFrame:
     """One row per invoice, `role` and export row that some of its detail rows rest on.
 
@@ -174,28 +290,21 @@ def audit_trail(sources: Sources, invoices: Sequence[str] = ()) -> DataFrame:
     """
     invoice = F.col("invoice_no")
     chosen = invoice.isin(*invoices) if invoices else invoice.isNotNull()
-    applications = (
-        sources.applications.where(chosen)
-        .withColumns({**_clock("invoiced_at"), "n_ways": F.lit(1)})
-        .select(*_CLAIM, "receipt_no", *_ROW, "n_ways", F.col("day").alias("day_sum"))
-    )
+    applications = sources.applications.where(chosen)
     lines = sources.ledger.where(F.col("entry_id").isNotNull())
     links = [
         _Link("receipt", "receipts", sources.receipts, "receipt_no", "receipt_no", False),
         _Link("entry", "receivables", sources.receivables, "receipt_no", "entry_id"),
         _Link("entry_line", "ledger", lines, "entry_id", "payment_ref"),
     ]
-
-    claims, outward = _through(applications.withColumn("n_rows", F.lit(1)), "receipt_no", _WAYS), []
-    for link in links:
-        outward.append(_arcs(claims, link))
-        claims = _through(outward[-1], link.far, _WAYS)
-    yields, *trail = _meet_credits(claims, sources)
-    for link, arcs in zip(reversed(links), reversed(outward)):
-        valued = materialize(join_summary(arcs, yields, [*_CLAIM, link.far], null_safe=True))
-        release(arcs)
-        trail.append(_rows_of_link(valued, link))
-        yields = _through(valued, link.near, _YIELDS)
-    applied = join_summary(applications, yields, [*_CLAIM, "receipt_no"], null_safe=True)
-    trail.append(_in_role(applied.withColumns(_resting()), "application", F.lit("applications")))
+    if invoices:
+        return _trail_by_products(compact(applications), links, sources)
+
+    dealer = link_dealer(sources)
+    paths = _paths(applications, links, sources, dealer)
+    wide = compact(paths.where(F.isnull("n_paths")).select(invoice).distinct())
+    trail = [_trail_by_paths(drop_keys(paths, wide, ["invoice_no"]), links, dealer)]
+    if not wide.isEmpty():
+        applications = compact(keep_keys(applications, wide, ["invoice_no"]))
+        trail.append(_trail_by_products(applications, links, sources))
     return union_all(trail)
