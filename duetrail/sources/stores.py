@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from duetrail.operators.joins import join_summary
-from duetrail.sources.storage import Version, new_version, versions
+from duetrail.operators.screens import screen_keys
+from duetrail.sources.storage import COMPACT, Version, new_version, versions
 
 # A table's batches are compacted once more than this many have piled up.
 MAX_DELTAS = 10
@@ -50,7 +51,7 @@ class BatchedTable(ABC):
     def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         columns = [F.col(field.name).cast(field.dataType) for field in self._stored_schema]
         with new_version(self.spark, self.folder, batch, kind) as location:
-            rows.select(*columns).write.parquet(location)
+            rows.select(*columns).write.parquet(location, compression=COMPACT)
 
 
 class AppendTable(BatchedTable):
@@ -116,7 +117,7 @@ class KeyedTable(BatchedTable):
         live = self._live_versions(before)
         stored = self._scan(live)
         if keys is not None:
-            wanted = keys.select(*self.key).distinct()
+            stored, wanted = screen_keys(stored, keys, self.key), keys.select(*self.key).distinct()
             stored = join_summary(stored, wanted, self.key, "left_semi", null_safe=True)
         current = self._latest(stored) if len(live) > 1 else stored.where(~F.col("_deleted"))
         return current.drop("_batch", "_deleted")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import TOTAL, total, weighted_days
 from duetrail.functions.times import TIME
 from duetrail.operators.joins import keep_keys, union_all
-from duetrail.plans.linking import Share, credit_lines
+from duetrail.operators.screens import screen_keys
+from duetrail.plans.linking import Share, credit_lines, named_invoices
 from duetrail.plans.pooling import sum_credits
 from duetrail.plans.preparation import derive_keys
 from duetrail.plans.rollup import carry_to_invoices, entry_lines
 from duetrail.session import run_together
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import scratch_tables
+from duetrail.sources.storage import COMPACT, scratch_tables
 from duetrail.sources.stores import AppendTable, KeyedTable
 from duetrail.streaming.runner import StreamJob
 
@@ -38,7 +39,8 @@ class InvoiceDays(StreamJob):
     The ledger meets itself: one line ties an entry to a reference, and others credit that
     reference, in either order. So the job stores both kinds, the credits already summed, and adds
     to each invoice only the new combinations: new lines with all credits, old lines with new ones.
-    Every stored table is narrowed to the keys that the batch touches before it is shuffled.
+    Every stored table is narrowed to the keys that the batch touches before it is shuffled. The
+    few other rows that pass with them find no partner in the joins.
     """
 
     inputs = ("ledger",)
@@ -55,7 +57,7 @@ class InvoiceDays(StreamJob):
         return derive_keys(ledger.where(F.col("payment_ref").isNotNull()))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        with scratch_tables() as store:
+        with scratch_tables(COMPACT) as store:
             added = store(
                 self._new_credits(store(rows), batch, store).select(
                     "invoice_no",
@@ -83,21 +85,24 @@ class InvoiceDays(StreamJob):
 
     def _new_credits(self, rows: DataFrame, batch: int, store: Share) -> DataFrame:
         static = self._static
-        lines = keep_keys(entry_lines(rows), keep_keys(static.receivables, rows, _ENTRY), _ENTRY)
+        lines = keep_keys(entry_lines(rows), screen_keys(static.receivables, rows, _ENTRY), _ENTRY)
         sums = sum_credits(credit_lines(rows), _REFERENCE, _GRAIN)
         new_lines, new_sums = run_together(
             self.spark,
             [partial(self._lines.append, lines, batch), partial(self._sums.append, sums, batch)],
         )
-        old_lines = keep_keys(self._lines.read(before=batch), new_sums, _REFERENCE)
-        lines = store(_side_by_side(new_lines, old_lines))
-        sums = store(_side_by_side(keep_keys(self._sums.read(), new_lines, _REFERENCE), new_sums))
-        receivables = store(keep_keys(static.receivables, lines, _ENTRY))
-        touched = Sources(
-            keep_keys(static.receipts, receivables, ["receipt_no"]),
-            keep_keys(static.applications, receivables, ["receipt_no"]),
-            receivables,
-        )
+        old_lines = store(screen_keys(self._lines.read(before=batch), new_sums, _REFERENCE))
+        lines = _side_by_side(new_lines, old_lines)
+        all_sums = screen_keys(self._sums.read(), new_lines, _REFERENCE)
+        sums = store(_side_by_side(all_sums, screen_keys(new_sums, old_lines, _REFERENCE)))
+        posted = static.receivables.select("receipt_no", "entry_id", "src_row")
+        receivables = store(screen_keys(posted, lines, _ENTRY))
+        receipts = static.receipts.select("receipt_no", "customer", "payment", "src_row")
+        narrowings = [
+            partial(store, screen_keys(table, receivables, ["receipt_no"]))
+            for table in (receipts, named_invoices(static))
+        ]
+        touched = Sources(*run_together(self.spark, narrowings), receivables)
         return carry_to_invoices(lines, sums, touched, _GRAIN).sums
 
 
