@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import same_days
-from duetrail.operators.joins import drop_keys, keep_keys, union_all
+from duetrail.operators.joins import union_all
+from duetrail.operators.screens import mark_keys, pick_keys, screen_keys
 from duetrail.plans.indicator import INDICATOR_TYPES, full_indicator
 from duetrail.plans.linking import Share
 from duetrail.plans.preparation import prepare
 from duetrail.session import run_together
 from duetrail.sources.schemas import ALL_SOURCES, Sources, as_ddl, source_schema
-from duetrail.sources.storage import materialize, scratch_tables
+from duetrail.sources.storage import COMPACT, materialize, scratch_tables
 from duetrail.sources.stores import AppendTable, KeyedTable
 
 _INVOICE = ["invoice_no"]
@@ -34,34 +35,35 @@ def split_deliveries(exports: Sources, cutoffs: Sequence[date]) -> Iterator[Sour
 def affected_invoices(stored: Sources, delivered: Sources, store: Share = materialize) -> DataFrame:
     """The invoices that a delivered row leads to, by any link. Both arguments are prepared.
 
-    The keys reached at each step are stored. Spark then knows their size, and filters the history
-    by those of a small delivery without shuffling it.
+    The keys reached at each step are stored. The history is screened by them before it is shuffled.
     """
 
     def reached(key: str, *tables: DataFrame) -> DataFrame:
         return store(union_all(table.select(key) for table in tables).dropna().distinct())
 
-    credited_lines = keep_keys(stored.ledger, delivered.ledger, ["payment_ref"])
+    credited_lines = pick_keys(stored.ledger, delivered.ledger, ["payment_ref"])
     entries = reached("entry_id", delivered.ledger, credited_lines)
-    posted = keep_keys(stored.receivables, entries, ["entry_id"])
+    posted = pick_keys(stored.receivables, entries, ["entry_id"])
     receipts = reached("receipt_no", delivered.receipts, delivered.receivables, posted)
-    applied = keep_keys(stored.applications, receipts, ["receipt_no"])
+    applied = pick_keys(stored.applications, receipts, ["receipt_no"])
     return reached("invoice_no", delivered.applications, delivered.receipt_details, applied)
 
 
 def _narrowed_to(sources: Sources, invoices: DataFrame, store: Share) -> Sources:
-    """The sources without the rows that cannot bear on `invoices`."""
-    applications = store(keep_keys(sources.applications, invoices, _INVOICE))
-    receivables = store(keep_keys(sources.receivables, applications, ["receipt_no"]))
-    posted = store(keep_keys(sources.ledger, receivables, ["entry_id"]))
-    credited = keep_keys(sources.ledger, posted, ["payment_ref"])
-    return Sources(
-        keep_keys(sources.receipts, applications, ["receipt_no"]),
-        applications,
-        receivables,
-        store(union_all([posted, drop_keys(credited, receivables, ["entry_id"])])),
-        store(keep_keys(sources.receipt_details, invoices, _INVOICE)),
+    """The applications of `invoices`, and the other sources without most rows that miss those."""
+    sources = sources.transform(lambda rows: rows.drop("receipt_label", "invoice_label"))
+    applications = store(pick_keys(sources.applications, invoices, _INVOICE))
+    receivables = store(screen_keys(sources.receivables, applications, ["receipt_no"]))
+    lines = mark_keys(sources.ledger, receivables, ["entry_id"], "posted")
+    lines = mark_keys(lines, lines.where("posted"), ["payment_ref"], "credited")
+    others = (
+        screen_keys(sources.receipts, applications, ["receipt_no"]),
+        lines.where("posted OR credited").drop("posted", "credited"),
+        screen_keys(sources.receipt_details, invoices, _INVOICE),
     )
+    stores = [partial(store, table) for table in others]
+    receipts, ledger, details = run_together(invoices.sparkSession, stores)
+    return Sources(receipts, applications, receivables, ledger, details)
 
 
 def _differences(before: DataFrame, after: DataFrame, delivery: int) -> DataFrame:
@@ -123,7 +125,7 @@ class IncrementalReport:
             return
 
         stored = prepare(Sources(*(table.read() for table in self.exports.values())))
-        with scratch_tables() as store:
+        with scratch_tables(COMPACT) as store:
             affected = affected_invoices(stored, delivered, store)
             after = full_indicator(_narrowed_to(stored, affected, store))
             changes = store(_differences(self.indicator.read(keys=affected), after, number))
