@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from duetrail.audit.suggestions import near_miss_links
 from duetrail.operators.joins import drop_keys, join_salted, join_summary, union_all
 from duetrail.operators.running import with_running
+from duetrail.operators.screens import mark_keys
 from duetrail.plans.linking import details_by_internal_id
 from duetrail.plans.preparation import prepare
 from duetrail.quality.deliveries import repeated_rows
 from duetrail.quality.keys import name_variants
 from duetrail.sources.exports import load_sources
 from duetrail.sources.schemas import ALL_SOURCES, LAYOUTS, Sources, column_types
-from duetrail.sources.storage import materialize, publish_tables
+from duetrail.sources.storage import compact_all, materialize, publish_tables
 
 
 class Repaired(NamedTuple):
@@ -62,14 +63,22 @@ def _with_value(rows: DataFrame, source: str, column: str) -> tuple[DataFrame, D
     return rows.withColumn(column, F.coalesce("repaired", column)).drop("repaired"), log
 
 
+def _near(rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `changes` may name, and the many others, which so need no shuffle."""
+    marked = mark_keys(rows, changes, ["src_row"], "is_near")
+    return marked.where("is_near").drop("is_near"), marked.where("NOT is_near").drop("is_near")
+
+
 def _drop_repeats(exports: Sources) -> Repaired:
     repeats, tables, log = materialize(repeated_rows(exports)), {}, []
     for source, rows in exports.tables().items():
         own = repeats.where(F.col("source") == source)
-        tables[source] = rows.join(own, "src_row", "left_anti")
-        dropped = rows.join(own, "src_row", "left_semi")
+        near, others = _near(rows, own)
+        tables[source] = union_all([others, near.join(own, "src_row", "left_anti")])
+        dropped = near.join(own, "src_row", "left_semi")
         log.append(_logged(dropped, source, _whole_row(source), None))
-    return Repaired(Sources(**tables), union_all(log))
+    stored = dict(zip(tables, compact_all(*tables.values())))
+    return Repaired(Sources(**stored), union_all(log))
 
 
 def _unify_names(exports: Sources) -> Repaired:
@@ -86,7 +95,8 @@ def _relabel_near_misses(exports: Sources) -> Repaired:
     tables, logs = {}, {}
     for source in ("applications", "receivables"):
         own = labels.where(F.col("source") == source).drop("source")
-        labelled = getattr(exports, source).join(own, "src_row", "left")
+        near, others = _near(getattr(exports, source), own)
+        labelled = union_all([others, near.join(own, "src_row", "left")])
         tables[source], logs[source] = _with_value(labelled, source, "receipt_label")
     return Repaired(replace(exports, **tables), union_all(logs.values()))
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from duetrail.functions.money import total
 from duetrail.functions.times import period_start
 from duetrail.operators.joins import join_summary, union_all
+from duetrail.operators.screens import screen_keys
 from duetrail.sources.schemas import LAYOUTS, Sources
-from duetrail.sources.storage import new_version, write_table, write_tables
+from duetrail.sources.storage import compact_all, new_version, write_table, write_tables
 
 
 def _cells(source: str, table: DataFrame) -> DataFrame:
@@ -42,7 +43,15 @@ def profile(exports: Sources) -> DataFrame:
 
 
 def repeated_rows(exports: Sources) -> DataFrame:
-    """The rows that equal an earlier row of their export in all but place and export date."""
+    """The rows that equal an earlier row of their export in all but place and export date.
+
+    A hash of each row is counted first. Only rows whose hash recurs are compared by their values.
+    """
+
+    def candidates(source: str, table: DataFrame) -> DataFrame:
+        hashed = table.withColumn("_hash", F.xxhash64(*(field.name for field in LAYOUTS[source])))
+        recurring = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+        return screen_keys(hashed, recurring, ["_hash"]).drop("_hash")
 
     def repeats(source: str, table: DataFrame) -> DataFrame:
         values = [field.name for field in LAYOUTS[source]]
@@ -54,7 +63,9 @@ def repeated_rows(exports: Sources) -> DataFrame:
             F.lit(source).alias("source"), "src_row", "exported_on", "first_src_row", "n_copies"
         )
 
-    return union_all(repeats(source, table) for source, table in exports.tables().items())
+    tables = exports.tables()
+    suspect = compact_all(*(candidates(source, table) for source, table in tables.items()))
+    return union_all(repeats(source, table) for source, table in zip(tables, suspect))
 
 
 def publish_without_repeats(exports: Sources, output: str) -> DataFrame:
