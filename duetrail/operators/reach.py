@@ -1,23 +1,26 @@
-"""Exact distinct counts across a many-to-many link, without making its pairs."""
+"""Exact distinct counts across a many-to-many link, without making its pairs.
+
+Most owners reach a few items, which travel to them as short lists. The others are counted from
+their largest link, over only the rows that they reach.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duetrail.operators.dealing import Dealer
 from duetrail.operators.joins import join_salted, join_summary, union_all
-from duetrail.sources.storage import materialize, materialize_all
+from duetrail.operators.lists import short_lists
+from duetrail.sources.storage import compact, materialize, materialize_all
 
 
-def distinct_reach(
-    owners: DataFrame, items: DataFrame, path: tuple[str, str, str], sums: Sequence[str] = ()
+def _by_largest_link(
+    owners: DataFrame, items: DataFrame, path: Sequence[str], sums: Sequence[str] = ()
 ) -> DataFrame:
-    """Per owner, `n_reached`: how many distinct items it reaches, and their `sums`.
-
-    `path` names the owner, link and item columns. `owners` has one row per owner and link, and
-    `items` one per link and item; both are read several times, so pass stored tables.
+    """`distinct_reach` for owners of any reach.
 
     An owner takes the totals of its largest link ready-made, and lists only the items of its
     other links to see which are new. A link with many owners and many items is thus never
@@ -40,14 +43,14 @@ def distinct_reach(
     return union_all([largest, new]).groupBy(owner).agg(*totals)
 
 
-def distinct_reach_across(
-    owners: DataFrame, bridges: DataFrame, items: DataFrame, path: tuple[str, str, str, str]
+def _through_hubs(
+    owners: DataFrame, bridges: DataFrame, items: DataFrame, path: Sequence[str]
 ) -> DataFrame:
-    """`distinct_reach` over two links in a row, which `bridges` connect, each pair once.
+    """`distinct_reach_across` for owners of any reach.
 
-    `path` names the owner, near link, far link and item columns. Each bridge either brings the
-    far link's items to the near link or takes the near link's owners to the far one, whichever
-    are fewer. So a link that is large on one side of many bridges is never multiplied out.
+    Each bridge either brings the far link's items to the near link or takes the near link's owners
+    to the far one, whichever are fewer. So a link that is large on one side of many bridges is
+    never multiplied out.
     """
     owner, near, far, item = path
     sized = bridges.select(near, far)
@@ -66,4 +69,58 @@ def distinct_reach_across(
     at_both = materialize_all(
         at_hubs(owners, owner, near, far, meets_far), at_hubs(items, item, far, near, ~meets_far)
     )
-    return distinct_reach(*at_both, (owner, "hub", item))
+    return _by_largest_link(*at_both, (owner, "hub", item))
+
+
+def _counted(
+    tables: Sequence[DataFrame],
+    path: Sequence[str],
+    dealer: Dealer,
+    count_wide: Callable[..., DataFrame],
+) -> DataFrame:
+    """Count by short lists, and by `count_wide` for the owners whose list would be too long."""
+    lists = short_lists(tables[-1], path[-2], F.array(path[-1]), dealer)
+    for table, key, link in reversed(list(zip(tables[:-1], path, path[1:]))):
+        met = dealer.join(table.select(key, link), lists, link)
+        lists = short_lists(met, key, F.array_distinct("listed"), dealer)
+    n_reached = F.array_size(F.array_distinct("listed")).cast("bigint")
+    counted = compact(lists.select(path[0], n_reached.alias("n_reached")))
+    is_wide = F.col("n_reached").isNull()
+    if counted.where(is_wide).isEmpty():
+        return counted
+    reached = [compact(counted.where(is_wide))]
+    for table, key in zip(tables, path):
+        wanted = reached[-1].select(key).distinct()
+        reached.append(compact(join_summary(table, wanted, [key], "left_semi", null_safe=True)))
+    return union_all([counted.where(~is_wide), count_wide(*reached[1:], path)])
+
+
+def distinct_reach(
+    owners: DataFrame,
+    items: DataFrame,
+    path: tuple[str, str, str],
+    sums: Sequence[str] = (),
+    dealer: Dealer = Dealer(),
+) -> DataFrame:
+    """Per owner, `n_reached`: how many distinct items it reaches, and their `sums`.
+
+    `path` names the owner, link and item columns. `owners` has one row per owner and link, and
+    `items` one per link and item; both are read several times, so pass stored tables.
+    """
+    if sums:
+        return _by_largest_link(owners, items, path, sums)
+    return _counted([owners, items], path, dealer, _by_largest_link)
+
+
+def distinct_reach_across(
+    owners: DataFrame,
+    bridges: DataFrame,
+    items: DataFrame,
+    path: tuple[str, str, str, str],
+    dealer: Dealer = Dealer(),
+) -> DataFrame:
+    """`distinct_reach` over two links in a row, which `bridges` connect, each pair once.
+
+    `path` names the owner, near link, far link and item columns.
+    """
+    return _counted([owners, bridges, items], path, dealer, _through_hubs)

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.names import name_key
+from duetrail.operators.dealing import Dealer
 from duetrail.operators.joins import join_summary, union_all
 from duetrail.operators.reach import distinct_reach, distinct_reach_across
 from duetrail.operators.running import with_running
 from duetrail.operators.sketches import by_task_group
 from duetrail.plans.linking import credits_or_blank, named_invoices
+from duetrail.plans.rollup import link_dealer
 from duetrail.session import run_together
 from duetrail.sources.schemas import RECEIPT_SOURCES, Sources
-from duetrail.sources.storage import materialize, materialize_all
+from duetrail.sources.storage import compact_all, materialize
 
 
 class Link(NamedTuple):
@@ -84,48 +86,52 @@ def link_coverage(sources: Sources) -> DataFrame:
     )
 
 
-def _counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias(name))
+def _counted(rows: DataFrame, name: str, *keys: str, dealer: Dealer = Dealer()) -> DataFrame:
+    return dealer.group(rows, *keys).agg(F.count("*").alias(name))
 
 
-def _values_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count_distinct(value), F.count("*"))
+def _values_per_key(rows: DataFrame, key: str, value: str, dealer: Dealer) -> DataFrame:
+    return dealer.group(rows, key).agg(F.count_distinct(value), F.count("*"))
 
 
-def _joined_rows(links: DataFrame, beyond: DataFrame, key: str, link: str) -> DataFrame:
+def _joined_rows(
+    links: DataFrame, beyond: DataFrame, key: str, link: str, dealer: Dealer
+) -> DataFrame:
     """Per key, the rows `n` of the join of two tables whose rows stand for `n` each."""
-    per_link = beyond.groupBy(link).agg(F.sum("n").alias("n_beyond"))
+    per_link = dealer.group(beyond, link).agg(F.sum("n").alias("n_beyond"))
     n_rows = F.sum(F.col("n") * F.col("n_beyond")).alias("n")
-    return join_summary(links, per_link, [link]).groupBy(key).agg(n_rows)
+    return dealer.group(dealer.join(links, per_link, link), key).agg(n_rows)
 
 
-def _invoice_customers(sources: Sources, payers: DataFrame) -> DataFrame:
-    entries = _counted(sources.receivables, "n_entries", "receipt_no")
-    posted = join_summary(payers, entries, ["receipt_no"], "left").select(
+def _invoice_customers(sources: Sources, payers: DataFrame, dealer: Dealer) -> DataFrame:
+    entries = _counted(sources.receivables, "n_entries", "receipt_no", dealer=dealer)
+    posted = dealer.join(payers, entries, "receipt_no", "left").select(
         "receipt_no", "customer", (F.col("n") * F.coalesce("n_entries", F.lit(1))).alias("n")
     )
-    applied = _counted(named_invoices(sources), "n", "invoice_no", "receipt_no")
-    applied, posted = materialize_all(applied, posted)
-    customers = distinct_reach(applied, posted.dropna(), ("invoice_no", "receipt_no", "customer"))
-    return customers.join(_joined_rows(applied, posted, "invoice_no", "receipt_no"), "invoice_no")
-
-
-def _reference_customers(sources: Sources, payers: DataFrame) -> DataFrame:
-    invoices = _counted(named_invoices(sources), "n_invoices", "receipt_no")
-    credits = _counted(credits_or_blank(sources.ledger), "n", "payment_ref")
-    credited, posted, applied = materialize_all(
-        join_summary(sources.ledger, credits, ["payment_ref"])
+    path = ("invoice_no", "receipt_no", "customer")
+    applied = _counted(named_invoices(sources), "n", *path[:2], dealer=dealer)
+    applied, posted = compact_all(applied, posted)
+    customers = distinct_reach(applied, posted.dropna(), path, dealer=dealer)
+    return customers.join(_joined_rows(applied, posted, *path[:2], dealer), "invoice_no")
+
+
+def _reference_customers(sources: Sources, payers: DataFrame, dealer: Dealer) -> DataFrame:
+    invoices = _counted(named_invoices(sources), "n_invoices", "receipt_no", dealer=dealer)
+    credits = _counted(credits_or_blank(sources.ledger), "n", "payment_ref", dealer=dealer)
+    receivables = sources.receivables.dropna(subset="entry_id")
+    credited, posted, applied = compact_all(
+        dealer.join(sources.ledger, credits, "payment_ref")
         .groupBy("payment_ref", "entry_id")
         .agg(F.sum("n").alias("n")),
-        _counted(sources.receivables, "n", "entry_id", "receipt_no"),
-        join_summary(payers, invoices, ["receipt_no"]).select(
+        _counted(receivables, "n", "entry_id", "receipt_no", dealer=dealer),
+        dealer.join(payers, invoices, "receipt_no").select(
             "receipt_no", "customer", (F.col("n") * F.col("n_invoices")).alias("n")
         ),
     )
     path = ("payment_ref", "entry_id", "receipt_no", "customer")
-    customers = distinct_reach_across(credited, posted, applied.dropna(), path)
-    per_entry = _joined_rows(posted, applied, "entry_id", "receipt_no")
-    return customers.join(_joined_rows(credited, per_entry, *path[:2]), "payment_ref")
+    customers = distinct_reach_across(credited, posted, applied.dropna(), path, dealer)
+    per_entry = _joined_rows(posted, applied, "entry_id", "receipt_no", dealer)
+    return customers.join(_joined_rows(credited, per_entry, *path[:2], dealer), "payment_ref")
 
 
 def conflicting_keys(sources: Sources) -> DataFrame:
@@ -133,15 +139,16 @@ def conflicting_keys(sources: Sources) -> DataFrame:
 
     `n_rows` counts the key's rows in the export, the matched receipts or the traced detail.
     """
-    payers = _counted(sources.receipts, "n", "receipt_no", "customer")
+    dealer, invoices = link_dealer(sources), named_invoices(sources)
+    payers = _counted(sources.receipts, "n", "receipt_no", "customer", dealer=dealer)
+    counters = _invoice_customers, _reference_customers
     by_invoice, by_reference = run_together(
-        payers.sparkSession,
-        [partial(count, sources, payers) for count in (_invoice_customers, _reference_customers)],
+        payers.sparkSession, [partial(count, sources, payers, dealer) for count in counters]
     )
     kinds = {
-        "receipt_payment": _values_per_key(sources.receipts, "receipt_no", "payment"),
-        "receipt_customer": _values_per_key(sources.receipts, "receipt_no", "customer"),
-        "invoice_date": _values_per_key(named_invoices(sources), "invoice_no", "invoiced_at"),
+        "receipt_payment": _values_per_key(sources.receipts, "receipt_no", "payment", dealer),
+        "receipt_customer": _values_per_key(sources.receipts, "receipt_no", "customer", dealer),
+        "invoice_date": _values_per_key(invoices, "invoice_no", "invoiced_at", dealer),
         "invoice_customer": by_invoice,
         "reference_customer": by_reference,
     }
