@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, total, weighted_days
+from duetrail.operators.dealing import Dealer
 from duetrail.operators.joins import join_salted, join_summary, keep_keys, union_all
 from duetrail.operators.reach import distinct_reach, distinct_reach_across
 from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blank, named_invoices
 from duetrail.plans.pooling import Pooled, credit_terms, pool_busy_keys, with_amount_days
-from duetrail.plans.rollup import recovery_factors
+from duetrail.plans.rollup import link_dealer, recovery_factors
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import materialize, materialize_all, release
+from duetrail.sources.storage import compact_all, materialize, materialize_all, release
 
 # How far the trail back from a credit gets, and the reason given when it stops there.
 _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
@@ -22,38 +23,35 @@ _RECEIPT, _ENTRY, _REFERENCE = ["receipt_no"], ["entry_id"], ["payment_ref"]
 _BUNDLE, _PARTY = ["bundle"], ["party"]
 
 
-def _receipt_entries(sources: Sources) -> DataFrame:
+def _receipt_entries(sources: Sources, dealer: Dealer = Dealer()) -> DataFrame:
     """Each receipt with each of its entries, once. `n_paths` counts the ways there."""
-    copies = sources.receipts.groupBy(_RECEIPT).agg(F.count("*").alias("n_paths"))
-    posted = join_summary(sources.receivables, copies, _RECEIPT)
+    copies = dealer.group(sources.receipts, "receipt_no").agg(F.count("*").alias("n_paths"))
+    posted = dealer.join(sources.receivables, copies, "receipt_no")
     return posted.groupBy("receipt_no", "entry_id").agg(F.sum("n_paths").alias("n_paths"))
 
 
-def _entry_references(sources: Sources) -> DataFrame:
+def _entry_references(sources: Sources, dealer: Dealer = Dealer()) -> DataFrame:
     """Each entry with each reference that its `n_lines` name."""
     named = sources.ledger.select("entry_id", "payment_ref").dropna()
-    return named.groupBy(named.columns).agg(F.count("*").alias("n_lines"))
+    return dealer.group(named, *named.columns).agg(F.count("*").alias("n_lines"))
 
 
 def overcounted(sources: Sources) -> DataFrame:
     """The ledger credits that the direct report counts more than once, and the excess."""
-    references, entries, invoices = materialize_all(
-        _entry_references(sources),
-        keep_keys(_receipt_entries(sources), named_invoices(sources), _RECEIPT),
-        named_invoices(sources).groupBy("receipt_no", "invoice_no").count(),
-    )
-    applied = invoices.groupBy(_RECEIPT).agg(F.sum("count").alias("n_applications"))
-    per_entry = (
-        join_summary(entries, applied, _RECEIPT)
-        .groupBy(_ENTRY)
-        .agg(F.sum(F.col("n_paths") * F.col("n_applications")).alias("n_links"))
+    dealer, named = link_dealer(sources), named_invoices(sources)
+    applied = dealer.group(named, "receipt_no").agg(F.count("*").alias("n_applications"))
+    references, entries, invoices = compact_all(
+        _entry_references(sources, dealer),
+        dealer.join(_receipt_entries(sources, dealer), applied, "receipt_no"),
+        dealer.group(named, "receipt_no", "invoice_no").count(),
     )
+    n_links = F.sum(F.col("n_paths") * F.col("n_applications")).alias("n_links")
+    per_entry = dealer.group(entries, "entry_id").agg(n_links)
     path = ("payment_ref", "entry_id", "receipt_no", "invoice_no")
-    n_receipts = distinct_reach(references, entries, path[:3])
-    n_invoices = distinct_reach_across(references, entries, invoices, path)
+    n_receipts = distinct_reach(references, entries, path[:3], dealer=dealer)
+    n_invoices = distinct_reach_across(references, entries, invoices, path, dealer)
     uses = (
-        join_summary(references, per_entry, _ENTRY)
-        .groupBy(_REFERENCE)
+        dealer.group(dealer.join(references, per_entry, "entry_id"), "payment_ref")
         .agg(F.sum(F.col("n_lines") * F.col("n_links")).alias("times_counted"))
         .where(F.col("times_counted") > 1)
         .join(n_receipts.withColumnRenamed("n_reached", "n_receipts"), _REFERENCE)
