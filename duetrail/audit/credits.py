@@ -13,7 +13,7 @@ from duetrail.plans.linking import LEDGER_COLUMNS, credit_lines, credits_or_blan
 from duetrail.plans.pooling import Pooled, credit_terms, pool_busy_keys, with_amount_days
 from duetrail.plans.rollup import link_dealer, recovery_factors
 from duetrail.sources.schemas import Sources
-from duetrail.sources.storage import compact_all, materialize, materialize_all, release
+from duetrail.sources.storage import compact, compact_all, release
 
 # How far the trail back from a credit gets, and the reason given when it stops there.
 _NOWHERE, _TO_REFERENCE, _TO_RECEIVABLE, _TO_RECEIPT, _TO_INVOICE = range(5)
@@ -23,14 +23,14 @@ _RECEIPT, _ENTRY, _REFERENCE = ["receipt_no"], ["entry_id"], ["payment_ref"]
 _BUNDLE, _PARTY = ["bundle"], ["party"]
 
 
-def _receipt_entries(sources: Sources, dealer: Dealer = Dealer()) -> DataFrame:
+def _receipt_entries(sources: Sources, dealer: Dealer) -> DataFrame:
     """Each receipt with each of its entries, once. `n_paths` counts the ways there."""
     copies = dealer.group(sources.receipts, "receipt_no").agg(F.count("*").alias("n_paths"))
     posted = dealer.join(sources.receivables, copies, "receipt_no")
     return posted.groupBy("receipt_no", "entry_id").agg(F.sum("n_paths").alias("n_paths"))
 
 
-def _entry_references(sources: Sources, dealer: Dealer = Dealer()) -> DataFrame:
+def _entry_references(sources: Sources, dealer: Dealer) -> DataFrame:
     """Each entry with each reference that its `n_lines` name."""
     named = sources.ledger.select("entry_id", "payment_ref").dropna()
     return dealer.group(named, *named.columns).agg(F.count("*").alias("n_lines"))
@@ -111,10 +111,12 @@ def _bundles(listed: DataFrame) -> DataFrame:
     """Each reference with its `bundle`, a name for the set of entries in which it is `listed`.
 
     References with the same entries pay the same invoices. The name is a sum of 128-bit hashes, so
-    no task gathers the entries of a catch-all reference.
+    no task gathers the entries of a catch-all reference. A single entry is its own, shorter name.
     """
     halves = (F.xxhash64(F.lit(half), "entry_id").cast("decimal(20, 0)") for half in range(2))
-    return listed.groupBy(_REFERENCE).agg(F.concat_ws(" ", *map(F.sum, halves)).alias("bundle"))
+    alone = F.when(F.count("*") == 1, F.concat(F.lit("="), F.min("entry_id")))
+    name = alone.otherwise(F.concat_ws(" ", *map(F.sum, halves)))
+    return listed.groupBy(_REFERENCE).agg(name.alias("bundle"))
 
 
 def _party(kind: str, key: str) -> Column:
@@ -131,23 +133,23 @@ def _parties(bundled: DataFrame, invoices: DataFrame) -> tuple[DataFrame, DataFr
     counted = F.count("*").alias("n_invoices"), F.min("invoice_no").alias("least")
     sized = join_summary(bundled, invoices.groupBy(_ENTRY).agg(*counted), _ENTRY)
     largest = F.max(F.struct("n_invoices", "entry_id", "least")).alias("largest")
-    largest = materialize(sized.groupBy(_BUNDLE).agg(largest).select("bundle", "largest.*"))
+    largest = compact(sized.groupBy(_BUNDLE).agg(largest).select("bundle", "largest.*"))
     others = join_summary(bundled, largest.selectExpr("bundle", "entry_id AS largest"), _BUNDLE)
-    others = materialize(others.where(F.col("entry_id") != F.col("largest")))
+    others = compact(others.where(F.col("entry_id") != F.col("largest")))
     listed = join_salted(others, invoices, _ENTRY, spread_by="invoice_no")
     listed = listed.selectExpr("bundle", "largest AS entry_id", "invoice_no").distinct()
-    rest = materialize(join_summary(listed, invoices, ["entry_id", "invoice_no"], "left_anti"))
-    claimants = materialize(
+    rest = compact(join_summary(listed, invoices, ["entry_id", "invoice_no"], "left_anti"))
+    claimants = compact(
         union_all([largest, rest.groupBy(_BUNDLE).agg(*counted)])
         .groupBy(_BUNDLE)
-        .agg(F.max("entry_id"), F.sum("n_invoices"), F.min("least"))
-        .toDF("bundle", "entry_id", "n_invoices", "invoice_no")
+        .agg(F.max("entry_id"), F.sum("n_invoices"), F.min("least"), F.count("*") > 1)
+        .toDF("bundle", "entry_id", "n_invoices", "invoice_no", "has_rest")
     )
     release(largest, others)
     members = [
         invoices.select(_party("entry", "entry_id"), "invoice_no"),
         rest.select(_party("rest", "bundle"), "invoice_no"),
-        claimants.select(_party("least", "bundle"), "invoice_no"),
+        claimants.where("n_invoices > 1").select(_party("least", "bundle"), "invoice_no"),
     ]
     return claimants.drop("invoice_no"), union_all(members)
 
@@ -159,14 +161,14 @@ def _share_sums(credits: DataFrame, claimants: DataFrame) -> Pooled:
     odd_cents = (credit - share * n_invoices).cast(MONEY)
     payments = F.array(
         F.struct(_party("entry", "entry_id"), share.alias("credit")),
-        F.struct(_party("rest", "bundle"), share.alias("credit")),
+        F.when(F.col("has_rest"), F.struct(_party("rest", "bundle"), share.alias("credit"))),
         F.when(odd_cents != 0, F.struct(_party("least", "bundle"), odd_cents.alias("credit"))),
     )
     claimed = join_summary(credits.select("bundle", "paid_at", "credit"), claimants, _BUNDLE)
     shares = claimed.select("paid_at", F.inline(F.array_compact(payments)))
     is_share = ~F.col("party").startswith("least")
     terms = credit_terms(shares, _PARTY, ["paid_time"]).withColumn("n_rows", is_share.cast("int"))
-    return pool_busy_keys(materialize(terms), _PARTY)
+    return pool_busy_keys(compact(terms), _PARTY)
 
 
 def apportioned_indicator(sources: Sources) -> DataFrame:
@@ -176,16 +178,17 @@ def apportioned_indicator(sources: Sources) -> DataFrame:
     to the least invoice number. Days run from the invoice's earliest date. The references of one
     deposit are summed before they meet its invoices, and never paired with them.
     """
-    earliest = F.min("invoiced_at").alias("invoiced_at")
-    applied = named_invoices(sources).groupBy("receipt_no", "invoice_no").agg(earliest)
-    entries, applied = materialize_all(_receipt_entries(sources), applied)
-    posted = join_salted(entries, applied, _RECEIPT, spread_by="invoice_no")
-    invoices = materialize(posted.groupBy("entry_id", "invoice_no").agg(earliest))
-    listed = keep_keys(_entry_references(sources), credits_or_blank(sources.ledger), _REFERENCE)
-    listed = materialize(keep_keys(listed, invoices, _ENTRY))
-    bundles = materialize(_bundles(listed))
+    dealer, earliest = link_dealer(sources), F.min("invoiced_at").alias("invoiced_at")
+    applied = dealer.group(named_invoices(sources), "receipt_no", "invoice_no").agg(earliest)
+    entries, applied = compact_all(_receipt_entries(sources, dealer), applied)
+    posted = join_salted(entries.dropna(subset=_ENTRY), applied, _RECEIPT, spread_by="invoice_no")
+    invoices = compact(posted.groupBy("entry_id", "invoice_no").agg(earliest))
+    paying = dealer.group(invoices, "entry_id").count()
+    listed = dealer.join(_entry_references(sources, dealer), paying, "entry_id", "left_semi")
+    listed = compact(keep_keys(listed, credits_or_blank(sources.ledger), _REFERENCE))
+    bundles = compact(_bundles(listed))
     bundled = join_summary(listed, bundles, _REFERENCE).select("bundle", "entry_id")
-    bundled = materialize(bundled.distinct())
+    bundled = compact(bundled.distinct())
     release(entries, applied, listed)
 
     claimants, members = _parties(bundled, invoices.drop("invoiced_at"))
