@@ -20,7 +20,7 @@ from duetrail.plans.preparation import prepare
 from duetrail.plans.reports import Report, write_report
 from duetrail.session import run_together
 from duetrail.sources.exports import load_table, require_columns
-from duetrail.sources.files import on_every_core, save_files
+from duetrail.sources.files import in_small_batches, on_every_core, save_files
 from duetrail.sources.schemas import ALL_SOURCES, Sources
 from duetrail.sources.storage import (
     make_folder,
@@ -126,7 +126,8 @@ def lay_out_ready_sets(uploads: DataFrame, folder: str) -> tuple[dict[str, str],
     folders = {source: f"{folder}/{source}" for source in ALL_SOURCES}
     for subfolder in folders.values():
         make_folder(uploads.sparkSession, subfolder)
-    current = materialize(current_files(scan_uploads(without_replaced(uploads)).status()))
+    with in_small_batches(uploads.sparkSession):
+        current = materialize(current_files(scan_uploads(without_replaced(uploads)).status()))
     unsigned_id = F.col("file_id").cast("decimal(20,0)") - F.lit(-(2**63))
     path = F.concat(F.lpad(unsigned_id.cast("string"), 20, "0"), F.lit(".xlsx"))
     files = (
