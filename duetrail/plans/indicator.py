@@ -3,6 +3,9 @@
 A credit without a date adds weight but no days. An invoice whose credits add up to zero has no
 days. Customer, receipt, entry and reference are each the invoice's first non-null value in source
 order, so one row may mix values of several receipts.
+
+An indicator follows the links of the sources itself. A job that has followed them already hands it
+the report's `detail`, with its ranks, so that the exports are not joined a second time.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import MONEY, TOTAL, or_zero, payment_gap, ratio, total
 from duetrail.functions.ranked import first_by
-from duetrail.plans.rollup import all_parts, traced_parts
+from duetrail.plans.rollup import all_parts, listed_parts, traced_parts
 from duetrail.sources.schemas import Sources
 
 INDICATOR_TYPES = {
@@ -49,7 +52,7 @@ def _per_invoice(totals: DataFrame, sources: Sources, **figures: Column) -> Data
     )
 
 
-def direct_rollup(sources: Sources) -> DataFrame:
+def direct_rollup(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """All that the direct indicators are made of. An invoice with only blank credits stays, at 0.
 
     `invoice_total` is the sum collected, not the face value. `payment` is that of the invoice's
@@ -57,7 +60,7 @@ def direct_rollup(sources: Sources) -> DataFrame:
     """
     link = F.min("first_link")
     return _per_invoice(
-        traced_parts(sources, blanks=True),
+        traced_parts(sources, blanks=True) if detail is None else listed_parts(detail, sources),
         sources,
         customer=F.min("first_customer")["customer"],
         receipt_no=link["receipt_no"],
@@ -72,12 +75,14 @@ def direct_rollup(sources: Sources) -> DataFrame:
     )
 
 
-def direct_indicator(sources: Sources) -> DataFrame:
+def direct_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """Days outstanding from ledger credits, with the gap against the first receipt's payment."""
-    return direct_rollup(sources).select(sources.key(*INDICATOR_TYPES))
+    return direct_rollup(sources, detail).select(sources.key(*INDICATOR_TYPES))
 
 
-def _with_recovered(sources: Sources, credit: Column, amount_days: Column) -> DataFrame:
+def _with_recovered(
+    parts: DataFrame, sources: Sources, credit: Column, amount_days: Column
+) -> DataFrame:
     """The indicator of the traced credits plus these aggregates of the recovered ones."""
     is_traced = F.col("is_traced")
 
@@ -87,7 +92,7 @@ def _with_recovered(sources: Sources, credit: Column, amount_days: Column) -> Da
 
     receipt = first("first_link", "receipt_no")
     invoices = _per_invoice(
-        all_parts(sources),
+        parts,
         sources,
         customer=first("first_customer", "customer")["customer"],
         receipt_no=receipt["receipt_no"],
@@ -105,33 +110,37 @@ def _recovered(name: str) -> Column:
     return total(name, ~F.col("is_traced"))
 
 
-def full_indicator(sources: Sources) -> DataFrame:
+def full_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """Days outstanding from ledger credits and from recovered ones, whose values come first."""
-    repeats = F.sum("n_links")
+    if detail is None:
+        parts, repeats = all_parts(sources), F.sum("n_links")
+    else:
+        parts, repeats = listed_parts(detail, sources), F.lit(1)
     credit, amount_days = (_recovered(name) * repeats for name in ("credit", "amount_days"))
-    return _with_recovered(sources, credit, amount_days)
+    return _with_recovered(parts, sources, credit, amount_days)
 
 
 def unrepeated_indicator(sources: Sources) -> DataFrame:
     """The full indicator with each recovered details row counted once, at its links' mean days."""
     n_links = F.sum("n_links")
     mean_amount_days = ratio(_recovered("amount_days"), n_links)
-    return _with_recovered(sources, _recovered("credit") / n_links, mean_amount_days)
+    credit = _recovered("credit") / n_links
+    return _with_recovered(all_parts(sources), sources, credit, mean_amount_days)
 
 
-def summed_payment_indicator(sources: Sources) -> DataFrame:
+def summed_payment_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """The direct days, controlled against the payments summed over the invoice's detail rows."""
     payments = F.col("traced_payments")
-    summed = direct_rollup(sources).withColumns(
+    summed = direct_rollup(sources, detail).withColumns(
         {"payment": payments, "payment_gap": payment_gap(payments, F.col("invoice_total"))}
     )
     return summed.select(sources.key(*INDICATOR_TYPES)).withColumnRenamed("invoice_total", "credit")
 
 
-def payment_weighted_indicator(sources: Sources) -> DataFrame:
+def payment_weighted_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """Amount-days divided by the invoice's first payment instead of by its credits."""
     payment = F.col("first_payment")
-    weighted = direct_rollup(sources).withColumns(
+    weighted = direct_rollup(sources, detail).withColumns(
         {"payment": payment, "days_outstanding": ratio(F.col("amount_days"), payment)}
     )
     return weighted.select(sources.key(*INDICATOR_TYPES)).drop("invoice_total", "payment_gap")

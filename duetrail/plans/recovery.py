@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from duetrail.operators.joins import join_salted, join_summary, repeat_rows, union_all
 from duetrail.operators.screens import screen_keys
-from duetrail.plans.linking import RECEIPT_COLUMNS, Split, details_by_internal_id, split_unmatched
+from duetrail.plans.linking import (
+    RECEIPT_COLUMNS,
+    Share,
+    Split,
+    carried,
+    details_by_internal_id,
+    split_unmatched,
+    unshared,
+)
 from duetrail.sources.schemas import Sources
 
 _LINK_COLUMNS = (
@@ -36,7 +44,7 @@ def attach_detail_payments(unmatched: DataFrame, sources: Sources) -> DataFrame:
     )
     details = screen_keys(details, unmatched, sources.key("invoice_no"))
     linked = join_salted(unmatched, details, sources.key("invoice_no"), "left")
-    return linked.select(sources.key(*_LINK_COLUMNS, "value_date", "credit"))
+    return carried(linked, sources, *_LINK_COLUMNS, "value_date", "credit")
 
 
 def repeat_by_invoice(rows: DataFrame, counted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -50,12 +58,13 @@ def repeat_by_invoice(rows: DataFrame, counted: DataFrame, scope: Sequence[str]
     return repeat_rows(numbered, "times").select(rows.columns)
 
 
-def recover_entries(unmatched: DataFrame, sources: Sources) -> Split:
+def recover_entries(unmatched: DataFrame, sources: Sources, share: Share = unshared) -> Split:
     """Take dates and amounts from the details for links that have no payment reference.
 
     An invoice with k such links and m details gives k * k * m rows, split on having an amount.
+    `share` is applied to the links with their details, which both halves read.
     """
-    payments = attach_detail_payments(unmatched, sources)
+    payments = share(attach_detail_payments(unmatched, sources))
     return split_unmatched(repeat_by_invoice(payments, unmatched, sources.scope), "credit")
 
 
@@ -70,13 +79,13 @@ def attach_detail_invoices(unmatched: DataFrame, sources: Sources) -> DataFrame:
     return linked.select(*own, *found)
 
 
-def recover_invoices(unmatched: DataFrame, sources: Sources) -> Split:
+def recover_invoices(unmatched: DataFrame, sources: Sources, share: Share = unshared) -> Split:
     """Find invoices in the details for receipts that have no application.
 
     Each row repeats once per application of its invoice. The rows carry no credit, so they name
     the invoice for a bookkeeper but add nothing to its days outstanding.
     """
-    found = attach_detail_invoices(unmatched, sources)
+    found = share(attach_detail_invoices(unmatched, sources))
     applications = screen_keys(sources.applications, found, sources.key("invoice_no"))
     repeated = repeat_by_invoice(found, applications, sources.scope)
     return split_unmatched(repeated, "invoice_no")

@@ -10,15 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.functions.times import MONTH_FIRST
+from duetrail.operators.dealing import dealt_apart
+from duetrail.operators.joins import union_all
 from duetrail.plans import indicator
 from duetrail.plans.fan_out import require_bounded_links
 from duetrail.plans.linking import (
+    RANKS,
     Share,
     match_receipts,
     stage_row_counts,
     trace_payments,
     unshared,
     with_days,
+    with_ranks,
 )
 from duetrail.plans.preparation import prepared_once
 from duetrail.plans.recovery import recover_entries, recover_invoices, union_payments
@@ -26,12 +30,10 @@ from duetrail.session import run_together
 from duetrail.sources.exports import load_sources
 from duetrail.sources.schemas import ALL_SOURCES, TRACING_SOURCES, Sources
 from duetrail.sources.storage import (
-    COMPACT,
     caching,
     current_version,
     new_version,
     read_published,
-    write_table,
     write_tables,
 )
 
@@ -84,7 +86,7 @@ class ReportKind(NamedTuple):
     """What a kind of report reads, how it is computed, and which columns its listings omit."""
 
     required: tuple[str, ...]
-    indicator: Callable[[Sources], DataFrame]
+    indicator: Callable[[Sources, DataFrame | None], DataFrame]
     recovers: bool = False
     omitted: tuple[str, ...] = ()
 
@@ -103,8 +105,8 @@ REPORT_KINDS = {
 }
 
 
-def _listings_of_kind(direct: Listings, sources: Sources, kind: str) -> Listings:
-    chosen = REPORT_KINDS[kind]
+def _listings_of_kind(sources: Sources, kind: str, share: Share = unshared) -> Listings:
+    chosen, direct = REPORT_KINDS[kind], direct_listings(sources, share)
     listings = with_recovery(direct, sources) if chosen.recovers else direct
     return Listings(*(table.drop(*chosen.omitted) for table in listings))
 
@@ -114,28 +116,21 @@ def build_report(sources: Sources, kind: str = "full") -> Report:
 
     Building them runs the jobs that sample the keys of each link, and makes none of their rows.
     """
-    listings = _listings_of_kind(direct_listings(sources), sources, kind)
-    return Report(REPORT_KINDS[kind].indicator(sources), *listings)
+    return Report(REPORT_KINDS[kind].indicator(sources, None), *_listings_of_kind(sources, kind))
 
 
 def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
     """Write the four tables into a new folder, and return them as saved.
 
-    The listings share their joins through a cache, which sampling the next link's keys fills. The
-    indicator needs none of those rows, so it is computed alongside them.
+    The tables share their joins through a cache, which sampling the next link's keys fills. So each
+    link is followed once, and the indicator adds one shuffle of the detail by invoice.
     """
-
-    def write_indicator() -> DataFrame:
-        rows = REPORT_KINDS[kind].indicator(sources)
-        return write_table(rows, f"{location}/indicator", codec=COMPACT)
-
-    def write_listings() -> dict[str, DataFrame]:
-        with caching() as cache:
-            direct = direct_listings(sources, cache)
-            return write_tables(_listings_of_kind(direct, sources, kind)._asdict(), location)
-
-    saved, listings = run_together(sources.ledger.sparkSession, [write_indicator, write_listings])
-    return Report(saved, **listings)
+    with caching() as cache:
+        listings = _listings_of_kind(with_ranks(sources), kind, cache)
+        details = dealt_apart(cache(listings.detail), sources.key("invoice_no"))
+        invoices = union_all(REPORT_KINDS[kind].indicator(sources, own) for own in details)
+        report = Report(invoices, *(table.drop(*RANKS.values()) for table in listings))
+        return Report(**write_tables(report._asdict(), location))
 
 
 def read_report(spark: SparkSession, folder: str) -> Report:

@@ -18,7 +18,7 @@ from duetrail.plans.recovery import recover_entries, recover_invoices
 from duetrail.plans.reports import Report, build_report
 from duetrail.session import run_together
 from duetrail.sources.schemas import ALL_SOURCES, Sources, source_schema
-from duetrail.sources.storage import materialize, materialize_all, publish_tables, release
+from duetrail.sources.storage import caching, compact_all, materialize, publish_tables, release
 from duetrail.workbooks.folders import FailedFiles, list_kept_workbooks, scan_report_sheet
 
 RECOVERY_SOURCES = ("applications", "receipt_details")
@@ -80,8 +80,11 @@ def recover_kept_report(location: str, exports: Sources, output: str) -> Recover
     kept = reload_report(spark, location, "direct", ["unmatched_entries", "unmatched_invoices"])
     if not kept.failures.isEmpty():
         raise FailedFiles(kept.failures)
-    entries, invoices = materialize_all(*kept.tables.values())
-    recovered = Recovered(*recover_entries(entries, sources), *recover_invoices(invoices, sources))
-    saved = publish_tables(recovered._asdict(), output)
+    entries, invoices = compact_all(*kept.tables.values())
+    with caching() as cache:
+        recovered = Recovered(
+            *recover_entries(entries, sources, cache), *recover_invoices(invoices, sources, cache)
+        )
+        saved = publish_tables(recovered._asdict(), output)
     release(entries, invoices)
     return Recovered(**saved)
