@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import ratio
 from duetrail.models.baselines import binned, customer_quartiles, shrunk
+from duetrail.operators.dealing import sized_for
 from duetrail.operators.joins import join_summary
 from duetrail.operators.running import with_running
 from duetrail.sources.storage import materialize
@@ -90,12 +91,15 @@ def unusual_invoices(rollup: DataFrame, min_score: float = 3.5) -> DataFrame:
 
     `reason` names that trait, and `review_rank` is 1 for the most unusual invoice.
     """
-    scored = _with_deviations(materialize(rollup.select(*_SHOWN)))
+    invoices = materialize(rollup.select(*_SHOWN))
     findings = [
         F.struct(F.abs(f"{name}_deviation").alias("score"), F.lit(name).alias("reason"))
         for name in SCALES
     ]
-    strongest = scored.withColumn("finding", F.greatest(*findings))
-    unusual = strongest.select(*scored.columns, "finding.*").where(F.col("score") >= min_score)
-    order = [-F.col("score"), "invoice_no"]
-    return with_running(materialize(unusual), [], order, sums={"review_rank": F.lit(1)})
+    # The histograms take in every invoice once per trait.
+    with sized_for(*[invoices] * len(SCALES), scans=True):
+        scored = _with_deviations(invoices)
+        strongest = scored.withColumn("finding", F.greatest(*findings))
+        unusual = strongest.select(*scored.columns, "finding.*").where(F.col("score") >= min_score)
+        order = [-F.col("score"), "invoice_no"]
+        return with_running(materialize(unusual), [], order, sums={"review_rank": F.lit(1)})
