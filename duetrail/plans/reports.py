@@ -71,11 +71,11 @@ def direct_listings(sources: Sources, share: Share = unshared) -> Listings:
     return Listings(with_days(payments.matched), payments.unmatched, receipts.unmatched)
 
 
-def with_recovery(direct: Listings, sources: Sources) -> Listings:
+def with_recovery(direct: Listings, sources: Sources, share: Share = unshared) -> Listings:
     """The listings once the receipt details have filled what gaps they can."""
     recoveries = [
-        partial(recover_entries, direct.unmatched_entries, sources),
-        partial(recover_invoices, direct.unmatched_invoices, sources),
+        partial(recover_entries, direct.unmatched_entries, sources, share),
+        partial(recover_invoices, direct.unmatched_invoices, sources, share),
     ]
     entries, invoices = run_together(direct.detail.sparkSession, recoveries)
     detail = with_days(union_payments(entries.matched, direct.detail))
@@ -107,7 +107,7 @@ REPORT_KINDS = {
 
 def _listings_of_kind(sources: Sources, kind: str, share: Share = unshared) -> Listings:
     chosen, direct = REPORT_KINDS[kind], direct_listings(sources, share)
-    listings = with_recovery(direct, sources) if chosen.recovers else direct
+    listings = with_recovery(direct, sources, share) if chosen.recovers else direct
     return Listings(*(table.drop(*chosen.omitted) for table in listings))
 
 
