@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from duetrail.functions.times import MONTH_FIRST
-from duetrail.operators.dealing import dealt_apart
+from duetrail.operators.dealing import dealt_apart, sized_for
 from duetrail.operators.joins import union_all
 from duetrail.plans import indicator
 from duetrail.plans.fan_out import require_bounded_links
@@ -125,7 +125,7 @@ def write_report(sources: Sources, location: str, kind: str = "full") -> Report:
     The tables share their joins through a cache, which sampling the next link's keys fills. So each
     link is followed once, and the indicator adds one shuffle of the detail by invoice.
     """
-    with caching() as cache:
+    with sized_for(*sources.tables().values()), caching() as cache:
         listings = _listings_of_kind(with_ranks(sources), kind, cache)
         details = dealt_apart(cache(listings.detail), sources.key("invoice_no"))
         invoices = union_all(REPORT_KINDS[kind].indicator(sources, own) for own in details)
