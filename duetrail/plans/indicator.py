@@ -110,14 +110,17 @@ def _recovered(name: str) -> Column:
     return total(name, ~F.col("is_traced"))
 
 
+def _from_links(sources: Sources, credit: Column, amount_days: Column) -> DataFrame:
+    return all_parts(sources, lambda parts: _with_recovered(parts, sources, credit, amount_days))
+
+
 def full_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
     """Days outstanding from ledger credits and from recovered ones, whose values come first."""
-    if detail is None:
-        parts, repeats = all_parts(sources), F.sum("n_links")
-    else:
-        parts, repeats = listed_parts(detail, sources), F.lit(1)
+    repeats = F.sum("n_links") if detail is None else F.lit(1)
     credit, amount_days = (_recovered(name) * repeats for name in ("credit", "amount_days"))
-    return _with_recovered(parts, sources, credit, amount_days)
+    if detail is None:
+        return _from_links(sources, credit, amount_days)
+    return _with_recovered(listed_parts(detail, sources), sources, credit, amount_days)
 
 
 def unrepeated_indicator(sources: Sources) -> DataFrame:
@@ -125,7 +128,7 @@ def unrepeated_indicator(sources: Sources) -> DataFrame:
     n_links = F.sum("n_links")
     mean_amount_days = ratio(_recovered("amount_days"), n_links)
     credit = _recovered("credit") / n_links
-    return _with_recovered(all_parts(sources), sources, credit, mean_amount_days)
+    return _from_links(sources, credit, mean_amount_days)
 
 
 def summed_payment_indicator(sources: Sources, detail: DataFrame | None = None) -> DataFrame:
