@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from duetrail.functions.money import amount_days, or_zero, same_days, total, weighted_days
 from duetrail.functions.times import elapsed_days
+from duetrail.operators.dealing import part_count
+from duetrail.operators.joins import join_apart
 from duetrail.plans.indicator import full_indicator
 from duetrail.sources.schemas import Sources
 
@@ -22,6 +24,11 @@ def _side(indicator: DataFrame, name: str, *others: str) -> DataFrame:
     )
 
 
+def _side_by_side(first: DataFrame, second: DataFrame) -> DataFrame:
+    n_parts = max(part_count(first), part_count(second))
+    return join_apart(first, second, ["invoice_no"], "full", n_parts)
+
+
 def _lacks(side: str) -> Column:
     return F.col(f"{side}_total").isNull()
 
@@ -39,7 +46,7 @@ def compare_reports(full: DataFrame, direct: DataFrame) -> DataFrame:
         .when(_agree("full", "direct"), "same")
         .otherwise("changed")
     )
-    both = _side(full, "full").join(_side(direct, "direct"), "invoice_no", "full")
+    both = _side_by_side(_side(full, "full"), _side(direct, "direct"))
     return both.select(
         "invoice_no",
         status.alias("status"),
@@ -69,15 +76,15 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
         for figure in ("customer", "total", "days")
         for side in sides
     ]
-    return old.join(new, "invoice_no", "full").select("invoice_no", status.alias("status"), *shown)
+    return _side_by_side(old, new).select("invoice_no", status.alias("status"), *shown)
 
 
 def restatements(sources: Sources, closed_on: date) -> DataFrame:
     """The invoices of the full report as of `closed_on` that later exports changed or removed."""
     closed = full_indicator(sources.where(F.col("exported_on") <= closed_on))
+    sides = _side(closed, "closed", "customer"), _side(full_indicator(sources), "current")
     return (
-        _side(closed, "closed", "customer")
-        .join(_side(full_indicator(sources), "current"), "invoice_no", "left")
+        join_apart(*sides, ["invoice_no"], "left", part_count(*sources.tables().values()))
         .where(~_agree("closed", "current"))
         .select(
             "invoice_no",
